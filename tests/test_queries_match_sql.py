@@ -1,0 +1,27 @@
+"""Every query that SQL can state returns what DuckDB computes from that SQL."""
+
+import pytest
+
+from tests.support import assert_rows, run_sql
+from tickloom.plans import equivalent_sql
+from tickloom.plans.catalog import all_queries
+
+QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql.exists(name)}
+
+
+def check(spark, name, data_dir):
+    expected = run_sql(data_dir, equivalent_sql.load(name))
+    result = QUERIES[name](spark, data_dir)
+    assert result.columns == expected.column_names
+    assert expected.num_rows > 0
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_sample_data(spark, name, sample_dir):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_data_with_busy_keys_cut(spark, name, odd_dir, tiny_slices):
+    check(spark, name, odd_dir)

@@ -30,13 +30,17 @@ def non_empty(text: Column | str) -> Column:
     return column(text).isNotNull() & (column(text) != "")
 
 
-def parse_price(text: Column) -> Column:
-    """The finite decimal number in ``text``, else null.
+def finite(number: Column | str) -> Column:
+    """The number if it is finite, else null."""
+    return F.when(is_finite(number), column(number))
+
+
+def parse_decimal(text: Column) -> Column:
+    """The decimal number in ``text``, else null. One too large for a double becomes infinite.
 
     A plain cast would also take 'NaN', '1.5d' and hexadecimal floats.
     """
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def storage_price(price: Column | str) -> Column:

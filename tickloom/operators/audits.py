@@ -21,14 +21,14 @@ def offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Missing offsets, redelivered rows and backward clock steps per topic and partition."""
     keys = ["topic", "source_partition"]
     rows = union_all(*(t.select(F.lit(name).alias("topic"), *ARRIVAL_ORDER) for name, t in topics.items()))
-    line = Timeline.of(rows, keys, ["seq"], distinct=True).scan(
+    line = Timeline.of(rows, keys, ["seq"], may_drop_copies=True).scan(
         seq_before=last_before("seq"), ts_before=last_before("arrival_ts")
     )
     audit = line.rows.groupBy(*keys).agg(
-        F.count("*").alias("messages"),
+        F.count_if(~F.col("seq").eqNullSafe(F.col("seq_before"))).alias("messages"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
-        F.coalesce(F.max(F.col("seq") - F.col("seq_before") - 1), F.lit(0)).alias("largest_hole"),
+        F.greatest(F.max(F.col("seq") - F.col("seq_before") - 1), F.lit(0)).alias("largest_hole"),
         F.count_if(F.col("arrival_ts") < F.col("ts_before")).alias("steps_back"),
     )
     return audit.join(rows.groupBy(*keys).agg(F.count("*").alias("delivered")), keys).select(
@@ -112,7 +112,7 @@ def outages(replies: DataFrame) -> DataFrame:
     goes_on = ~F.col("ok_before") & (times.micros_between("ts_before", round_ts) <= SECOND)
     return (
         line.number_runs(~F.coalesce(goes_on, F.lit(False)))
-        .where(~is_ok)
+        .rows.where(~is_ok)
         .groupBy("symbol", "run_no")
         .agg(
             F.min(round_ts).alias("first_round"),
@@ -137,7 +137,7 @@ def listing_versions(quotes: DataFrame) -> DataFrame:
     is_change = ~listing.eqNullSafe(F.col("listing_before"))
     return (
         line.number_runs(is_change, valid_to=first_after(F.when(is_change, F.col("arrival_ts"))))
-        .groupBy("symbol", F.col("run_no").alias("version_no"), "provider_id", "exchange_name")
+        .rows.groupBy("symbol", F.col("run_no").alias("version_no"), "provider_id", "exchange_name")
         .agg(
             F.min("arrival_ts").alias("valid_from"),
             F.max("valid_to").alias("valid_to"),

@@ -97,7 +97,7 @@ def time_weighted(ticks: DataFrame, longest_hold: int = 5 * SECOND) -> DataFrame
     A price holds until the symbol's next tick, but for at most ``longest_hold`` microseconds.
     """
     priced = ticks.where(non_empty("symbol") & is_positive("price")).select("symbol", *ARRIVAL_ORDER, "price")
-    line = Timeline.of(priced, ["symbol"], ARRIVAL_ORDER, distinct=True).scan(next_ts=first_after("arrival_ts"))
+    line = Timeline.of(priced, ["symbol"], ARRIVAL_ORDER, may_drop_copies=True).scan(next_ts=first_after("arrival_ts"))
     start, end, minute = F.unix_micros("arrival_ts"), F.col("end"), F.col("minute")
     minutes = F.sequence(times.floor_to(start, MINUTE), times.floor_to(end - 1, MINUTE), F.lit(MINUTE))
     held = F.least(end, minute + MINUTE) - F.greatest(start, minute)

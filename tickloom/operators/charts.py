@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json
 from tickloom.functions.values import div, is_finite
-from tickloom.operators.relational import evaluate_once, top_rows, union_all
+from tickloom.operators.relational import evaluate_once, top_rows, union_all, use_all_cores
 from tickloom.operators.timeline import Timeline, count_before
 from tickloom.schemas import ARRIVAL_ORDER, POINTS
 from tickloom.sources.scratch import materialize
@@ -30,7 +30,7 @@ def to_points(messages: DataFrame) -> DataFrame:
     """
     text, average = F.col("_text"), F.col("_average")
     parsed = evaluate_once(
-        messages.withColumn("_text", strict_json.utf8_text("payload")),
+        use_all_cores(messages).withColumn("_text", strict_json.utf8_text("payload")),
         "_average",
         strict_json.whole_object(text, "symbol string, timestamp double, average double"),
     )

@@ -135,13 +135,12 @@ def market_beta(history: DataFrame) -> DataFrame:
     moves = returns(history)
     # One row per day: small enough for every task, whatever the number of symbols.
     market = F.broadcast(moves.groupBy("trade_date").agg(F.avg("move").alias("market")))
-    slope = F.when(varies("move"), F.covar_pop("move", "market") / F.var_pop("market")).otherwise(0.0)
     return (
         moves.join(market, "trade_date")
         .groupBy("stock_symbol")
         .agg(
             F.count("*").alias("n_days"),
-            F.when(varies("market"), slope).alias("beta"),
+            F.regr_slope("move", "market").alias("beta"),
             correlation("move", "market").alias("correlation"),
         )
         .where(F.col("n_days") >= FEWEST_RETURNS)
@@ -177,14 +176,13 @@ def close_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def varies(name: str) -> Column:
-    """Aggregate: whether a column takes more than one value."""
-    return F.min(name) < F.max(name)
-
-
 def correlation(first: str, second: str) -> Column:
-    """Aggregate: Pearson's correlation, or null if either column is constant."""
-    return F.when(varies(first) & varies(second), F.corr(first, second))
+    """Aggregate: Pearson's correlation over the rows that have both, null if either is constant.
+
+    Spark's own ``corr`` raises on a constant column in ANSI mode.
+    """
+    spread = F.sqrt(F.regr_syy(first, second)) * F.sqrt(F.regr_sxx(first, second))
+    return clamp(F.try_divide(F.regr_sxy(first, second), spread), -1.0, 1.0)
 
 
 def _last(rows: int) -> WindowSpec:

@@ -150,7 +150,9 @@ def score_anomalies(ticks: DataFrame, history: DataFrame, threshold: float = 8.0
     """
     price = F.when(is_positive("price"), F.col("price"))
     line = (
-        Timeline.of(ticks, ["symbol"], ARRIVAL_ORDER, distinct=True)
+        Timeline.of(ticks, ["symbol"], ARRIVAL_ORDER, may_drop_copies=True)
+        .mark_copies()
+        .where(~F.col("is_copy"))
         .scan(price_1=last_before(price), ts_before=last_before("arrival_ts"))
         .scan(price_2=last_before(F.when(price.isNotNull(), F.col("price_1"))))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json, times
-from tickloom.functions.values import is_finite, non_empty, parse_price
-from tickloom.operators.relational import evaluate_once
+from tickloom.functions.values import finite, is_finite, non_empty, parse_decimal
+from tickloom.operators.relational import evaluate_once, use_all_cores
 from tickloom.operators.timeline import Timeline, count_before
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
 from tickloom.sources.scratch import materialize
@@ -26,6 +26,8 @@ QUOTE_FIELDS = {
     "clock_text": "LastTradeTime",
     "long_time_text": "LastTradeDateTimeLong",
 }
+# What a checked message says about its trade.
+TICK_FIELDS = ("symbol", "price", "trade_time")
 
 # A message that fails for one of these reasons has no price, so it cannot be averaged either.
 UNPRICED_REASONS = ("bad_encoding", "bad_envelope", "bad_price")
@@ -50,7 +52,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(QUOTE_FIELDS)) ->
     schema = ", ".join(f"`{QUOTE_FIELDS[name]}` string" for name in fields)
     text, quote = F.col("_text"), F.col("_quote")
     parsed = evaluate_once(
-        messages.withColumn("_text", strict_json.utf8_text("payload")),
+        use_all_cores(messages).withColumn("_text", strict_json.utf8_text("payload")),
         "_quote",
         strict_json.first_array_object(text, schema),
     )
@@ -66,15 +68,15 @@ def check(messages: DataFrame, *, for_storage: bool = False) -> DataFrame:
     ``reason`` is null for an accepted message.
     """
     decoded = decode(messages, ["symbol", "price_text", "time_text"])
-    typed = evaluate_once(decoded, "price", parse_price(F.col("price_text"))).withColumn(
-        "trade_time", times.parse_trade_time(F.col("time_text"))
+    typed = evaluate_once(decoded, "price", parse_decimal(F.col("price_text"))).withColumns(
+        {"price": finite("price"), "trade_time": times.parse_trade_time(F.col("time_text"))}
     )
     is_utf8 = F.is_valid_utf8(F.col("payload").cast("string"))
     reason = F.when(~F.col("envelope_ok"), F.when(~is_utf8, "bad_encoding").otherwise("bad_envelope"))
     reason = reason.when(F.col("price").isNull(), "bad_price")
     if for_storage:
         reason = reason.when(~non_empty("symbol"), "missing_symbol").when(F.col("trade_time").isNull(), "bad_time")
-    return typed.select(*messages.columns, "symbol", "price", "trade_time", reason.alias("reason"))
+    return typed.select(*messages.columns, *TICK_FIELDS, reason.alias("reason"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -122,31 +124,31 @@ def encode(ticks: DataFrame) -> DataFrame:
 
 
 def generate(symbols: DataFrame, size: int, seed: int, start: datetime) -> DataFrame:
-    """A load-test feed of ``size`` quote messages, in which the ``symbols`` take turns.
-
-    A price is a hash of the seed and the offset, so it is the same however Spark splits the work
-    or repeats a task.
-    """
+    """A load-test feed of ``size`` quote messages, in which the ``symbols`` take turns."""
     names = materialize(symbols.select("symbol").distinct())
     count = names.count()
     if size and not count:
         raise ValueError("a test feed needs at least one symbol")
     turns = Timeline.of(names, [], ["symbol"]).scan(turn=count_before()).rows.select("symbol", "turn")
-    seq = F.col("id")
-    slots = symbols.sparkSession.range(size).withColumn("turn", seq % max(count, 1))
+    slots = symbols.sparkSession.range(size).select(
+        F.col("id").alias("seq"),
+        F.timestamp_micros(F.col("id") * TEST_MESSAGE_GAP + times.to_micros(start)).alias("arrival_ts"),
+        (F.col("id") % max(count, 1)).alias("turn"),
+    )
+    return random_quotes(slots.join(F.broadcast(turns) if count <= BROADCAST_SYMBOLS else turns, "turn"), seed)
+
 
+def random_quotes(slots: DataFrame, seed: int) -> DataFrame:
+    """A short-form quote message for each row's ``seq``, ``arrival_ts`` and ``symbol``.
+
+    The price is a hash of the seed and ``seq``, so it is the same however Spark splits the work
+    or repeats a task.
+    """
     low, high = TEST_PRICE_RANGE
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), seq.cast("string")))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("seq").cast("string")))
     price = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % (high - low + 1) + low
-    arrival = F.timestamp_micros(seq * TEST_MESSAGE_GAP + times.to_micros(start))
-    if count <= BROADCAST_SYMBOLS:
-        turns = F.broadcast(turns)
-    return slots.join(turns, "turn").select(
-        F.lit(0).cast("bigint").alias("source_partition"),
-        seq.alias("seq"),
-        arrival.alias("arrival_ts"),
-        _payload(price, times.format_trade_time(arrival, seconds=False)).alias("payload"),
-    )
+    payload = _payload(price, times.format_trade_time("arrival_ts", seconds=False))
+    return slots.select(F.lit(0).cast("bigint").alias("source_partition"), "seq", "arrival_ts", payload.alias("payload"))
 
 
 def _payload(price: Column, time_text: Column) -> Column:

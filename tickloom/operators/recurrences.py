@@ -1,6 +1,6 @@
 """Indicators in which every tick depends on the result for the tick before.
 
-No window function expresses these, so a pandas function walks each slice of a symbol's timeline.
+No window function expresses these, so a Python function walks each slice of a symbol's timeline.
 For a symbol that was cut, the state at the start of each slice is found first: every slice is
 reduced, in parallel, to a short description of what it does to any state, and only these
 descriptions are chained. The results are those of one pass over the whole history.
@@ -8,68 +8,27 @@ descriptions are chained. The results are those of one pass over the whole histo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.operators import daily
-from tickloom.operators.relational import join_null_safe
-from tickloom.operators.timeline import SLICE, Timeline
+from tickloom.operators.timeline import IS_CUT, SLICE, Timeline
 from tickloom.sources.scratch import materialize
 
-_SLICE_KEY = f"stock_symbol string, {SLICE} int"
+_SLICE_KEY = ["stock_symbol", SLICE]
 
 
 def exponential_average(history: DataFrame, weight: float = 0.1) -> DataFrame:
     """Smooth each symbol's prices: ``weight`` times the price plus the rest times the last value."""
-
-    def smooth(prices: pd.Series) -> pd.Series:
-        return prices.ewm(alpha=weight, adjust=False).mean()
-
-    def describe(ticks: pd.DataFrame) -> pd.DataFrame:
-        # Seeded with s instead of its own first price, a slice ends at last + (s - first) * decay.
-        first, last = ticks.price.iat[0], smooth(ticks.price).iat[-1]
-        return _one_row(ticks, first=first, last=last, decay=(1 - weight) ** len(ticks))
-
-    def chain(slices: pd.DataFrame) -> pd.DataFrame:
-        seeds = [slices["first"].iat[0]]
-        for first, last, decay in zip(slices["first"], slices["last"], slices["decay"]):
-            seeds.append(last + (seeds[-1] - first) * decay)
-        return slices[["stock_symbol", SLICE]].assign(seed=seeds[:-1]).iloc[1:]
-
-    def finish(ticks: pd.DataFrame) -> pd.DataFrame:
-        seed = ticks.seed.iloc[:1].dropna()
-        smoothed = smooth(pd.concat([seed, ticks.price]) if len(seed) else ticks.price)
-        return ticks[["stock_symbol", "time", "price"]].assign(smoothed=smoothed.to_numpy()[len(seed) :])
-
-    result = _walk(
-        history,
-        describe=(describe, "first double, last double, decay double"),
-        chain=(chain, "seed double"),
-        finish=(finish, "stock_symbol string, time bigint, price double, smoothed double"),
-    )
-    return result.select("stock_symbol", F.timestamp_micros("time").alias("trade_time"), "price", "smoothed")
-
-
-@dataclass
-class _Leg:
-    """The state of the swing search: the current direction and its extreme so far."""
-
-    is_rising: bool
-    price: float
-    time: int
-
-    def follow(self, prices: list[float], times: list[int], down: float, up: float) -> Iterator[tuple]:
-        """Advance over ticks, yielding (was_rising, time, price, confirmed_time) per reversal."""
-        for price, time in zip(prices, times):
-            if price > self.price if self.is_rising else price < self.price:
-                self.price, self.time = price, time
-            elif price <= down * self.price if self.is_rising else price >= up * self.price:
-                yield self.is_rising, self.time, self.price, time
-                self.is_rising, self.price, self.time = not self.is_rising, price, time
+    smoothed = _walk(history, _Smoothing(weight))
+    return smoothed.select("stock_symbol", F.timestamp_micros("time").alias("trade_time"), "price", "smoothed")
 
 
 def swings(history: DataFrame, down: float = 0.95, up: float = 1.05) -> DataFrame:
@@ -79,49 +38,13 @@ def swings(history: DataFrame, down: float = 0.95, up: float = 1.05) -> DataFram
     """
     if not 0 < down < 1 < up or down * up >= 1:
         raise ValueError("expected 0 < down < 1 < up and down * up < 1")
-
-    def describe(ticks: pd.DataFrame) -> pd.DataFrame:
-        prices, times = ticks.price.tolist(), ticks.time.tolist()
-        outline, fall = _outline(prices, down, up)
-        if fall is None:
-            return _one_row(ticks, prices=[prices[i] for i in outline], times=[times[i] for i in outline], rises=None)
-        leg = _Leg(False, prices[fall], times[fall])
-        list(leg.follow(prices[fall:], times[fall:], down, up))
-        return _one_row(ticks, prices=[leg.price], times=[leg.time], rises=leg.is_rising)
-
-    def chain(slices: pd.DataFrame) -> pd.DataFrame:
-        # Any price replaces an extreme of zero, as a symbol's first price does.
-        leg, starts = _Leg(True, 0.0, 0), []
-        for prices, times, rises in zip(slices.prices, slices.times, slices.rises):
-            starts.append((leg.is_rising, leg.price, leg.time))
-            if rises is None:
-                list(leg.follow(prices, times, down, up))
-            else:
-                leg = _Leg(bool(rises), prices[0], times[0])
-        states = pd.DataFrame(starts, columns=["leg_rises", "leg_price", "leg_time"])
-        return pd.concat([slices[["stock_symbol", SLICE]], states], axis=1)
-
-    def finish(ticks: pd.DataFrame) -> pd.DataFrame:
-        start = ticks.iloc[0]
-        leg = _Leg(True, 0.0, 0) if start[SLICE] == 0 else _Leg(start.leg_rises, start.leg_price, start.leg_time)
-        found = leg.follow(ticks.price.tolist(), ticks.time.tolist(), down, up)
-        reversals = pd.DataFrame(found, columns=["is_peak", "time", "price", "confirmed"])
-        return reversals.assign(stock_symbol=start.stock_symbol, place=range(len(reversals)), **{SLICE: start[SLICE]})
-
-    reversals = materialize(
-        _walk(
-            history,
-            describe=(describe, "prices array<double>, times array<bigint>, rises boolean"),
-            chain=(chain, "leg_rises boolean, leg_price double, leg_time bigint"),
-            finish=(finish, f"{_SLICE_KEY}, place bigint, is_peak boolean, time bigint, price double, confirmed bigint"),
-        )
-    )
-    counts = reversals.where(F.col(SLICE) > 0).groupBy("stock_symbol", SLICE).count()
+    reversals = materialize(_walk(history, _Swings(down, up)))
+    # A symbol has a bounded number of slices, so its counts fit one window.
     earlier = F.sum("count").over(Window.partitionBy("stock_symbol").orderBy(SLICE)) - F.col("count")
-    offsets = F.broadcast(counts.select("stock_symbol", SLICE, earlier.alias("earlier")))
-    return join_null_safe(reversals, offsets, ["stock_symbol", SLICE], "left").select(
+    offsets = reversals.groupBy(*_SLICE_KEY).count().withColumn("earlier", earlier)
+    return reversals.join(offsets, _SLICE_KEY).select(
         "stock_symbol",
-        (F.coalesce("earlier", F.lit(0)) + F.col("place") + 1).alias("swing_no"),
+        (F.col("earlier") + F.col("place") + 1).alias("swing_no"),
         F.when(F.col("is_peak"), "peak").otherwise("trough").alias("kind"),
         F.timestamp_micros("time").alias("trade_time"),
         "price",
@@ -129,48 +52,139 @@ def swings(history: DataFrame, down: float = 0.95, up: float = 1.05) -> DataFram
     )
 
 
-def _outline(prices: list[float], down: float, up: float) -> tuple[list[int], int | None]:
-    """Find the ticks of a slice that decide the leg at its end, whatever the leg at its start.
+class _Recurrence(Protocol):
+    """A state is a dict with the fields of ``state``, or None before a symbol's first tick."""
 
-    Of a stretch without a reversal-sized move only the lowest and highest tick matter. If such a
-    stretch ends in a full fall, every possible leg is then falling with that tick as its extreme,
-    and nothing earlier matters: that tick is returned as the second value.
-    """
-    outline, low, high = [], 0, 0
-    for i, price in enumerate(prices):
-        if price <= down * prices[high]:
-            return [], i
-        if price >= up * prices[low]:
-            outline += sorted({low, high})
-            outline.append(i)
-            low = high = i
-        elif price < prices[low]:
-            low = i
-        elif price > prices[high]:
-            high = i
-    return outline + sorted({low, high}), None
-
-
-_Step = tuple[Callable[[pd.DataFrame], pd.DataFrame], str]
-
-
-def _walk(history: DataFrame, describe: _Step, chain: _Step, finish: _Step) -> DataFrame:
-    """Run ``finish`` on every slice, with the columns that ``chain`` made from ``describe``."""
+    state: pa.Schema
+    description: pa.Schema
+    output: pa.Schema
+
+    def describe(self, prices: np.ndarray, times: np.ndarray) -> dict:
+        """What a slice does to whichever state it starts in."""
+
+    def skip(self, state: dict | None, description: dict) -> dict:
+        """The state after a described slice."""
+
+    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> dict:
+        """The output columns for a slice."""
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    weight: float
+
+    state = pa.schema({"level": pa.float64()})
+    description = pa.schema({"first": pa.float64(), "last": pa.float64(), "decay": pa.float64()})
+    output = pa.schema({"time": pa.int64(), "price": pa.float64(), "smoothed": pa.float64()})
+
+    def describe(self, prices: np.ndarray, times: np.ndarray) -> dict:
+        return {"first": prices[0], "last": self._smooth(prices)[-1], "decay": (1 - self.weight) ** len(prices)}
+
+    def skip(self, state: dict | None, description: dict) -> dict:
+        # The slice was smoothed from its own first price; any other start fades at a known rate.
+        head_start = state["level"] - description["first"] if state else 0.0
+        return {"level": description["last"] + head_start * description["decay"]}
+
+    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> dict:
+        smoothed = self._smooth(np.append(state["level"], prices))[1:] if state else self._smooth(prices)
+        return {"time": times, "price": prices, "smoothed": smoothed}
+
+    def _smooth(self, prices: np.ndarray) -> np.ndarray:
+        return pd.Series(prices).ewm(alpha=self.weight, adjust=False).mean().to_numpy()
+
+
+@dataclass(frozen=True)
+class _Swings:
+    down: float
+    up: float
+
+    # The current leg: its direction, and its extreme so far.
+    state = pa.schema({"rises": pa.bool_(), "price": pa.float64(), "time": pa.int64()})
+    # Either the leg in which the slice always ends, or the few ticks that decide it.
+    description = pa.schema({"end": pa.struct(state), "prices": pa.list_(pa.float64()), "times": pa.list_(pa.int64())})
+    output = pa.schema(
+        {"place": pa.int64(), "is_peak": pa.bool_(), "time": pa.int64(), "price": pa.float64(), "confirmed": pa.int64()}
+    )
+
+    def describe(self, prices: np.ndarray, times: np.ndarray) -> dict:
+        """Of a stretch without a reversal-sized move, only the lowest and highest tick matter.
+
+        If such a stretch ends in a full fall, every possible leg is then falling with that tick
+        as its extreme, so nothing before it matters and the rest can be followed here.
+        """
+        values, outline, low, high = prices.tolist(), [], 0, 0
+        for i, price in enumerate(values):
+            if price <= self.down * values[high]:
+                falling = {"rises": False, "price": price, "time": int(times[i])}
+                return {"end": self._follow(falling, values[i:], times[i:].tolist())[0]}
+            if price >= self.up * values[low]:
+                outline += [*sorted({low, high}), i]
+                low = high = i
+            elif price < values[low]:
+                low = i
+            elif price > values[high]:
+                high = i
+        outline += sorted({low, high})
+        return {"prices": prices[outline], "times": times[outline]}
+
+    def skip(self, state: dict | None, description: dict) -> dict:
+        return description["end"] or self._follow(state, description["prices"], description["times"])[0]
+
+    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> dict:
+        reversals = self._follow(state, prices.tolist(), times.tolist())[1]
+        return {name: [row[i] for row in reversals] for i, name in enumerate(self.output.names)}
+
+    def _follow(self, leg: dict | None, prices: list[float], times: list[int]) -> tuple[dict, list[tuple]]:
+        """The leg after some ticks, and an output row for each reversal among them."""
+        rises, extreme, when = (leg["rises"], leg["price"], leg["time"]) if leg else (True, prices[0], times[0])
+        reversals = []
+        for price, time in zip(prices, times):
+            if price > extreme if rises else price < extreme:
+                extreme, when = price, time
+            elif price <= self.down * extreme if rises else price >= self.up * extreme:
+                reversals.append((len(reversals), rises, when, extreme, time))
+                rises, extreme, when = not rises, price, time
+        return {"rises": rises, "price": extreme, "time": when}, reversals
+
+
+def _walk(history: DataFrame, recurrence: _Recurrence) -> DataFrame:
+    """Run a recurrence over every symbol's prices. The output also has each row's symbol and slice."""
     ticks = daily.prices(history).select("stock_symbol", F.unix_micros("trade_time").alias("time"), "price")
     line = Timeline.of(ticks, ["stock_symbol"], ["time"])
-    starts = (
-        line.rows.where(F.col(SLICE) > 0)
-        .groupBy("stock_symbol", SLICE)
-        .applyInPandas(_sorted_by("time", describe[0]), f"{_SLICE_KEY}, {describe[1]}")
-        .groupBy("stock_symbol")
-        .applyInPandas(_sorted_by(SLICE, chain[0]), f"{_SLICE_KEY}, {chain[1]}")
-    )
-    return line.attach(starts).groupBy("stock_symbol", SLICE).applyInPandas(_sorted_by("time", finish[0]), finish[1])
+    start_schema = pa.schema({"start": pa.struct(recurrence.state)})
+
+    def describe(rows: pa.Table) -> pa.Table:
+        description = recurrence.describe(*_in_order(rows))
+        return _with_key(pa.Table.from_pylist([description], recurrence.description), rows)
+
+    def chain(slices: pa.Table) -> pa.Table:
+        slices, states = slices.sort_by(SLICE), [None]
+        for description in slices.to_pylist()[:-1]:
+            states.append(recurrence.skip(states[-1], description))
+        return slices.select(_SLICE_KEY).append_column("start", pa.array(states, start_schema[0].type))
+
+    def run(rows: pa.Table) -> pa.Table:
+        state = rows["start"][0].as_py() if "start" in rows.column_names else None
+        return _with_key(pa.table(recurrence.run(state, *_in_order(rows)), recurrence.output), rows)
+
+    rows = line.rows
+    if line.has_cuts:
+        descriptions = rows.where(IS_CUT).groupBy(*_SLICE_KEY).applyInArrow(describe, _keyed(recurrence.description))
+        rows = line.attach(descriptions.groupBy("stock_symbol").applyInArrow(chain, _keyed(start_schema)))
+    return rows.groupBy(*_SLICE_KEY).applyInArrow(run, _keyed(recurrence.output))
+
+
+def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    times = rows["time"].to_numpy()
+    order = times.argsort()
+    return rows["price"].to_numpy()[order], times[order]
 
 
-def _sorted_by(order: str, step: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    return lambda rows: step(rows.sort_values(order, ignore_index=True))
+def _with_key(result: pa.Table, rows: pa.Table) -> pa.Table:
+    for name in _SLICE_KEY:
+        result = result.append_column(name, pa.repeat(rows[name][0], result.num_rows))
+    return result
 
 
-def _one_row(ticks: pd.DataFrame, **values: object) -> pd.DataFrame:
-    return pd.DataFrame([{"stock_symbol": ticks.stock_symbol.iat[0], SLICE: ticks[SLICE].iat[0], **values}])
+def _keyed(schema: pa.Schema):
+    return from_arrow_schema(schema).add("stock_symbol", "string").add(SLICE, "integer")

@@ -62,7 +62,7 @@ def returns(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     prices = ticks.where(non_empty("symbol") & is_positive("price")).select(
         "symbol", F.unix_micros("arrival_ts").alias("at"), F.lit(False).alias("is_edge"), *OFFSET, "price"
     )
-    line = Timeline.of(union_all(edges, prices), ["symbol"], ["at", "is_edge", *OFFSET], distinct=True)
+    line = Timeline.of(union_all(edges, prices), ["symbol"], ["at", "is_edge", *OFFSET], may_drop_copies=True)
     known = F.col("known_price")
     return (
         line.scan(known_price=last_before("price"))
@@ -129,12 +129,11 @@ def _stretches(ticks: DataFrame, periods: DataFrame) -> DataFrame:
         edges.drop("is_end").withColumn("is_tick", F.lit(False)), arrivals.withColumn("is_tick", F.lit(True))
     )
     is_tick, at = F.col("is_tick"), F.col("at")
-    line = Timeline.of(events, ["symbol"], ["at", "is_tick", *OFFSET], distinct=True).scan(
-        edges_before=sum_before(~is_tick), before_at=last_before(at), before_is_tick=last_before(is_tick)
-    )
+    line = Timeline.of(events, ["symbol"], ["at", "is_tick", *OFFSET], may_drop_copies=True).mark_copies()
+    rows = line.number_runs(~is_tick, before=last_before(F.struct(at, is_tick))).rows.where(~F.col("is_copy"))
     tick_at = F.when(is_tick, at)
-    tick_before = F.when(is_tick & F.col("before_is_tick"), F.col("before_at"))
-    return line.rows.groupBy("symbol", (F.col("edges_before") + (~is_tick).cast("bigint")).alias("place")).agg(
+    tick_before = F.when(is_tick & F.col("before.is_tick"), F.col("before.at"))
+    return rows.groupBy("symbol", F.col("run_no").alias("place")).agg(
         F.max(F.when(~is_tick, F.col("seq"))).alias("open_seq"),
         F.count(tick_at).alias("n"),
         F.min(tick_at).alias("first"),

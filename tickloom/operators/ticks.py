@@ -47,19 +47,19 @@ def latest_per_key(ticks: DataFrame) -> DataFrame:
 
 def stale_runs(ticks: DataFrame, shortest: int = 10) -> DataFrame:
     """Runs of at least ``shortest`` consecutive ticks that repeat one trade."""
-    line = Timeline.of(trades(ticks), ["symbol"], ARRIVAL_ORDER, distinct=True).scan(
-        price_before=last_before("price"), time_before=last_before("trade_time")
-    )
-    is_repeat = F.col("price").eqNullSafe(F.col("price_before")) & F.col("trade_time").eqNullSafe(F.col("time_before"))
+    trade = F.struct("price", "trade_time")
+    line = Timeline.of(trades(ticks), ["symbol"], ARRIVAL_ORDER, may_drop_copies=True).mark_copies()
+    is_repeat = trade.eqNullSafe(F.col("trade_before"))
     return (
-        line.number_runs(~is_repeat)
-        .groupBy("symbol", "run_no")
+        line.scan(trade_before=last_before(trade))
+        .number_runs(~is_repeat)
+        .rows.groupBy("symbol", "run_no")
         .agg(
             F.max(F.when(~is_repeat, F.col("source_partition"))).alias("first_partition"),
             F.max(F.when(~is_repeat, F.col("seq"))).alias("first_seq"),
             F.max("price").alias("price"),
             F.max("trade_time").alias("trade_time"),
-            F.count("*").alias("n_ticks"),
+            F.count_if(~F.col("is_copy")).alias("n_ticks"),
             F.min("arrival_ts").alias("first_arrival"),
             F.max("arrival_ts").alias("last_arrival"),
         )
@@ -93,10 +93,13 @@ def outliers(ticks: DataFrame, low: float = 0.9, high: float = 1.1, fewest: int
 def jumps(ticks: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFrame:
     """Ticks whose ratio to the symbol's tick before is at most ``low`` or at least ``high``."""
     rows = priced(ticks).select(*OFFSET, "symbol", "arrival_ts", "price")
-    line = Timeline.of(rows, ["symbol"], ARRIVAL_ORDER, distinct=True).scan(previous_price=last_before("price"))
+    # A copy follows its original at the same price, so it raises no second alert.
+    line = Timeline.of(rows, ["symbol"], ARRIVAL_ORDER, may_drop_copies=True)
     ratio = F.col("price") / F.col("previous_price")
-    return line.rows.where((ratio >= high) | (ratio <= low)).select(
-        *rows.columns, "previous_price", ratio.alias("price_ratio")
+    return (
+        line.scan(previous_price=last_before("price"))
+        .rows.where((ratio >= high) | (ratio <= low))
+        .select(*rows.columns, "previous_price", ratio.alias("price_ratio"))
     )
 
 
@@ -133,7 +136,7 @@ def join_sessions(bursts: DataFrame, longest_silence: int) -> DataFrame:
     is_new = F.coalesce(times.micros_between("end_before", "first_arrival") > longest_silence, F.lit(True))
     return (
         line.number_runs(is_new)
-        .groupBy("symbol", "run_no")
+        .rows.groupBy("symbol", "run_no")
         .agg(
             F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),

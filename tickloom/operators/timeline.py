@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.values import column
 from tickloom.operators.relational import join_null_safe
 
-# A row's slice: 0 if its key is whole, else 1, 2, ... along the key's order.
+# A row's slice, counted from 0 along its key's order, and whether that key was cut at all.
 SLICE = "_slice"
+IS_CUT = "_is_cut"
 
 # Keys with fewer rows than this are not worth cutting.
 MIN_ROWS_SETTING = "spark.tickloom.minSliceRows"
@@ -88,64 +89,72 @@ def count_before() -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that are ordered within each key and carry their slice in the column ``SLICE``."""
+    """Rows that are ordered within each key, with the extra columns ``SLICE`` and ``IS_CUT``."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: bool
+    has_cuts: bool
     # Whether rows that tie in ``order``, which no cut can separate, overfill a slice.
     is_piled_up: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Timeline:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, may_drop_copies: bool = False
+    ) -> Timeline:
         """Slice ``rows``. ``order`` must tell a key's rows apart, except for exact copies.
 
-        ``distinct`` drops those copies. This counts and samples ``rows`` at once, and a scan
-        reads them twice more, so materialize an input that is costly to compute.
+        ``may_drop_copies`` says that copies do not change the caller's result; they are then
+        dropped if they pile up. This counts and samples ``rows`` at once, and a scan reads them
+        up to twice more, so materialize an input that is costly to compute.
         """
         cuts = _Cuts.sample(rows, keys, order)
-        is_piled_up = bool(cuts and cuts.repeats)
-        if distinct and is_piled_up:
-            # This costs a shuffle of its own, but drops the copies in the tasks that read them.
-            rows, distinct, is_piled_up = rows.distinct(), False, False
-        rows = cuts.assign(rows) if cuts else rows.withColumn(SLICE, F.lit(0))
-        if distinct:
-            rows = rows.repartition(*keys, SLICE).distinct()
-        return cls(rows, keys, order, cuts is not None, is_piled_up)
+        if not cuts:
+            return cls(rows.withColumns({SLICE: F.lit(0), IS_CUT: F.lit(False)}), keys, order, False, False)
+        if cuts.repeats and may_drop_copies:
+            return cls(cuts.assign(rows.distinct()), keys, order, True, False)
+        return cls(cuts.assign(rows), keys, order, True, cuts.repeats)
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column for each scan."""
-        source = {name: f"_in_{name}" for name in scans}
-        rows = self.rows.withColumns({source[name]: scan.value for name, scan in scans.items()})
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        result = rows.withColumns({name: scan.over(source[name], in_slice) for name, scan in scans.items()})
-        if self.is_cut:
+        inputs = {f"_in_{name}": scan.value for name, scan in scans.items()}
+        rows = self.rows.withColumns(inputs)
+        result = rows.withColumns({name: scan.over(f"_in_{name}", self._in_slice()) for name, scan in scans.items()})
+        if self.has_cuts:
             position = F.struct(*self.order)
-            summaries = (
-                rows.where(F.col(SLICE) > 0)
-                .groupBy(*self.keys, SLICE)
-                .agg(*(scan.summarize(F.col(source[n]), position).alias(source[n]) for n, scan in scans.items()))
-            )
+            summaries = [scan.summarize(F.col(name), position).alias(name) for name, scan in zip(inputs, scans.values())]
             across = Window.partitionBy(*self.keys).orderBy(SLICE)
-            outside = [scan.over(source[name], across).alias(f"_out_{name}") for name, scan in scans.items()]
-            result = self.attach(summaries.select(*self.keys, SLICE, *outside), result).withColumns(
-                {name: scan.join(F.col(name), F.col(f"_out_{name}")) for name, scan in scans.items()}
+            outside = {f"_out_{name}": scan.over(f"_in_{name}", across) for name, scan in scans.items()}
+            carried = rows.where(IS_CUT).groupBy(*self.keys, SLICE).agg(*summaries).withColumns(outside).drop(*inputs)
+            result = (
+                self.attach(carried, result)
+                .withColumns({name: scan.join(F.col(name), F.col(f"_out_{name}")) for name, scan in scans.items()})
+                .drop(*outside)
             )
-        return replace(self, rows=result.drop(*source.values(), *(f"_out_{name}" for name in scans)))
+        return replace(self, rows=result.drop(*inputs))
+
+    def mark_copies(self) -> Timeline:
+        """Add ``is_copy``, which is true for all but one of the rows at a position."""
+        position = F.struct(*self.order)
+        is_copy = position.eqNullSafe(F.lag(position).over(self._in_slice()))
+        return replace(self, rows=self.rows.withColumn("is_copy", is_copy))
+
+    def number_runs(self, starts_run: Column, **scans: Scan) -> Timeline:
+        """Add ``run_no``, which counts from 1 the rows of a key at which ``starts_run`` holds."""
+        numbered = self.scan(run_no=sum_before(starts_run), **scans).rows
+        return replace(self, rows=numbered.withColumn("run_no", F.col("run_no") + starts_run.cast("bigint")))
+
+    def where(self, condition: Column) -> Timeline:
+        return replace(self, rows=self.rows.where(condition))
 
     def attach(self, per_slice: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """Join a table with one row per cut slice, so of bounded size, to the rows."""
+        """Join a table with one row per slice of the cut keys, so of bounded size, to the rows."""
         rows = self.rows if rows is None else rows
         return join_null_safe(rows, F.broadcast(per_slice), [*self.keys, SLICE], "left")
 
-    def with_columns(self, **columns: Column) -> Timeline:
-        return replace(self, rows=self.rows.withColumns(columns))
-
-    def number_runs(self, starts_run: Column, **scans: Scan) -> DataFrame:
-        """Add ``run_no``, which counts from 1 the rows of a key at which ``starts_run`` holds."""
-        numbered = self.scan(run_no=sum_before(starts_run), **scans).rows
-        return numbered.withColumn("run_no", F.col("run_no") + starts_run.cast("bigint"))
+    def _in_slice(self) -> WindowSpec:
+        # IS_CUT follows from the key. Naming it lets a later scan's summary skip the other keys.
+        return Window.partitionBy(*self.keys, IS_CUT, SLICE).orderBy(*self.order)
 
 
 @dataclass(frozen=True)
@@ -195,7 +204,7 @@ class _Cuts:
             further = F.col(SLICE) + (1 << bit)
             passed = F.get("_cuts", further - 1) < position
             rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.withColumn(SLICE, F.col(SLICE) + F.col("_cuts").isNotNull().cast("int")).drop("_cuts")
+        return rows.withColumn(IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts")
 
 
 def _slice_rows(rows: DataFrame, total: int) -> int:

@@ -83,16 +83,14 @@ def charted_correlations(saved_series: DataFrame, history: DataFrame) -> DataFra
     pairs = _charted_pairs(saved_series)
     for side in "ab":
         pairs = pairs.join(moves.toDF(f"symbol_{side}", side), f"symbol_{side}", "left")
-    # Only days on which both have a return count. The days of a pair stay in one task, which
-    # reduces them again before the shuffle.
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    # The days of a pair stay in one task, which reduces them again before the shuffle.
+    n_days = F.regr_count("a", "b")
     return (
         pairs.select("symbol_a", "symbol_b", "dashboards", F.inline_outer(F.arrays_zip("a", "b")))
-        .withColumns({"a": F.when(both, F.col("a")), "b": F.when(both, F.col("b"))})
         .groupBy("symbol_a", "symbol_b", "dashboards")
         .agg(
-            F.count("a").alias("n_days"),
-            F.when(F.count("a") >= daily.FEWEST_RETURNS, daily.correlation("a", "b")).alias("correlation"),
+            n_days.alias("n_days"),
+            F.when(n_days >= daily.FEWEST_RETURNS, daily.correlation("a", "b")).alias("correlation"),
         )
     )
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import parse_price
+from tickloom.functions.values import parse_decimal
 from tickloom.operators import quotes
 from tickloom.plans.workspace import Workspace
 from tickloom.schemas import OFFSET
@@ -61,4 +61,4 @@ def generate_test_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_back(messages: DataFrame) -> DataFrame:
-    return quotes.decode(messages, ["symbol", "price_text", "time_text"]).withColumn("price", parse_price(F.col("price_text")))
+    return quotes.decode(messages, ["symbol", "price_text", "time_text"]).withColumn("price", parse_decimal(F.col("price_text")))

@@ -1,0 +1,4 @@
+-- uses: quote_totals
+SELECT symbol, window_start + INTERVAL 5 SECOND AS window_end, n, average
+FROM quote_totals
+WHERE window_end <= (SELECT max(arrival_ts) - INTERVAL 5 SECOND FROM quotes WHERE price IS NOT NULL)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -16,17 +16,24 @@ from tickloom.sources.tick_table import TickTable
 
 
 @contextmanager
-def screened(messages: DataFrame, quarantine: Folder, label: str, *, for_storage: bool, strict: bool = False) -> Iterator[DataFrame]:
+def screened(
+    messages: DataFrame,
+    quarantine: Folder,
+    label: str,
+    columns: Sequence[Column | str],
+    *,
+    for_storage: bool = False,
+    strict: bool = False,
+) -> Iterator[DataFrame]:
     """Check the messages, write the rejects under ``label`` and hold the result in the cache.
 
-    The result has the columns of ``quotes.check`` and each message's size in ``payload_bytes``.
-    With ``strict``, a reject then fails the run.
+    Every row has its arrival order, its ``reason`` and ``columns`` of what ``quotes.check``
+    returns. With ``strict``, a reject fails the run once it is in quarantine.
     """
-    is_rejected = F.col("reason").isNotNull()
-    checked = quotes.check(messages, for_storage=for_storage).withColumns(
-        # Only the quarantine needs the bytes, so all others stay out of the cache.
-        {"payload_bytes": F.length("payload"), "payload": F.when(is_rejected, F.col("payload"))}
-    )
+    # Only the quarantine needs the bytes, so all others stay out of the cache.
+    rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    checked = quotes.check(messages, for_storage=for_storage)
+    checked = checked.select(*schemas.ARRIVAL_ORDER, "reason", *columns, rejected_bytes)
     checked.persist()
     try:
         quarantine.write_once(label, quotes.rejected(checked))
@@ -44,8 +51,8 @@ def load_tick_log(messages: DataFrame, path: str, quarantine: str, label: str, *
     """
     spark = messages.sparkSession
     log = Folder(spark, path)
-    with screened(messages, Folder(spark, quarantine), label, for_storage=False, strict=strict) as checked:
-        log.write_once(label, quotes.accepted(checked).drop("payload_bytes"))
+    with screened(messages, Folder(spark, quarantine), label, quotes.TICK_FIELDS, strict=strict) as checked:
+        log.write_once(label, quotes.accepted(checked))
     return log.read(schemas.TICKS)
 
 
@@ -60,6 +67,6 @@ def quarantine_unstorable(messages: DataFrame, quarantine: str, label: str, *, s
 
 def merge_quotes(messages: DataFrame, table: TickTable, quarantine: str, *, strict: bool = False) -> DataFrame:
     """Upsert the storable messages, and return the table with the outcome for each key."""
-    label = uuid.uuid4().hex
-    with screened(messages, Folder(table.spark, quarantine), label, for_storage=True, strict=strict) as checked:
+    label, rejects = uuid.uuid4().hex, Folder(table.spark, quarantine)
+    with screened(messages, rejects, label, quotes.TICK_FIELDS, for_storage=True, strict=strict) as checked:
         return table.merge(quotes.accepted(checked), label)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,6 +147,9 @@ class FeedMetricsJob(QuoteJob):
             "minute_start",
         )
 
+    def columns(self) -> Sequence[Column | str]:
+        return [*super().columns(), F.length("payload").alias("payload_bytes")]
+
     def process_checked(self, checked: DataFrame, label: str) -> None:
         is_accepted = F.col("reason").isNull()
         rows = checked.select(

@@ -70,6 +70,9 @@ class Job(ABC):
         self.flush()
         return self
 
+    def is_running(self) -> bool:
+        return self.query.isActive
+
     def catch_up(self) -> Self:
         """Block until everything that is in the source now has been processed."""
         self.query.processAllAvailable()
@@ -118,6 +121,9 @@ class JobGroup:
             job.start()
         return self
 
+    def is_running(self) -> bool:
+        return any(job.is_running() for job in self.jobs)
+
     def wait(self) -> Self:
         return self._each("wait")
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -57,11 +57,16 @@ class QuoteJob(BatchJob):
     def process_checked(self, checked: DataFrame, label: str) -> None:
         """Handle a batch as :func:`screened` returns it."""
 
+    def columns(self) -> Sequence[Column | str]:
+        """What the job needs of each checked message."""
+        return ["symbol", "price"]
+
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with screened(batch, self.quarantine, label, for_storage=self.for_storage, strict=self.strict) as checked:
+        policy = {"for_storage": self.for_storage, "strict": self.strict}
+        with screened(batch, self.quarantine, label, self.columns(), **policy) as checked:
             mean_price = F.avg(F.when(F.col("reason").isNull(), F.col("price")))
             report = BatchReport(label, *checked.agg(F.count("*"), F.count("reason"), mean_price).first())
             if report.messages:

@@ -64,8 +64,9 @@ class ChartChain(JobGroup):
         """Stop from the source down, so that the last averages still reach the charts."""
         try:
             self.averages.stop()
-            self.relay.catch_up()
-            self.dashboard.catch_up()
+            for job in (self.relay, self.dashboard):
+                if job.is_running():
+                    job.catch_up()
         finally:
             super().stop()
         return self

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ class TickStoreJob(QuoteJob):
         super().__init__(spark, source, settings, **options)
         self.table = table
 
+    def columns(self) -> Sequence[str]:
+        return quotes.TICK_FIELDS
+
     def process_checked(self, checked: DataFrame, label: str) -> None:
         self.table.upsert(quotes.accepted(checked), label)
 

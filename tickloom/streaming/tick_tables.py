@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions import times
 from tickloom.functions.times import AVERAGE_WINDOW, MINUTE, SECOND
-from tickloom.functions.values import is_finite, non_empty
+from tickloom.functions.values import finite, is_finite, non_empty
 from tickloom.operators import averages, ticks
 from tickloom.sources.keyed_table import REVISION, KeyedTable, combine
 from tickloom.sources.topics import Topic
@@ -139,7 +139,7 @@ class FeedSessionJob(TickTableJob):
     longest_silence = 30 * SECOND
 
     def rows(self, batch: DataFrame) -> DataFrame:
-        price = F.when(is_finite("price"), F.col("price"))
+        price = finite("price")
         return batch.where(non_empty("symbol")).select(
             "symbol",
             times.window_start("arrival_ts", self.longest_silence).alias("period"),
