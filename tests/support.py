@@ -63,6 +63,11 @@ class Feed:
         hidden.rename(self.path / f"{number}.parquet")
 
 
+def published(spark: SparkSession, topic: FolderTopic) -> list:
+    """The JSON messages on a topic, in the order of their offsets."""
+    return [json.loads(row.payload) for row in topic.read(spark).orderBy("seq").select("payload").collect()]
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as plain tuples with UTC times, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

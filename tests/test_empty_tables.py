@@ -1,0 +1,21 @@
+"""Every query copes with tables that have no rows."""
+
+import pyarrow.parquet as pq
+import pytest
+
+from tests.support import arrow_table
+from tickloom import schemas
+from tickloom.plans.catalog import all_queries
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in schemas.TABLES.items():
+        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_no_rows_in_no_rows_out(spark, empty_dir, name):
+    assert all_queries()[name](spark, empty_dir).collect() == []

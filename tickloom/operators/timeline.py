@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import column
-from tickloom.operators.relational import join_null_safe
+from tickloom.operators.relational import evaluate_once, join_null_safe
 
 # A row's slice, counted from 0 along its key's order, and whether that key was cut at all.
 SLICE = "_slice"
@@ -198,13 +198,14 @@ class _Cuts:
             rows = join_null_safe(rows, F.broadcast(self.table), self.keys, "left")
         else:
             rows = rows.withColumn("_cuts", self.table.scalar())
-        position = F.struct(*self.order)
-        rows = rows.withColumn(SLICE, F.lit(0))
+        position, passed = F.struct(*self.order), F.col("_passed")
+        rows = rows.withColumns({IS_CUT: F.col("_cuts").isNotNull(), "_passed": F.lit(0)})
         for bit in reversed(range(self.most_per_key.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.get("_cuts", further - 1) < position
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.withColumn(IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts")
+            further = passed + (1 << bit)
+            rows = rows.withColumn("_passed", F.when(F.get("_cuts", further - 1) < position, further).otherwise(passed))
+        # Without this, Catalyst traces joins on the slice back through the search, at a cost that
+        # triples with every step.
+        return evaluate_once(rows, SLICE, passed).drop("_cuts", "_passed")
 
 
 def _slice_rows(rows: DataFrame, total: int) -> int:

@@ -34,7 +34,7 @@ class AverageJob(QuoteJob):
         self.totals = KeyedTable(spark, settings.path("totals"), totals, combine(keys, n=F.sum, price_sum=F.sum), "window_end")
         self.sent = KeyedTable(spark, settings.path("sent"), f"{totals}, average double", last_wins(keys), "window_end")
         message = averages.to_message("window_end", by_symbol=by_symbol)
-        self.outbox = Outbox(self, self.totals, self.sent, target, self._due_averages, message)
+        self.outbox = Outbox(self, self.totals, self.sent, target, self._due_averages, message, window=AVERAGE_WINDOW)
 
     def process_checked(self, checked: DataFrame, label: str) -> None:
         rows = quotes.accepted(checked).withColumns(

@@ -70,7 +70,8 @@ class Step(NamedTuple):
 class Outbox:
     """Records the ``results`` of each step in ``sent``, and publishes the ``message`` of each row.
 
-    A state row affects results for up to ``reach`` microseconds after its own time.
+    A state row sums up the ``window`` microseconds before its time, and affects results for up to
+    ``reach`` microseconds after it.
     """
 
     def __init__(
@@ -81,6 +82,8 @@ class Outbox:
         topic: Topic,
         results: Callable[[Step], DataFrame],
         message: Column,
+        *,
+        window: int = 0,
         reach: int = 0,
     ):
         self.job = job
@@ -89,6 +92,7 @@ class Outbox:
         self.topic = topic
         self.results = results
         self.message = message
+        self.window = window
         self.reach = reach
         self._is_delivered = False
 
@@ -98,7 +102,8 @@ class Outbox:
         A backlog may be in any order, so a job that drains one publishes only when it ends.
         """
         if not self.job.settings.drain:
-            self._publish(-self.job.settings.lateness)
+            # The feed is only known to have reached the start of its latest window.
+            self._publish(-self.window - self.job.settings.lateness)
 
     def flush(self) -> None:
         self._publish(self.reach)

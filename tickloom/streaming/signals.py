@@ -32,7 +32,7 @@ class SlidingAverageJob(BatchJob):
         self.sent = KeyedTable(spark, settings.path("sent"), self._SCHEMA.format("average"), last_wins(self._KEYS), "window_end")
         fields = "symbol", times.epoch_seconds("window_end").alias("timestamp"), "average", "low_price", "high_price"
         message = strict_json.to_payload(F.struct(*fields))
-        self.outbox = Outbox(self, self.panes, self.sent, target, self._due_windows, message, reach=length - AVERAGE_WINDOW)
+        self.outbox = Outbox(self, self.panes, self.sent, target, self._due_windows, message, window=AVERAGE_WINDOW, reach=length - AVERAGE_WINDOW)
 
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark).where(is_finite("price"))
