@@ -108,7 +108,7 @@ def _plain(value: object) -> object:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding in doubles cannot reorder rows."""
-    exact = [(value is None, 0 if value is None else value) for value in row if not isinstance(value, float | tuple | None)]
+    exact = [(place, value) for place, value in enumerate(row) if not isinstance(value, float | tuple | None)]
     return repr(exact), [f"{value:.6e}" if isinstance(value, float) else repr(value is None) for value in row]
 
 

@@ -1,6 +1,8 @@
 """What the average jobs put on their topic, and when."""
 
 import json
+import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,6 +77,29 @@ def test_restart_publishes_only_what_is_new_or_corrected(spark, feed, target, dr
     assert_rows(job.published().select("symbol", "n", "average"), [("A", 2, 15.0), ("A", 1, 3.0), ("B", 1, 1.0)])
 
 
+def test_held_window_is_published_once_across_runs(spark, feed, target, drain):
+    for batch in [(0, "A", 10)], [(1, "A", 20)], [(30, "A", 1)]:
+        feed.send(*batch)
+        AverageJob(spark, feed.topic, target, replace(drain, hold_open=True)).run()
+    assert averages_on(spark, target) == [("A", 5, 15)]
+
+
+def test_stop_in_the_middle_of_a_batch_loses_nothing(spark, feed, target, live):
+    is_busy = threading.Event()
+
+    class SlowJob(AverageJob):
+        def process_checked(self, checked, label):
+            is_busy.set()
+            super().process_checked(checked, label)
+
+    feed.send((0, "A", 10), (20, "A", 20))
+    job = SlowJob(spark, feed.topic, target, live).start()
+    assert is_busy.wait(120)
+    job.stop()
+    AverageJob(spark, feed.topic, target, live).start().catch_up().stop()
+    assert sorted(averages_on(spark, target)) == [("A", 5, 10), ("A", 25, 20)]
+
+
 def test_backlog_in_any_order_gives_one_message_per_window(spark, feed, target, drain):
     for batch in [(100, "A", 1)], [(0, "A", 2)], [(101, "A", 3)], [(1, "A", 4)]:
         feed.send(*batch)
@@ -90,11 +115,11 @@ def test_failure_while_publishing_loses_and_doubles_nothing(spark, feed, target,
                 target.publish(messages, label)
             raise OSError("the broker went away")
 
-    feed.send((0, "A", 10), (8, "A", 20))
+    feed.send((0, "A", 10), (18, "A", 20))
     with pytest.raises(StreamingQueryException, match="the broker went away"):
-        AverageJob(spark, feed.topic, FlakyTopic(), live).run()
+        AverageJob(spark, feed.topic, FlakyTopic(), live).start().catch_up()
     AverageJob(spark, feed.topic, target, live).start().catch_up().stop()
-    assert averages_on(spark, target) == [("A", 5, 10), ("A", 10, 20)]
+    assert averages_on(spark, target) == [("A", 5, 10), ("A", 20, 20)]
 
 
 def test_bad_messages_are_quarantined_and_reported(spark, feed, target, drain):
@@ -119,7 +144,8 @@ def test_job_without_input_publishes_nothing(spark, feed, target, drain):
 
 
 @pytest.mark.parametrize(
-    ("by_symbol", "expected"), [(True, [("A", 1, 15), ("B", 1, 60), ("A", 3, 7)]), (False, [(None, 1, 30), (None, 3, 7)])]
+    ("by_symbol", "expected"),
+    [(True, [("A", 1, 15), ("B", 1, 60), ("A", 3, 7)]), (False, [(None, 1, 30), (None, 3, 7)])],
 )
 def test_batch_averages_ignore_arrival_times(spark, feed, target, drain, by_symbol, expected):
     feed.send((0, "A", 10), (999, "A", 20), (5, "B", 60))

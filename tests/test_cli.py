@@ -3,6 +3,7 @@
 import os
 import signal
 import threading
+import time
 import uuid
 
 import pytest
@@ -23,8 +24,8 @@ def run(spark, tmp_path, capsys):
 
 def test_generated_quotes_reach_the_store_and_the_charts(spark, run, tmp_path):
     namespace = f"market_{uuid.uuid4().hex}"
-    assert run("watch {tmp}/commands add AAPL IBM") == ["AAPL", "IBM"]
-    assert run("watch {tmp}/commands remove IBM") == ["AAPL"]
+    assert run("watch {tmp}/commands add AAA CCC") == ["AAA", "CCC"]
+    assert run("watch {tmp}/commands remove CCC") == ["AAA"]
     run("generate {tmp}/quotes --size 240 --start 2100-01-01")
 
     run(f"store {{tmp}}/quotes {namespace} ticks --root {{tmp}}/market --home {{tmp}}/store --drain")
@@ -36,13 +37,14 @@ def test_generated_quotes_reach_the_store_and_the_charts(spark, run, tmp_path):
     run("relay {tmp}/averages {tmp}/channels --home {tmp}/relay --drain")
     run("dashboard {tmp}/channels {tmp}/commands {tmp}/series --home {tmp}/dashboard --drain")
     series = spark.read.parquet(f"{tmp_path}/series").where("watched_since IS NOT NULL").collect()
-    assert [(row.symbol, len(row.points)) for row in series] == [("AAPL", 24)]
+    assert [(row.symbol, len(row.points)) for row in series] == [("AAA", 24)]
 
 
 def test_termination_signal_flushes_the_open_window(spark, run, tmp_path):
     def terminate_after_first_batch():
-        while not list(tmp_path.glob("home/checkpoint/commits/0")):
-            threading.Event().wait(0.2)
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "home/checkpoint/commits/0").exists() and time.monotonic() < deadline:
+            time.sleep(0.2)
         os.kill(os.getpid(), signal.SIGTERM)
 
     run("generate {tmp}/quotes --size 3 --start 2024-01-01")

@@ -73,7 +73,8 @@ def test_coverage_of_deeply_overlapping_subscriptions(spark, monkeypatch):
     for number, (start, end) in enumerate((start / 4, end / 4) for start, end in periods):
         inside = [second for second in arrivals if start <= second < end]
         silence = max(later - earlier for earlier, later in zip([start, *inside], [*inside, end]))
-        expected.append(("A", number, int((end - start) * 1e6), len(inside), len(set(map(int, inside))), int(silence * 1e6)))
+        seconds = len(set(map(int, inside)))
+        expected.append(("A", number, int((end - start) * 1e6), len(inside), seconds, int(silence * 1e6)))
     ticks = frame(spark, [(0, seq, at(second), "A", None, None) for seq, second in enumerate(arrivals)], schemas.TICKS)
     intervals = frame(
         spark,

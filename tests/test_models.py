@@ -23,7 +23,7 @@ def large_dir(data_root):
 def test_next_average_beats_no_change(spark, large_dir):
     forecast = models.forecast_next_average(load(spark, large_dir, "ticks"), INTRADAY_SPLIT)
     rows = forecast.rows.toArrow().to_pandas()
-    error, baseline = ((rows[name] / rows.actual - 1).abs().clip(upper=0.01).mean() for name in ("forecast", "previous"))
+    error, baseline = (rows[["forecast", "previous"]].div(rows.actual, axis=0) - 1).abs().clip(upper=0.01).mean()
     assert (forecast.error, forecast.baseline_error) == pytest.approx((error, baseline))
     assert error <= 0.9 * baseline
 
@@ -41,7 +41,7 @@ def test_next_average_covers_every_case_and_ignores_the_future(spark, odd_dir):
     assert_rows(rows.drop("forecast"), run_sql(odd_dir, cases))
 
     cut = F.lit(INTRADAY_SPLIT + timedelta(seconds=20))
-    changed = ticks.withColumn("price", F.when(F.col("arrival_ts") >= cut, F.col("price") * 3).otherwise(F.col("price")))
+    changed = ticks.withColumn("price", F.col("price") * F.when(F.col("arrival_ts") >= cut, 3).otherwise(1))
     again = models.forecast_next_average(changed, INTRADAY_SPLIT).rows
     before, after = (rows_of(r.where(F.col("window_start") <= cut).drop("actual")) for r in (rows, again))
     assert before and [row[-1] for row in before] == [row[-1] for row in after]
@@ -64,7 +64,8 @@ def test_move_size_covers_every_case_and_ignores_the_future(spark, odd_dir):
 
     cut = F.lit(DAILY_SPLIT + timedelta(days=3))
     factor = F.when(times.utc_date("trade_time") >= cut, 3).otherwise(1)
-    again = models.forecast_move_size(history.withColumn("trade_price", F.col("trade_price") * factor), DAILY_SPLIT).rows
+    changed = history.withColumn("trade_price", F.col("trade_price") * factor)
+    again = models.forecast_move_size(changed, DAILY_SPLIT).rows
     assert_rows(*(r.where(F.col("trade_date") <= cut).drop("actual") for r in (rows, again)))
 
 

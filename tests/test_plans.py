@@ -10,8 +10,7 @@ from tickloom.plans import charts, intraday, market, store, watchlist
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys, monkeypatch):
     # A production scan is wide enough not to be dealt out again before decoding.
-    for module in ("quotes", "charts"):
-        monkeypatch.setattr(f"tickloom.operators.{module}.use_all_cores", lambda rows: rows)
+    monkeypatch.setattr("tickloom.sources.dataset.use_all_cores", lambda rows: rows)
 
     def explain(query):
         query(spark, sample_dir).explain("formatted")
@@ -49,7 +48,8 @@ def test_filters_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [watchlist.subscribed_ticks, watchlist.subscription_returns, watchlist.command_effects, market.max_drawdown]
+    "query",
+    [watchlist.subscribed_ticks, watchlist.subscription_returns, watchlist.command_effects, market.max_drawdown],
 )
 def test_ordered_scans_work_in_slices_without_nested_loops(plan_of, tiny_slices, query):
     plan = plan_of(query)

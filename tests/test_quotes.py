@@ -65,12 +65,12 @@ def strict_loads(payload):
 
 def damaged(payload, count):
     """Variants of a payload with a few bytes dropped, added or replaced."""
-    draw = random.Random(7)
+    draw, insertions = random.Random(7), [b"", *(bytes([byte]) for byte in b'[]{}",:\\ 0.e-\t\xff')]
     for _ in range(count):
         text = bytearray(payload)
         for _ in range(draw.randint(0, 2)):
             place = draw.randrange(len(text) + 1)
-            text[place : place + draw.randint(0, 1)] = draw.choice([b"", *(bytes([b]) for b in b'[]{}",:\\ 0.e-\t\xff')])
+            text[place : place + draw.randint(0, 1)] = draw.choice(insertions)
         yield bytes(text)
 
 
@@ -125,6 +125,12 @@ def test_damaged_averages_decode_as_a_strict_parser_reads_them(spark):
     assert_rows(charts.to_points(messages(spark, payloads)).select("seq", "symbol", "x", "y"), expected)
 
 
+def test_only_unambiguous_prices_are_repaired(spark):
+    texts = ["1,234.50", " $5 ", "€1,000,000", "12,50", "1,23,456", "-", "12.5"]
+    repaired = quotes.repair_prices(messages(spark, [quote("A", text) for text in texts]))
+    assert_rows(repaired.select("seq", "price"), [(0, 1234.5), (1, 5.0), (2, 1e6)])
+
+
 def test_encoding_round_trips(spark, odd_dir):
     expected = run_sql(
         odd_dir,
@@ -157,7 +163,7 @@ def test_generated_feed_takes_turns_in_code_point_order(spark, odd_dir, tiny_sli
 
 
 def test_generated_prices_cover_their_range_and_depend_on_the_seed(spark):
-    symbols = frame(spark, [("AAPL",), ("ADSK",)], "symbol string")
+    symbols = frame(spark, [("AAA",), ("BBB",)], "symbol string")
 
     def prices(seed):
         ticks = quotes.to_ticks(quotes.generate(symbols, 10_000, seed, START))

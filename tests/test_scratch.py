@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tickloom.sources import scratch
+from tickloom.sources.folders import Folder
 
 
 def test_materialized_rows_are_files_under_the_checkpoint_folder(spark):
@@ -14,6 +15,14 @@ def test_materialized_rows_are_files_under_the_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_scope_removes_only_the_folders_made_inside_it(spark):
+    outside = Folder(spark, scratch.scratch_folder(spark, "outside"))
+    with scratch.scratch_scope():
+        inside = Folder(spark, scratch.scratch_folder(spark, "inside"))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -51,9 +51,20 @@ def wait_until(condition, seconds=90):
 
 
 def test_replayed_polls_publish_each_round_once(spark, target, tmp_path):
-    commands = frame(spark, [(0, at(1), "A", "ADD"), (1, at(1), "", "ADD"), (2, at(4), "A", "REMOVE")], schemas.COMMANDS)
-    replies = [(0, "A", at(0), 200, "0"), (1, "A", at(1), 500, "x"), (2, "A", at(1), 200, "1"), (3, "A", at(1), 200, "9")]
-    later = [(4, "A", at(2), None, None), (5, "B", at(3), 404, None), (6, "A", at(3), 200, "3"), (7, "A", at(4), 200, "4")]
+    log = [(0, at(1), "A", "ADD"), (1, at(1), "", "ADD"), (2, at(4), "A", "REMOVE")]
+    commands = frame(spark, log, schemas.COMMANDS)
+    replies = [
+        (0, "A", at(0), 200, "too early"),
+        (1, "A", at(1), 500, "error page"),
+        (2, "A", at(1), 200, "1"),
+        (3, "A", at(1), 200, "second answer"),
+    ]
+    later = [
+        (4, "A", at(2), None, None),
+        (5, "B", at(3), 404, None),
+        (6, "A", at(3), 200, "3"),
+        (7, "A", at(4), 200, "too late"),
+    ]
     for known in (replies, replies, replies + later):
         ledger = replay_polls(commands, frame(spark, known, schemas.REPLIES), target, str(tmp_path))
     assert_rows(target.read(spark).select("arrival_ts", "payload"), [(at(1), b"1"), (at(3), b"3")])

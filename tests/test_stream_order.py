@@ -91,7 +91,8 @@ def test_quote_monitors(spark, replay, job, query):
 
 
 @pytest.mark.parametrize(
-    ("job", "query"), [(signals.SlidingAverageJob, "stream_sliding_average"), (signals.PriceJumpJob, "stream_price_jumps")]
+    ("job", "query"),
+    [(signals.SlidingAverageJob, "stream_sliding_average"), (signals.PriceJumpJob, "stream_price_jumps")],
 )
 def test_signals(spark, replay, job, query):
     finished = replay.run(lambda: job(spark, replay.source("ticks"), replay.target, replay.settings))
@@ -100,9 +101,8 @@ def test_signals(spark, replay, job, query):
 
 @pytest.mark.parametrize(("by_symbol", "query"), [(True, "symbol_average"), (False, "global_average")])
 def test_averages(spark, replay, by_symbol, query):
-    job = replay.run(
-        lambda: averages.AverageJob(spark, replay.source("quote_messages"), replay.target, replay.settings, by_symbol=by_symbol)
-    )
+    source = replay.source("quote_messages")
+    job = replay.run(lambda: averages.AverageJob(spark, source, replay.target, replay.settings, by_symbol=by_symbol))
     starts = job.published().withColumn("window_end", times.shifted("window_end", -times.AVERAGE_WINDOW))
     replay.check(starts.drop("message"), query)
 
@@ -123,8 +123,8 @@ def test_relay(spark, replay):
 
 
 def test_quote_board(spark, replay):
-    history = load(spark, replay.data_dir, "tick_history")
-    job = replay.run(lambda: boards.QuoteBoardJob(spark, replay.source("ticks"), history, replay.table, replay.settings))
+    source, history = replay.source("ticks"), load(spark, replay.data_dir, "tick_history")
+    job = replay.run(lambda: boards.QuoteBoardJob(spark, source, history, replay.table, replay.settings))
     replay.check(job.read(), "stream_latest_price")
 
 

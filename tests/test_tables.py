@@ -26,7 +26,8 @@ def counts_table(spark, path):
 
 def ticks(spark, *rows):
     """Ticks from (seq, symbol, price, trade time in seconds), arriving in the order of seq."""
-    return frame(spark, [(0, seq, at(seq), symbol, price, at(time)) for seq, symbol, price, time in rows], schemas.TICKS)
+    placed = [(0, seq, at(seq), symbol, price, at(time)) for seq, symbol, price, time in rows]
+    return frame(spark, placed, schemas.TICKS)
 
 
 @pytest.fixture
@@ -80,11 +81,11 @@ def test_folding_keeps_the_rows_and_bounds_the_folders(spark, tmp_path, monkeypa
 
 
 def test_last_arrival_wins_even_if_an_old_batch_is_replayed(spark, table):
-    old = ticks(spark, (0, "AAPL", 100.0, 0), (3, "ADSK", 40.0, DAY))
-    new = ticks(spark, (1, "AAPL", 90.0, 0), (2, "AAPL", 109.36, 2), (4, "ADSK", 41.0, DAY))
+    old = ticks(spark, (0, "AAA", 100.0, 0), (3, "BBB", 40.0, DAY))
+    new = ticks(spark, (1, "AAA", 90.0, 0), (2, "AAA", 109.36, 2), (4, "BBB", 41.0, DAY))
     for number, batch in enumerate([old, new, old]):
         table.upsert(batch, str(number))
-    expected = [("AAPL", START, 90.0), ("AAPL", at(2), 109.36000061035156), ("ADSK", at(DAY), 41.0)]
+    expected = [("AAA", START, 90.0), ("AAA", at(2), 109.36000061035156), ("BBB", at(DAY), 41.0)]
     assert_rows(table.read(), expected)
     assert_rows(spark.table(table.name).drop("trade_date"), expected)
     assert_rows(table.read(first_day=at(DAY).date()), expected[2:])

@@ -37,7 +37,8 @@ def test_scans_equal_a_single_pass(spark, tiny_slices, keys, size):
         place = peers.index(row)
         before = [other[3] for other in peers[:place] if other[3] is not None]
         after = [other[3] for other in peers[place + 1 :] if other[3] is not None]
-        expected.append((*row, place, sum(before), max(before, default=None), *(before or [None])[-1:], *(after or [None])[:1]))
+        neighbours = before[-1] if before else None, after[0] if after else None
+        expected.append((*row, place, sum(before), max(before, default=None), *neighbours))
     line = Timeline.of(frame(spark, rows, SCHEMA), keys, ["time", "tie"]).scan(
         place=count_before(),
         total=sum_before("value"),

@@ -153,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--drain", action="store_true", help="process what is there, then end")
             options.add_argument("--interval", default=interval, help="time between batches")
             options.add_argument("--lateness", type=float, default=5, help="seconds to wait for slow partitions")
+            options.add_argument("--hold-open", action="store_true", help="leave open windows for the next run")
         return options
 
     averaging = command(average, "source", "target", interval="5 seconds")
@@ -177,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     at_once.add_argument("--size", type=int, required=True, help="number of messages")
     at_once.add_argument("--start", type=datetime.fromisoformat, default=datetime.now(UTC), help="time of the first")
     for options in (steady, at_once):
-        options.add_argument("--symbols", nargs="+", default=["AAPL", "ADSK"])
+        options.add_argument("--symbols", nargs="+", default=["AAA", "BBB"])
         options.add_argument("--seed", type=int, default=0)
 
     watching = command(watch, "commands")
@@ -216,7 +217,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(args: Arguments) -> JobSettings:
-    return JobSettings(args.home, args.drain, args.interval, round(args.lateness * SECOND))
+    return JobSettings(args.home, args.drain, args.interval, round(args.lateness * SECOND), args.hold_open)
 
 
 def _table(spark: SparkSession, args: Arguments) -> TickTable:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
-from tickloom.functions.times import SECOND
+from tickloom.functions.times import HOUR, SECOND
 from tickloom.functions.values import div, non_empty
 from tickloom.operators.components import connected_components
 from tickloom.operators.relational import union_all
@@ -70,32 +71,71 @@ def ingest_rate(messages: DataFrame, block: int = 10) -> DataFrame:
 
 def deliveries(sent: DataFrame, heard: DataFrame) -> DataFrame:
     """The payloads, compared byte for byte, that were not heard as often as they were sent."""
-    both = union_all(
-        *(
-            side.select(F.col("payload").cast("binary").alias("payload"), "arrival_ts", F.lit(flag).alias("was_sent"))
-            for side, flag in ((sent, True), (heard, False))
-        )
-    )
     n_sent, n_heard = F.col("sent"), F.col("heard")
     verdict = (
         F.when(n_heard == 0, "lost").when(n_sent == 0, "foreign").when(n_heard < n_sent, "short").otherwise("repeated")
     )
+    first_seen = F.least("first_sent", "first_heard").alias("first_seen")
+    mismatched = _match_payloads(sent, heard).where(n_sent != n_heard)
+    return mismatched.select("payload", "sent", "heard", verdict.alias("verdict"), first_seen)
+
+
+def relay_latency(sent: DataFrame, heard: DataFrame, slow: int = 5 * SECOND) -> DataFrame:
+    """Per hour of sending, how many distinct payloads were heard and how long the first copy took.
+
+    A delivery is slow if it took more than ``slow`` microseconds; by default, if the next average
+    was already due.
+    """
+    delay = times.micros_between("first_sent", "first_heard")
     return (
-        both.where(F.col("payload").isNotNull())
-        .groupBy("payload")
+        _match_payloads(sent, heard)
+        .where(F.col("sent") > 0)
+        .groupBy(times.window_start("first_sent", HOUR).alias("hour_start"))
         .agg(
-            F.count_if("was_sent").alias("sent"),
-            F.count_if(~F.col("was_sent")).alias("heard"),
-            F.min("arrival_ts").alias("first_seen"),
+            F.count("*").alias("payloads"),
+            F.count(delay).alias("delivered"),
+            F.count_if(delay > slow).alias("slow"),
+            (F.avg(delay) / SECOND).alias("mean_seconds"),
+            (F.max(delay) / SECOND).alias("max_seconds"),
         )
-        .where(n_sent != n_heard)
-        .select("payload", "sent", "heard", verdict.alias("verdict"), "first_seen")
+    )
+
+
+def _match_payloads(sent: DataFrame, heard: DataFrame) -> DataFrame:
+    """For each distinct payload, how often and when first it was sent and heard."""
+    sides = {"sent": sent, "heard": heard}
+    payload = F.col("payload").cast("binary").alias("payload")
+    both = union_all(*(rows.select(payload, F.col("arrival_ts").alias(side)) for side, rows in sides.items()))
+    return (
+        both.where(F.col("payload").isNotNull())
+        .groupBy("payload")
+        .agg(*(F.count(side).alias(side) for side in sides), *(F.min(side).alias(f"first_{side}") for side in sides))
     )
 
 
 def is_successful_reply() -> Column:
     """Whether the provider answered with a quote. Never null."""
-    return F.col("http_status").eqNullSafe(200) & F.col("payload").isNotNull()
+    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value) & F.col("payload").isNotNull()
+
+
+def availability(replies: DataFrame) -> DataFrame:
+    """Count the provider's distinct replies per hour and outcome, with the outcome's share."""
+    status = F.col("http_status")
+    outcome = (
+        F.when(is_successful_reply(), "ok")
+        .when(status.isNull(), "timeout")
+        .when(status == HTTPStatus.OK.value, "no_payload")
+        .when(status == HTTPStatus.NOT_FOUND.value, "unknown_symbol")
+        .when(status == HTTPStatus.TOO_MANY_REQUESTS.value, "throttled")
+        .otherwise("error")
+    )
+    # An hour has at most six outcomes.
+    share = F.col("replies") / F.sum("replies").over(Window.partitionBy("hour_start"))
+    return (
+        replies.groupBy(times.window_start("round_ts", HOUR).alias("hour_start"), outcome.alias("outcome"))
+        .agg(F.count_distinct("reply_id").alias("replies"))
+        .withColumn("share", share)
+    )
 
 
 def outages(replies: DataFrame) -> DataFrame:

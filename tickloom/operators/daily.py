@@ -166,6 +166,33 @@ def trend_fit(history: DataFrame, fewest: int = 10, days_ahead: int = 7) -> Data
     )
 
 
+def missing_days(history: DataFrame) -> DataFrame:
+    """The runs of trading days without a usable price between two days on which a symbol has one.
+
+    A trading day is one on which any symbol has a usable price.
+    """
+    present = bars(history).select("stock_symbol", "trade_date")
+    in_order = Window.orderBy("trade_date")
+    # One row per day, so it fits one task and every executor.
+    calendar = present.select("trade_date").distinct().withColumns(
+        {
+            "day_no": F.row_number().over(in_order),
+            "day_before": F.lag("trade_date").over(in_order),
+            "day_after": F.lead("trade_date").over(in_order),
+        }
+    )
+    return (
+        present.join(F.broadcast(calendar), "trade_date")
+        .select(
+            "stock_symbol",
+            F.lag("day_after").over(by_date()).alias("first_missing"),
+            F.col("day_before").alias("last_missing"),
+            (F.col("day_no") - F.lag("day_no").over(by_date()) - 1).alias("n_days"),
+        )
+        .where(F.col("n_days") > 0)
+    )
+
+
 def close_periods(history: DataFrame) -> DataFrame:
     """Each close with the dates it precedes: after ``close_date``, up to ``next_date`` if any."""
     return bars(history).select(

@@ -21,9 +21,10 @@ def read_range(history: DataFrame, symbols: DataFrame, start: datetime, end: dat
     """The stored ticks of ``symbols`` in [start, end), numbered per symbol as ``tick_no``."""
     time = F.col("trade_time")
     in_range = history.where((time >= F.lit(start)) & (time < F.lit(end)))
-    wanted = in_range.join(symbols, F.col("stock_symbol") == F.col("symbol"), "left_semi")
-    numbered = timeline(wanted).scan(earlier=count_before()).rows
-    return numbered.select(*history.columns, (F.col("earlier") + 1).alias("tick_no"))
+    # The timeline reads its input several times, so it gets the plain scan and the join follows.
+    numbered = timeline(in_range).scan(earlier=count_before()).rows
+    wanted = numbered.join(symbols, F.col("stock_symbol") == F.col("symbol"), "left_semi")
+    return wanted.select(*history.columns, (F.col("earlier") + 1).alias("tick_no"))
 
 
 def thin(history: DataFrame, every: int = times.HOUR) -> DataFrame:

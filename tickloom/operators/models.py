@@ -27,6 +27,10 @@ from tickloom.sources.scratch import materialize
 ERROR_CAP = 0.01
 # A trading session lasts six and a half hours.
 SESSION_SECONDS = 23_400
+# The daily volatility assumed for a symbol without a history.
+USUAL_DAILY_MOVE = 0.02
+# A very regular feed must not make every wobble an anomaly. All three are on log scales.
+LEAST_SPREADS = {"move": 1e-4, "pause": 0.25, "delay": 0.5}
 # Fixing the partitioning by row count makes k-means independent of the cluster's size.
 _CLUSTER_PARTITION_ROWS = 100_000
 
@@ -80,8 +84,11 @@ def forecast_next_average(ticks: DataFrame, split: datetime) -> Forecast:
         "actual",
         (F.col("last_price") * F.exp(correction)).alias("forecast"),
     )
-    errors = [F.avg(F.least(F.abs(F.col(name) / F.col("actual") - 1), F.lit(ERROR_CAP))) for name in ("forecast", "previous")]
-    return Forecast(rows, *rows.agg(*errors).first())
+
+    def mean_error(guess: str) -> Column:
+        return F.avg(F.least(F.abs(F.col(guess) / F.col("actual") - 1), F.lit(ERROR_CAP)))
+
+    return Forecast(rows, *rows.agg(mean_error("forecast"), mean_error("previous")).first())
 
 
 def forecast_move_size(history: DataFrame, split: date, warm_up: int = 10) -> Forecast:
@@ -104,9 +111,9 @@ def forecast_move_size(history: DataFrame, split: date, warm_up: int = 10) -> Fo
     rows = cases.where(~is_past).select(
         "stock_symbol", "trade_date", "actual", clamp(estimate, 0.0, daily.RETURN_LIMIT).alias("forecast")
     )
-    constant = training.agg(F.avg("actual")).scalar()
-    misses = rows.select(*((guess - F.col("actual")).alias(f"miss_{i}") for i, guess in enumerate((F.col("forecast"), constant))))
-    return Forecast(rows, *misses.agg(*(F.avg(F.col(name) ** 2) for name in misses.columns)).first())
+    with_baseline = rows.withColumn("constant", training.agg(F.avg("actual")).scalar())
+    errors = [F.avg((F.col(guess) - F.col("actual")) ** 2) for guess in ("forecast", "constant")]
+    return Forecast(rows, *with_baseline.agg(*errors).first())
 
 
 def cluster_symbols(history: DataFrame, clusters: int = 8, fewest_returns: int = 10, tries: int = 3) -> DataFrame:
@@ -134,9 +141,10 @@ def cluster_symbols(history: DataFrame, clusters: int = 8, fewest_returns: int =
         for name, (mean, spread) in zip(names, moments)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    training = points.repartition(math.ceil(size / _CLUSTER_PARTITION_ROWS), "stock_symbol").sortWithinPartitions("stock_symbol")
-    models = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=1e-2).fit(training) for seed in range(tries)]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    partitions = math.ceil(size / _CLUSTER_PARTITION_ROWS)
+    training = points.repartition(partitions, "stock_symbol").sortWithinPartitions("stock_symbol")
+    fits = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=1e-2).fit(training) for seed in range(tries)]
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def score_anomalies(ticks: DataFrame, history: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -168,9 +176,11 @@ def score_anomalies(ticks: DataFrame, history: DataFrame, threshold: float = 8.0
             (F.signum(delay) * F.log1p(F.abs(delay))).alias("delay"),
         ).withColumn("pause", F.log1p("pause_seconds"))
     )
-    norms = observed.groupBy("symbol").agg(*_robust_norms({"move": 1e-4, "pause": 0.25, "delay": 0.5}))
-    volatility = daily.returns(history).groupBy(F.col("stock_symbol").alias("symbol")).agg(F.stddev_pop("move").alias("daily"))
-    drift = F.coalesce("daily", F.lit(0.02)) * F.sqrt(F.least(F.col("pause_seconds") / SESSION_SECONDS, F.lit(1.0)))
+    norms = observed.groupBy("symbol").agg(*_robust_norms(LEAST_SPREADS))
+    returns = daily.returns(history).withColumnRenamed("stock_symbol", "symbol")
+    volatility = returns.groupBy("symbol").agg(F.stddev_pop("move").alias("daily"))
+    share_of_session = F.least(F.col("pause_seconds") / SESSION_SECONDS, F.lit(1.0))
+    drift = F.coalesce("daily", F.lit(USUAL_DAILY_MOVE)) * F.sqrt(share_of_session)
 
     def excess(name: str) -> Column:
         return F.col(name) - F.col(f"{name}_centre")
@@ -197,7 +207,8 @@ def _robust_norms(least_spreads: Mapping[str, float]) -> list[Column]:
     for name, least in least_spreads.items():
         low, centre, high = (F.percentile_approx(name, [0.1, 0.5, 0.9], 200)[i] for i in range(3))
         # The middle 80% of a normal distribution span 2.563 standard deviations.
-        norms += [centre.alias(f"{name}_centre"), F.greatest((high - low) / 2.563, F.lit(least)).alias(f"{name}_spread")]
+        spread = F.greatest((high - low) / 2.563, F.lit(least))
+        norms += [centre.alias(f"{name}_centre"), spread.alias(f"{name}_spread")]
     return norms
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json, times
 from tickloom.functions.values import finite, is_finite, non_empty, parse_decimal
-from tickloom.operators.relational import evaluate_once, use_all_cores
+from tickloom.operators.relational import evaluate_once
 from tickloom.operators.timeline import Timeline, count_before
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
 from tickloom.sources.scratch import materialize
@@ -32,6 +32,9 @@ TICK_FIELDS = ("symbol", "price", "trade_time")
 # A message that fails for one of these reasons has no price, so it cannot be averaged either.
 UNPRICED_REASONS = ("bad_encoding", "bad_envelope", "bad_price")
 
+# A price as people write it: a currency sign, commas between thousands, or both.
+_FORMATTED_PRICE = r"\A\s*+[$€£¥]?(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?\s*+\z"
+
 # The load-test feed: whole prices in this range, both ends included, two messages a second.
 TEST_PRICE_RANGE = (30, 120)
 TEST_MESSAGE_GAP = times.SECOND // 2
@@ -43,22 +46,37 @@ class RejectedQuote(ValueError):
     """Raised in strict mode, where a bad message fails the run."""
 
 
-def decode(messages: DataFrame, fields: Sequence[str] = tuple(QUOTE_FIELDS)) -> DataFrame:
+def decode(
+    messages: DataFrame, fields: Sequence[str] = tuple(QUOTE_FIELDS), to_convert: Sequence[str] = ()
+) -> DataFrame:
     """Add ``envelope_ok`` and the text of the chosen quote fields to each message.
 
-    A quote is the first object of a strict UTF-8 JSON array; later elements are ignored.
-    Where there is none, ``envelope_ok`` is false and all fields are null.
+    A quote is the first object of a strict UTF-8 JSON array; later elements are ignored. Where
+    there is none, ``envelope_ok`` is false and all fields are null. Unquoted values keep their
+    spelling, except in the fields ``to_convert``, of which only the value matters.
     """
     schema = ", ".join(f"`{QUOTE_FIELDS[name]}` string" for name in fields)
     text, quote = F.col("_text"), F.col("_quote")
     parsed = evaluate_once(
-        use_all_cores(messages).withColumn("_text", strict_json.utf8_text("payload")),
+        messages.withColumn("_text", strict_json.utf8_text("payload")),
         "_quote",
         strict_json.first_array_object(text, schema),
     )
     is_ok = strict_json.is_parsed(quote)
-    values = {name: F.when(is_ok, strict_json.field_text(text, quote, QUOTE_FIELDS[name])) for name in fields}
-    return parsed.withColumns({"envelope_ok": is_ok, **values}).drop("_text", "_quote")
+
+    def value(name: str) -> Column:
+        key = QUOTE_FIELDS[name]
+        return F.when(is_ok, quote[key] if name in to_convert else strict_json.field_text(text, quote, key))
+
+    return parsed.withColumns({"envelope_ok": is_ok, **{name: value(name) for name in fields}}).drop("_text", "_quote")
+
+
+def decode_trade(messages: DataFrame) -> DataFrame:
+    """Add ``envelope_ok``, the three trade fields as text, and ``price`` and ``trade_time`` if valid."""
+    decoded = decode(messages, ["symbol", "price_text", "time_text"], to_convert=["price_text", "time_text"])
+    return evaluate_once(decoded, "price", parse_decimal(F.col("price_text"))).withColumns(
+        {"price": finite("price"), "trade_time": times.parse_trade_time(F.col("time_text"))}
+    )
 
 
 def check(messages: DataFrame, *, for_storage: bool = False) -> DataFrame:
@@ -67,16 +85,12 @@ def check(messages: DataFrame, *, for_storage: bool = False) -> DataFrame:
     Averaging needs only a price. The tick table also needs its key, a symbol and a trade time.
     ``reason`` is null for an accepted message.
     """
-    decoded = decode(messages, ["symbol", "price_text", "time_text"])
-    typed = evaluate_once(decoded, "price", parse_decimal(F.col("price_text"))).withColumns(
-        {"price": finite("price"), "trade_time": times.parse_trade_time(F.col("time_text"))}
-    )
     is_utf8 = F.is_valid_utf8(F.col("payload").cast("string"))
     reason = F.when(~F.col("envelope_ok"), F.when(~is_utf8, "bad_encoding").otherwise("bad_envelope"))
     reason = reason.when(F.col("price").isNull(), "bad_price")
     if for_storage:
         reason = reason.when(~non_empty("symbol"), "missing_symbol").when(F.col("trade_time").isNull(), "bad_time")
-    return typed.select(*messages.columns, *TICK_FIELDS, reason.alias("reason"))
+    return decode_trade(messages).select(*messages.columns, *TICK_FIELDS, reason.alias("reason"))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -101,6 +115,18 @@ def require_none(rejects: DataFrame) -> None:
         raise RejectedQuote(f"{example.reason} in partition {example.source_partition} at offset {example.seq}")
 
 
+def repair_prices(messages: DataFrame) -> DataFrame:
+    """Ticks from the messages that are rejected only because their price is formatted for people.
+
+    Providers put a comma into prices from 1,000 up, so without this the dearest symbols are never
+    averaged or stored. Only unambiguous forms are read: '1,234.50' is, '12,50' is not.
+    """
+    text = F.col("price_text")
+    formatted = decode_trade(messages).where(F.col("price").isNull() & text.rlike(_FORMATTED_PRICE))
+    repaired = formatted.withColumn("price", F.regexp_replace(text, r"[^\d.]", "").try_cast("double"))
+    return repaired.where(is_finite("price")).select(*OFFSET, "arrival_ts", *TICK_FIELDS, "price_text")
+
+
 def quality_report(messages: DataFrame) -> DataFrame:
     """Count each symbol's messages by storage outcome, with the outcome's share of the symbol."""
     outcomes = (
@@ -148,7 +174,8 @@ def random_quotes(slots: DataFrame, seed: int) -> DataFrame:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("seq").cast("string")))
     price = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % (high - low + 1) + low
     payload = _payload(price, times.format_trade_time("arrival_ts", seconds=False))
-    return slots.select(F.lit(0).cast("bigint").alias("source_partition"), "seq", "arrival_ts", payload.alias("payload"))
+    partition = F.lit(0).cast("bigint")
+    return slots.select(partition.alias("source_partition"), "seq", "arrival_ts", payload.alias("payload"))
 
 
 def _payload(price: Column, time_text: Column) -> Column:

@@ -20,18 +20,6 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that is too narrow to keep half of the cores busy.
-
-    Parsing a payload costs several times more than moving it, so this pays before decoding a
-    topic with few partitions or a few well-compressed files. A wide scan is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, "seq")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other. Keeps the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

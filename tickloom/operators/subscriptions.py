@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import times
-from tickloom.functions.times import SECOND
+from tickloom.functions.times import HOUR, SECOND
 from tickloom.functions.values import div, is_positive, non_empty
 from tickloom.operators.relational import repeat_rows, union_all
 from tickloom.operators.timeline import Timeline, last_before, sum_before
@@ -26,10 +26,8 @@ _FAN_OUT = 32
 
 def while_subscribed(rows: DataFrame, subscriptions: DataFrame, time: str = "arrival_ts") -> DataFrame:
     """The rows whose ``time`` lies in at least one subscription of their symbol, each once."""
-    periods = materialize(subscriptions.where(F.coalesce(F.col("valid_to") > F.col("valid_from"), F.lit(True))))
-    edges = periods.select("symbol", F.inline(_edges(F.unix_micros("valid_from"), F.unix_micros("valid_to"))))
     events = union_all(
-        edges.where(F.col("at").isNotNull()).withColumn("is_row", F.lit(False)),
+        materialize(_period_edges(subscriptions)).withColumn("is_row", F.lit(False)),
         rows.where(non_empty("symbol")).withColumns({"at": F.unix_micros(time), "is_row": F.lit(True)}),
     )
     # Edges sort before rows of the same instant, which makes a period's start its own and its
@@ -108,6 +106,42 @@ def coverage(ticks: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def polling_load(subscriptions: DataFrame, period: int = HOUR) -> DataFrame:
+    """The mean number of watched symbols in each period, and the calls that polling them takes.
+
+    The periods run from the first edge of a subscription to the last. A subscription is never
+    unrolled over them: each edge changes its own period in part and all later ones in full.
+    """
+    at, step = F.col("at"), F.when(F.col("is_end"), -1).otherwise(1)
+    start = times.floor_to(at, period)
+    changes = (
+        _period_edges(subscriptions)
+        .groupBy(start.alias("start"))
+        .agg(F.sum(step).alias("net"), F.sum(step * (start + period - at) / SECOND).alias("partial_seconds"))
+    )
+    # One row per period is left, which a single task can chain.
+    in_order = Window.orderBy("start")
+    last_quiet = F.coalesce(F.lead("start").over(in_order) - period, F.col("start"))
+    own_seconds = (F.col("watched") - F.col("net")) * (period / SECOND) + F.col("partial_seconds")
+    calls = F.when(F.col("at") == F.col("start"), own_seconds).otherwise(F.col("watched") * (period / SECOND))
+    return (
+        changes.withColumns({"watched": F.sum("net").over(in_order), "last_quiet": last_quiet})
+        .withColumn("at", F.explode(F.sequence("start", "last_quiet", F.lit(period))))
+        .select(
+            F.timestamp_micros("at").alias("period_start"),
+            (calls / (period / SECOND)).alias("mean_symbols"),
+            calls.alias("calls"),
+        )
+    )
+
+
+def _period_edges(subscriptions: DataFrame) -> DataFrame:
+    """The starts and ends, in epoch microseconds, of the subscriptions that hold any time."""
+    periods = subscriptions.where(F.coalesce(F.col("valid_to") > F.col("valid_from"), F.lit(True)))
+    edges = periods.select("symbol", F.inline(_edges(F.unix_micros("valid_from"), F.unix_micros("valid_to"))))
+    return edges.where(F.col("at").isNotNull())
+
+
 def _edges(start: Column, end: Column) -> Column:
     return F.array(
         F.struct(start.alias("at"), F.lit(False).alias("is_end")),

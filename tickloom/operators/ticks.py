@@ -73,14 +73,14 @@ def outliers(ticks: DataFrame, low: float = 0.9, high: float = 1.1, fewest: int
 
     Minutes with fewer than ``fewest`` ticks are not judged. Of two middle prices the lower counts.
     """
-    group = ["symbol", "minute"]
-    rows = priced(ticks).select(
-        *OFFSET, "symbol", "arrival_ts", "price", times.window_start("arrival_ts", MINUTE).alias("minute")
-    )
+    group, minute = ["symbol", "minute"], times.window_start("arrival_ts", MINUTE)
+    rows = priced(ticks).select(*OFFSET, "symbol", "arrival_ts", "price").withColumn("minute", minute)
     # The median lies between the extremes, so a minute whose extremes are close has no outlier.
     lowest, highest = F.min("price"), F.max("price")
     spread = rows.groupBy(*group).agg(((highest / lowest > high) | (lowest / highest < low)).alias("is_wide"))
-    suspects = materialize(rows.join(spread.where("is_wide"), group, "left_semi").distinct())
+    in_wide_minutes = rows.join(spread.where("is_wide"), group, "left_semi")
+    # Without the minute, dropping copies cannot stay in the join's partitions, where one is hot.
+    suspects = materialize(in_wide_minutes.drop("minute").distinct()).withColumn("minute", minute)
 
     ratio = F.col("price") / F.col("median_price")
     return (

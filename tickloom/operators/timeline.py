@@ -122,7 +122,7 @@ class Timeline:
         result = rows.withColumns({name: scan.over(f"_in_{name}", self._in_slice()) for name, scan in scans.items()})
         if self.has_cuts:
             position = F.struct(*self.order)
-            summaries = [scan.summarize(F.col(name), position).alias(name) for name, scan in zip(inputs, scans.values())]
+            summaries = [s.summarize(F.col(name), position).alias(name) for name, s in zip(inputs, scans.values())]
             across = Window.partitionBy(*self.keys).orderBy(SLICE)
             outside = {f"_out_{name}": scan.over(f"_in_{name}", across) for name, scan in scans.items()}
             carried = rows.where(IS_CUT).groupBy(*self.keys, SLICE).agg(*summaries).withColumns(outside).drop(*inputs)

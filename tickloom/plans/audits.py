@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import audits, averages, charts, quotes, sketches, ticks
-from tickloom.sources.dataset import load
+from tickloom.sources.dataset import load, load_to_decode
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets, redeliveries and backward clock steps in each partition of each feed."""
-    return audits.offsets({name: load(spark, data_dir, name) for name in ("quote_messages", "ticks", "average_messages")})
+    feeds = "quote_messages", "ticks", "average_messages"
+    return audits.offsets({name: load(spark, data_dir, name) for name in feeds})
 
 
 def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,17 @@ def relay_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.deliveries(load(spark, data_dir, "average_messages"), heard)
 
 
+def relay_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many averages reached the channel and how long they took."""
+    heard = charts.on_channel(load(spark, data_dir, "channel_messages"), charts.AVERAGE_CHANNEL)
+    return audits.relay_latency(load(spark, data_dir, "average_messages"), heard)
+
+
+def provider_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the share of the provider's replies that succeeded, and how the rest failed."""
+    return audits.availability(load(spark, data_dir, "provider_replies"))
+
+
 def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which fetching a symbol kept failing, and when it next succeeded."""
     return audits.outages(load(spark, data_dir, "provider_replies"))
@@ -31,18 +43,20 @@ def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's history of exchange and provider id."""
-    messages = load(spark, data_dir, "quote_messages")
+    messages = load_to_decode(spark, data_dir, "quote_messages")
     return audits.listing_versions(quotes.decode(messages, ["symbol", "provider_id", "exchange_name"]))
 
 
 def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols that shared provider ids mark as renames or spellings of one listing."""
-    return audits.alias_groups(quotes.decode(load(spark, data_dir, "quote_messages"), ["symbol", "provider_id"]))
+    messages = load_to_decode(spark, data_dir, "quote_messages")
+    return audits.alias_groups(quotes.decode(messages, ["symbol", "provider_id"]))
 
 
 def feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote topic beside the second feed, per symbol and minute."""
-    return averages.compare_feeds(quotes.to_ticks(load(spark, data_dir, "quote_messages")), load(spark, data_dir, "ticks"))
+    quoted = quotes.to_ticks(load_to_decode(spark, data_dir, "quote_messages"))
+    return averages.compare_feeds(quoted, load(spark, data_dir, "ticks"))
 
 
 def stale_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:

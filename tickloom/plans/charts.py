@@ -9,7 +9,7 @@ from tickloom.functions import times
 from tickloom.operators import charts, watchlist
 from tickloom.plans.workspace import Workspace
 from tickloom.schemas import OFFSET
-from tickloom.sources.dataset import load
+from tickloom.sources.dataset import load, load_to_decode
 from tickloom.sources.folders import Folder
 
 
@@ -37,7 +37,7 @@ def symbol_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest published averages of each symbol, as many as a chart shows."""
-    points = charts.to_points(load(spark, data_dir, "average_messages"))
+    points = charts.to_points(load_to_decode(spark, data_dir, "average_messages"))
     return charts.newest(points).select("symbol", "recency", *OFFSET, "x", "y")
 
 
@@ -53,5 +53,5 @@ def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = charts.on_channel(load(spark, data_dir, "channel_messages"), charts.AVERAGE_CHANNEL)
+    messages = charts.on_channel(load_to_decode(spark, data_dir, "channel_messages"), charts.AVERAGE_CHANNEL)
     return charts.to_points(messages).select("seq", "symbol", "x", "y")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import averages, quotes, ticks
-from tickloom.sources.dataset import load
+from tickloom.sources.dataset import load, load_to_decode
 
 
 def symbol_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-second averages per symbol straight from stored quotes, to backfill or check the stream."""
-    return averages.totals(quotes.to_ticks(load(spark, data_dir, "quote_messages"))).withColumn("average", averages.mean())
+    feed = quotes.to_ticks(load_to_decode(spark, data_dir, "quote_messages"))
+    return averages.totals(feed).withColumn("average", averages.mean())
 
 
 def global_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-second averages over all symbols straight from stored quotes."""
-    feed = quotes.to_ticks(load(spark, data_dir, "quote_messages"))
+    feed = quotes.to_ticks(load_to_decode(spark, data_dir, "quote_messages"))
     return averages.totals(feed, by=()).withColumn("average", averages.mean())
 
 

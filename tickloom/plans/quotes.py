@@ -7,12 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import parse_decimal
 from tickloom.operators import quotes
 from tickloom.plans.workspace import Workspace
 from tickloom.schemas import OFFSET
 from tickloom.sources import quote_loads
-from tickloom.sources.dataset import load
+from tickloom.sources.dataset import load, load_to_decode
 
 TEST_FEED_START = datetime(2024, 4, 1, tzinfo=UTC)
 TEST_FEED_SEED = 42
@@ -20,7 +19,8 @@ TEST_FEED_SEED = 42
 
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the text of all eight quote fields."""
-    return quotes.decode(load(spark, data_dir, "quote_messages")).select(*OFFSET, "envelope_ok", *quotes.QUOTE_FIELDS)
+    messages = load_to_decode(spark, data_dir, "quote_messages")
+    return quotes.decode(messages).select(*OFFSET, "envelope_ok", *quotes.QUOTE_FIELDS)
 
 
 def typed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,21 @@ def quote_rejects(spark: SparkSession, data_dir: str, *, strict: bool = False) -
     return rejects.select(*OFFSET, "arrival_ts", "reason", blocks_average, "payload")
 
 
+def repaired_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that can be rescued from quotes whose price has commas or a currency sign."""
+    return quotes.repair_prices(load_to_decode(spark, data_dir, "quote_messages"))
+
+
 def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each symbol's messages are accepted or rejected, and why."""
-    return quotes.quality_report(load(spark, data_dir, "quote_messages"))
+    return quotes.quality_report(load_to_decode(spark, data_dir, "quote_messages"))
 
 
 def encode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ticks as quote messages, and decode them again from the topic."""
     topic = Workspace(spark).topic("quotes")
     topic.publish(quotes.encode(load(spark, data_dir, "ticks")), "ticks")
-    return _read_back(topic.read(spark)).select(*OFFSET, "payload", "symbol", "price", "time_text")
+    return quotes.decode_trade(topic.read(spark)).select(*OFFSET, "payload", "symbol", "price", "time_text")
 
 
 def generate_test_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +62,4 @@ def generate_test_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Workspace(spark).topic("quotes")
     topic.publish(quotes.generate(symbols, history.count(), TEST_FEED_SEED, TEST_FEED_START), "load_test")
     price = F.col("price").cast("int").alias("price")
-    return _read_back(topic.read(spark)).select("seq", "symbol", "arrival_ts", "time_text", price, "payload")
-
-
-def _read_back(messages: DataFrame) -> DataFrame:
-    return quotes.decode(messages, ["symbol", "price_text", "time_text"]).withColumn("price", parse_decimal(F.col("price_text")))
+    return quotes.decode_trade(topic.read(spark)).select("seq", "symbol", "arrival_ts", "time_text", price, "payload")

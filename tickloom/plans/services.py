@@ -69,7 +69,8 @@ def dashboard_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the channel and the commands into the watched symbols' series, and read those."""
     space = Workspace(spark)
     messages, commands = as_topic(data_dir, "channel_messages"), as_topic(data_dir, "watch_commands")
-    return DashboardJob(spark, messages, commands, charts.AVERAGE_CHANNEL, space.path("series"), space.settings).run().read()
+    job = DashboardJob(spark, messages, commands, charts.AVERAGE_CHANNEL, space.path("series"), space.settings)
+    return job.run().read()
 
 
 def quote_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH averages AS (
       AND isfinite(x) AND isfinite(y)
 )
 SELECT symbol,
-       row_number() OVER (PARTITION BY symbol ORDER BY arrival_ts DESC, source_partition DESC, seq DESC)::INT AS recency,
+       row_number() OVER (
+           PARTITION BY symbol ORDER BY arrival_ts DESC, source_partition DESC, seq DESC)::INT AS recency,
        source_partition, seq, x, y
 FROM averages
 QUALIFY recency <= 100

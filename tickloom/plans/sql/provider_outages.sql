@@ -3,7 +3,8 @@ WITH polls AS (
            count(DISTINCT reply_id) AS replies
     FROM provider_replies WHERE symbol IS NOT NULL GROUP BY symbol, round_ts
 ), marked AS (
-    SELECT *, coalesce(lag(is_ok) OVER in_order OR round_ts > lag(round_ts) OVER in_order + INTERVAL 1 SECOND, true) AS is_start
+    SELECT *, coalesce(lag(is_ok) OVER in_order
+                       OR round_ts > lag(round_ts) OVER in_order + INTERVAL 1 SECOND, true) AS is_start
     FROM polls
     WINDOW in_order AS (PARTITION BY symbol ORDER BY round_ts)
 ), outages AS (
@@ -13,5 +14,6 @@ WITH polls AS (
     WHERE NOT is_ok
     GROUP BY symbol, run
 )
-SELECT *, (SELECT min(round_ts) FROM polls p WHERE p.symbol = o.symbol AND is_ok AND round_ts > last_round) AS recovered_ts
+SELECT *, (SELECT min(round_ts) FROM polls p
+           WHERE p.symbol = o.symbol AND is_ok AND round_ts > last_round) AS recovered_ts
 FROM outages o

@@ -1,7 +1,8 @@
 -- uses: subscriptions
 WITH periods AS (
     SELECT symbol, open_seq, epoch_us(valid_from) AS start_us,
-           greatest(start_us, epoch_us(coalesce(valid_to, (SELECT max(arrival_ts) + INTERVAL 1 SECOND FROM ticks)))) AS end_us
+           greatest(start_us, epoch_us(coalesce(
+               valid_to, (SELECT max(arrival_ts) + INTERVAL 1 SECOND FROM ticks)))) AS end_us
     FROM subscriptions
 ), arrivals AS (
     SELECT p.*, t.at_us, t.at_us - lag(t.at_us, 1, start_us) OVER (PARTITION BY open_seq ORDER BY t.at_us) AS gap

@@ -2,7 +2,8 @@
 WITH holds AS (
     SELECT symbol, price, epoch_us(arrival_ts) AS start_us,
            least(start_us + 5000000,
-                 epoch_us(lead(arrival_ts) OVER (PARTITION BY symbol ORDER BY arrival_ts, source_partition, seq))) AS end_us
+                 epoch_us(lead(arrival_ts) OVER (
+                     PARTITION BY symbol ORDER BY arrival_ts, source_partition, seq))) AS end_us
     FROM priced_ticks
 ), pieces AS (
     SELECT *, least(end_us, minute_us + 60000000) - greatest(start_us, minute_us) AS held

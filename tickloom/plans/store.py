@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import history, ticks, watchlist
+from tickloom.operators import daily, history, ticks, watchlist
 from tickloom.plans.workspace import Workspace
 from tickloom.sources.dataset import load
 from tickloom.sources.hourly_table import HourlyAverages
@@ -33,12 +33,19 @@ def tick_history_retention(spark: SparkSession, data_dir: str, cutoff: date = RE
     return table.read()
 
 
-def symbol_history(spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END) -> DataFrame:
+def symbol_history(
+    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
+) -> DataFrame:
     """The watched symbols' stored ticks in [start, end), numbered in trade-time order."""
     symbols = watchlist.watched(load(spark, data_dir, "watch_commands"))
     return history.read_range(load(spark, data_dir, "tick_history"), symbols, start, end)
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that each symbol's stored history lacks, as ranges to backfill."""
+    return daily.missing_days(load(spark, data_dir, "tick_history"))
+
+
 def latest_tick_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick that the store would keep for each key, and how many writes it replaced."""
     return ticks.latest_per_key(load(spark, data_dir, "ticks"))

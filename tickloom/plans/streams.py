@@ -10,13 +10,20 @@ from tickloom.streaming.averages import FeedMetricsJob, MarketComparisonJob, Wat
 from tickloom.streaming.boards import QuoteBoardJob, WatchlistJob
 from tickloom.streaming.signals import PriceJumpJob, SlidingAverageJob
 from tickloom.streaming.subscribed import SubscribedAverageJob
-from tickloom.streaming.tick_tables import DistinctTradeJob, FeedSessionJob, MinuteBarJob, TickTableJob, TradeTimeAverageJob
+from tickloom.streaming.tick_tables import (
+    DistinctTradeJob,
+    FeedSessionJob,
+    MinuteBarJob,
+    TickTableJob,
+    TradeTimeAverageJob,
+)
 
 
 def stream_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-second averages per symbol whose window Spark's watermark has passed."""
     space = Workspace(spark)
-    return WatermarkAverageJob(spark, as_topic(data_dir, "quote_messages"), space.path("averages"), space.settings).run().read()
+    job = WatermarkAverageJob(spark, as_topic(data_dir, "quote_messages"), space.path("averages"), space.settings)
+    return job.run().read()
 
 
 def stream_symbol_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,33 +39,38 @@ def stream_feed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commanded symbol's status once all commands have come in."""
     space = Workspace(spark)
-    return WatchlistJob(spark, as_topic(data_dir, "watch_commands"), space.path("watchlist"), space.settings).run().read()
+    job = WatchlistJob(spark, as_topic(data_dir, "watch_commands"), space.path("watchlist"), space.settings)
+    return job.run().read()
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quote board: each symbol's latest trade against its previous stored close."""
     space = Workspace(spark)
     history = load(spark, data_dir, "tick_history")
-    return QuoteBoardJob(spark, as_topic(data_dir, "ticks"), history, space.path("board"), space.settings).run().read()
+    job = QuoteBoardJob(spark, as_topic(data_dir, "ticks"), history, space.path("board"), space.settings)
+    return job.run().read()
 
 
 def stream_subscribed_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-second averages of the ticks that arrived while their symbol was watched."""
     space = Workspace(spark)
     ticks, commands = as_topic(data_dir, "ticks"), as_topic(data_dir, "watch_commands")
-    return SubscribedAverageJob(spark, ticks, commands, space.path("averages"), space.settings).run().read()
+    job = SubscribedAverageJob(spark, ticks, commands, space.path("averages"), space.settings)
+    return job.run().read()
 
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's one-minute mean, low and high, as published every 5 seconds."""
     space = Workspace(spark)
-    return SlidingAverageJob(spark, as_topic(data_dir, "ticks"), space.topic("averages"), space.settings).run().published()
+    job = SlidingAverageJob(spark, as_topic(data_dir, "ticks"), space.topic("averages"), space.settings)
+    return job.run().published()
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for moves of 5% or more from one tick to the next."""
     space = Workspace(spark)
-    return PriceJumpJob(spark, as_topic(data_dir, "ticks"), space.topic("alerts"), space.settings).run().published()
+    job = PriceJumpJob(spark, as_topic(data_dir, "ticks"), space.topic("alerts"), space.settings)
+    return job.run().published()
 
 
 def stream_trade_time_average(spark: SparkSession, data_dir: str) -> DataFrame:

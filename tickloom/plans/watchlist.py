@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import subscriptions, watchlist
 from tickloom.sources.dataset import load
 
-# The provider's status for a symbol that it does not know.
-UNKNOWN_SYMBOL = 404
-
 
 def command_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each command did, and the watchlist's size after it."""
@@ -34,7 +33,7 @@ def watchlist_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist after removing every symbol that the provider reported as unknown."""
-    unknown = load(spark, data_dir, "provider_replies").where(F.col("http_status") == UNKNOWN_SYMBOL)
+    unknown = load(spark, data_dir, "provider_replies").where(F.col("http_status") == HTTPStatus.NOT_FOUND.value)
     return watchlist.remove_symbols(watchlist.watched(_commands(spark, data_dir)), unknown)
 
 
@@ -53,5 +52,10 @@ def subscription_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.returns(load(spark, data_dir, "ticks"), subscription_intervals(spark, data_dir))
 
 
+def polling_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider calls that the watchlist asked for in each hour, to size the poller."""
+    return subscriptions.polling_load(subscription_intervals(spark, data_dir))
+
+
 def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "watch_commands")

@@ -40,11 +40,16 @@ class ClientChannels:
     connect: Callable[[], Any]
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        send = partial(_publish_all, self.connect)
-        return messages.writeStream.foreachBatch(lambda batch, _: batch.select("channel", "payload").foreachPartition(send))
+        def send(batch: DataFrame, _: int) -> None:
+            batch.select("channel", "payload").foreachPartition(partial(_publish_all, self.connect))
 
+        return messages.writeStream.foreachBatch(send)
 
-def open_channels(address: str) -> FolderChannels | ClientChannels:
+
+Channels = FolderChannels | ClientChannels
+
+
+def open_channels(address: str) -> Channels:
     """The Redis server at ``redis://host:port``, or the folder at any other path."""
     if urlsplit(address).scheme in ("redis", "rediss"):
         return ClientChannels(partial(_connect_redis, address))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, use_all_cores
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +13,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_to_decode(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of messages whose payloads are about to be parsed."""
+    return use_all_cores(load(spark, data_dir, name))
+
+
 def as_topic(data_dir: str, name: str) -> FolderTopic:
     """A table as the source of a streaming job."""
     return FolderTopic(f"{data_dir}/{name}.parquet", schemas.TABLES[name])

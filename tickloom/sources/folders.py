@@ -63,10 +63,14 @@ class Folder:
             return None
         staging = self.make_private("_staging")
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(staging.path)
-        for value in empty_partitions:
-            (staging / f"{partition_by}={value}").create()
-        return staging.move_to(self / name)
+        try:
+            writer.parquet(staging.path)
+            for value in empty_partitions:
+                (staging / f"{partition_by}={value}").create()
+            return staging.move_to(self / name)
+        except Exception:
+            staging.remove()
+            raise
 
     def read(self, schema: str | StructType) -> DataFrame:
         """All rows in this folder and below it."""

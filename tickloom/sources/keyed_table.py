@@ -29,6 +29,8 @@ REVISION = "revision"
 # Every FAN_IN commits are folded into one, and every FAN_IN of those again. A row is rewritten
 # a logarithmic number of times, and a reader opens a logarithmic number of folders.
 FAN_IN = 16
+# A table with days is read a day at a time, so folding wider than this would only stall its writer.
+WIDEST_DAILY_FOLD = 4096
 # Folded commits stay this long for readers that have already listed them.
 GRACE_SECONDS = 3600
 
@@ -205,6 +207,8 @@ class KeyedTable:
             span *= FAN_IN
         if span == 1:
             return
+        if self.time_column:
+            span = min(span, WIDEST_DAILY_FOLD)
         folded = Commit(last - span + 1, last, "folded")
         parts = [part for part in self.parts() if part.commit.first >= folded.first]
         self._write(folded, self.read(parts), parts)

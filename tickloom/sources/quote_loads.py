@@ -13,6 +13,7 @@ from tickloom import schemas
 from tickloom.operators import quotes
 from tickloom.sources.folders import Folder
 from tickloom.sources.tick_table import TickTable
+from tickloom.sources.topics import use_all_cores
 
 
 @contextmanager
@@ -32,7 +33,7 @@ def screened(
     """
     # Only the quarantine needs the bytes, so all others stay out of the cache.
     rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    checked = quotes.check(messages, for_storage=for_storage)
+    checked = quotes.check(use_all_cores(messages), for_storage=for_storage)
     checked = checked.select(*schemas.ARRIVAL_ORDER, "reason", *columns, rejected_bytes)
     checked.persist()
     try:
@@ -59,7 +60,7 @@ def load_tick_log(messages: DataFrame, path: str, quarantine: str, label: str, *
 def quarantine_unstorable(messages: DataFrame, quarantine: str, label: str, *, strict: bool = False) -> DataFrame:
     """Write the messages that the tick table would refuse to ``quarantine``, and return all there."""
     folder = Folder(messages.sparkSession, quarantine)
-    folder.write_once(label, quotes.rejected(quotes.check(messages, for_storage=True)))
+    folder.write_once(label, quotes.rejected(quotes.check(use_all_cores(messages), for_storage=True)))
     if strict:
         quotes.require_none((folder / label).read(schemas.REJECTS))
     return folder.read(schemas.REJECTS)

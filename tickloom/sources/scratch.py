@@ -3,22 +3,43 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.folders import Folder
+from tickloom.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach. It lasts until this process ends."""
+    """A new folder that all executors can reach. It lasts until its scope or this process ends."""
     folder = Folder(spark, _shared_root(spark)).make_private(purpose)
     folder.create()
-    folder.remove_at_exit()
+    if (made := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving, so that endless jobs do not pile them up."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that outlives the loss of any executor."""
     spark = rows.sparkSession

@@ -47,9 +47,7 @@ class TickTable:
 
     def upsert(self, ticks: DataFrame, label: str) -> Commit:
         """Write ticks that have a symbol, a price and a trade time. A label is written once."""
-        rows = ticks.select(
-            F.col("symbol").alias("stock_symbol"), "trade_time", storage_price("price").alias("trade_price"), *ARRIVAL_ORDER
-        )
+        rows = ticks.withColumns({"stock_symbol": F.col("symbol"), "trade_price": storage_price("price")})
         return self._commit(rows, label, merged=False)
 
     def load(self, history: DataFrame, label: str = "history") -> Commit:
@@ -90,7 +88,8 @@ class TickTable:
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """The table, one row per key. Only the folders of the chosen days are opened."""
-        return self.files.read([part for part in self.files.parts() if first_day <= part.day <= last_day]).select(*COLUMNS)
+        parts = [part for part in self.files.parts() if first_day <= part.day <= last_day]
+        return self.files.read(parts).select(*COLUMNS)
 
     def _commit(self, rows: DataFrame, label: str, merged: bool) -> Commit:
         commit = self.files.upsert(rows, label, merged=merged)

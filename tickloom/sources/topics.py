@@ -117,6 +117,16 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def use_all_cores(messages: DataFrame) -> DataFrame:
+    """Deal out freshly read messages if they come in too few partitions to keep the cores busy.
+
+    Parsing a payload costs several times more than moving it, so this pays before decoding a
+    topic with few partitions or a few well-compressed files. A wide scan is left as it is.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages if 2 * messages.rdd.getNumPartitions() > cores else messages.repartition(cores, "seq")
+
+
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in any other path's folder."""
     if not address.startswith("kafka://"):

@@ -13,7 +13,7 @@ from tickloom.functions.times import AVERAGE_WINDOW, MINUTE, SECOND
 from tickloom.functions.values import non_empty
 from tickloom.operators import averages, quotes
 from tickloom.sources.folders import Folder
-from tickloom.sources.keyed_table import REVISION, KeyedTable, combine, last_wins
+from tickloom.sources.keyed_table import REVISION, combine, last_wins
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import Job, JobSettings
 from tickloom.streaming.outbox import Outbox, Step
@@ -27,12 +27,22 @@ class AverageJob(QuoteJob):
     has moved past the window or the job ends, and again only if a straggler changes it.
     """
 
-    def __init__(self, spark: SparkSession, source: Topic, target: Topic, settings: JobSettings, *, by_symbol: bool = True, **options):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Topic,
+        target: Topic,
+        settings: JobSettings,
+        *,
+        by_symbol: bool = True,
+        **options,
+    ):
         super().__init__(spark, source, settings, **options)
-        keys = ["symbol", "window_end"] if by_symbol else ["window_end"]
-        totals = "symbol string, " * by_symbol + "window_end timestamp, n bigint, price_sum double"
-        self.totals = KeyedTable(spark, settings.path("totals"), totals, combine(keys, n=F.sum, price_sum=F.sum), "window_end")
-        self.sent = KeyedTable(spark, settings.path("sent"), f"{totals}, average double", last_wins(keys), "window_end")
+        keys, schema = ["window_end"], "window_end timestamp, n bigint, price_sum double"
+        if by_symbol:
+            keys, schema = ["symbol", *keys], f"symbol string, {schema}"
+        self.totals = self.state_table("totals", schema, combine(keys, n=F.sum, price_sum=F.sum), "window_end")
+        self.sent = self.state_table("sent", f"{schema}, average double", last_wins(keys), "window_end")
         message = averages.to_message("window_end", by_symbol=by_symbol)
         self.outbox = Outbox(self, self.totals, self.sent, target, self._due_averages, message, window=AVERAGE_WINDOW)
 
@@ -93,7 +103,7 @@ class WatermarkAverageJob(Job):
 
     _SCHEMA = "symbol string, window_end timestamp, n bigint, average double"
 
-    def __init__(self, spark: SparkSession, source: Topic, path: str, settings: JobSettings, *, time: str = "arrival_ts"):
+    def __init__(self, spark: SparkSession, source: Topic, path: str, settings: JobSettings, time: str = "arrival_ts"):
         super().__init__(spark, settings)
         self.source = source
         self.path = path
@@ -118,9 +128,8 @@ class MarketComparisonJob(QuoteJob):
 
     def __init__(self, spark: SparkSession, source: Topic, settings: JobSettings, **options):
         super().__init__(spark, source, settings, **options)
-        self.totals = KeyedTable(
-            spark,
-            settings.path("totals"),
+        self.totals = self.state_table(
+            "totals",
             "symbol string, window_start timestamp, n bigint, price_sum double",
             combine(["symbol", "window_start"], n=F.sum, price_sum=F.sum),
             "window_start",
@@ -139,9 +148,8 @@ class FeedMetricsJob(QuoteJob):
     def __init__(self, spark: SparkSession, source: Topic, settings: JobSettings, **options):
         super().__init__(spark, source, settings, **options)
         # Totals are kept per symbol, so that the number of symbols stays exact across batches.
-        self.totals = KeyedTable(
-            spark,
-            settings.path("totals"),
+        self.totals = self.state_table(
+            "totals",
             "minute_start timestamp, symbol string, messages bigint, payload_bytes bigint, n bigint, price_sum double",
             combine(["minute_start", "symbol"], messages=F.sum, payload_bytes=F.sum, n=F.sum, price_sum=F.sum),
             "minute_start",

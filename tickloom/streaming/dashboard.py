@@ -49,8 +49,8 @@ class DashboardJob(BatchJob):
         self.channel = channel
         self.order = order
         self.size = size
-        self.points = KeyedTable(spark, settings.path("points"), _POINTS, self._keep_candidates)
-        self.commands = KeyedTable(spark, settings.path("commands"), schemas.COMMANDS, watchlist.since_last_remove)
+        self.points = self.state_table("points", _POINTS, self._keep_candidates)
+        self.commands = self.state_table("commands", schemas.COMMANDS, watchlist.since_last_remove)
         self.series = KeyedTable(spark, path, _SERIES, last_wins(["symbol"]))
 
     def stream(self) -> DataFrame:

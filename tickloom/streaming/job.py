@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import SECOND
 from tickloom.sources.folders import Folder
+from tickloom.sources.keyed_table import KeyedTable, Merge
+from tickloom.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
 class JobSettings:
     """How a job runs.
 
-    ``home`` is the job's own folder on shared storage, for its checkpoint, state and quarantine.
-    A job that is started again with the same home resumes where it stopped. With ``drain`` it
-    processes what is there and ends; otherwise it runs a batch every ``interval``. Results are
-    held back for ``lateness`` microseconds, so that slower partitions can catch up.
+    Attributes:
+        home: The job's own folder on shared storage, for its checkpoint, state and quarantine.
+            A job that is started again with the same home resumes where it stopped.
+        drain: Process what is there and end, instead of running a batch every ``interval``.
+        lateness: Microseconds for which a result is held back, so slow partitions can catch up.
+        hold_open: When the job ends, leave windows that are still open for its next run. By
+            default they are flushed, and corrected if the next run finds more for them.
     """
 
     home: str
     drain: bool = False
     interval: str = "5 seconds"
     lateness: int = 5 * SECOND
+    hold_open: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.home}/{name}"
@@ -44,6 +52,9 @@ class Job(ABC):
         self.spark = spark
         self.settings = settings
         self.query: StreamingQuery | None = None
+        self._was_stopped = False
+        # One thread may be waiting for the job while another stops it.
+        self._flushing = threading.Lock()
 
     @property
     def id(self) -> str:
@@ -57,30 +68,38 @@ class Job(ABC):
         """The query up to its sink."""
 
     def flush(self) -> None:
-        """Publish whatever is being held back. Called whenever the query has ended cleanly."""
+        """Publish what is being held back. Called whenever the query has ended without failing."""
 
     def start(self) -> Self:
         trigger = {"availableNow": True} if self.settings.drain else {"processingTime": self.settings.interval}
-        self.query = self.writer().option("checkpointLocation", self.settings.path("checkpoint")).trigger(**trigger).start()
-        return self
-
-    def wait(self) -> Self:
-        """Block until the query ends, and raise its error if it failed."""
-        self.query.awaitTermination()
-        self.flush()
+        writer = self.writer().option("checkpointLocation", self.settings.path("checkpoint"))
+        self.query, self._was_stopped = writer.trigger(**trigger).start(), False
         return self
 
     def is_running(self) -> bool:
-        return self.query.isActive
+        return self.query is not None and self.query.isActive
 
     def catch_up(self) -> Self:
         """Block until everything that is in the source now has been processed."""
         self.query.processAllAvailable()
         return self
 
+    def wait(self) -> Self:
+        """Block until the query ends, then flush. Raises the query's error if it failed."""
+        try:
+            self.query.awaitTermination()
+        except StreamingQueryException:
+            if not self._was_stopped:
+                raise
+        with self._flushing:
+            self.flush()
+        return self
+
     def stop(self) -> Self:
-        """End the query. A batch that this cuts short is repeated at the next start."""
-        self.query.stop()
+        """End the query. A batch that this cuts short is no failure; the next start repeats it."""
+        if self.is_running():
+            self._was_stopped = True
+            self.query.stop()
         return self.wait()
 
     def run(self) -> Self:
@@ -89,6 +108,10 @@ class Job(ABC):
     def side_output(self, name: str) -> Folder:
         return Folder(self.spark, self.settings.path(name))
 
+    def state_table(self, name: str, schema: str, merge: Merge, time_column: str | None = None) -> KeyedTable:
+        """A table in the job's home, which lives and is reset together with the checkpoint."""
+        return KeyedTable(self.spark, self.settings.path(name), schema, merge, time_column)
+
 
 class BatchJob(Job):
     """A job that handles each micro-batch as an ordinary DataFrame."""
@@ -105,7 +128,8 @@ class BatchJob(Job):
 
     def writer(self) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.process(batch, f"{self.id}_{batch_id}")
+            with scratch_scope():
+                self.process(batch, f"{self.id}_{batch_id}")
 
         return self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle)
 
@@ -125,20 +149,20 @@ class JobGroup:
         return any(job.is_running() for job in self.jobs)
 
     def wait(self) -> Self:
-        return self._each("wait")
+        return self._each(Job.wait)
 
     def stop(self) -> Self:
-        return self._each("stop")
+        return self._each(Job.stop)
 
     def run(self) -> Self:
         return self.start().wait()
 
-    def _each(self, action: str) -> Self:
+    def _each(self, action: Callable[[Job], Job]) -> Self:
         """Apply an action to every job, even if some fail."""
         errors = []
         for job in self.jobs:
             try:
-                getattr(job, action)()
+                action(job)
             except Exception as error:
                 errors.append(error)
         if errors:

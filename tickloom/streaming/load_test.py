@@ -34,7 +34,7 @@ class LoadTestJob(BatchJob):
     def stream(self) -> DataFrame:
         clock = self.spark.readStream.format("rate").option("rowsPerSecond", self.per_second).load()
         symbol = F.get(F.lit(self.symbols), (F.col("value") % len(self.symbols)).cast("int"))
-        slots = clock.select(F.col("value").alias("seq"), F.col("timestamp").alias("arrival_ts"), symbol.alias("symbol"))
+        slots = clock.withColumn("symbol", symbol).withColumnsRenamed({"value": "seq", "timestamp": "arrival_ts"})
         return quotes.random_quotes(slots, self.seed)
 
     def process(self, batch: DataFrame, label: str) -> None:

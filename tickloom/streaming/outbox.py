@@ -11,6 +11,7 @@ with its corrected value.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,48 +68,42 @@ class Step(NamedTuple):
         return state.read(state.parts(since=times.day_of(since)), where=in_range)
 
 
+@dataclass
 class Outbox:
     """Records the ``results`` of each step in ``sent``, and publishes the ``message`` of each row.
 
-    A state row sums up the ``window`` microseconds before its time, and affects results for up to
-    ``reach`` microseconds after it.
+    A row of ``state`` sums up the ``window`` microseconds before its time, and affects results for
+    up to ``reach`` microseconds after it.
     """
 
-    def __init__(
-        self,
-        job: Job,
-        state: KeyedTable,
-        sent: KeyedTable,
-        topic: Topic,
-        results: Callable[[Step], DataFrame],
-        message: Column,
-        *,
-        window: int = 0,
-        reach: int = 0,
-    ):
-        self.job = job
-        self.state = state
-        self.sent = sent
-        self.topic = topic
-        self.results = results
-        self.message = message
-        self.window = window
-        self.reach = reach
-        self._is_delivered = False
+    job: Job
+    state: KeyedTable
+    sent: KeyedTable
+    topic: Topic
+    results: Callable[[Step], DataFrame]
+    message: Column
+    window: int = 0
+    reach: int = 0
+    _is_delivered: bool = field(default=False, init=False)
 
     def after_batch(self) -> None:
-        """Publish what lies far enough behind the latest time seen.
-
-        A backlog may be in any order, so a job that drains one publishes only when it ends.
-        """
+        """Publish what has closed. A backlog may be in any order, so draining one waits for its end."""
         if not self.job.settings.drain:
-            # The feed is only known to have reached the start of its latest window.
-            self._publish(-self.window - self.job.settings.lateness)
+            self._publish_closed()
 
     def flush(self) -> None:
-        self._publish(self.reach)
+        """Publish everything, or with ``hold_open`` everything that has closed."""
+        if self.job.settings.hold_open:
+            self._publish_closed()
+        else:
+            self._publish(ahead=self.reach)
+
+    def _publish_closed(self) -> None:
+        # The feed is only known to have reached the start of its latest window.
+        self._publish(ahead=-self.window - self.job.settings.lateness)
 
     def _publish(self, ahead: int) -> None:
+        """Publish results up to ``ahead`` microseconds after the latest time in the state."""
         if not self._is_delivered:
             self._deliver()
         if step := self._next_step(ahead):

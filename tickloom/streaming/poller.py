@@ -85,7 +85,14 @@ class LivePollJob(BatchJob):
     skipped, since a provider only knows the present.
     """
 
-    def __init__(self, spark: SparkSession, current_watchlist: Callable[[], DataFrame], fetch: Fetch, target: Topic, settings: JobSettings):
+    def __init__(
+        self,
+        spark: SparkSession,
+        current_watchlist: Callable[[], DataFrame],
+        fetch: Fetch,
+        target: Topic,
+        settings: JobSettings,
+    ):
         super().__init__(spark, settings)
         self.current_watchlist = current_watchlist
         self.fetch = fetch

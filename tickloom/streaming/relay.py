@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import OFFSET
-from tickloom.sources.channels import ClientChannels, FolderChannels
+from tickloom.sources.channels import Channels
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import Job, JobSettings
 
@@ -15,12 +15,12 @@ from tickloom.streaming.job import Job, JobSettings
 class RelayJob(Job):
     """Publishes every message of a topic on ``channel``. Nothing is parsed, changed or left out."""
 
-    def __init__(self, spark: SparkSession, source: Topic, channel: str, target: FolderChannels | ClientChannels, settings: JobSettings):
+    def __init__(self, spark: SparkSession, source: Topic, channel: str, target: Channels, settings: JobSettings):
         super().__init__(spark, settings)
         self.source = source
         self.channel = channel
         self.target = target
 
     def writer(self) -> DataStreamWriter:
-        messages = self.source.stream(self.spark)
-        return self.target.writer(messages.select(*OFFSET, "arrival_ts", F.lit(self.channel).alias("channel"), "payload"))
+        messages = self.source.stream(self.spark).withColumn("channel", F.lit(self.channel))
+        return self.target.writer(messages.select(*OFFSET, "arrival_ts", "channel", "payload"))

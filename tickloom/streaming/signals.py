@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json, times
@@ -11,35 +11,53 @@ from tickloom.functions.values import is_finite
 from tickloom.operators import averages, ticks
 from tickloom.operators.relational import union_all
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
-from tickloom.sources.keyed_table import REVISION, KeyedTable, combine, keep_all, last_wins
+from tickloom.sources.keyed_table import REVISION, combine, keep_all, last_wins
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 from tickloom.streaming.outbox import Outbox, Position, Step
 
+_WINDOW_KEY = ("symbol", "window_end")
+_PANE = "symbol string, window_end timestamp, n bigint, price_sum double, low_price double, high_price double"
+_MOVING_AVERAGE = "symbol string, window_end timestamp, n bigint, average double, low_price double, high_price double"
+
+_TICK = "source_partition bigint, seq bigint, symbol string, arrival_ts timestamp, price double"
+_ALERT = f"{_TICK}, previous_price double, price_ratio double, withdrawn boolean"
+
 
 class SlidingAverageJob(BatchJob):
-    """Publishes every 5 seconds each symbol's mean, low and high over the last ``length``."""
+    """Publishes every 5 seconds each symbol's mean, low and high over the last ``length``.
 
-    _KEYS = ("symbol", "window_end")
-    _MEASURES = {"n": F.sum, "price_sum": F.sum, "low_price": F.min, "high_price": F.max}
-    _SCHEMA = "symbol string, window_end timestamp, n bigint, {} double, low_price double, high_price double"
+    The state holds 5-second panes. A window is put together from its panes when it is due.
+    """
 
     def __init__(self, spark: SparkSession, source: Topic, target: Topic, settings: JobSettings, length: int = MINUTE):
         super().__init__(spark, settings)
         self.source = source
         self.length = length
-        self.panes = KeyedTable(spark, settings.path("panes"), self._SCHEMA.format("price_sum"), combine(self._KEYS, **self._MEASURES), "window_end")
-        self.sent = KeyedTable(spark, settings.path("sent"), self._SCHEMA.format("average"), last_wins(self._KEYS), "window_end")
-        fields = "symbol", times.epoch_seconds("window_end").alias("timestamp"), "average", "low_price", "high_price"
-        message = strict_json.to_payload(F.struct(*fields))
-        self.outbox = Outbox(self, self.panes, self.sent, target, self._due_windows, message, window=AVERAGE_WINDOW, reach=length - AVERAGE_WINDOW)
+        add_up = combine(_WINDOW_KEY, n=F.sum, price_sum=F.sum, low_price=F.min, high_price=F.max)
+        self.panes = self.state_table("panes", _PANE, add_up, "window_end")
+        self.sent = self.state_table("sent", _MOVING_AVERAGE, last_wins(_WINDOW_KEY), "window_end")
+        self.outbox = Outbox(
+            job=self,
+            state=self.panes,
+            sent=self.sent,
+            topic=target,
+            results=self._due_windows,
+            message=_message("window_end", "symbol", "average", "low_price", "high_price"),
+            window=AVERAGE_WINDOW,
+            reach=length - AVERAGE_WINDOW,
+        )
 
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark).where(is_finite("price"))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        prices = dict.fromkeys(("price_sum", "low_price", "high_price"), F.col("price"))
-        rows = batch.withColumns({"window_end": times.window_end("arrival_ts", AVERAGE_WINDOW), "n": F.lit(1), **prices})
+        rows = batch.select(
+            "symbol",
+            times.window_end("arrival_ts", AVERAGE_WINDOW).alias("window_end"),
+            F.lit(1).alias("n"),
+            *(F.col("price").alias(name) for name in ("price_sum", "low_price", "high_price")),
+        )
         self.panes.upsert(rows, label)
         self.outbox.after_batch()
 
@@ -47,6 +65,7 @@ class SlidingAverageJob(BatchJob):
         self.outbox.flush()
 
     def published(self) -> DataFrame:
+        """Every published window, with its latest values."""
         return self.sent.read().drop(REVISION)
 
     def _due_windows(self, step: Step) -> DataFrame:
@@ -62,17 +81,14 @@ class PriceJumpJob(BatchJob):
     that no longer hold are sent with ``withdrawn`` set.
     """
 
-    _TICK = "source_partition bigint, seq bigint, symbol string, arrival_ts timestamp, price double"
-    _ALERT = f"{_TICK}, previous_price double, price_ratio double, withdrawn boolean"
-
     def __init__(self, spark: SparkSession, source: Topic, target: Topic, settings: JobSettings):
         super().__init__(spark, settings)
         self.source = source
-        self.log = KeyedTable(spark, settings.path("ticks"), self._TICK, keep_all, "arrival_ts")
-        self.last_judged = KeyedTable(spark, settings.path("last_judged"), self._TICK, last_wins(["symbol"], ARRIVAL_ORDER))
-        self.sent = KeyedTable(spark, settings.path("sent"), self._ALERT, last_wins(OFFSET), "arrival_ts")
-        fields = *OFFSET, "symbol", times.epoch_seconds("arrival_ts").alias("timestamp"), "price", "previous_price", "price_ratio", "withdrawn"
-        self.outbox = Outbox(self, self.log, self.sent, target, self._due_alerts, strict_json.to_payload(F.struct(*fields)))
+        self.log = self.state_table("ticks", _TICK, keep_all, "arrival_ts")
+        self.last_judged = self.state_table("last_judged", _TICK, last_wins(["symbol"], ARRIVAL_ORDER))
+        self.sent = self.state_table("sent", _ALERT, last_wins(OFFSET), "arrival_ts")
+        message = _message("arrival_ts", *OFFSET, "symbol", "price", "previous_price", "price_ratio", "withdrawn")
+        self.outbox = Outbox(self, self.log, self.sent, target, self._due_alerts, message)
 
     def stream(self) -> DataFrame:
         return ticks.priced(self.source.stream(self.spark))
@@ -107,4 +123,9 @@ class PriceJumpJob(BatchJob):
         )
 
     def _ticks_between(self, start: Position, end: Position) -> DataFrame:
-        return self.log.read(start.parts_beyond(self.log)).where(end.covers("arrival_ts") & ~start.covers("arrival_ts"))
+        candidates = self.log.read(start.parts_beyond(self.log))
+        return candidates.where(end.covers("arrival_ts") & ~start.covers("arrival_ts"))
+
+
+def _message(time: str, *fields: str) -> Column:
+    return strict_json.to_payload(F.struct(times.epoch_seconds(time).alias("timestamp"), *fields))

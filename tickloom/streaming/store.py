@@ -48,7 +48,9 @@ class ArchiveJob(Job):
         return messages.writeStream.format("parquet").partitionBy(*folders).option("path", self.path)
 
 
-def read_archive(spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """The archived messages, ready to be replayed. Only the chosen days' folders are opened."""
     messages = spark.read.schema(f"{schemas.MESSAGES}, arrival_date date, arrival_hour int").parquet(path)
     if first_day:

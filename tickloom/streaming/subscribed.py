@@ -18,6 +18,8 @@ from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
 _KEYS = ["symbol", "window_start"]
+_TICKS = "symbol string, arrival_ts timestamp, price double"
+_TOTALS = "symbol string, window_start timestamp, n bigint, price_sum double"
 
 
 class SubscribedAverageJob(BatchJob):
@@ -32,9 +34,9 @@ class SubscribedAverageJob(BatchJob):
         super().__init__(spark, settings)
         self.tick_source = ticks
         self.command_source = commands
-        self.ticks = KeyedTable(spark, settings.path("ticks"), "symbol string, arrival_ts timestamp, price double", keep_all, "arrival_ts")
-        self.commands = KeyedTable(spark, settings.path("commands"), schemas.COMMANDS, keep_all)
-        self.totals = KeyedTable(spark, path, "symbol string, window_start timestamp, n bigint, price_sum double", last_wins(_KEYS), "window_start")
+        self.ticks = self.state_table("ticks", _TICKS, keep_all, "arrival_ts")
+        self.commands = self.state_table("commands", schemas.COMMANDS, keep_all)
+        self.totals = KeyedTable(spark, path, _TOTALS, last_wins(_KEYS), "window_start")
 
     def stream(self) -> DataFrame:
         ticks = self.tick_source.stream(self.spark).where(non_empty("symbol") & is_finite("price"))
@@ -58,15 +60,14 @@ class SubscribedAverageJob(BatchJob):
         # A new command can change the effect of those after it in seq, whatever their time.
         first_new = self.commands.rows_of(new_commands).groupBy("symbol").agg(F.min("seq").alias("first_new"))
         disturbed = self.commands.read().join(first_new, "symbol").where(F.col("seq") >= F.col("first_new"))
-        moments = union_all(
-            self.ticks.rows_of(new_ticks).select("symbol", F.col("arrival_ts").alias("ts")), disturbed.select("symbol", "ts")
-        )
+        moments = union_all(disturbed, self.ticks.rows_of(new_ticks).withColumnRenamed("arrival_ts", "ts"))
         return moments.groupBy("symbol").agg(times.window_start(F.min("ts"), AVERAGE_WINDOW).alias("since"))
 
     def _recompute(self, affected: DataFrame) -> DataFrame:
         earliest = affected.agg(F.unix_micros(F.min("since"))).first()[0] or 0
-        recent = self.ticks.read(self.ticks.parts(times.day_of(earliest)), where=F.col("arrival_ts") >= times.instant(earliest))
-        ticks = materialize(recent.join(affected, "symbol").where(F.col("arrival_ts") >= F.col("since")).drop("since"))
+        arrival = F.col("arrival_ts")
+        recent = self.ticks.read(self.ticks.parts(times.day_of(earliest)), where=arrival >= times.instant(earliest))
+        ticks = materialize(recent.join(affected, "symbol").where(arrival >= F.col("since")).drop("since"))
         # A window whose ticks no longer count gets n = 0, which replaces its earlier totals.
         windows = averages.totals(ticks).select(*_KEYS)
         counted = _subscribed_totals(ticks, self.commands.read(keys=affected.select("symbol")))

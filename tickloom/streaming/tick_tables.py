@@ -84,14 +84,18 @@ class TradeTimeAverageJob(TickTableJob):
 
     def _judge(self, batch: DataFrame) -> DataFrame:
         overdue = times.micros_between(times.window_end("trade_time", AVERAGE_WINDOW), "arrival_ts")
-        return batch.where(is_finite("price") & F.col("trade_time").isNotNull()).withColumn("is_late", overdue >= self.grace)
+        usable = batch.where(is_finite("price") & F.col("trade_time").isNotNull())
+        return usable.withColumn("is_late", overdue >= self.grace)
 
 
 class MinuteBarJob(TickTableJob):
     """One-minute open, high, low and close bars by trade time."""
 
     _TRADE = "struct<trade_time:timestamp,arrival_ts:timestamp,source_partition:bigint,seq:bigint,price:double>"
-    schema = f"symbol string, minute_start timestamp, open {_TRADE}, high_price double, low_price double, close {_TRADE}, n bigint"
+    schema = (
+        "symbol string, minute_start timestamp, "
+        f"open {_TRADE}, high_price double, low_price double, close {_TRADE}, n bigint"
+    )
     keys = ("symbol", "minute_start")
     time_column = "minute_start"
     aggregates = {"open": F.min, "high_price": F.max, "low_price": F.min, "close": F.max, "n": F.sum}
@@ -119,7 +123,8 @@ class DistinctTradeJob(TickTableJob):
     aggregates = {"first_arrival": F.min}
 
     def rows(self, batch: DataFrame) -> DataFrame:
-        return ticks.trades(batch).withColumns({"arrival_date": times.utc_date("arrival_ts"), "first_arrival": F.col("arrival_ts")})
+        dated = ticks.trades(batch).withColumn("arrival_date", times.utc_date("arrival_ts"))
+        return dated.withColumnRenamed("arrival_ts", "first_arrival")
 
 
 class FeedSessionJob(TickTableJob):
