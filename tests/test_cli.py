@@ -5,11 +5,13 @@ import signal
 import threading
 import time
 import uuid
+from pathlib import Path
 
 import pytest
 
 from tests.support import published
 from tickloom import cli
+from tickloom.plans.catalog import all_queries
 from tickloom.sources.topics import FolderTopic
 
 
@@ -56,3 +58,14 @@ def test_termination_signal_flushes_the_open_window(spark, run, tmp_path):
 def test_query_writes_its_result(spark, run, sample_dir, tmp_path):
     run(f"query active_watchlist {sample_dir} --output {{tmp}}/result")
     assert spark.read.parquet(f"{tmp_path}/result").columns == ["symbol", "watched_since", "times_opened"]
+
+
+def test_query_fails_on_a_missing_table_and_leaves_the_folder_alone(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="quote_messages"):
+        run("query symbol_average_job {tmp}/mistyped")
+    assert not (tmp_path / "mistyped").exists()
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

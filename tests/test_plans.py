@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickloom.operators.relational import look_up
 from tickloom.plans import charts, intraday, market, store, watchlist
 
 
@@ -55,3 +57,24 @@ def test_ordered_scans_work_in_slices_without_nested_loops(plan_of, tiny_slices,
     plan = plan_of(query)
     assert re.search(r"hashpartitioning\([^)]*_slice", plan)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_look_up_splits_a_busy_key_between_two_aggregations(spark, capsys, how):
+    session = spark.newSession()
+    # Too large to broadcast and large enough to split, as at full size.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 100)
+    rows = session.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    table = rows.groupBy("key").agg(F.min("value").alias("lowest")).where(F.col("lowest") % 2 == 0)
+
+    def summary(joined):
+        return joined.groupBy("key").agg(F.count("*"), F.max("value"))
+
+    result = summary(look_up(rows, table, ["key"], how))
+    assert sorted(result.collect()) == sorted(summary(rows.join(table, "key", how)).collect())
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, at, frame
 from tickloom.operators.relational import repeat_rows
+from tickloom.operators.subscriptions import while_subscribed
 from tickloom.operators.timeline import (
     IS_CUT,
     SLICE,
@@ -78,3 +79,12 @@ def test_plan_stays_small_with_thousands_of_cuts(spark, tiny_slices, monkeypatch
 def test_rows_are_repeated_across_tasks(spark):
     repeated = repeat_rows(frame(spark, [("a", 1), ("b", 10), ("c", 11)], "name string, n bigint"), "n", per_task=5)
     assert_rows(repeated.groupBy("name").count(), [("a", 1), ("b", 10), ("c", 11)])
+
+
+@pytest.mark.parametrize("distinct_ids", [1, 600])
+def test_crowd_at_one_instant_is_kept_whole_inside_a_subscription(spark, tiny_slices, distinct_ids):
+    periods = frame(spark, [("A", at(0), at(9))], "symbol string, valid_from timestamp, valid_to timestamp")
+    inside = [("A", at(0), number % distinct_ids) for number in range(600)]
+    outside = [("A", at(9), 0), ("B", at(0), 0), (None, at(0), 0)]
+    rows = frame(spark, inside + outside, "symbol string, arrival_ts timestamp, id bigint")
+    assert_rows(while_subscribed(rows, periods), inside)

@@ -59,7 +59,8 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_seconds(time: Column | str) -> Column:
-    return F.unix_micros(time) / SECOND
+    """As an exact decimal, which JSON spells without an exponent."""
+    return (F.unix_micros(time).cast("decimal(19,0)") / SECOND).cast("decimal(19,6)")
 
 
 def utc_date(time: Column | str) -> Column:

@@ -12,7 +12,7 @@ from tickloom.functions import times
 from tickloom.functions.times import HOUR, SECOND
 from tickloom.functions.values import div, non_empty
 from tickloom.operators.components import connected_components
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.operators.timeline import Timeline, count_before, first_after, last_before
 from tickloom.schemas import ARRIVAL_ORDER
 from tickloom.sources.scratch import materialize
@@ -193,7 +193,7 @@ def alias_groups(quotes: DataFrame) -> DataFrame:
     )
     # Linking every user of an id to its first user connects them all without forming pairs.
     owners = uses.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("symbol").alias("owner"))
-    links = uses.join(owners, "id").select(F.col("symbol").alias("a"), F.col("owner").alias("b"))
+    links = look_up(uses, owners, ["id"]).select(F.col("symbol").alias("a"), F.col("owner").alias("b"))
     ids_owned = owners.groupBy(F.col("owner").alias("symbol")).agg(F.count("*").alias("ids"))
     members = (
         uses.select("symbol")
@@ -205,4 +205,4 @@ def alias_groups(quotes: DataFrame) -> DataFrame:
     groups = members.groupBy("group_symbol").agg(
         F.count("*").alias("group_size"), F.coalesce(F.sum("ids"), F.lit(0)).alias("group_ids")
     )
-    return members.join(groups, "group_symbol").select("symbol", "group_symbol", "group_size", "group_ids")
+    return look_up(members, groups, ["group_symbol"]).select("symbol", "group_symbol", "group_size", "group_ids")

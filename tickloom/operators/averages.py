@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import strict_json, times
 from tickloom.functions.times import AVERAGE_WINDOW, DAY, HOUR, MINUTE, SECOND
 from tickloom.functions.values import is_finite, is_positive, non_empty
-from tickloom.operators.relational import overlapping_blocks, union_all
+from tickloom.operators.relational import look_up, overlapping_blocks, union_all
 from tickloom.operators.timeline import Timeline, first_after
 from tickloom.schemas import ARRIVAL_ORDER
 
@@ -123,19 +123,9 @@ def beside_market(symbol_totals: DataFrame) -> DataFrame:
     """Set each named symbol's totals beside those of all ticks in the same window."""
     market = symbol_totals.groupBy("window_start").agg(*_add_totals())
     market = market.select("window_start", F.col("n").alias("market_n"), mean().alias("market_average"))
-    return (
-        symbol_totals.where(non_empty("symbol"))
-        .join(market, "window_start")
-        .select(
-            "symbol",
-            "window_start",
-            "n",
-            mean(),
-            "market_n",
-            "market_average",
-            (F.col("n") / F.col("market_n")).alias("share"),
-        )
-    )
+    share = (F.col("n") / F.col("market_n")).alias("share")
+    named = look_up(symbol_totals.where(non_empty("symbol")), market, ["window_start"])
+    return named.select("symbol", "window_start", "n", mean(), "market_n", "market_average", share)
 
 
 def compare_feeds(quote_ticks: DataFrame, other_ticks: DataFrame) -> DataFrame:

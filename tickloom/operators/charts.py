@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import strict_json
 from tickloom.functions.values import div, is_finite
-from tickloom.operators.relational import evaluate_once, top_rows, union_all
+from tickloom.operators.relational import evaluate_once, look_up, top_rows, union_all
 from tickloom.operators.timeline import Timeline, count_before
 from tickloom.schemas import ARRIVAL_ORDER, POINTS
 from tickloom.sources.scratch import materialize
@@ -53,7 +53,7 @@ def pages(points: DataFrame, symbols: DataFrame, size: int = CHART_POINTS) -> Da
 
     A symbol without points gets one empty page.
     """
-    charted = materialize(points.join(symbols, "symbol", "left_semi").select("symbol", "seq", "x", "y"))
+    charted = materialize(look_up(points, symbols, ["symbol"], "left_semi").select("symbol", "seq", "x", "y"))
     numbered = Timeline.of(charted, ["symbol"], ["seq"]).scan(place=count_before()).rows
     first_pages = symbols.select("symbol", F.lit(0).cast("bigint").alias("page_no"))
     return (
@@ -79,7 +79,7 @@ def refresh(saved: DataFrame, points: DataFrame, n: int = CHART_POINTS) -> DataF
     new = latest_series(points.where(F.col("symbol").isNotNull()), "seq", n).withColumnRenamed("points", "new")
     joined = F.concat(or_empty("points"), or_empty("new"))
     return (
-        saved.join(new, "symbol", "left")
+        look_up(saved, new, ["symbol"], "left")
         .withColumn("points", F.slice(joined, F.greatest(F.size(joined) - n + 1, F.lit(1)), n))
         .select(
             "series_id",
@@ -121,12 +121,12 @@ def chart_candidates(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
         .agg(F.min("place").alias("lowest_place"), F.min("at").alias("earliest_at"))
     )
     may_show = (F.col("place") >= F.col("lowest_place")) | (F.col("at") > F.col("earliest_at"))
-    return points.join(floors, "symbol").where(may_show).select(points.columns)
+    return look_up(points, floors, ["symbol"]).where(may_show).select(points.columns)
 
 
 def watched_series(points: DataFrame, symbols: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     """The chart of each of ``symbols`` from its ``watched_since`` on; empty where that is null."""
-    shown = points.join(symbols, "symbol").where(F.col("at") >= F.col("watched_since"))
+    shown = look_up(points, symbols, ["symbol"]).where(F.col("at") >= F.col("watched_since"))
     return symbols.join(latest_series(shown, "place", n), "symbol", "left").withColumn("points", or_empty("points"))
 
 

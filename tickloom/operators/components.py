@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.sources.scratch import materialize
 
 
@@ -28,22 +28,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``lowest``, the lowest node below each edge's ``end`` that this has an edge to, if any."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return look_up(edges, lowest, [end], "left")
 
 
 def _pull_higher_neighbours(edges: DataFrame) -> DataFrame:
     """Reattach every node's higher neighbours to its lowest neighbour."""
-    return edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    return _with_lowest_neighbour(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _pull_lower_neighbours(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return _with_lowest_neighbour(edges, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

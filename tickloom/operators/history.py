@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.functions.values import is_finite
 from tickloom.operators import daily
+from tickloom.operators.relational import look_up
 from tickloom.operators.timeline import Timeline, count_before, max_before
 
 
@@ -23,7 +24,7 @@ def read_range(history: DataFrame, symbols: DataFrame, start: datetime, end: dat
     in_range = history.where((time >= F.lit(start)) & (time < F.lit(end)))
     # The timeline reads its input several times, so it gets the plain scan and the join follows.
     numbered = timeline(in_range).scan(earlier=count_before()).rows
-    wanted = numbered.join(symbols, F.col("stock_symbol") == F.col("symbol"), "left_semi")
+    wanted = look_up(numbered, symbols.select(F.col("symbol").alias("stock_symbol")), ["stock_symbol"], "left_semi")
     return wanted.select(*history.columns, (F.col("earlier") + 1).alias("tick_no"))
 
 

@@ -17,7 +17,7 @@ from tickloom.functions import times
 from tickloom.functions.times import AVERAGE_WINDOW, DAY, SECOND
 from tickloom.functions.values import clamp, is_positive
 from tickloom.operators import daily
-from tickloom.operators.relational import join_null_safe, overlapping_blocks
+from tickloom.operators.relational import look_up, overlapping_blocks
 from tickloom.operators.ticks import priced
 from tickloom.operators.timeline import Timeline, last_before
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
@@ -176,7 +176,9 @@ def score_anomalies(ticks: DataFrame, history: DataFrame, threshold: float = 8.0
             (F.signum(delay) * F.log1p(F.abs(delay))).alias("delay"),
         ).withColumn("pause", F.log1p("pause_seconds"))
     )
-    norms = observed.groupBy("symbol").agg(*_robust_norms(LEAST_SPREADS))
+    # In a struct, a missing symbol is a key like any other.
+    observed = observed.withColumn("feed", F.struct("symbol"))
+    norms = observed.groupBy("feed", "symbol").agg(*_robust_norms(LEAST_SPREADS))
     returns = daily.returns(history).withColumnRenamed("stock_symbol", "symbol")
     volatility = returns.groupBy("symbol").agg(F.stddev_pop("move").alias("daily"))
     share_of_session = F.least(F.col("pause_seconds") / SESSION_SECONDS, F.lit(1.0))
@@ -193,7 +195,7 @@ def score_anomalies(ticks: DataFrame, history: DataFrame, threshold: float = 8.0
     causes = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("cause")) for name in scores]
     unusable = F.when(price.isNull(), F.struct(F.lit(threshold).alias("score"), F.lit("bad_price").alias("cause")))
     return (
-        join_null_safe(observed, norms.join(volatility, "symbol", "left"), ["symbol"])
+        look_up(observed, norms.join(volatility, "symbol", "left").drop("symbol"), ["feed"])
         .withColumns({f"{name}_score": score for name, score in scores.items()})
         .withColumn("worst", F.greatest(*causes, unusable))
         .select(*OFFSET, "symbol", "arrival_ts", "price", *(f"{name}_score" for name in scores), "worst.*")

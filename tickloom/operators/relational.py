@@ -27,6 +27,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per key to rows of which one key may hold a large share.
+
+    Adaptive execution broadcasts a table that it finds to be small, and otherwise splits the busy
+    key among tasks. But it cannot split a join that shares its partitions with an aggregation
+    before or after it, so the table and the result get key columns that Spark takes for new ones.
+    """
+
+    def rekeyed(frame: DataFrame) -> DataFrame:
+        return reduce(lambda result, key: evaluate_once(result, key, F.col(key)), keys, frame)
+
+    return rekeyed(rows.join(rekeyed(table), list(keys), how))
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.components import connected_components
-from tickloom.operators.relational import top_rows
+from tickloom.operators.relational import look_up, top_rows
 from tickloom.operators.vectors import to_matrix
 from tickloom.sources.scratch import materialize
 
@@ -66,11 +66,13 @@ def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: in
     degrees = found.groupBy(F.col("a").alias("stock_symbol")).agg(F.sum("links").alias("links"))
     roots = connected_components(found).withColumnRenamed("node", "stock_symbol")
     sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         vectors.join(degrees, "stock_symbol", "left")
         .join(roots, "stock_symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "stock_symbol"))
-        .join(sizes, "group_symbol", "left")
+    )
+    return (
+        look_up(members, sizes, ["group_symbol"], "left")
         .select("stock_symbol", "links", "group_symbol", "group_size")
         .fillna({"links": 0, "group_size": 1})
     )

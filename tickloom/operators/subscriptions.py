@@ -26,13 +26,14 @@ _FAN_OUT = 32
 
 def while_subscribed(rows: DataFrame, subscriptions: DataFrame, time: str = "arrival_ts") -> DataFrame:
     """The rows whose ``time`` lies in at least one subscription of their symbol, each once."""
+    place = {"at": F.unix_micros(time), "is_row": F.lit(True), "digest": F.xxhash64(*rows.columns)}
     events = union_all(
         materialize(_period_edges(subscriptions)).withColumn("is_row", F.lit(False)),
-        rows.where(non_empty("symbol")).withColumns({"at": F.unix_micros(time), "is_row": F.lit(True)}),
+        rows.where(non_empty("symbol")).withColumns(place),
     )
     # Edges sort before rows of the same instant, which makes a period's start its own and its
-    # end not. The offset lets a crowd of rows at one instant be cut into slices as well.
-    order = ["at", "is_row", *(name for name in OFFSET if name in rows.columns)]
+    # end not. The digest lets a crowd of rows at one instant be cut into slices as well.
+    order = list(place)
     step = F.when(F.col("is_end"), -1).when(~F.col("is_end"), 1)
     is_inside = F.col("is_row") & (F.col("open_periods") > 0)
     line = Timeline.of(events, ["symbol"], order)

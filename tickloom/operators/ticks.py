@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.functions.times import MINUTE
 from tickloom.functions.values import div, is_finite, is_positive, non_empty
+from tickloom.operators.relational import look_up
 from tickloom.operators.timeline import Timeline, last_before, sum_before
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
 from tickloom.sources.scratch import materialize
@@ -78,13 +79,12 @@ def outliers(ticks: DataFrame, low: float = 0.9, high: float = 1.1, fewest: int
     # The median lies between the extremes, so a minute whose extremes are close has no outlier.
     lowest, highest = F.min("price"), F.max("price")
     spread = rows.groupBy(*group).agg(((highest / lowest > high) | (lowest / highest < low)).alias("is_wide"))
-    in_wide_minutes = rows.join(spread.where("is_wide"), group, "left_semi")
-    # Without the minute, dropping copies cannot stay in the join's partitions, where one is hot.
-    suspects = materialize(in_wide_minutes.drop("minute").distinct()).withColumn("minute", minute)
+    # Copies go first: a crowd of them compresses so well that a join would not see it as skew.
+    suspects = materialize(look_up(rows.distinct(), spread.where("is_wide"), group, "left_semi"))
 
     ratio = F.col("price") / F.col("median_price")
     return (
-        suspects.join(_lower_medians(suspects, group, fewest), group)
+        look_up(suspects, _lower_medians(suspects, group, fewest), group)
         .where((ratio > high) | (ratio < low))
         .select(*OFFSET, "symbol", "arrival_ts", "price", "median_price", ratio.alias("price_ratio"))
     )
@@ -154,7 +154,7 @@ def _lower_medians(rows: DataFrame, group: list[str], fewest: int) -> DataFrame:
     sizes = rows.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") >= fewest)
     middle = div(F.col("size") + 1, 2)
     return (
-        ranked.join(sizes, group)
+        look_up(ranked, sizes, group)
         .where((F.col("below") < middle) & (middle <= F.col("below") + F.col("n")))
         .select(*group, F.col("price").alias("median_price"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.functions.values import non_empty
 from tickloom.operators import daily
+from tickloom.operators.relational import look_up
 from tickloom.sources.folders import no_rows
 from tickloom.sources.scratch import materialize
 
@@ -82,7 +83,7 @@ def charted_correlations(saved_series: DataFrame, history: DataFrame) -> DataFra
     moves = materialize(aligned_returns(history).select("stock_symbol", "moves"))
     pairs = _charted_pairs(saved_series)
     for side in "ab":
-        pairs = pairs.join(moves.toDF(f"symbol_{side}", side), f"symbol_{side}", "left")
+        pairs = look_up(pairs, moves.toDF(f"symbol_{side}", side), [f"symbol_{side}"], "left")
     # The days of a pair stay in one task, which reduces them again before the shuffle.
     n_days = F.regr_count("a", "b")
     return (
@@ -119,7 +120,7 @@ def _charted_pairs(saved_series: DataFrame) -> DataFrame:
     """
     holdings = saved_series.where(non_empty("symbol")).select("dashboard_id", "symbol").distinct()
     blocks = holdings.groupBy("dashboard_id").agg(F.ceil(F.count("*") / DASHBOARD_BLOCK).alias("blocks"))
-    dealt = holdings.join(blocks, "dashboard_id").select(
+    dealt = look_up(holdings, blocks, ["dashboard_id"]).select(
         "dashboard_id",
         "symbol",
         F.pmod(F.xxhash64("symbol"), F.col("blocks")).alias("own"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import non_empty
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.operators.timeline import Timeline, first_after, last_before, sum_before
 from tickloom.sources.scratch import materialize
 
@@ -58,11 +58,11 @@ def removed(commands: DataFrame) -> DataFrame:
 
 
 def only_watched(rows: DataFrame, commands: DataFrame) -> DataFrame:
-    return rows.join(watched(commands), "symbol", "left_semi")
+    return look_up(rows, watched(commands), ["symbol"], "left_semi")
 
 
 def without_removed(rows: DataFrame, commands: DataFrame) -> DataFrame:
-    return rows.join(removed(commands), "symbol", "left_anti")
+    return look_up(rows, removed(commands), ["symbol"], "left_anti")
 
 
 def add_symbols(watchlist: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def since_last_remove(commands: DataFrame) -> DataFrame:
     """
     last_remove = commands.where(F.col("op") == REMOVE).groupBy("symbol").agg(F.max("seq").alias("floor"))
     is_needed = F.col("floor").isNull() | (F.col("seq") >= F.col("floor"))
-    return commands.join(last_remove, "symbol", "left").where(is_needed).drop("floor")
+    return look_up(commands, last_remove, ["symbol"], "left").where(is_needed).drop("floor")
 
 
 def watched_since(recent_commands: DataFrame) -> DataFrame:

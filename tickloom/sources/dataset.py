@@ -20,4 +20,4 @@ def load_to_decode(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def as_topic(data_dir: str, name: str) -> FolderTopic:
     """A table as the source of a streaming job."""
-    return FolderTopic(f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+    return FolderTopic(f"{data_dir}/{name}.parquet", schemas.TABLES[name], must_exist=True)

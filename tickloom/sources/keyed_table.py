@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
+from tickloom.operators.relational import look_up
 from tickloom.sources.folders import Folder, OwnFolder, no_rows
 
 # The number of the commit that last changed a row.
@@ -142,7 +143,7 @@ class KeyedTable:
         if where is not None:
             rows = rows.where(where)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            rows = look_up(rows, keys.distinct(), keys.columns, "left_semi")
         if len({part.day for part in parts}) < len(parts):
             rows = self.merge(rows)
         return rows.select(self.schema.names)

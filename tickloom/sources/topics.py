@@ -34,15 +34,17 @@ class FolderTopic:
 
     With another ``schema`` it also serves decoded feeds, such as ticks or watchlist commands.
     A backlog is read in batches of ``bytes_per_batch``, or of ``files_per_batch`` if that is set.
+    A consumer may start before its producer and then makes the folder, unless it ``must_exist``.
     """
 
     path: str
     schema: str = schemas.MESSAGES
     files_per_batch: int | None = None
     bytes_per_batch: int = 64 << 30
+    must_exist: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return Folder(spark, self.path).read(self.schema)
+        return self._folder(spark).read(self.schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -50,7 +52,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        folder = Folder(spark, self.path)
+        folder = self._folder(spark)
         if folder.is_file():
             # The file source refuses a plain file, but takes a pattern that matches only it.
             parent, _, name = folder.path.rpartition("/")
@@ -72,6 +74,12 @@ class FolderTopic:
         ]
         folder.write_once(label, messages.select(*header, "payload"))
 
+    def _folder(self, spark: SparkSession) -> Folder:
+        folder = Folder(spark, self.path)
+        if self.must_exist and not folder.exists():
+            raise FileNotFoundError(f"there is no topic at {self.path}")
+        return folder
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

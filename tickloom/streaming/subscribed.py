@@ -10,7 +10,7 @@ from tickloom.functions import times
 from tickloom.functions.times import AVERAGE_WINDOW
 from tickloom.functions.values import is_finite, non_empty
 from tickloom.operators import averages, watchlist
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.operators.subscriptions import while_subscribed
 from tickloom.sources.keyed_table import Commit, KeyedTable, keep_all, last_wins
 from tickloom.sources.scratch import materialize
@@ -59,7 +59,7 @@ class SubscribedAverageJob(BatchJob):
         """For each symbol in the batch, the start of the first window that may have changed."""
         # A new command can change the effect of those after it in seq, whatever their time.
         first_new = self.commands.rows_of(new_commands).groupBy("symbol").agg(F.min("seq").alias("first_new"))
-        disturbed = self.commands.read().join(first_new, "symbol").where(F.col("seq") >= F.col("first_new"))
+        disturbed = look_up(self.commands.read(), first_new, ["symbol"]).where(F.col("seq") >= F.col("first_new"))
         moments = union_all(disturbed, self.ticks.rows_of(new_ticks).withColumnRenamed("arrival_ts", "ts"))
         return moments.groupBy("symbol").agg(times.window_start(F.min("ts"), AVERAGE_WINDOW).alias("since"))
 
@@ -67,7 +67,7 @@ class SubscribedAverageJob(BatchJob):
         earliest = affected.agg(F.unix_micros(F.min("since"))).first()[0] or 0
         arrival = F.col("arrival_ts")
         recent = self.ticks.read(self.ticks.parts(times.day_of(earliest)), where=arrival >= times.instant(earliest))
-        ticks = materialize(recent.join(affected, "symbol").where(arrival >= F.col("since")).drop("since"))
+        ticks = materialize(look_up(recent, affected, ["symbol"]).where(arrival >= F.col("since")).drop("since"))
         # A window whose ticks no longer count gets n = 0, which replaces its earlier totals.
         windows = averages.totals(ticks).select(*_KEYS)
         counted = _subscribed_totals(ticks, self.commands.read(keys=affected.select("symbol")))
