@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A decoded batch is cached too briefly for compressing it to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python line of every expression triples the time to build each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
