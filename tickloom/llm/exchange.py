@@ -12,9 +12,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import GOLDEN, run_starts
+from tickloom.llm.arrays import GOLDEN, mix, repeated, run_starts
 from tickloom.llm.frames import Columns, lists, map_batches, partitions_for
 
 # What one Python task holds at a time, when it sends and when it receives.
@@ -24,41 +23,58 @@ RECEIVE_RECORDS = 1_500_000
 Records = dict[str, np.ndarray]
 
 
-def exchange(
+def marks_by_exchange(
     rows: DataFrame,
     expected: float,
     layout: dict[str, str],
     send: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[np.ndarray, Records]]],
-    receive: Callable[[Records], Columns],
-    schema: str,
+    judge: Callable[[Records], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
-    """Bring together the records with equal routes, of which there are about ``expected`` in all.
+    """Bring records with equal routes together, and return the findings as sorted ``marks`` per ``doc_id``.
 
     ``send`` turns chunks of ``rows`` into well-mixed 64-bit routes and records with the fields and
-    types of ``layout``. ``receive`` turns all records of a partition into columns of ``schema``.
+    types of ``layout``, about ``expected`` in all. ``judge`` turns all records of a partition into
+    document ids and 64-bit marks, which travel back to their documents in blocks too.
     """
     partitions = partitions_for(rows.sparkSession, expected, RECEIVE_RECORDS)
-    record_type = np.dtype(list(layout.items()))
+    outward, homeward = np.dtype(list(layout.items())), np.dtype([("doc_id", "i8"), ("mark", "i8")])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for routes, records in send(batches):
-            targets = ((routes >> 32) * np.uint64(partitions) >> 32).astype(np.min_scalar_type(partitions))
-            order = np.argsort(targets, kind="stable")
-            packed = np.empty(len(order), record_type)
-            for name in layout:
-                packed[name] = records[name][order]
-            firsts = run_starts(targets[order])
-            blocks = np.split(packed, firsts[1:]) if len(firsts) else []
-            yield {"partition": targets[order[firsts]], "block": [_to_planes(block) for block in blocks]}
+            yield _pack(routes, records, outward, partitions)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        records = [_from_planes(block.as_buffer(), record_type) for batch in batches for block in batch["block"]]
-        if records:
-            records = {name: np.concatenate([block[name] for block in records]) for name in layout}
-            yield receive(records)
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if records := _unpack(batches, outward):
+            doc_ids, marks = judge(records)
+            yield _pack(route_by_document(doc_ids), {"doc_id": doc_ids, "mark": marks}, homeward, partitions)
 
-    blocks = map_batches(rows, "partition int, block binary", pack).repartitionById(partitions, "partition")
-    return map_batches(blocks, schema, unpack)
+    def arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if records := _unpack(batches, homeward):
+            order = np.argsort(records["mark"])
+            order = order[np.argsort(records["doc_id"][order], kind="stable")]
+            doc_ids = records["doc_id"][order]
+            firsts = run_starts(doc_ids)
+            yield {"doc_id": doc_ids[firsts], "marks": lists(records["mark"][order], np.append(firsts, len(order)))}
+
+    for leg in (depart, turn):
+        rows = map_batches(rows, "partition int, block binary", leg).repartitionById(partitions, "partition")
+    return map_batches(rows, "doc_id long, marks array<long>", arrive)
+
+
+def _pack(routes: np.ndarray, records: Records, record_type: np.dtype, partitions: int) -> Columns:
+    targets = ((routes >> 32) * np.uint64(partitions) >> 32).astype(np.min_scalar_type(partitions))
+    order = np.argsort(targets, kind="stable")
+    packed = np.empty(len(order), record_type)
+    for name in record_type.names:
+        packed[name] = records[name][order]
+    firsts = run_starts(targets[order])
+    blocks = np.split(packed, firsts[1:]) if len(firsts) else []
+    return {"partition": targets[order[firsts]], "block": [_to_planes(block) for block in blocks]}
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> Records | None:
+    blocks = [_from_planes(block.as_buffer(), record_type) for batch in batches for block in batch["block"]]
+    return {name: np.concatenate([block[name] for block in blocks]) for name in record_type.names} if blocks else None
 
 
 def _to_planes(records: np.ndarray) -> bytes:
@@ -92,13 +108,6 @@ def route_by_document(doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids.view(np.uint64) * GOLDEN
 
 
-def by_document(doc_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct documents, and a list of the values of each."""
-    order = np.argsort(doc_ids, kind="stable")
-    firsts = run_starts(doc_ids[order])
-    return doc_ids[order[firsts]], lists(values[order], np.append(firsts, len(order)))
-
-
 def repeated_keys(
     rows: DataFrame, expected: float, keys: list[str], find: Callable[[pa.RecordBatch], Records]
 ) -> DataFrame:
@@ -111,6 +120,9 @@ def repeated_keys(
     first, settled = np.uint8(1), np.uint8(2)
 
     def groups(records: Records, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The records whose first hash repeats, in the order of their keys, and where each key starts."""
+        # The high bits may have chosen the partition, so the hashes are mixed again to spread them.
+        among = among[repeated(mix(records[keys[0]][among]))]
         order = among[np.lexsort([records[key][among] for key in keys])]
         firsts = run_starts(*(records[key][order] for key in keys))
         return order, firsts, np.diff(firsts, append=len(order))
@@ -118,20 +130,19 @@ def repeated_keys(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
         for records in in_loads(map(find, batches)):
             order, firsts, sizes = groups(records, np.arange(len(records["doc_id"])))
-            state = np.full(len(order), settled)
+            state = np.full(len(records["doc_id"]), first)
+            state[order] = settled
             state[order[firsts]] = np.where(sizes > 1, first | settled, first)
             for key in keys:
                 records[key][state == settled] = 0
             routes = np.where(state == settled, route_by_document(records["doc_id"]), records[keys[0]])
             yield routes, {**records, "state": state}
 
-    def receive(records: Records) -> Columns:
+    def judge(records: Records) -> tuple[np.ndarray, np.ndarray]:
         order, _, sizes = groups(records, np.flatnonzero(records["state"] & first))
         marked = records["state"] & settled > 0
         marked[order[np.repeat(sizes > 1, sizes)]] = True
-        doc_ids, marks = by_document(records["doc_id"][marked], records["mark"][marked])
-        return {"doc_id": doc_ids, "marks": marks}
+        return records["doc_id"][marked], records["mark"][marked]
 
     layout = {**dict.fromkeys(keys, "u8"), "doc_id": "i8", "mark": "i8", "state": "u1"}
-    found = exchange(rows, expected, layout, send, receive, "doc_id long, marks array<long>")
-    return found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks"))
+    return marks_by_exchange(rows, expected, layout, send, judge)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import KeySet, mix, repeated, run_starts
-from tickloom.llm.exchange import Records, by_document, exchange, in_loads, route_by_document
+from tickloom.llm.exchange import Records, in_loads, marks_by_exchange, route_by_document
 from tickloom.llm.frames import Columns, PerWorker, map_batches, text_bytes
 from tickloom.llm.texts import Texts, Words
 
@@ -25,7 +25,6 @@ MAX_COMMON = 500_000
 MIN_COMMON_COUNT = 128
 
 _BYTES_PER_WORD = 6
-_TO_COUNT, _COUNTED, _SET_SIZE = range(3)
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,38 +73,31 @@ def shared_shingles(docs: DataFrame, n_bytes: int, width: int) -> DataFrame:
         keys, counts = common.get()
         at, entries = keys.find(values)
         values[at] = _tokens(values[at], counts[entries])
-        kinds = np.full(len(values), _TO_COUNT, np.uint8)
-        kinds[at] = _COUNTED
-        doc_ids = chunk["doc_id"].to_numpy()
+        settled = np.zeros(len(values), bool)
+        settled[at] = True
+        # Each document also sends itself its size, as a negative number that sorts before its tokens.
+        doc_ids, sizes = chunk["doc_id"].to_numpy(), np.bincount(owners, minlength=len(chunk))
         return {
             "doc_id": np.concatenate([doc_ids[owners], doc_ids]),
-            "value": np.concatenate([values, np.bincount(owners, minlength=len(chunk)).view(np.uint64)]),
-            "kind": np.concatenate([kinds, np.full(len(chunk), _SET_SIZE, np.uint8)]),
+            "value": np.concatenate([values, (~sizes).view(np.uint64)]),
+            "settled": np.concatenate([settled, np.ones(len(chunk), bool)]),
         }
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Records]]:
         for load in in_loads(map(records_of, batches)):
-            yield np.where(load["kind"] == _TO_COUNT, load["value"], route_by_document(load["doc_id"])), load
+            yield np.where(load["settled"], route_by_document(load["doc_id"]), load["value"]), load
 
-    def receive(records: Records) -> Columns:
-        values, kinds = records["value"], records["kind"]
-        waiting = np.flatnonzero(kinds == _TO_COUNT)
+    def count(records: Records) -> tuple[np.ndarray, np.ndarray]:
+        values, settled = records["value"], records["settled"]
+        waiting = np.flatnonzero(~settled)
         # The high bits chose the partition, so the hashes are mixed again to spread them.
         shared = waiting[repeated(mix(values[waiting]))]
         _, group, counts = np.unique(values[shared], return_inverse=True, return_counts=True)
         values[shared] = _tokens(values[shared], counts[group])
-        kinds[shared] = _COUNTED
-        counted, sized = kinds == _COUNTED, kinds == _SET_SIZE
-        doc_ids, tokens = by_document(records["doc_id"][counted], values[counted].view(np.int64))
-        return {
-            "doc_id": np.concatenate([doc_ids, records["doc_id"][sized]]),
-            "size": np.concatenate([np.zeros_like(doc_ids), values[sized].view(np.int64)]),
-            "tokens": pa.concat_arrays([tokens, pa.nulls(sized.sum(), tokens.type)]),
-        }
+        settled[shared] = True
+        return records["doc_id"][settled], values[settled].view(np.int64)
 
-    layout = {"value": "u8", "doc_id": "i8", "kind": "u1"}
-    schema = "doc_id long, size long, tokens array<long>"
-    parts = exchange(texts, n_bytes / _BYTES_PER_WORD, layout, send, receive, schema)
-    return parts.groupBy("doc_id").agg(
-        F.sum("size").alias("size"), F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
-    )
+    layout = {"value": "u8", "doc_id": "i8", "settled": "?"}
+    marked = marks_by_exchange(texts, n_bytes / _BYTES_PER_WORD, layout, send, count)
+    tokens = F.slice("marks", 2, F.size("marks") - 1)
+    return marked.select("doc_id", F.bitwise_not(F.col("marks")[0]).alias("size"), tokens.alias("tokens"))
