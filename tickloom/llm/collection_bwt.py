@@ -20,21 +20,24 @@ from tickloom.llm.texts import Texts
 
 
 class StepFiles:
-    """Two files that take turns as the input and the output of a step."""
+    """One file for each step, which the next step reads and then removes."""
 
     def __init__(self, files: FileSystem, folder: str):
-        self._files, self._folder, self._turn = files, folder, 0
+        self._files, self._folder, self._step = files, folder, 0
+        self._layout: list[tuple[np.dtype, int]] = []
 
     def write(self, *arrays: np.ndarray) -> None:
-        self._turn ^= 1
+        self._step += 1
         self._layout = [(array.dtype, array.nbytes) for array in arrays]
-        with self._files.open_output_stream(f"{self._folder}/step-{self._turn}") as stream:
+        with self._files.open_output_stream(f"{self._folder}/{self._step}", compression=None) as stream:
             for array in arrays:
                 stream.write(array)
 
     def read(self) -> list[np.ndarray]:
-        with self._files.open_input_stream(f"{self._folder}/step-{self._turn}") as stream:
-            return [np.frombuffer(stream.read(size), kind) for kind, size in self._layout]
+        with self._files.open_input_stream(f"{self._folder}/{self._step}", compression=None) as stream:
+            arrays = [np.frombuffer(stream.read_buffer(size), kind) for kind, size in self._layout]
+        self._files.delete_file(f"{self._folder}/{self._step}")
+        return arrays
 
 
 @contextmanager

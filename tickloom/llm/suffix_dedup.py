@@ -6,8 +6,9 @@ each byte of the longest document. So the corpus is turned into collections of s
 1. Every window of the given length picks an anchor, its substring with the lowest hash. Equal windows
    pick equal anchors. Neighbouring windows with one anchor form a segment, under twice their length.
 2. Segments whose anchor is unique in the corpus hold no repeat. Equal segments become one string.
-3. The strings are dealt to shards by anchor. Each shard builds its suffix array and common prefixes
-   (``collection_bwt``), and reads from them which windows started earlier.
+3. The strings are dealt to tasks by anchor, and trimmed there by the same test with longer anchors.
+4. Each shard of what remains builds its suffix array and common prefixes (``collection_bwt``), and
+   reads from them which windows started earlier.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import bounds_of, cover_depth, mix, odd_factors, run_starts
+from tickloom.llm.arrays import bounds_of, cover_depth, mix, odd_factors, repeated, run_starts
 from tickloom.llm.collection_bwt import StepFiles, step_files, suffix_array
 from tickloom.llm.exchange import Records, repeated_keys
 from tickloom.llm.frames import (
@@ -39,7 +40,8 @@ from tickloom.llm.texts import Texts
 from tickloom.operators.relational import look_up
 from tickloom.sources.scratch import scratch_folder
 
-# The bytes of one suffix array. The strings of an anchor with more are dealt out window by window.
+# The most bytes that one anchor brings to a suffix array; one with more is dealt out window by window.
+# Tasks get four times this, and suffix arrays aim at a quarter of it, which fits the processor's cache.
 SHARD_BYTES = 1_000_000
 
 _BLOCK_WINDOWS = 1 << 17
@@ -49,11 +51,11 @@ _SEGMENTS_PER_BATCH = 20_000
 class Segmenter:
     """Cuts texts into segments. A segment's mark packs its start, its windows and its anchor's offset."""
 
-    def __init__(self, window: int):
+    def __init__(self, window: int, anchor_share: float = 1 / 3):
         if not 8 <= window < 1 << 15:
             raise ValueError("the length of a repeat must be from 8 to 32,767 bytes")
         self.window = window
-        self._factors = odd_factors(max(1, window // 24))
+        self._factors = odd_factors(max(1, int(window * anchor_share) // 8))
         self.choices = window - 8 * len(self._factors) + 1
 
     def find(self, chunk: pa.RecordBatch) -> Records:
@@ -113,6 +115,21 @@ def _mark(start: Column, windows: Column) -> Column:
     return F.shiftleft(start, 32) + F.shiftleft(windows.cast("long"), 16)
 
 
+def _trimmed(strings: pa.Table, window: int) -> pa.Table:
+    """The stretches of the strings whose windows have a long anchor that occurs again among them."""
+    column = strings["string"].combine_chunks()
+    texts = Texts(column)
+    segments = Segmenter(window, 0.9).find(pa.record_batch({"text": column, "doc_id": np.arange(len(column))}))
+    again = repeated(segments["key"])
+    starts, counts = _unpack(segments["mark"][again])
+    starts += texts.bounds[segments["doc_id"][again]]
+    firsts, ends = texts.runs(cover_depth(starts, starts + counts, len(texts.data)) > 0)
+    owners = np.searchsorted(texts.bounds, firsts, "right") - 1
+    moved = strings["start"].to_numpy()[owners] + firsts - texts.bounds[owners]
+    kept = strings.select(["anchor", "doc_id"]).take(owners).append_column("start", pa.array(moved))
+    return kept.append_column("string", texts.slices(firsts, ends + window - 1))
+
+
 def later_windows(strings: Texts, window: int, files: StepFiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of windows that also start earlier in the collection: their string, offset and number."""
     string_of, offset_of, lcp = suffix_array(strings, files)
@@ -151,8 +168,8 @@ def _search_shards(strings: DataFrame, window: int, shard_bytes: int) -> DataFra
         batches = list(batches)
         if not batches:
             return
-        table = pa.Table.from_batches(batches)
-        shards = table["anchor"].to_numpy().view(np.uint64) % np.uint64(1 + table["string"].nbytes // shard_bytes)
+        table = _trimmed(pa.Table.from_batches(batches), window)
+        shards = table["anchor"].to_numpy().view(np.uint64) % np.uint64(1 + 4 * table["string"].nbytes // shard_bytes)
         with step_files(folder) as files:
             for number in np.unique(shards):
                 shard = table.filter(shards == number).sort_by([("doc_id", "ascending"), ("start", "ascending")])
