@@ -40,7 +40,7 @@ from tickloom.llm.texts import Texts
 from tickloom.operators.relational import look_up
 from tickloom.sources.scratch import scratch_folder
 
-# The most bytes that one anchor brings to a suffix array; one with more is dealt out window by window.
+# The most bytes that one anchor brings to a suffix array; one with more is compared window by window.
 # Tasks get four times this, and suffix arrays aim at a quarter of it, which fits the processor's cache.
 SHARD_BYTES = 1_000_000
 
@@ -150,18 +150,8 @@ def _search_shards(strings: DataFrame, window: int, shard_bytes: int) -> DataFra
     loads = strings.groupBy("anchor").agg(F.count("*").alias("strings"), F.sum(size).alias("load"))
     loads = stage(loads.where(F.col("strings") > 1))
     is_busy = F.col("load") > shard_bytes
-    dealt_bytes = F.when(is_busy, (F.col("load") - F.col("strings") * (window - 1)) * window).otherwise(F.col("load"))
-    partitions = partitions_for(spark, loads.agg(F.sum(dealt_bytes)).first()[0] or 0, 4 * shard_bytes)
-
+    partitions = partitions_for(spark, loads.where(~is_busy).agg(F.sum("load")).first()[0] or 0, 4 * shard_bytes)
     contested = look_up(strings, loads, ["anchor"])
-    whole = contested.where(~is_busy).select("anchor", "doc_id", "start", "string")
-    single = contested.where(is_busy).withColumn("at", F.explode(F.sequence(F.lit(0), size - window)))
-    single = single.select(
-        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.substring("string", F.col("at") + 1, window).alias("string")
-    )
-    # Of a window that many strings have, the first goes on to the search and the others are later ones.
-    firsts = _first_copies(single).withColumn("anchor", F.xxhash64("string"))
-    repeats = single.join(firsts, ["doc_id", "start"], "left_anti").select("doc_id", _mark(F.col("start"), F.lit(1)).alias("mark"))
     folder = scratch_folder(spark, "suffixes")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -177,8 +167,19 @@ def _search_shards(strings: DataFrame, window: int, shard_bytes: int) -> DataFra
                 starts = shard["start"].to_numpy()[owners] + offsets
                 yield {"doc_id": shard["doc_id"].to_numpy()[owners], "mark": starts << 32 | counts << 16}
 
-    dealt = whole.unionByName(firsts).repartition(partitions, "anchor")
-    return map_batches(dealt, "doc_id long, mark long", search).unionByName(repeats)
+    dealt = contested.where(~is_busy).select("anchor", "doc_id", "start", "string").repartition(partitions, "anchor")
+    found = map_batches(dealt, "doc_id long, mark long", search)
+    return found.unionByName(_search_busy(contested.where(is_busy), window))
+
+
+def _search_busy(strings: DataFrame, window: int) -> DataFrame:
+    """An anchor too common for one task is split into single windows, among which only equals can match."""
+    at = F.col("at")
+    windows = strings.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("string") - window))).select(
+        "doc_id", (F.col("start") + at).alias("start"), F.substring("string", at + 1, window).alias("string")
+    )
+    later = windows.join(_first_copies(windows), ["doc_id", "start"], "left_anti")
+    return later.select("doc_id", _mark(F.col("start"), F.lit(1)).alias("mark"))
 
 
 def _first_copies(strings: DataFrame, *keys: str) -> DataFrame:
