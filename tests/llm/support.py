@@ -8,7 +8,8 @@ import re
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "a b c d", "é\u00a0ü \x00 漢字 🙂", "x" * 5000, "ab " * 400, "x\r\ny\x0bz\x0c"]
+ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "a b c d"]
+ODD_TEXTS += ["é\u00a0ü \x00 漢字 🙂", "x" * 5000, "ab " * 400, "x\r\ny\x0bz\x0c"]
 
 
 def words_of(text):

@@ -19,13 +19,15 @@ CLEAN, TOXIC = range(60), range(60, 90)
 def corpus(spark, tmp_path_factory):
     rng, folder = random.Random(0), str(tmp_path_factory.mktemp("corpus"))
     texts = {key: " ".join(prose(rng, 150)) for key in CLEAN}
-    texts |= {key: " ".join(f"{word} insult" if at % 9 == 0 else word for at, word in enumerate(prose(rng, 150))) for key in TOXIC}
+    for key in TOXIC:
+        texts[key] = " ".join(f"{word} insult" if at % 9 == 0 else word for at, word in enumerate(prose(rng, 150)))
     passage = " ".join(prose(rng, 60))
     texts |= {100: None, 101: "", 102: "buy now " * 50, 103: texts[0], 104: texts[1] + " more"}
     texts |= {key: " ".join(prose(rng, 100)) + f" end{key}\n{passage}" for key in (105, 106)}
     texts[107] = " ".join(prose(rng, 30_000, vocabulary=10**6))
-    rows = [(key, text, None, "web", text and len(text)) if text else (key, text, None, None, None) for key, text in texts.items()]
-    spark.createDataFrame([*rows, rows[5], (None, " ".join(prose(rng, 50)), "en", "web", 1)], SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    rows = [(key, text, None, "web", len(text) if text else None) for key, text in texts.items()]
+    rows += [rows[5], (None, " ".join(prose(rng, 50)), "en", None, 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     labels = [(key, int(key in TOXIC)) for key in [*CLEAN, *TOXIC]]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return folder, texts

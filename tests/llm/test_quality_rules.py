@@ -8,9 +8,26 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.support import ODD_TEXTS, by_id, corpus_with_repeats, documents, prose, read_rows, with_clashing_columns, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    corpus_with_repeats,
+    documents,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tickloom.llm import queries
-from tickloom.llm.quality_rules import DEFAULT_RULES, MEASURES, Rule, cheapest_first, judge_quality, order_rules, run_cascade
+from tickloom.llm.quality_rules import (
+    DEFAULT_RULES,
+    MEASURES,
+    Rule,
+    cheapest_first,
+    judge_quality,
+    order_rules,
+    run_cascade,
+)
 
 REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

@@ -18,6 +18,8 @@ from tickloom.llm.word_cache import tokenizer_file
 
 MODEL = tokenizer_file(queries.PIECE_MODEL)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+# Special ids, bytes beyond ASCII and the lone space are drawn more often than their share.
+ANY_ID = st.integers(0, 4) | st.integers(130, 280) | st.just(LIBRARY.piece_to_id("▁")) | st.integers(0, 31999)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,7 @@ def test_glued_pieces_and_long_runs(coders):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 4) | st.integers(130, 280) | st.integers(0, 31999) | st.just(28705)), min_size=1))
+@given(st.lists(st.lists(ANY_ID), min_size=1))
 def test_any_ids_are_decoded_like_the_library(coders, rows):
     assert coders[1].decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids) for ids in rows]
 

@@ -17,7 +17,8 @@ def kept_words(texts, window=35):
     words = {key: words_of(text) for key, text in texts.items()}
     windows = {key: [tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for key, own in words.items()}
     counts = Counter(one for own in windows.values() for one in own)
-    gone = {key: {at + step for at, one in enumerate(own) if counts[one] > 1 for step in range(window)} for key, own in windows.items()}
+    starts = {key: [at for at, one in enumerate(own) if counts[one] > 1] for key, own in windows.items()}
+    gone = {key: {at + step for at in own for step in range(window)} for key, own in starts.items()}
     return {key: [word for at, word in enumerate(own) if at not in gone[key]] for key, own in words.items()}
 
 

@@ -30,7 +30,8 @@ def without_later_copies(texts, length=100):
                 removed[start : start + length] = b"\1" * length
             seen.add(window)
         runs = [list(run) for gone, run in groupby(range(len(data)), removed.__getitem__) if gone]
-        result[key] = [(run[0], run[-1] + 1) for run in runs], bytes(byte for byte, gone in zip(data, removed) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        result[key] = [(run[0], run[-1] + 1) for run in runs], kept
     return result
 
 
@@ -51,20 +52,24 @@ def test_suffix_array_and_common_prefixes(strings):
 def test_exactly_the_later_copies_go(spark, length, shard_bytes):
     texts = corpus_with_repeats(length) | {2000: "é" * 80 + "漢" * 90, 2001: "ü" + "é" * 70}
     result = by_id(remove_later_copies(documents(spark, texts), length, shard_bytes))
-    assert {key: (list(map(tuple, row.spans)), bytes(row.kept)) for key, row in result.items()} == without_later_copies(texts, length)
+    found = {key: (list(map(tuple, row.spans)), bytes(row.kept)) for key, row in result.items()}
+    assert found == without_later_copies(texts, length)
     assert all(row.n_bytes == row.n_removed + len(row.kept) for row in result.values())
 
 
 def test_odd_rows(spark):
     text = "".join(map(str, range(100)))
-    rows = [(1, text), (1, text), (None, text), (2, None), (3, "a"), (3, "b"), (4, "0123456789" * 100_000), (5, text[:99])]
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, "a"), (3, "b")]
+    rows += [(4, "0123456789" * 100_000), (5, text[:99])]
     result = by_id(remove_later_copies(with_clashing_columns(documents(spark, rows), "kept", "spans")))
-    assert {key: bytes(row.kept).decode() for key, row in result.items()} == {1: text, 2: "", 3: "b", 4: text[:10], 5: text[:99]}
+    kept = {key: bytes(row.kept).decode() for key, row in result.items()}
+    assert kept == {1: text, 2: "", 3: "b", 4: text[:10], 5: text[:99]}
     assert remove_later_copies(documents(spark, {})).count() == 0
 
 
 def test_sample_documents(spark, sample_dir):
     expected = without_later_copies({row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")})
-    assert {key: (row.n_spans, row.kept_sha256) for key, row in by_id(queries.later_copies(spark, sample_dir)).items()} == {
+    result = by_id(queries.later_copies(spark, sample_dir))
+    assert {key: (row.n_spans, row.kept_sha256) for key, row in result.items()} == {
         key: (len(spans), hashlib.sha256(kept).hexdigest()) for key, (spans, kept) in expected.items()
     }

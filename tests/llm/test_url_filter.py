@@ -55,7 +55,8 @@ def test_parsing_and_the_longest_rule(spark, model):
     judged = by_id(filter_urls(rows, URL_RULES, model), "page_id")
     assert [(row.url, row.host, row.path, row.rule) for _, row in sorted(judged.items())] == CASES
     verdicts = {str(rule): rule.verdict for rule in URL_RULES}
-    assert all(row.verdict == verdicts.get(row.rule, "block" if row.score >= 0.5 else "allow") for row in judged.values())
+    for row in judged.values():
+        assert row.verdict == verdicts.get(row.rule, "block" if row.score >= 0.5 else "allow")
 
 
 def test_features_by_hand(spark):

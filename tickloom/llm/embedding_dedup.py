@@ -45,7 +45,8 @@ class CollisionPlan:
     def directions(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
         """The normals of the cells' walls, and the lines."""
         random = np.random.default_rng([self.seed, dimensions])
-        return random.normal(size=(dimensions, self.partitions * self.bits)), random.normal(size=(dimensions, self.lines))
+        walls = random.normal(size=(dimensions, self.partitions * self.bits))
+        return walls, random.normal(size=(dimensions, self.lines))
 
 
 def calibrate(n_vectors: int, threshold: float, recall: float, cell_size: int, lines: int, seed: int) -> CollisionPlan:
@@ -59,7 +60,7 @@ def calibrate(n_vectors: int, threshold: float, recall: float, cell_size: int, l
     bits = max(1, math.ceil(math.log2(max(n_vectors, 1) / cell_size)))
     same_cell = (1 - math.acos(threshold) / math.pi) ** bits
     collides = math.erf(HALF_WINDOW / math.sqrt(2))
-    chances = [math.comb(lines, count) * collides**count * (1 - collides) ** (lines - count) for count in range(lines + 1)]
+    chances = [math.comb(lines, n) * collides**n * (1 - collides) ** (lines - n) for n in range(lines + 1)]
     return CollisionPlan(
         threshold=threshold,
         bits=bits,
@@ -131,8 +132,9 @@ def _search_tile(tile: pa.Table, plan: CollisionPlan) -> Columns:
 
 def _search(distinct: DataFrame, plan: CollisionPlan, page_size: int) -> DataFrame:
     """A crowded cell is cut into pages, and each two pages are a task's tile; no pair becomes a row."""
-    placed = add_columns(distinct, [F.col("embedding")], "cells array<long>", lambda chunk: _cells(chunk["embedding"], plan))
-    listed = stage(placed).select("*", F.size("embedding").alias("size"), F.posexplode("cells").alias("partition", "cell"))
+    placed = add_columns(distinct, [F.col("embedding")], "cells array<long>", lambda chunk: _cells(chunk[0], plan))
+    listed = stage(placed).select("*", F.posexplode("cells").alias("partition", "cell"))
+    listed = listed.withColumn("size", F.size("embedding"))
     cell = ["size", "partition", "cell"]
     crowds = listed.groupBy(cell).count().where(F.col("count") > 1)
     paged = look_up(listed, crowds.select(*cell, F.ceil(F.col("count") / page_size).alias("pages")), cell)

@@ -35,6 +35,7 @@ PAGE_MEMBERS = 500
 PAGE_TOKENS = 250_000
 
 _MATRIX_COLUMNS = 4096
+_TILE_FIELDS = (("pivot", "tokens"), ("page", "members"))
 
 
 @dataclass(frozen=True)
@@ -147,14 +148,14 @@ def _follow_pivots(sets: DataFrame, similarity: Similarity, attempt: int) -> Dat
     compared = F.col("overlap"), F.col("size"), F.col("pivot.size")
     is_other = F.col("doc_id") != F.col("pivot.doc_id")
     follows = is_other & (_distance(*compared) <= FAMILY_RADIUS)
-    nothing = F.array().cast("array<long>")
+    own, pivot, nothing = F.col("doc_id"), F.col("pivot.doc_id"), F.array().cast("array<long>")
     return offered.select(
         "doc_id",
         "size",
         "tokens",
         (is_other & ~follows).alias("alone"),
-        F.when(follows, F.col("pivot.doc_id")).otherwise(F.col("doc_id")).alias("family"),
-        F.when(follows & similarity.links(*compared), F.col("pivot.doc_id")).otherwise(F.col("doc_id")).alias("stand_in"),
+        F.when(follows, pivot).otherwise(own).alias("family"),
+        F.when(follows & similarity.links(*compared), pivot).otherwise(own).alias("stand_in"),
         F.when(follows, _distance(*compared)).otherwise(0.0).alias("distance"),
         F.when(follows, F.array_except("tokens", "pivot.tokens")).otherwise(nothing).alias("added"),
         F.when(follows, F.array_except("pivot.tokens", "tokens")).otherwise(nothing).alias("removed"),
@@ -168,7 +169,8 @@ def _candidate_families(families: DataFrame, similarity: Similarity) -> DataFram
     there on. A family's entry has its members' smallest size and most left, so it loses no link.
     """
     prefix = F.slice("tokens", 1, (F.size("tokens") - similarity.least_overlap(F.col("size")) + 1).cast("int"))
-    listed = families.select("family", "size", F.size("tokens").alias("shared"), F.posexplode(prefix).alias("at", "token"))
+    shared = F.size("tokens").alias("shared")
+    listed = families.select("family", "size", shared, F.posexplode(prefix).alias("at", "token"))
     entries = listed.groupBy("token", "family").agg(
         F.min("size").alias("size"), F.max(F.col("shared") - F.col("at")).cast("long").alias("left")
     )
@@ -219,8 +221,8 @@ def _join_families(families: DataFrame, similarity: Similarity, spanning: bool)
     same = F.col("a") == F.col("b")
 
     for side in "ab":
-        page = pages.select(F.col("family").alias(side), F.struct("core", "page", "radius", "members").alias(f"page_{side}"))
-        tiles = look_up(tiles, page, [side])
+        page = F.struct("core", "page", "radius", "members").alias(f"page_{side}")
+        tiles = look_up(tiles, pages.select(F.col("family").alias(side), page), [side])
     # Jaccard distance is a metric, so two pages can be too far apart for any of their members to link.
     reach = 1 - similarity.percent / 100 + F.col("page_a.radius") + F.col("page_b.radius") + 1e-9
     in_order = F.struct("page_a.core", "page_a.page") <= F.struct("page_b.core", "page_b.page")
@@ -241,16 +243,15 @@ def _join_families(families: DataFrame, similarity: Similarity, spanning: bool)
     return links.drop("jaccard") if spanning else links
 
 
-_TILE_FIELDS = (("pivot", "tokens"), ("page", "members"))
-
-
 class _Page:
     """The members of a page, with their differences from the pivot as a sparse matrix of 1 and -1."""
 
     def __init__(self, tile: pa.RecordBatch, side: str):
         members = tile[f"members_{side}"].flatten()
         self.pivot = tile[f"tokens_{side}"].flatten().to_numpy()
-        self.doc_ids, self.stand_ins, self.sizes = (members.field(name).to_numpy() for name in ("doc_id", "stand_in", "size"))
+        self.doc_ids, self.stand_ins, self.sizes = (
+            members.field(name).to_numpy() for name in ("doc_id", "stand_in", "size")
+        )
         added, removed = flatten(members.field("added")), flatten(members.field("removed"))
         self.rows, self.tokens = map(np.concatenate, zip(added, removed))
         self.signs = np.repeat(np.float32([1, -1]), [len(added[0]), len(removed[0])])

@@ -208,7 +208,9 @@ class SentencePieceCodec:
         """Add the text of ``ids`` as ``decoded``. Null ids are skipped; ids that the model lacks are an error."""
         coders = self._coders
         ids = F.coalesce(F.array_compact(F.col("ids").cast("array<int>")), F.array().cast("array<int>")).alias("ids")
-        return add_columns(rows, [ids], "decoded string", lambda chunk: {"decoded": coders.get()[1].decode(chunk["ids"])})
+        return add_columns(
+            rows, [ids], "decoded string", lambda chunk: {"decoded": coders.get()[1].decode(chunk["ids"])}
+        )
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Add ``ids`` and ``decoded`` in one pass, to see what a model will make of a corpus."""

@@ -24,7 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 
 # Host, path and query, from the first "://" on.
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-# A suffix's share of blocked URLs is pulled towards the overall share by this many made-up URLs.
+# A suffix's share of blocked URLs is pulled towards the overall share with the weight of this many URLs.
 _SUFFIX_PRIOR = 20
 _MAX_SUFFIXES = 200
 
@@ -98,15 +98,15 @@ def lexical_features(suffix_rates: dict[str, dict[str, float]], blocked_share: f
         "parameters": count(_part(3), "[^&]+"),
     }
     for kind, suffix in _suffixes().items():
-        rates = suffix_rates[kind]
-        table = F.map_from_arrays(F.lit(list(rates)).cast("array<string>"), F.lit(list(rates.values())).cast("array<double>"))
+        known, rates = F.lit(list(suffix_rates[kind])), F.lit(list(suffix_rates[kind].values()))
+        table = F.map_from_arrays(known.cast("array<string>"), rates.cast("array<double>"))
         features[f"{kind}_length"] = F.length(suffix)
         features[f"{kind}_blocked"] = F.coalesce(F.try_element_at(table, suffix), F.lit(blocked_share))
     return {name: value.cast("double") for name, value in features.items()}
 
 
 def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict``. Of equally long rules, a block wins."""
+    """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict``. A block wins a tie."""
     host, path = F.col("host"), F.col("path")
     matches = [
         F.when(
@@ -143,8 +143,8 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, trees: int = 20,
         features = array_to_vector(F.array(*lexical_features(rates, share).values()))
         training = stage(apply_rules(sample, ()).select(features.alias("features"), "label"))
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0).fit(training)
-    sources = (iter(tree.toDebugString.splitlines()[1:]) for tree in fitted.trees)
-    return UrlModel(tuple(f"{weight!r}D * {_to_sql(lines)}" for weight, lines in zip(fitted.treeWeights, sources)), rates, share)
+    expressions = [_to_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted.trees]
+    return UrlModel(tuple(f"{weight!r}D * {sql}" for weight, sql in zip(fitted.treeWeights, expressions)), rates, share)
 
 
 def _suffix_rates(sample: DataFrame, suffix: Column, share: float) -> dict[str, float]:
