@@ -125,10 +125,27 @@ def test_damaged_averages_decode_as_a_strict_parser_reads_them(spark):
     assert_rows(charts.to_points(messages(spark, payloads)).select("seq", "symbol", "x", "y"), expected)
 
 
+def test_a_value_keeps_its_spelling_wherever_it_stands(spark):
+    deep = "[ " * 50 + '{"a": "]}", "b": 1.0e0}' + " ]" * 50
+    cases = {
+        '[{"x":[[[[[[[1]]]]]]],"LastTradePrice": 1.50}]': "1.50",
+        '[{"LastTradePrice": 1.50},{"LastTradePrice": "1.5"}]': "1.50",
+        '[{"LastTrade\\u0050rice": 1.50}]': "1.50",
+        '[{"x\\"LastTradePrice": "1.5", "LastTradePrice": 1.50}]': "1.50",
+        '[{"x": {"LastTradePrice": "1.5"}, "é": "🙂", "LastTradePrice" :\t1.50 , "y": 2}]': "1.50",
+        '[{"x": [], "LastTradePrice": "1\\u002e50"}]': "1.50",
+        f'[{{"x": {deep}, "LastTradePrice": {deep} }}]': deep,
+    }
+    decoded = quotes.decode(messages(spark, [payload.encode() for payload in cases]), ["price_text"])
+    assert_rows(decoded.select("seq", "price_text"), enumerate(cases.values()))
+
+
 def test_only_unambiguous_prices_are_repaired(spark):
     texts = ["1,234.50", " $5 ", "€1,000,000", "12,50", "1,23,456", "-", "12.5"]
+    texts += ["0,500", "€1.234", "€1,234", "-1,234.50", "$-7", "$1,234", "€1.23", "--1,000"]
     repaired = quotes.repair_prices(messages(spark, [quote("A", text) for text in texts]))
-    assert_rows(repaired.select("seq", "price"), [(0, 1234.5), (1, 5.0), (2, 1e6)])
+    expected = [(0, 1234.5), (1, 5.0), (2, 1e6), (10, -1234.5), (11, -7.0), (12, 1234.0), (13, 1.23)]
+    assert_rows(repaired.select("seq", "price"), expected)
 
 
 def test_encoding_round_trips(spark, odd_dir):

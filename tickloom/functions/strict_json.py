@@ -18,8 +18,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = r'[^\s,:"\[\]{}]++'
 # How the parser prints a fraction, a signed zero, an overflow or a nested value.
 _RESPELT = r'\A(?:-?\d++\.\d++(?:E-?\d++)?\z|0\z|["{\[])'
-# Values nested deeper than this keep the parser's spelling.
-_VERBATIM_DEPTH = 6
+_TOKEN = rf'{_STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
+# What a walk over an object's tokens is looking at.
+_KEY, _OTHER_VALUE, _WANTED_VALUE, _DONE = range(4)
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -52,9 +53,12 @@ def is_parsed(parsed: Column) -> Column:
 def field_text(text: Column, parsed: Column, name: str) -> Column:
     """A string field's content, or any other value exactly as ``text`` spells it."""
     value = parsed[name]
-    quoted = text.contains(F.concat(F.lit(f'"{name}": "'), value, F.lit('"')))
-    written = F.regexp_extract(text, _unquoted_member(name), 1)
-    return F.coalesce(F.when(value.rlike(_RESPELT) & ~quoted, F.nullif(written, F.lit(""))), value)
+    is_flat = ~text.contains("\\") & (F.substring_index(text, "{", 2) == text)
+    is_plainly_quoted = is_flat & text.contains(F.concat(F.lit(f'"{name}": "'), value, F.lit('"')))
+    leading = F.regexp_extract(text, _leading_member(name), 1)
+    written = F.array(F.coalesce(F.nullif(leading, F.lit("")), _walk_to_member(text, name)))
+    exact = F.transform(written, lambda token: F.when(token.startswith('"'), _unquoted(token)).otherwise(token))
+    return F.when(value.rlike(_RESPELT) & ~is_plainly_quoted, exact[0]).otherwise(value)
 
 
 def to_payload(value: Column) -> Column:
@@ -83,11 +87,39 @@ def _is_one_value(text: Column) -> Column:
     return F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
 
 
-def _unquoted_member(name: str) -> str:
-    """A pattern that captures the unquoted value of the outermost object's field ``name``."""
-    inside = rf'(?:[^"\[\]{{}}]++|{_STRING})*+'
-    for _ in range(_VERBATIM_DEPTH - 1):
-        inside = rf'(?:[^"\[\]{{}}]++|{_STRING}|[\[{{]{inside}[\]}}])*+'
-    unquoted = rf"{_SCALAR}|[\[{{]{inside}[\]}}]"
-    other_member = rf'\s*+(?!"{name}"){_STRING}\s*+:\s*+(?:{_STRING}|{unquoted})\s*+,'
-    return rf'\A[\s\[]*+\{{(?:{other_member})*+\s*+"{name}"\s*+:\s*+({unquoted})'
+def _unquoted(token: Column) -> Column:
+    """The content of a JSON string."""
+    return F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
+
+
+def _leading_member(name: str) -> str:
+    """A pattern for the usual case: a simple value of ``name``, after simple members with plain keys."""
+    simple = rf"{_STRING}|{_SCALAR}"
+    other_member = rf'\s*+(?!"{name}")"[^"\\]*+"\s*+:\s*+(?:{simple})\s*+,'
+    return rf'\A[\s\[]*+\{{(?:{other_member})*+\s*+"{name}"\s*+:\s*+({simple})'
+
+
+def _walk_to_member(text: Column, name: str) -> Column:
+    """The value of ``name`` in the text's first object as written, at any depth of nesting."""
+    body = F.substr(text, F.instr(text, "{"))
+
+    def step(walk: Column, token: Column) -> Column:
+        looks_at, after = walk["looks_at"], walk["position"] + F.length(token)
+        at_top = (walk["depth"] == 1) & (looks_at != _DONE)
+        ends_member, is_wanted = at_top & token.isin(",", "}"), looks_at == _WANTED_VALUE
+        key = F.when(_unquoted(token) == name, _WANTED_VALUE).otherwise(_OTHER_VALUE)
+        following = F.when(ends_member, F.when(is_wanted | (token == "}"), _DONE).otherwise(_KEY))
+        following = following.when(at_top & (looks_at == _KEY) & token.startswith('"'), key).otherwise(looks_at)
+        return F.struct(
+            following.alias("looks_at"),
+            (walk["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")).alias("depth"),
+            after.alias("position"),
+            F.when(at_top & is_wanted & (token == ":"), after).otherwise(walk["start"]).alias("start"),
+            F.when(ends_member & is_wanted, walk["position"]).otherwise(walk["end"]).alias("end"),
+        )
+
+    def value(walk: Column) -> Column:
+        return F.btrim(F.substr(body, walk["start"] + 1, walk["end"] - walk["start"]), F.lit(" \t\r\n"))
+
+    start = F.struct(F.lit(_KEY).alias("looks_at"), *(F.lit(0).alias(n) for n in ("depth", "position", "start", "end")))
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_TOKEN), 0), start, step, value)

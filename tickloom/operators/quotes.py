@@ -32,8 +32,10 @@ TICK_FIELDS = ("symbol", "price", "trade_time")
 # A message that fails for one of these reasons has no price, so it cannot be averaged either.
 UNPRICED_REASONS = ("bad_encoding", "bad_envelope", "bad_price")
 
-# A price as people write it: a currency sign, commas between thousands, or both.
-_FORMATTED_PRICE = r"\A\s*+[$€£¥]?(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?\s*+\z"
+# A price as people write it: a sign, a currency sign and commas between thousands.
+_FORMATTED_PRICE = r"\A\s*+(?:[+-]?[$€£¥]?|[$€£¥][+-])(?:[1-9]\d{0,2}(?:,\d{3})++|\d++)(?:\.\d++)?\s*+\z"
+# In euros, one separator before three digits may mark thousands or decimals.
+_AMBIGUOUS_PRICE = r"€[+-]?\d{1,3}[.,]\d{3}\s*+\z"
 
 # The load-test feed: whole prices in this range, both ends included, two messages a second.
 TEST_PRICE_RANGE = (30, 120)
@@ -119,11 +121,13 @@ def repair_prices(messages: DataFrame) -> DataFrame:
     """Ticks from the messages that are rejected only because their price is formatted for people.
 
     Providers put a comma into prices from 1,000 up, so without this the dearest symbols are never
-    averaged or stored. Only unambiguous forms are read: '1,234.50' is, '12,50' is not.
+    averaged or stored. Only unambiguous forms are read: '-1,234.50' is; '12,50', '0,500' and
+    '€1.234' are not.
     """
     text = F.col("price_text")
-    formatted = decode_trade(messages).where(F.col("price").isNull() & text.rlike(_FORMATTED_PRICE))
-    repaired = formatted.withColumn("price", F.regexp_replace(text, r"[^\d.]", "").try_cast("double"))
+    is_clear = text.rlike(_FORMATTED_PRICE) & ~text.rlike(_AMBIGUOUS_PRICE)
+    formatted = decode_trade(messages).where(F.col("price").isNull() & is_clear)
+    repaired = formatted.withColumn("price", F.regexp_replace(text, r"[^\d.-]", "").try_cast("double"))
     return repaired.where(is_finite("price")).select(*OFFSET, "arrival_ts", *TICK_FIELDS, "price_text")
 
 
