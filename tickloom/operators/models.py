@@ -217,12 +217,20 @@ def _robust_norms(least_spreads: Mapping[str, float]) -> list[Column]:
 def _fit_linear(
     training: DataFrame, features: list[Column], label: Column, intercept: bool = True, untrained: Column | None = None
 ) -> Column:
-    """Fit least squares and return the model as an expression; ``untrained`` if data is too scarce."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
-    enough = 10 * len(features)
-    if examples.limit(enough).count() < enough:
+    """Fit ridge regression and return the model as an expression; ``untrained`` if there is no example.
+
+    The penalty weighs as much as one example for each feature, so it matters only where data is scarce.
+    """
+    examples = materialize(training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+    size, spread, mean = examples.agg(F.count("*"), F.stddev_pop("label"), F.avg("label")).first()
+    if not size:
         return F.lit(0.0) if untrained is None else untrained
-    model = LinearRegression(solver="normal", fitIntercept=intercept).fit(examples)
+    if not spread:
+        # Equal labels leave nothing for the features to explain.
+        return F.lit(mean)
+    # Spark divides the penalty by the labels' standard deviation.
+    penalty = spread * len(features) / size
+    model = LinearRegression(solver="normal", fitIntercept=intercept, regParam=penalty).fit(examples)
     # Rounded, the weights do not depend on the order in which tasks added up their sums.
     terms = (round(float(weight), 6) * feature for weight, feature in zip(model.coefficients, features))
     return sum(terms, F.lit(round(model.intercept, 8)))
