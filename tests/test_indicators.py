@@ -31,12 +31,15 @@ def by_symbol(history):
     return {symbol: sorted(ticks) for symbol, ticks in series.items()}
 
 
-@pytest.fixture(params=["whole", "cut"])
+@pytest.fixture(params=[(None, 10_000), (9, 10_000), (200, 7)], ids=["whole", "cut", "cut and in small batches"])
 def history(request, spark, odd_dir, monkeypatch):
-    if request.param == "cut":
+    slice_rows, batch_rows = request.param
+    if slice_rows:
         request.getfixturevalue("tiny_slices")
-        monkeypatch.setattr("tickloom.operators.timeline.TARGET_ROWS", 9)
-    return histories(spark, odd_dir)
+        monkeypatch.setattr("tickloom.operators.timeline.TARGET_ROWS", slice_rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    yield histories(spark, odd_dir)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_exponential_average(history):

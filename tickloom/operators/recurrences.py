@@ -1,6 +1,7 @@
 """Indicators in which every tick depends on the result for the tick before.
 
-No window function expresses these, so a Python function walks each slice of a symbol's timeline.
+No window function expresses these, so a Python function walks each slice of a symbol's timeline,
+one sorted Arrow batch at a time.
 For a symbol that was cut, the state at the start of each slice is found first: every slice is
 reduced, in parallel, to a short description of what it does to any state, and only these
 descriptions are chained. The results are those of one pass over the whole history.
@@ -8,6 +9,7 @@ descriptions are chained. The results are those of one pass over the whole histo
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -23,6 +25,7 @@ from tickloom.operators.timeline import IS_CUT, SLICE, Timeline
 from tickloom.sources.scratch import materialize
 
 _SLICE_KEY = ["stock_symbol", SLICE]
+_PLACE = pa.field("place", pa.int64())
 
 
 def exponential_average(history: DataFrame, weight: float = 0.1) -> DataFrame:
@@ -60,13 +63,13 @@ class _Recurrence(Protocol):
     output: pa.Schema
 
     def describe(self, prices: np.ndarray, times: np.ndarray) -> dict:
-        """What a slice does to whichever state it starts in."""
+        """What some ticks do to whichever state they start in."""
 
     def skip(self, state: dict | None, description: dict) -> dict:
-        """The state after a described slice."""
+        """The state after the described ticks."""
 
-    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> dict:
-        """The output columns for a slice."""
+    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> tuple[dict, dict]:
+        """The state after some ticks, and their output columns."""
 
 
 @dataclass(frozen=True)
@@ -85,9 +88,9 @@ class _Smoothing:
         head_start = state["level"] - description["first"] if state else 0.0
         return {"level": description["last"] + head_start * description["decay"]}
 
-    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> dict:
+    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> tuple[dict, dict]:
         smoothed = self._smooth(np.append(state["level"], prices))[1:] if state else self._smooth(prices)
-        return {"time": times, "price": prices, "smoothed": smoothed}
+        return {"level": smoothed[-1]}, {"time": times, "price": prices, "smoothed": smoothed}
 
     def _smooth(self, prices: np.ndarray) -> np.ndarray:
         return pd.Series(prices).ewm(alpha=self.weight, adjust=False).mean().to_numpy()
@@ -102,9 +105,7 @@ class _Swings:
     state = pa.schema({"rises": pa.bool_(), "price": pa.float64(), "time": pa.int64()})
     # Either the leg in which the slice always ends, or the few ticks that decide it.
     description = pa.schema({"end": pa.struct(state), "prices": pa.list_(pa.float64()), "times": pa.list_(pa.int64())})
-    output = pa.schema(
-        {"place": pa.int64(), "is_peak": pa.bool_(), "time": pa.int64(), "price": pa.float64(), "confirmed": pa.int64()}
-    )
+    output = pa.schema({"is_peak": pa.bool_(), "time": pa.int64(), "price": pa.float64(), "confirmed": pa.int64()})
 
     def describe(self, prices: np.ndarray, times: np.ndarray) -> dict:
         """Of a stretch without a reversal-sized move, only the lowest and highest tick matter.
@@ -112,75 +113,112 @@ class _Swings:
         If such a stretch ends in a full fall, every possible leg is then falling with that tick
         as its extreme, so nothing before it matters and the rest can be followed here.
         """
-        values, outline, low, high = prices.tolist(), [], 0, 0
-        for i, price in enumerate(values):
-            if price <= self.down * values[high]:
-                falling = {"rises": False, "price": price, "time": int(times[i])}
-                return {"end": self._follow(falling, values[i:], times[i:].tolist())[0]}
-            if price >= self.up * values[low]:
-                outline += [*sorted({low, high}), i]
-                low = high = i
-            elif price < values[low]:
-                low = i
-            elif price > values[high]:
-                high = i
-        outline += sorted({low, high})
-        return {"prices": prices[outline], "times": times[outline]}
-
-    def skip(self, state: dict | None, description: dict) -> dict:
-        return description["end"] or self._follow(state, description["prices"], description["times"])[0]
 
-    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> dict:
-        reversals = self._follow(state, prices.tolist(), times.tolist())[1]
-        return {name: [row[i] for row in reversals] for i, name in enumerate(self.output.names)}
+        def moved(stretch: np.ndarray) -> np.ndarray:
+            highs, lows = np.maximum.accumulate(stretch), np.minimum.accumulate(stretch)
+            return (stretch <= self.down * highs) | (stretch >= self.up * lows)
+
+        outline, start = [], 0
+        while True:
+            end = start + _first(prices[start:], moved)
+            low, high = start + prices[start:end].argmin(), start + prices[start:end].argmax()
+            if end < len(prices) and prices[end] <= self.down * prices[high]:
+                falling = {"rises": False, "price": prices[end], "time": times[end]}
+                return {"end": self.run(falling, prices[end:], times[end:])[0]}
+            outline += sorted({low, high})
+            if end == len(prices):
+                return {"prices": prices[outline], "times": times[outline]}
+            outline.append(start := end)
 
-    def _follow(self, leg: dict | None, prices: list[float], times: list[int]) -> tuple[dict, list[tuple]]:
-        """The leg after some ticks, and an output row for each reversal among them."""
-        rises, extreme, when = (leg["rises"], leg["price"], leg["time"]) if leg else (True, prices[0], times[0])
-        reversals = []
-        for price, time in zip(prices, times):
-            if price > extreme if rises else price < extreme:
-                extreme, when = price, time
-            elif price <= self.down * extreme if rises else price >= self.up * extreme:
-                reversals.append((len(reversals), rises, when, extreme, time))
-                rises, extreme, when = not rises, price, time
-        return {"rises": rises, "price": extreme, "time": when}, reversals
+    def skip(self, state: dict | None, description: dict) -> dict:
+        return description["end"] or self.run(state, np.array(description["prices"]), np.array(description["times"]))[0]
+
+    def run(self, state: dict | None, prices: np.ndarray, times: np.ndarray) -> tuple[dict, dict]:
+        """Each step finds a whole leg with NumPy, so Python turns once per reversal, not per tick."""
+        rises = state["rises"] if state else True
+        if state:
+            prices, times = np.append(state["price"], prices), np.append(state["time"], times)
+        start, reversals = 0, []
+        while True:
+            end = start + _first(prices[start:], self._has_fallen if rises else self._has_risen)
+            extreme = start + (prices[start:end].argmax() if rises else prices[start:end].argmin())
+            if end == len(prices):
+                columns = {name: [row[i] for row in reversals] for i, name in enumerate(self.output.names)}
+                return {"rises": rises, "price": prices[extreme], "time": times[extreme]}, columns
+            reversals.append((rises, times[extreme], prices[extreme], times[end]))
+            rises, start = not rises, end
+
+    def _has_fallen(self, leg: np.ndarray) -> np.ndarray:
+        return leg <= self.down * np.maximum.accumulate(leg)
+
+    def _has_risen(self, leg: np.ndarray) -> np.ndarray:
+        return leg >= self.up * np.minimum.accumulate(leg)
+
+
+def _first(values: np.ndarray, marks: Callable[[np.ndarray], np.ndarray]) -> int:
+    """The first marked position, or the length. Growing prefixes keep the cost in step with the answer."""
+    size = 256
+    while not (marked := marks(values[:size])).any():
+        if size >= len(values):
+            return len(values)
+        size *= 4
+    return int(marked.argmax())
 
 
 def _walk(history: DataFrame, recurrence: _Recurrence) -> DataFrame:
-    """Run a recurrence over every symbol's prices. The output also has each row's symbol and slice."""
+    """Run a recurrence over every symbol's prices. An output row also has its symbol, slice and ``place`` there."""
     ticks = daily.prices(history).select("stock_symbol", F.unix_micros("trade_time").alias("time"), "price")
     line = Timeline.of(ticks, ["stock_symbol"], ["time"])
     start_schema = pa.schema({"start": pa.struct(recurrence.state)})
-
-    def describe(rows: pa.Table) -> pa.Table:
-        description = recurrence.describe(*_in_order(rows))
-        return _with_key(pa.Table.from_pylist([description], recurrence.description), rows)
-
-    def chain(slices: pa.Table) -> pa.Table:
-        slices, states = slices.sort_by(SLICE), [None]
-        for description in slices.to_pylist()[:-1]:
-            states.append(recurrence.skip(states[-1], description))
-        return slices.select(_SLICE_KEY).append_column("start", pa.array(states, start_schema[0].type))
-
-    def run(rows: pa.Table) -> pa.Table:
-        state = rows["start"][0].as_py() if "start" in rows.column_names else None
-        return _with_key(pa.table(recurrence.run(state, *_in_order(rows)), recurrence.output), rows)
+    described, placed = (schema.append(_PLACE) for schema in (recurrence.description, recurrence.output))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, prices, times, _ in _stretches(batches):
+            description = {**recurrence.describe(prices, times), "place": times[0]}
+            yield _with_key(pa.RecordBatch.from_pylist([description], described), rows)
+
+    def chain(stretches: pa.Table) -> pa.Table:
+        starts, state = {}, None
+        for description in stretches.sort_by("place").to_pylist():
+            starts.setdefault(description[SLICE], state)
+            state = recurrence.skip(state, description)
+        columns = pa.array(starts.values(), start_schema[0].type), pa.repeat(stretches["stock_symbol"][0], len(starts))
+        return pa.table([*columns, pa.array(starts.keys(), pa.int32())], ["start", *_SLICE_KEY])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, prices, times, opens_slice in _stretches(batches):
+            if opens_slice:
+                state, done = rows["start"][0].as_py() if "start" in rows.schema.names else None, 0
+            state, columns = recurrence.run(state, prices, times)
+            places = done + np.arange(len(columns["time"]))
+            done += len(places)
+            yield _with_key(pa.record_batch({**columns, "place": places}, placed), rows)
 
     rows = line.rows
     if line.has_cuts:
-        descriptions = rows.where(IS_CUT).groupBy(*_SLICE_KEY).applyInArrow(describe, _keyed(recurrence.description))
+        descriptions = _in_order(rows.where(IS_CUT)).mapInArrow(describe, _keyed(described))
         rows = line.attach(descriptions.groupBy("stock_symbol").applyInArrow(chain, _keyed(start_schema)))
-    return rows.groupBy(*_SLICE_KEY).applyInArrow(run, _keyed(recurrence.output))
+    return _in_order(rows).mapInArrow(run, _keyed(placed))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_SLICE_KEY).sortWithinPartitions(*_SLICE_KEY, "time")
 
 
-def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    times = rows["time"].to_numpy()
-    order = times.argsort()
-    return rows["price"].to_numpy()[order], times[order]
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, bool]]:
+    """Sorted batches, cut where the slice changes: the rows, their prices and times, and if they open a slice."""
+    previous = None
+    for batch in filter(len, batches):
+        codes = batch["stock_symbol"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        cuts = np.flatnonzero(np.diff(codes) | np.diff(batch[SLICE].to_numpy())) + 1
+        for first, end in zip([0, *cuts], [*cuts, len(batch)]):
+            rows = batch.slice(first, end - first)
+            key = [rows[name][0].as_py() for name in _SLICE_KEY]
+            yield rows, rows["price"].to_numpy(), rows["time"].to_numpy(), key != previous
+            previous = key
 
 
-def _with_key(result: pa.Table, rows: pa.Table) -> pa.Table:
+def _with_key(result: pa.RecordBatch, rows: pa.RecordBatch) -> pa.RecordBatch:
     for name in _SLICE_KEY:
         result = result.append_column(name, pa.repeat(rows[name][0], result.num_rows))
     return result
