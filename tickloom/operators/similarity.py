@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.components import connected_components
 from tickloom.operators.relational import look_up, top_rows
@@ -23,8 +24,8 @@ from tickloom.operators.vectors import to_matrix
 from tickloom.sources.scratch import materialize
 
 TILE_ROWS = 2048
-# Together these bound the sample that the centres are fitted to.
-MAX_CELLS = 1024
+# There are as many cells as vectors in a cell, so the centres and their sample grow only with the
+# square root of the number of symbols.
 SAMPLE_PER_CELL = 32
 # This many vectors get an exact search, to measure how many cells the others must visit.
 CALIBRATION_QUERIES = 256
@@ -36,10 +37,14 @@ _Visits = Callable[[list[str], np.ndarray, np.ndarray], np.ndarray]
 def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Link symbols whose cosine is at least ``threshold``, and group those that links connect.
 
-    The result is exact. A vector skips a cell only if it is too far from the border to that cell
-    for any member to be close enough.
+    The result is exact. Equal vectors are compared as one. A vector skips a cell only if it is too far
+    from the border to that cell for any member to be close enough. That saves much at high thresholds
+    or in few dimensions, but at 0.8 over sixty dates nearly all distinct vectors still meet.
     """
-    cells = _Cells.fit(vectors, tile_rows, fewest_members=1)
+    everyone = vectors
+    classes = vectors.groupBy("vector").agg(F.min("stock_symbol").alias("stock_symbol"), F.count("*").alias("copies"))
+    vectors = materialize(classes).select("stock_symbol", "vector", "copies")
+    cells = _Cells.fit(vectors, tile_rows, fewest_members=1, for_probing=False)
     centres = cells.centres
     reach = math.sqrt(2 - 2 * threshold) + 1e-6
     spacing = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
@@ -57,7 +62,9 @@ def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: in
         # Within a cell every pair turns up in both directions, and every symbol meets itself.
         once = (visitors["home"].to_numpy() != visitors["cell"].to_numpy())[rows] | (a < b)
         a, b = a[once], b[once]
-        links = np.bincount(np.concatenate([a, b]), minlength=len(names))
+        copies = np.zeros(len(names), np.int64)
+        copies[number] = np.concatenate([visitors["copies"], members["copies"]])
+        links = np.bincount(np.concatenate([a, b]), copies[np.concatenate([b, a])], len(names)).astype(np.int64)
         linked = links > 0
         anchors = names[_lowest_connected(a, b, len(names))]
         return pa.table({"a": _texts(names[linked]), "b": _texts(anchors[linked]), "links": links[linked]})
@@ -65,17 +72,19 @@ def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: in
     found = materialize(cells.meet(vectors, near_border, link, "a string, b string, links bigint"))
     degrees = found.groupBy(F.col("a").alias("stock_symbol")).agg(F.sum("links").alias("links"))
     roots = connected_components(found).withColumnRenamed("node", "stock_symbol")
-    sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
-    members = (
+    classes = materialize(
         vectors.join(degrees, "stock_symbol", "left")
         .join(roots, "stock_symbol", "left")
-        .withColumn("group_symbol", F.coalesce("root", "stock_symbol"))
-    )
-    return (
-        look_up(members, sizes, ["group_symbol"], "left")
-        .select("stock_symbol", "links", "group_symbol", "group_size")
-        .fillna({"links": 0, "group_size": 1})
+        .select(
+            "vector",
+            "copies",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            F.coalesce("root", "stock_symbol").alias("group_symbol"),
+        )
     )
+    sizes = classes.groupBy("group_symbol").agg(F.sum("copies").alias("group_size"))
+    members = look_up(everyone, look_up(classes, sizes, ["group_symbol"]), ["vector"])
+    return members.select("stock_symbol", "links", "group_symbol", "group_size")
 
 
 def similar_symbols(vectors: DataFrame, peers: int = 5, recall: float = 0.97, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -84,7 +93,7 @@ def similar_symbols(vectors: DataFrame, peers: int = 5, recall: float = 0.97, ti
     A symbol searches only its nearest cells. How many is measured on a sample, so that about the
     share ``recall`` of the true peers is found.
     """
-    cells = _Cells.fit(vectors, tile_rows, fewest_members=peers + 1)
+    cells = _Cells.fit(vectors, tile_rows, fewest_members=peers + 1, for_probing=True)
 
     def closest(visitors: pa.Table, members: pa.Table) -> pa.Table:
         own, other = to_matrix(visitors["vector"]), to_matrix(members["vector"])
@@ -120,11 +129,12 @@ class _Cells:
     tile_rows: int
 
     @classmethod
-    def fit(cls, vectors: DataFrame, tile_rows: int, fewest_members: int) -> _Cells:
+    def fit(cls, vectors: DataFrame, tile_rows: int, fewest_members: int, for_probing: bool) -> _Cells:
+        """An exact search visits most cells anyway, so it gets none smaller than a tile."""
         total = vectors.count()
         if not total:
             return cls(np.ones((1, 1)), {}, tile_rows)
-        count = min(math.ceil(total / tile_rows), MAX_CELLS)
+        count = math.isqrt(total) if for_probing else min(math.isqrt(total), math.ceil(total / tile_rows))
         wanted = count * SAMPLE_PER_CELL + CALIBRATION_QUERIES
         drawn = vectors.sample(min(1.0, 2 * wanted / total), seed=0).orderBy(F.xxhash64("stock_symbol"))
         sample = drawn.limit(wanted).toArrow()
@@ -148,12 +158,11 @@ class _Cells:
                 visited = pa.ListArray.from_arrays(ends, np.nonzero(chosen)[1].astype(np.int32))
                 yield batch.append_column("home", pa.array(home, pa.int32())).append_column("visits", visited)
 
-        placed = materialize(
-            vectors.mapInArrow(place, "stock_symbol string, vector array<double>, home int, visits array<int>")
-        )
+        placed_type = StructType([*vectors.schema, *StructType.fromDDL("home int, visits array<int>")])
+        placed = materialize(vectors.mapInArrow(place, placed_type))
         members = placed.withColumn("cell", F.col("home")).drop("visits")
         visitors = placed.withColumn("cell", F.explode("visits")).drop("visits")
-        # At most MAX_CELLS rows.
+        # One row per centre.
         grid = F.broadcast(self._tiles_across(members, "columns").join(self._tiles_across(visitors, "rows"), "cell"))
 
         def deal(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -181,13 +190,18 @@ def _fit_centres(sample: np.ndarray, count: int, fewest_members: int, steps: int
     centres = sample[:count].copy()
     for _ in range(steps):
         sums = np.zeros_like(centres)
-        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
+        np.add.at(sums, _nearest(sample, centres), sample)
         lengths = np.linalg.norm(sums, axis=1)
         centres[lengths > 0] = sums[lengths > 0] / lengths[lengths > 0, None]
-    sizes = np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres))
+    sizes = np.bincount(_nearest(sample, centres), minlength=len(centres))
     return centres[sizes >= fewest_members] if sizes.max() >= fewest_members else centres[:1]
 
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    blocks = np.array_split(vectors, math.ceil(len(vectors) / TILE_ROWS))
+    return np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
+
+
 def _probes_needed(cells: _Cells, search: Callable[[_Visits], DataFrame], recall: float) -> int:
     """How many of their nearest cells hold the share ``recall`` of the held-out vectors' peers."""
     if len(cells.centres) == 1:
