@@ -6,6 +6,8 @@ batch upserts the symbols that it changed.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ class QuoteBoardJob(_BoardJob):
 
     def __init__(self, spark: SparkSession, source: Topic, history: DataFrame, path: str, settings: JobSettings):
         super().__init__(spark, source, path, settings)
-        self.closes = materialize(daily.close_periods(history))
+        # In this order, a filter on the date skips the files and row groups of superseded closes.
+        closes = daily.close_periods(history).withColumn("next_date", F.coalesce("next_date", F.lit(date.max)))
+        self.closes = materialize(closes.orderBy("next_date", "close_symbol"))
 
     def stream(self) -> DataFrame:
         trades = priced(self.source.stream(self.spark)).where(F.col("trade_time") <= F.col("arrival_ts"))
@@ -65,7 +69,8 @@ class QuoteBoardJob(_BoardJob):
         return latest.select("symbol", "trade.trade_time", "trade.price")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        day = times.utc_date("trade_time")
-        is_previous = (F.col("close_date") < day) & (day <= F.coalesce("next_date", day))
-        board = batch.join(self.closes, (F.col("symbol") == F.col("close_symbol")) & is_previous, "left")
+        batch, day = materialize(batch), times.utc_date("trade_time")
+        current = self.closes.where(F.col("next_date") >= (batch.agg(F.min(day)).first()[0] or date.max))
+        is_previous = (F.col("close_date") < day) & (day <= F.col("next_date"))
+        board = batch.join(current, (F.col("symbol") == F.col("close_symbol")) & is_previous, "left")
         super().process(board.withColumn("price_ratio", F.col("price") / F.col("previous_close")), label)

@@ -9,9 +9,10 @@ from tickloom.functions import strict_json, times
 from tickloom.functions.times import AVERAGE_WINDOW, MINUTE
 from tickloom.functions.values import is_finite
 from tickloom.operators import averages, ticks
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
-from tickloom.sources.keyed_table import REVISION, combine, keep_all, last_wins
+from tickloom.sources.keyed_table import REVISION, KeyedTable, combine, keep_all, last_wins
+from tickloom.sources.scratch import materialize
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 from tickloom.streaming.outbox import Outbox, Position, Step
@@ -77,8 +78,9 @@ class PriceJumpJob(BatchJob):
     """Publishes an alert for every tick that is 5% or more away from its symbol's tick before.
 
     Ticks are judged once the feed has moved past them, against each symbol's last judged tick. A
-    straggler makes the job go over its symbol again: alerts that change are sent anew, and those
-    that no longer hold are sent with ``withdrawn`` set.
+    straggler reopens its symbol's day and the first tick after that day: alerts that change are sent
+    anew, and those that no longer hold are sent with ``withdrawn`` set. Each symbol's first and last
+    tick of every day are kept apart, so no other day of the log is read.
     """
 
     def __init__(self, spark: SparkSession, source: Topic, target: Topic, settings: JobSettings):
@@ -86,6 +88,7 @@ class PriceJumpJob(BatchJob):
         self.source = source
         self.log = self.state_table("ticks", _TICK, keep_all, "arrival_ts")
         self.last_judged = self.state_table("last_judged", _TICK, last_wins(["symbol"], ARRIVAL_ORDER))
+        self.day_edges = self.state_table("day_edges", _TICK, _first_and_last_of_day)
         self.sent = self.state_table("sent", _ALERT, last_wins(OFFSET), "arrival_ts")
         message = _message("arrival_ts", *OFFSET, "symbol", "price", "previous_price", "price_ratio", "withdrawn")
         self.outbox = Outbox(self, self.log, self.sent, target, self._due_alerts, message)
@@ -105,18 +108,27 @@ class PriceJumpJob(BatchJob):
         return self.sent.read().where(~F.col("withdrawn")).drop("withdrawn", REVISION)
 
     def _due_alerts(self, step: Step) -> DataFrame:
-        caught_up = Position.of(self.last_judged)
-        if caught_up != step.start:
-            self.last_judged.upsert(self._ticks_between(caught_up, step.start), step.start.label)
+        for table in (self.last_judged, self.day_edges):
+            if (caught_up := Position.of(table)) != step.start:
+                table.upsert(self._ticks_between(caught_up, step.start), step.start.label)
         fresh = self._ticks_between(step.start, step.end)
-        context = union_all(fresh, self.last_judged.read())
         if step.earliest > step.start.closed:
-            return ticks.jumps(context).withColumn("withdrawn", F.lit(False))
-
-        reopened = fresh.where(F.col("arrival_ts") <= times.instant(step.start.closed)).select("symbol")
-        judged = self.log.read(keys=reopened).where(step.start.covers("arrival_ts"))
-        alerts = ticks.jumps(union_all(context, judged))
-        standing = self.published().join(reopened, "symbol", "left_semi").select(alerts.columns)
+            return ticks.jumps(union_all(fresh, self.last_judged.read())).withColumn("withdrawn", F.lit(False))
+
+        day = times.utc_date("arrival_ts").alias("day")
+        reopened = fresh.where(F.col("arrival_ts") <= times.instant(step.start.closed)).select("symbol", day).distinct()
+        logged = look_up(_on_days(self.log, reopened).select("*", day), reopened, ["symbol", "day"], "left_semi")
+        logged = logged.where(step.start.covers("arrival_ts")).drop("day")
+        edges = self.day_edges.read(keys=reopened.select("symbol"))
+        following = edges.join(reopened, "symbol").where(times.utc_date("arrival_ts") > F.col("day"))
+        following = following.groupBy("symbol", "day").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("tick"))
+        in_question = union_all(fresh, logged, following.select("tick.*")).select(*OFFSET, day)
+        in_question = materialize(in_question.distinct())
+
+        context = materialize(union_all(fresh, self.last_judged.read(), logged, edges))
+        alerts = ticks.jumps(context).join(in_question, list(OFFSET), "left_semi")
+        standing = _on_days(self.sent, in_question).where(~F.col("withdrawn"))
+        standing = standing.join(in_question, list(OFFSET), "left_semi").select(alerts.columns)
         return union_all(
             alerts.subtract(standing).withColumn("withdrawn", F.lit(False)),
             standing.join(alerts, list(OFFSET), "left_anti").withColumn("withdrawn", F.lit(True)),
@@ -127,5 +139,17 @@ class PriceJumpJob(BatchJob):
         return candidates.where(end.covers("arrival_ts") & ~start.covers("arrival_ts"))
 
 
+def _first_and_last_of_day(rows: DataFrame) -> DataFrame:
+    tick = F.struct(*ARRIVAL_ORDER, "price", REVISION)
+    edges = rows.groupBy("symbol", times.utc_date("arrival_ts")).agg(F.array(F.min(tick), F.max(tick)).alias("edges"))
+    return edges.select("symbol", F.inline(F.array_distinct("edges")))
+
+
+def _on_days(table: KeyedTable, days: DataFrame) -> DataFrame:
+    """The rows of the dates in the column ``day``, of which the calendar has few."""
+    wanted = {row.day for row in days.select("day").distinct().collect()}
+    return table.read([part for part in table.parts() if part.day in wanted])
+
+
 def _message(time: str, *fields: str) -> Column:
     return strict_json.to_payload(F.struct(times.epoch_seconds(time).alias("timestamp"), *fields))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -19,15 +21,23 @@ from tickloom.streaming.job import BatchJob, JobSettings
 
 _KEYS = ["symbol", "window_start"]
 _TICKS = "symbol string, arrival_ts timestamp, price double"
+_PERIOD_KEY = ["symbol", "open_seq"]
+_PERIOD = ["valid_from", "close_seq", "valid_to"]
+# An undone subscription has no ``valid_from``. ``since`` and ``until`` bound a row's last change.
+_PERIODS = (
+    "symbol string, open_seq bigint, valid_from timestamp, close_seq bigint, valid_to timestamp, "
+    "since timestamp, until timestamp"
+)
 _TOTALS = "symbol string, window_start timestamp, n bigint, price_sum double"
 
 
 class SubscribedAverageJob(BatchJob):
     """Keeps 5-second averages of the ticks that arrive while their symbol is on the watchlist.
 
-    A command can come long after the ticks it decides about, so both streams are logged. Each
-    batch recomputes every symbol it touches from the earliest time it can affect, which for a
-    feed that is in order is the current window.
+    A command can come long after the ticks it decides about, so both streams are logged, and the
+    subscriptions are kept as state. A batch recomputes the windows of its own ticks, and the stretches
+    in which its commands changed a subscription. Only the days of those are read, and the command
+    log only if the batch has commands.
     """
 
     def __init__(self, spark: SparkSession, ticks: Topic, commands: Topic, path: str, settings: JobSettings):
@@ -36,6 +46,7 @@ class SubscribedAverageJob(BatchJob):
         self.command_source = commands
         self.ticks = self.state_table("ticks", _TICKS, keep_all, "arrival_ts")
         self.commands = self.state_table("commands", schemas.COMMANDS, keep_all)
+        self.periods = self.state_table("periods", _PERIODS, last_wins(_PERIOD_KEY))
         self.totals = KeyedTable(spark, path, _TOTALS, last_wins(_KEYS), "window_start")
 
     def stream(self) -> DataFrame:
@@ -43,36 +54,68 @@ class SubscribedAverageJob(BatchJob):
         return union_all(ticks, watchlist.valid_commands(self.command_source.stream(self.spark)))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        is_command = F.col("op").isNotNull()
-        new_ticks = self.ticks.upsert(batch.where(~is_command), label)
-        new_commands = self.commands.upsert(batch.where(is_command), label)
+        batch, is_command = batch.persist(), F.col("op").isNotNull()
+        try:
+            new_ticks = self.ticks.upsert(batch.where(~is_command), label)
+            arrivals = self.ticks.rows_of(new_ticks)
+            per_day = arrivals.groupBy("symbol", times.utc_date("arrival_ts"))
+            changes = [per_day.agg(*_span("arrival_ts", "arrival_ts"))]
+            if not batch.where(is_command).isEmpty():
+                new_commands = self.commands.upsert(batch.where(is_command), label)
+                new_periods = self.periods.upsert(self._changed(new_commands), label, merged=True)
+                changes.append(self.periods.rows_of(new_periods))
+        finally:
+            batch.unpersist()
         if new_ticks.first == 1:
-            totals = _subscribed_totals(self.ticks.read(), self.commands.read())
+            totals = averages.totals(while_subscribed(arrivals, self._subscriptions()))
         else:
-            totals = self._recompute(materialize(self._affected(new_ticks, new_commands)))
+            totals = self._recompute(union_all(*changes).select("symbol", "since", "until"))
         self.totals.upsert(totals, label, merged=True)
 
     def read(self) -> DataFrame:
         return self.totals.read().where(F.col("n") > 0).select(*_KEYS, "n", averages.mean())
 
-    def _affected(self, new_ticks: Commit, new_commands: Commit) -> DataFrame:
-        """For each symbol in the batch, the start of the first window that may have changed."""
-        # A new command can change the effect of those after it in seq, whatever their time.
-        first_new = self.commands.rows_of(new_commands).groupBy("symbol").agg(F.min("seq").alias("first_new"))
-        disturbed = look_up(self.commands.read(), first_new, ["symbol"]).where(F.col("seq") >= F.col("first_new"))
-        moments = union_all(disturbed, self.ticks.rows_of(new_ticks).withColumnRenamed("arrival_ts", "ts"))
-        return moments.groupBy("symbol").agg(times.window_start(F.min("ts"), AVERAGE_WINDOW).alias("since"))
-
-    def _recompute(self, affected: DataFrame) -> DataFrame:
-        earliest = affected.agg(F.unix_micros(F.min("since"))).first()[0] or 0
-        arrival = F.col("arrival_ts")
-        recent = self.ticks.read(self.ticks.parts(times.day_of(earliest)), where=arrival >= times.instant(earliest))
-        ticks = materialize(look_up(recent, affected, ["symbol"]).where(arrival >= F.col("since")).drop("since"))
+    def _subscriptions(self, symbols: DataFrame | None = None) -> DataFrame:
+        return self.periods.read(keys=symbols).where(F.col("valid_from").isNotNull()).select(*_PERIOD_KEY, *_PERIOD)
+
+    def _changed(self, new_commands: Commit) -> DataFrame:
+        """The subscriptions that new commands open, move or undo, each with the stretch that this affects."""
+        symbols = self.commands.rows_of(new_commands).select("symbol")
+        old, new = (
+            periods.select(*_PERIOD_KEY, F.struct(*_PERIOD).alias(name))
+            for name, periods in [
+                ("old", self._subscriptions(symbols)),
+                ("new", watchlist.subscriptions(self.commands.read(keys=symbols))),
+            ]
+        )
+        starts = [F.col(f"{name}.valid_from") for name in ("old", "new")]
+        ends = [F.when(F.col(name).isNotNull(), F.coalesce(f"{name}.valid_to", _forever())) for name in ("old", "new")]
+        since = F.when(starts[0] == starts[1], F.least(*ends)).otherwise(F.least(*starts))
+        changed = old.join(new, _PERIOD_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        return changed.select(*_PERIOD_KEY, "new.*", since.alias("since"), F.greatest(*ends).alias("until"))
+
+    def _recompute(self, changes: DataFrame) -> DataFrame:
+        """The totals of all windows that the stretches of ``changes`` touch."""
+        logged_days = F.lit(sorted({part.day for part in self.ticks.parts()})).cast("array<date>")
+        days = F.filter(logged_days, lambda day: day.between(times.utc_date("since"), times.utc_date("until")))
+        affected = changes.withColumn("day", F.explode(days)).groupBy("symbol", "day").agg(*_span("since", "until"))
+        affected = materialize(affected)
+        firsts = dict(affected.groupBy("day").agg(F.unix_micros(F.min("since"))).collect())
+        earliest = min(firsts.values(), default=0) // AVERAGE_WINDOW * AVERAGE_WINDOW
+        parts = [part for part in self.ticks.parts() if part.day in firsts]
+        recent = self.ticks.read(parts, where=F.col("arrival_ts") >= times.instant(earliest))
+        window, first, last = (times.window_start(name, AVERAGE_WINDOW) for name in ("arrival_ts", "since", "until"))
+        ticks = look_up(recent.withColumn("day", times.utc_date("arrival_ts")), affected, ["symbol", "day"])
+        ticks = materialize(ticks.where(window.between(first, last)).select("symbol", "arrival_ts", "price"))
         # A window whose ticks no longer count gets n = 0, which replaces its earlier totals.
         windows = averages.totals(ticks).select(*_KEYS)
-        counted = _subscribed_totals(ticks, self.commands.read(keys=affected.select("symbol")))
+        counted = averages.totals(while_subscribed(ticks, self._subscriptions(affected.select("symbol"))))
         return windows.join(counted, _KEYS, "left").fillna({"n": 0})
 
 
-def _subscribed_totals(ticks: DataFrame, commands: DataFrame) -> DataFrame:
-    return averages.totals(while_subscribed(ticks, watchlist.subscriptions(commands)))
+def _span(since: str, until: str) -> list[Column]:
+    return [F.min(since).alias("since"), F.max(until).alias("until")]
+
+
+def _forever() -> Column:
+    return F.lit(datetime(9000, 1, 1, tzinfo=UTC))
