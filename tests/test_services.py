@@ -7,12 +7,13 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import START, Feed, assert_rows, at, frame, published, quote, rows_of
 from tickloom import schemas
-from tickloom.sources.channels import ClientChannels, FolderChannels, open_channels
+from tickloom.sources.channels import ClientChannels, FolderChannels, TopicAsChannel, open_channels, open_subscription
 from tickloom.sources.command_log import CommandLog
 from tickloom.sources.folders import Folder
 from tickloom.sources.tick_table import TickTable
@@ -82,7 +83,7 @@ def test_live_poller_skips_only_the_symbol_that_fails(spark, target, live, tmp_p
     log = CommandLog(spark, str(tmp_path / "commands"))
     log.add(["A", "DOWN", "GONE"])
     log.remove(["GONE"])
-    job = LivePollJob(spark, log.watched, fetch, target, live).start()
+    job = LivePollJob(spark, log, fetch, target, live).start()
     wait_until(lambda: len(published(spark, target)) >= 2)
     job.stop()
     assert {message[0]["StockSymbol"] for message in published(spark, target)} == {"A"}
@@ -90,6 +91,39 @@ def test_live_poller_skips_only_the_symbol_that_fails(spark, target, live, tmp_p
     assert set(rows_of(job.ledger.failures(), "symbol", "payload")) == {("DOWN", "TimeoutError('no answer')")}
 
 
+def test_a_round_reads_neither_the_ledger_nor_old_commands_and_notes_skipped_rounds(spark, target, live, tmp_path):
+    log, commands_read = CommandLog(spark, str(tmp_path / "commands")), []
+    job = LivePollJob(spark, CommandLog(spark, log.topic.path), lambda symbol: symbol, target, live)
+    job.commands.read = lambda appends: commands_read.append(len(appends)) or log.read(appends)
+
+    def poll(second):
+        job.process(frame(spark, [(at(second + 0.3),)], "timestamp timestamp"), "unused")
+
+    with patch.object(job.ledger.table, "read", side_effect=AssertionError("a round read the ledger")):
+        log.add(["A"])
+        log.add(["B"])
+        poll(0), poll(1), poll(1)
+        log.remove(["A"])
+        poll(4), poll(3)
+    assert commands_read == [2, 1]
+    expected = [(at(0), b"A"), (at(0), b"B"), (at(1), b"A"), (at(1), b"B"), (at(4), b"B")]
+    assert_rows(target.read(spark).select("arrival_ts", "payload"), expected)
+    assert_rows(job.ledger.skipped_rounds(), [(at(2),), (at(3),)])
+    assert job.ledger.failures().isEmpty()
+
+
+def test_a_dashboard_can_hear_a_topic_instead_of_a_channel(spark, drain, tmp_path):
+    assert open_subscription("kafka://one:9092/averages", "prices") == TopicAsChannel(
+        KafkaTopic("one:9092", "averages"), "prices"
+    )
+    topic, commands = Feed(tmp_path / "averages"), Feed(tmp_path / "commands", schemas.COMMANDS)
+    commands.add([(0, START, "A", "ADD")])
+    topic.add([(0, 0, at(9), json.dumps({"symbol": "A", "timestamp": at(5).timestamp(), "average": 2}).encode())])
+    sources = TopicAsChannel(topic.topic, "prices"), commands.topic
+    job = DashboardJob(spark, *sources, "prices", str(tmp_path / "series"), drain, order="window").run()
+    assert_rows(job.read().select("symbol", "points"), [("A", [(at(5).timestamp(), 2.0)])])
+
+
 def test_command_log_is_a_set_of_symbols(spark, tmp_path):
     log = CommandLog(spark, str(tmp_path))
     assert_rows(log.add(["A", "a", "A"]), [("A",), ("a",)])
@@ -112,8 +146,16 @@ def test_relay_publishes_through_a_client_on_the_executors(spark, drain, tmp_pat
         def __init__(self, folder):
             self.file = open(f"{folder}/{uuid.uuid4().hex}.heard", "w")
 
+        def pipeline(self, transaction):
+            self.waiting = []
+            return self
+
         def publish(self, channel, payload):
-            print(channel, payload.hex(), file=self.file)
+            self.waiting.append(f"{channel} {payload.hex()}\n")
+
+        def execute(self):
+            self.file.writelines(self.waiting)
+            self.waiting.clear()
 
         def close(self):
             self.file.close()

@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom import schemas
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic, open_topic
+
+# Messages that go to a server in one round trip.
+MESSAGES_PER_TRIP = 1000
 
 
 @dataclass(frozen=True)
@@ -29,9 +34,26 @@ class FolderChannels:
         return FolderTopic(self.path, schemas.RELAYED)
 
 
+@dataclass(frozen=True)
+class TopicAsChannel:
+    """A topic, such as the averages on a broker, heard as if it were relayed to ``channel``."""
+
+    topic: Topic
+    channel: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.topic.read(spark).withColumn("channel", F.lit(self.channel))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return self.topic.stream(spark).withColumn("channel", F.lit(self.channel))
+
+    def publish(self, messages: DataFrame, label: str) -> None:
+        self.topic.publish(messages, label)
+
+
 @dataclass(frozen=True)
 class ClientChannels:
-    """A server reached through a client with ``publish(channel, payload)`` and ``close()``.
+    """A server reached through a client with ``pipeline()`` and ``close()``, as redis-py has them.
 
     Every task opens its own client with ``connect``. Delivery is at-least-once: a batch that
     fails midway is sent again. A null payload cannot be sent and goes out empty.
@@ -56,11 +78,20 @@ def open_channels(address: str) -> Channels:
     return FolderChannels(address)
 
 
+def open_subscription(address: str, channel: str) -> Topic:
+    """What a dashboard hears: the topic at ``kafka://brokers/name``, or the channels in a folder."""
+    topic = open_topic(address)
+    return TopicAsChannel(topic, channel) if isinstance(topic, KafkaTopic) else FolderChannels(address).subscription()
+
+
 def _publish_all(connect: Callable[[], Any], messages: Iterator[Row]) -> None:
     client = connect()
     try:
-        for message in messages:
-            client.publish(message.channel, bytes(message.payload or b""))
+        pipeline = client.pipeline(transaction=False)
+        while some := list(islice(messages, MESSAGES_PER_TRIP)):
+            for message in some:
+                pipeline.publish(message.channel, bytes(message.payload or b""))
+            pipeline.execute()
     finally:
         client.close()
 

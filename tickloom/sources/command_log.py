@@ -28,8 +28,16 @@ class CommandLog:
         """Stop watching ``symbols``, and return the whole watchlist."""
         return self._append(watchlist.REMOVE, symbols)
 
-    def read(self) -> DataFrame:
-        return self.topic.read(self.spark)
+    def appends(self) -> list[str]:
+        """The names of the files and folders that the log consists of."""
+        return Folder(self.spark, self.topic.path).names()
+
+    def read(self, appends: Sequence[str] | None = None) -> DataFrame:
+        """The commands of the given appends, by default of all."""
+        if appends is None:
+            return self.topic.read(self.spark)
+        paths = [f"{self.topic.path}/{name}" for name in appends]
+        return self.spark.read.schema(schemas.COMMANDS).parquet(*paths, recursiveFileLookup=True)
 
     def watched(self) -> DataFrame:
         return watchlist.watched(self.read())

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions import times
 from tickloom.operators import watchlist
 from tickloom.operators.audits import is_successful_reply
-from tickloom.operators.relational import join_null_safe
+from tickloom.operators.relational import join_null_safe, union_all
 from tickloom.operators.subscriptions import while_subscribed
+from tickloom.sources.command_log import CommandLog
 from tickloom.sources.folders import Folder
-from tickloom.sources.keyed_table import REVISION, KeyedTable, keep_all
+from tickloom.sources.keyed_table import REVISION, KeyedTable, keep_all, last_wins
 from tickloom.sources.provider import Fetch, fetch_quotes
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
 # A round has at most one successful fetch, with a null ``failure_id``, and any number of failures.
 _FETCH_KEY = ("symbol", "round_ts", "failure_id")
+_ROUND_LABEL = re.compile(r"round_(\d+)_\w+")
 
 
 class PollLedger:
@@ -37,26 +38,50 @@ class PollLedger:
         self.target = target
         self._is_delivered = False
 
-    def record(self, replies: DataFrame, label: str, since: date | None = None) -> None:
-        """Record and publish the replies that are new. None may be for a day before ``since``."""
-        if not self._is_delivered:
-            self._deliver()
-        failure_id = F.when(~is_successful_reply(), F.col("reply_id"))
+    def record(self, replies: DataFrame, label: str) -> None:
+        """Record and publish those of the replies that the ledger does not have yet."""
         fetches = (
-            replies.groupBy("symbol", "round_ts", failure_id.alias("failure_id"))
+            replies.groupBy("symbol", "round_ts", _failure_id().alias("failure_id"))
             .agg(F.min(F.struct("reply_id", "http_status", "payload")).alias("reply"))
             .select(*_FETCH_KEY, "reply.*")
         )
-        known = self.table.read(self.table.parts(since)).select(*_FETCH_KEY)
-        self._is_delivered = False
-        self.table.upsert(join_null_safe(fetches, known, _FETCH_KEY, "left_anti"), label)
-        self._deliver()
+        known = self.table.read().select(*_FETCH_KEY)
+        self._commit(join_null_safe(fetches, known, _FETCH_KEY, "left_anti"), label)
+
+    def record_round(self, moment: int, replies: DataFrame) -> None:
+        """Record and publish the round at epoch microsecond ``moment``, without reading earlier rounds.
+
+        A round that is not after the last one is ignored, and those in between are noted as skipped.
+        """
+        commit = self.table.last_upsert()
+        found = commit and _ROUND_LABEL.fullmatch(commit.label)
+        last = int(found[1]) if found else moment - times.SECOND
+        if moment <= last:
+            self._deliver()
+            return
+        rows = replies.withColumn("failure_id", _failure_id())
+        if moment > last + times.SECOND:
+            missed = replies.sparkSession.range(last + times.SECOND, moment, times.SECOND, 1)
+            rows = union_all(rows, missed.select(F.timestamp_micros("id"), "id").toDF("round_ts", "failure_id"))
+        self._commit(rows, f"round_{moment}_{uuid.uuid4().hex}")
+
+    def skipped_rounds(self) -> DataFrame:
+        """The seconds in which a live poller was down or busy."""
+        return self.table.read().where(F.col("reply_id").isNull() & F.col("failure_id").isNotNull()).select("round_ts")
 
     def published(self) -> DataFrame:
         return _quotes(self.table.read())
 
     def failures(self) -> DataFrame:
-        return self.table.read().where(F.col("failure_id").isNotNull()).drop("failure_id", REVISION)
+        failed = F.col("failure_id").isNotNull() & F.col("reply_id").isNotNull()
+        return self.table.read().where(failed).drop("failure_id", REVISION)
+
+    def _commit(self, fetches: DataFrame, label: str) -> None:
+        if not self._is_delivered:
+            self._deliver()
+        self._is_delivered = False
+        self.table.upsert(fetches, label)
+        self._deliver()
 
     def _deliver(self) -> None:
         if commit := self.table.last_upsert():
@@ -79,33 +104,47 @@ def replay_polls(commands: DataFrame, replies: DataFrame, target: Topic, home: s
 
 
 class LivePollJob(BatchJob):
-    """Calls ``fetch`` for every symbol of ``current_watchlist()`` in each batch.
+    """Calls ``fetch`` for every symbol that ``commands`` watch, in each batch.
 
-    Run it with an interval of one second. Rounds that pass while the job is down or busy are
-    skipped, since a provider only knows the present.
+    Run it with an interval of one second. A provider only knows the present, so rounds that pass
+    while the job is down or busy cannot be made up; the ledger lists them as skipped. The watchlist
+    is kept as state, and only commands that are new to this run are read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        current_watchlist: Callable[[], DataFrame],
-        fetch: Fetch,
-        target: Topic,
-        settings: JobSettings,
-    ):
+    def __init__(self, spark: SparkSession, commands: CommandLog, fetch: Fetch, target: Topic, settings: JobSettings):
         super().__init__(spark, settings)
-        self.current_watchlist = current_watchlist
+        self.commands = commands
         self.fetch = fetch
         self.ledger = PollLedger(spark, settings.home, target)
+        self.last_commands = self.state_table("watchlist", schemas.COMMANDS, last_wins(["symbol"], ["seq"]))
+        self._applied: set[str] = set()
+        self._watched: DataFrame | None = None
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
 
     def process(self, batch: DataFrame, label: str) -> None:
-        latest = batch.agg(F.unix_micros(times.window_start(F.max("timestamp"), times.SECOND))).first()[0]
-        if latest is not None:
-            replies = fetch_quotes(self.current_watchlist(), self.fetch, times.instant(latest))
-            self.ledger.record(replies, label, since=times.day_of(latest))
+        for (latest,) in batch.select(F.unix_seconds("timestamp")).tail(1):
+            moment = latest * times.SECOND
+            self.ledger.record_round(moment, fetch_quotes(self._watchlist(), self.fetch, times.instant(moment)))
+
+    def flush(self) -> None:
+        if self._watched is not None:
+            self._watched.unpersist()
+
+    def _watchlist(self) -> DataFrame:
+        new = sorted(set(self.commands.appends()) - self._applied)
+        if new:
+            self.last_commands.upsert(watchlist.valid_commands(self.commands.read(new)), uuid.uuid4().hex)
+            self._applied.update(new)
+        if new or self._watched is None:
+            self.flush()
+            self._watched = self.last_commands.read().where(F.col("op") == watchlist.ADD).select("symbol").persist()
+        return self._watched
+
+
+def _failure_id() -> Column:
+    return F.when(~is_successful_reply(), F.col("reply_id"))
 
 
 def _quotes(fetches: DataFrame) -> DataFrame:
