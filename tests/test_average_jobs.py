@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import START, Feed, assert_rows, at, published, quote, rows_of, run_sql
 from tickloom.functions.times import SECOND
+from tickloom.operators import charts
 from tickloom.plans import equivalent_sql, services
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.averages import AverageJob, BatchAverageJob, WatermarkAverageJob
+from tickloom.streaming.averages import AverageJob, BatchAverageJob
 from tickloom.streaming.job import JobSettings
 
 T0 = START.timestamp()
@@ -60,9 +61,32 @@ def test_window_is_published_once_when_the_feed_has_passed_it(spark, feed, targe
     job.catch_up()
     assert sorted(averages_on(spark, target)) == [("A", 5, 105), ("B", 10, 50)]
 
-    # Stopping flushes the open window, and the empty one between gives no message.
     job.stop()
-    assert sorted(averages_on(spark, target)) == [("A", 5, 105), ("A", 20, 90), ("B", 10, 50)]
+    assert sorted(averages_on(spark, target)) == [("A", 5, 105), ("B", 10, 50)]
+
+
+def test_a_stop_inside_a_window_leaves_one_message_per_window_on_the_topic(spark, feed, target, live, drain):
+    for batch in [(0, "A", 10)], [(1, "A", 20), (16, "A", 1)], [(17, "A", 3), (40, "A", 7)]:
+        feed.send(*batch)
+        AverageJob(spark, feed.topic, target, live).start().catch_up().stop()
+    assert sorted(averages_on(spark, target)) == [("A", 5, 15), ("A", 20, 2)]
+    # The end of a drain closes the last window, and the empty ones between give no message.
+    AverageJob(spark, feed.topic, target, drain).run()
+    assert sorted(averages_on(spark, target)) == [("A", 5, 15), ("A", 20, 2), ("A", 45, 7)]
+
+
+def test_a_stop_gives_up_at_its_time_limit(spark, feed, target, live):
+    may_go_on = threading.Event()
+
+    class StuckJob(AverageJob):
+        def flush(self):
+            may_go_on.wait(120)
+
+    job = StuckJob(spark, feed.topic, target, replace(live, stop_seconds=3)).start().catch_up()
+    with pytest.raises(TimeoutError, match="3 seconds"):
+        job.stop()
+    may_go_on.set()
+    assert not job.is_running()
 
 
 def test_restart_publishes_only_what_is_new_or_corrected(spark, feed, target, drain):
@@ -75,6 +99,7 @@ def test_restart_publishes_only_what_is_new_or_corrected(spark, feed, target, dr
     job = AverageJob(spark, feed.topic, target, drain).run()
     assert sorted(averages_on(spark, target)[2:]) == [("A", 5, 15), ("A", 10, 3)]
     assert_rows(job.published().select("symbol", "n", "average"), [("A", 2, 15.0), ("A", 1, 3.0), ("B", 1, 1.0)])
+    assert_rows(charts.standing_points(target.read(spark)), [("A", T0 + 5, 15), ("A", T0 + 10, 3), ("B", T0 + 5, 1)])
 
 
 def test_held_window_is_published_once_across_runs(spark, feed, target, drain):
@@ -96,7 +121,7 @@ def test_stop_in_the_middle_of_a_batch_loses_nothing(spark, feed, target, live):
     job = SlowJob(spark, feed.topic, target, live).start()
     assert is_busy.wait(120)
     job.stop()
-    AverageJob(spark, feed.topic, target, live).start().catch_up().stop()
+    AverageJob(spark, feed.topic, target, replace(live, drain=True)).run()
     assert sorted(averages_on(spark, target)) == [("A", 5, 10), ("A", 25, 20)]
 
 
@@ -119,6 +144,8 @@ def test_failure_while_publishing_loses_and_doubles_nothing(spark, feed, target,
     with pytest.raises(StreamingQueryException, match="the broker went away"):
         AverageJob(spark, feed.topic, FlakyTopic(), live).start().catch_up()
     AverageJob(spark, feed.topic, target, live).start().catch_up().stop()
+    assert averages_on(spark, target) == [("A", 5, 10)]
+    AverageJob(spark, feed.topic, target, replace(live, drain=True)).run()
     assert averages_on(spark, target) == [("A", 5, 10), ("A", 20, 20)]
 
 
@@ -156,19 +183,6 @@ def test_batch_averages_ignore_arrival_times(spark, feed, target, drain, by_symb
     assert sorted(averages_on(spark, target), key=lambda message: message[1:]) == expected
 
 
-def test_watermark_job_drops_late_quotes_and_holds_open_windows(spark, feed, tmp_path):
-    settings = JobSettings(str(tmp_path / "home"), drain=True, lateness=10 * SECOND)
-    steps = [
-        ([(1, "A", 10), (6, "A", 20)], []),
-        ([(3, "A", 30), (30, "A", 40)], [(at(5), 20.0), (at(10), 20.0)]),
-        ([(2, "A", 999), (60, "A", 50)], [(at(5), 20.0), (at(10), 20.0), (at(35), 40.0)]),
-    ]
-    for batch, expected in steps:
-        feed.send(*batch)
-        job = WatermarkAverageJob(spark, feed.topic, str(tmp_path / "out"), settings).run()
-        assert_rows(job.read().select("window_end", "average"), expected)
-
-
 @pytest.mark.parametrize(
     ("query", "totals", "columns"),
     [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.relational import look_up
 from tickloom.plans import charts, intraday, market, store, watchlist
+from tickloom.session import PLAN_SETTINGS
 
 
 @pytest.fixture
@@ -78,3 +79,18 @@ def test_look_up_splits_a_busy_key_between_two_aggregations(spark, capsys, how):
     assert sorted(result.collect()) == sorted(summary(rows.join(table, "key", how)).collect())
     result.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_session_made_elsewhere_gets_the_plan_settings_that_it_left_unset(spark, sample_dir):
+    session = spark.newSession()
+    skew, timestamps = PLAN_SETTINGS
+    session.conf.unset(skew)
+    session.conf.set(timestamps, "TIMESTAMP_MILLIS")
+    intraday.average_rollup(session, sample_dir)
+    assert (session.conf.get(skew), session.conf.get(timestamps)) == ("true", "TIMESTAMP_MILLIS")
+
+
+def test_a_query_leaves_no_namespace_behind(spark, odd_dir):
+    before = spark.catalog.listDatabases()
+    assert store.tick_history_retention(spark, odd_dir).count() > 0
+    assert spark.catalog.listDatabases() == before

@@ -9,11 +9,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_rows, run_sql
 from tickloom import schemas
 from tickloom.functions import times
-from tickloom.operators.charts import AVERAGE_CHANNEL
+from tickloom.operators.charts import AVERAGE_CHANNEL, standing_points
 from tickloom.plans import equivalent_sql
 from tickloom.sources import keyed_table
 from tickloom.sources.channels import FolderChannels
@@ -24,7 +25,7 @@ from tickloom.streaming import averages, boards, signals, tick_tables
 from tickloom.streaming.dashboard import DashboardJob
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.relay import RelayJob
-from tickloom.streaming.services import ChartChain
+from tickloom.streaming.services import ChartChain, FanOut
 from tickloom.streaming.store import TickStoreJob
 from tickloom.streaming.subscribed import SubscribedAverageJob
 
@@ -105,6 +106,15 @@ def test_averages(spark, replay, by_symbol, query):
     job = replay.run(lambda: averages.AverageJob(spark, source, replay.target, replay.settings, by_symbol=by_symbol))
     starts = job.published().withColumn("window_end", times.shifted("window_end", -times.AVERAGE_WINDOW))
     replay.check(starts.drop("message"), query)
+    symbol = F.col("symbol") if by_symbol else F.lit(None).cast("string")
+    expected = job.published().select(symbol, F.col("window_end").cast("double"), "average")
+    assert_rows(standing_points(replay.target.read(spark)), expected)
+
+
+def test_fan_out(spark, replay):
+    table = TickTable(spark, f"market_{uuid.uuid4().hex}", "ticks", replay.table)
+    group = replay.run(lambda: FanOut(spark, replay.source("quote_messages"), table, replay.target, replay.settings))
+    replay.check(group.summary(), "quote_fan_out_job")
 
 
 def test_tick_store(spark, replay):

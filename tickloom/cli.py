@@ -18,7 +18,7 @@ from tickloom.functions.times import SECOND
 from tickloom.operators import charts, quotes
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
-from tickloom.sources.channels import FolderChannels, open_channels
+from tickloom.sources.channels import FolderChannels, open_channels, open_subscription
 from tickloom.sources.command_log import CommandLog
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import FolderTopic, open_topic
@@ -40,6 +40,7 @@ _HELP = {
     "averages": f"average topic: {_TOPIC}",
     "commands": "folder of watchlist commands",
     "channels": "folder that stands in for the publish/subscribe server",
+    "heard": "average topic at kafka://brokers/topic, or the folder that a relay writes",
     "server": "redis://host:port, or a folder",
     "series": "folder of the series table",
     "archive": "folder of the archive",
@@ -69,14 +70,14 @@ def poll(spark: SparkSession, args: Arguments) -> Job | None:
     """Fetch a quote for every watched symbol each second, and publish it."""
     log, target = CommandLog(spark, args.commands), open_topic(args.target)
     if args.fetch:
-        return LivePollJob(spark, log.watched, pkgutil.resolve_name(args.fetch), target, _settings(args))
+        return LivePollJob(spark, log, pkgutil.resolve_name(args.fetch), target, _settings(args))
     replay_polls(log.read(), FolderTopic(args.replies, schemas.REPLIES).read(spark), target, args.home)
     return None
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> Job:
     """Keep a chart series for every watched symbol."""
-    sources = FolderChannels(args.channels).subscription(), CommandLog(spark, args.commands).topic
+    sources = open_subscription(args.heard, args.channel), CommandLog(spark, args.commands).topic
     return DashboardJob(spark, *sources, args.channel, args.series, _settings(args), order=args.order)
 
 
@@ -146,14 +147,15 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(place, help=_HELP[place])
         if "table" in places:
             options.add_argument("--root", help="folder of the namespace (default: in the warehouse)")
-        if "channels" in places or "server" in places:
+        if {"channels", "heard", "server"} & set(places):
             options.add_argument("--channel", default=charts.AVERAGE_CHANNEL, help="channel name")
         if interval:
             options.add_argument("--home", required=True, help="shared folder for checkpoint, state and quarantine")
             options.add_argument("--drain", action="store_true", help="process what is there, then end")
             options.add_argument("--interval", default=interval, help="time between batches")
             options.add_argument("--lateness", type=float, default=5, help="seconds to wait for slow partitions")
-            options.add_argument("--hold-open", action="store_true", help="leave open windows for the next run")
+            options.add_argument("--hold-open", action="store_true", help="after a drain, keep open windows for later")
+            options.add_argument("--stop-seconds", type=float, default=60, help="time limit for a stop")
         return options
 
     averaging = command(average, "source", "target", interval="5 seconds")
@@ -166,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(archive, "source", "archive", interval="5 minutes")
     command(fan_out, "source", "namespace", "table", "averages", interval="5 seconds")
     command(chain, "source", "commands", "averages", "channels", "series", interval="5 seconds")
-    charting = command(dashboard, "channels", "commands", "series", interval="5 seconds")
+    charting = command(dashboard, "heard", "commands", "series", interval="5 seconds")
     charting.add_argument("--order", choices=["window", "receipt"], default="window", help="how points are placed")
 
     provider = command(poll, "commands", "target", interval="1 second").add_mutually_exclusive_group(required=True)
@@ -195,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_until_stopped(job: Job | JobGroup) -> None:
-    """Run a job to its end. SIGINT and SIGTERM stop it cleanly, with pending output flushed."""
+    """Run a job to its end. SIGINT and SIGTERM stop it cleanly, with closed windows flushed."""
     stopping = threading.Event()
     previous = {number: signal.signal(number, lambda *_: stopping.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
@@ -217,7 +219,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(args: Arguments) -> JobSettings:
-    return JobSettings(args.home, args.drain, args.interval, round(args.lateness * SECOND), args.hold_open)
+    lateness = round(args.lateness * SECOND)
+    return JobSettings(args.home, args.drain, args.interval, lateness, args.hold_open, args.stop_seconds)
 
 
 def _table(spark: SparkSession, args: Arguments) -> TickTable:

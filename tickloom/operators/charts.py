@@ -43,6 +43,11 @@ def to_points(messages: DataFrame) -> DataFrame:
     )
 
 
+def standing_points(messages: DataFrame) -> DataFrame:
+    """``symbol``, ``x`` and ``y`` of an average topic, where a correction replaces what it corrects."""
+    return to_points(messages).groupBy("symbol", "x").agg(F.max_by("y", F.struct("arrival_ts", "seq")).alias("y"))
+
+
 def newest(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     """Each symbol's last ``n`` points to arrive; ``recency`` is 1 for the very last."""
     return top_rows(points, ["symbol"], [F.desc(name) for name in ARRIVAL_ORDER], n, "recency")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.operators import charts
-from tickloom.operators.relational import union_all
 from tickloom.plans.workspace import Workspace
 from tickloom.sources.channels import FolderChannels
 from tickloom.sources.dataset import as_topic, load
@@ -45,9 +44,9 @@ def live_batch_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quotes into a new tick table, and read it back."""
     space = Workspace(spark)
-    table = space.tick_table()
-    TickStoreJob(spark, as_topic(data_dir, "quote_messages"), table, space.settings).run()
-    return table.read()
+    with space.tick_table() as table:
+        TickStoreJob(spark, as_topic(data_dir, "quote_messages"), table, space.settings).run()
+        return table.read()
 
 
 def average_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +75,9 @@ def dashboard_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the tick store and the averages from one topic, and summarise both per symbol."""
     space = Workspace(spark)
-    table, target = space.tick_table(), space.topic("averages")
-    FanOut(spark, as_topic(data_dir, "quote_messages"), table, target, space.settings).run()
-    stored = table.read().withColumnRenamed("stock_symbol", "symbol")
-    return (
-        union_all(stored, charts.to_points(target.read(spark)).select("symbol", "y"))
-        .groupBy("symbol")
-        .agg(
-            F.count("trade_time").alias("stored_rows"),
-            F.max("trade_time").alias("last_trade_time"),
-            F.max_by("trade_price", "trade_time").alias("last_price"),
-            F.count("y").alias("n_averages"),
-            F.max("y").alias("max_average"),
-        )
-    )
+    with space.tick_table() as table:
+        source = as_topic(data_dir, "quote_messages")
+        return FanOut(spark, source, table, space.topic("averages"), space.settings).run().summary()
 
 
 def quotes_to_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:

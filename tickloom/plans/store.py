@@ -20,17 +20,17 @@ HISTORY_END = datetime(2024, 3, 27, tzinfo=UTC)
 def tick_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the quotes into a copy of the tick table, and report the outcome for each key."""
     space = Workspace(spark)
-    table = space.tick_table()
-    table.load(load(spark, data_dir, "tick_history"))
-    return merge_quotes(load(spark, data_dir, "quote_messages"), table, space.path("quarantine"))
+    with space.tick_table() as table:
+        table.load(load(spark, data_dir, "tick_history"))
+        return merge_quotes(load(spark, data_dir, "quote_messages"), table, space.path("quarantine"))
 
 
 def tick_history_retention(spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
     """Thin a copy of the tick table to hourly ticks before ``cutoff``, and read it back."""
-    table = Workspace(spark).tick_table()
-    table.load(load(spark, data_dir, "tick_history"))
-    table.thin_before(cutoff)
-    return table.read()
+    with Workspace(spark).tick_table() as table:
+        table.load(load(spark, data_dir, "tick_history"))
+        table.thin_before(cutoff)
+        return table.read()
 
 
 def symbol_history(

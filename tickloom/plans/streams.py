@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.workspace import Workspace
 from tickloom.sources.dataset import as_topic, load
-from tickloom.streaming.averages import FeedMetricsJob, MarketComparisonJob, WatermarkAverageJob
+from tickloom.streaming.averages import FeedMetricsJob, MarketComparisonJob
 from tickloom.streaming.boards import QuoteBoardJob, WatchlistJob
 from tickloom.streaming.signals import PriceJumpJob, SlidingAverageJob
 from tickloom.streaming.subscribed import SubscribedAverageJob
@@ -19,13 +19,6 @@ from tickloom.streaming.tick_tables import (
 )
 
 
-def stream_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5-second averages per symbol whose window Spark's watermark has passed."""
-    space = Workspace(spark)
-    job = WatermarkAverageJob(spark, as_topic(data_dir, "quote_messages"), space.path("averages"), space.settings)
-    return job.run().read()
-
-
 def stream_symbol_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's 5-second average beside the market's, with its weight in that."""
     return MarketComparisonJob(spark, as_topic(data_dir, "quote_messages"), Workspace(spark).settings).run().read()

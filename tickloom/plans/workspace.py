@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tick_table import TickTable
+from tickloom.sources.tick_table import TickTable, sql_literal
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.job import JobSettings
 
@@ -26,5 +28,12 @@ class Workspace:
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.path(name))
 
-    def tick_table(self) -> TickTable:
-        return TickTable(self.spark, f"market_{uuid.uuid4().hex}", "ticks", self.path("market"))
+    @contextmanager
+    def tick_table(self) -> Iterator[TickTable]:
+        """A new tick table. On leaving it goes from the catalog, while its files can still be read."""
+        namespace = f"market_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {sql_literal(self.path('catalog'))}")
+        try:
+            yield TickTable(self.spark, namespace, "ticks", self.path("market"))
+        finally:
+            self.spark.sql(f"DROP NAMESPACE {namespace} CASCADE")

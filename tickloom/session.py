@@ -6,15 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs cheaper.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# No result depends on any of these settings; they only make the jobs cheaper.
+PLAN_SETTINGS = {
     # Split the partitions of a busy symbol in joins even if that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    **PLAN_SETTINGS,
     # A decoded batch is cached too briefly for compressing it to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the Python line of every expression triples the time to build each batch's plan.
@@ -30,3 +33,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def adopt(spark: SparkSession) -> SparkSession:
+    """Give a session that was made elsewhere those of the plan settings that its owner left unset."""
+    for name, value in PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.session import adopt
 from tickloom.sources.topics import FolderTopic, use_all_cores
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return adopt(spark).read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_to_decode(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.relational import look_up
+from tickloom.session import adopt
 from tickloom.sources.folders import Folder, OwnFolder, no_rows
 
 # The number of the commit that last changed a row.
@@ -99,7 +100,7 @@ class KeyedTable:
         time_column: str | None = None,
         sort_by: Sequence[str] = (),
     ):
-        self.spark = spark
+        self.spark = adopt(spark)
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(f"{schema}, {REVISION} bigint")
         self.merge = merge

@@ -40,7 +40,7 @@ class TickTable:
         self.spark = spark
         self.name = f"`{namespace}`.`{name}`"
         self._writes = f"`{namespace}`.`{name}_writes`"
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`" + (f" LOCATION {_literal(root)}" if root else ""))
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`" + (f" LOCATION {sql_literal(root)}" if root else ""))
         location = f"{root or spark.catalog.getDatabase(namespace).locationUri}/{name}"
         self.files = KeyedTable(spark, location, _WRITES, last_wins(KEY, _WRITE_ORDER), "trade_time", sort_by=KEY)
         self._create()
@@ -99,7 +99,7 @@ class TickTable:
     def _create(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._writes} ({_WRITES}, {REVISION} bigint, `commit` string, day date) "
-            f"USING parquet PARTITIONED BY (`commit`, day) LOCATION {_literal(self.files.folder.create().path)}"
+            f"USING parquet PARTITIONED BY (`commit`, day) LOCATION {sql_literal(self.files.folder.create().path)}"
         )
         self.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {self.name} AS "
@@ -121,8 +121,8 @@ class TickTable:
 
 def _partition(folder: str) -> str:
     pairs = (level.split("=") for level in folder.split("/"))
-    return f"PARTITION ({', '.join(f'`{name}` = {_literal(value)}' for name, value in pairs)})"
+    return f"PARTITION ({', '.join(f'`{name}` = {sql_literal(value)}' for name, value in pairs)})"
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

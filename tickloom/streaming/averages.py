@@ -6,16 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions import times
-from tickloom.functions.times import AVERAGE_WINDOW, MINUTE, SECOND
+from tickloom.functions.times import AVERAGE_WINDOW, MINUTE
 from tickloom.functions.values import non_empty
 from tickloom.operators import averages, quotes
-from tickloom.sources.folders import Folder
 from tickloom.sources.keyed_table import REVISION, combine, last_wins
 from tickloom.sources.topics import Topic
-from tickloom.streaming.job import Job, JobSettings
+from tickloom.streaming.job import JobSettings
 from tickloom.streaming.outbox import Outbox, Step
 from tickloom.streaming.quote_job import QuoteJob
 
@@ -24,7 +22,7 @@ class AverageJob(QuoteJob):
     """Publishes the mean price of every 5 seconds of arrivals, per symbol or for the whole market.
 
     A window's message carries the window's end as its time. It is published once, when the feed
-    has moved past the window or the job ends, and again only if a straggler changes it.
+    has moved past the window or a drain ends, and again only if a straggler changes it.
     """
 
     def __init__(
@@ -93,36 +91,6 @@ class BatchAverageJob(QuoteJob):
         self.target.publish(totals.withColumn("average", averages.mean()).select(payload.alias("payload")), label)
 
 
-class WatermarkAverageJob(Job):
-    """Appends 5-second averages per symbol to a folder, with Spark's own windows and state.
-
-    This is the cheapest way to average, and the only lossy one: a window is written when the
-    watermark, ``settings.lateness`` behind the latest ``time``, passes it, and quotes that come
-    after that are dropped. The last windows wait in the state for the next run.
-    """
-
-    _SCHEMA = "symbol string, window_end timestamp, n bigint, average double"
-
-    def __init__(self, spark: SparkSession, source: Topic, path: str, settings: JobSettings, time: str = "arrival_ts"):
-        super().__init__(spark, settings)
-        self.source = source
-        self.path = path
-        self.time = time
-
-    def writer(self) -> DataStreamWriter:
-        windows = (
-            quotes.to_ticks(self.source.stream(self.spark))
-            .withWatermark(self.time, f"{self.settings.lateness} microseconds")
-            .groupBy("symbol", F.window(self.time, f"{AVERAGE_WINDOW // SECOND} seconds"))
-            .agg(F.count("*").alias("n"), F.avg("price").alias("average"))
-            .select("symbol", F.col("window.end").alias("window_end"), "n", "average")
-        )
-        return windows.writeStream.format("parquet").option("path", self.path)
-
-    def read(self) -> DataFrame:
-        return Folder(self.spark, self.path).read(self._SCHEMA)
-
-
 class MarketComparisonJob(QuoteJob):
     """Keeps each symbol's 5-second average beside the market's for the same window."""
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark import InheritableThread
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import SECOND
+from tickloom.session import adopt
 from tickloom.sources.folders import Folder
 from tickloom.sources.keyed_table import KeyedTable, Merge
 from tickloom.sources.scratch import scratch_scope
@@ -27,8 +31,10 @@ class JobSettings:
             A job that is started again with the same home resumes where it stopped.
         drain: Process what is there and end, instead of running a batch every ``interval``.
         lateness: Microseconds for which a result is held back, so slow partitions can catch up.
-        hold_open: When the job ends, leave windows that are still open for its next run. By
-            default they are flushed, and corrected if the next run finds more for them.
+        hold_open: Even at the end of a drain, leave open windows for the next run. Use it to drain
+            a topic that is still being written. A job that is stopped always leaves them.
+        stop_seconds: How long a stop may take to end the query and flush. What it then has not
+            published is published by the next run.
     """
 
     home: str
@@ -36,6 +42,7 @@ class JobSettings:
     interval: str = "5 seconds"
     lateness: int = 5 * SECOND
     hold_open: bool = False
+    stop_seconds: float = 60
 
     def path(self, name: str) -> str:
         return f"{self.home}/{name}"
@@ -45,11 +52,29 @@ class JobSettings:
         return replace(self, home=self.path(name))
 
 
+def within(spark: SparkSession, seconds: float, action: Callable[[], object]) -> None:
+    """Run ``action``. After ``seconds``, cancel the Spark jobs that it runs and raise ``TimeoutError``."""
+    tag, outcome = uuid.uuid4().hex, Future()
+
+    def run() -> None:
+        spark.sparkContext.addJobTag(tag)
+        try:
+            outcome.set_result(action())
+        except Exception as error:
+            outcome.set_exception(error)
+
+    InheritableThread(run, session=spark, daemon=True).start()
+    if not wait([outcome], seconds).done:
+        spark.sparkContext.cancelJobsWithTag(tag)
+        raise TimeoutError(f"gave up after {seconds} seconds; the next run resumes from the checkpoint")
+    outcome.result()
+
+
 class Job(ABC):
     """One streaming query with its checkpoint."""
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
-        self.spark = spark
+        self.spark = adopt(spark)
         self.settings = settings
         self.query: StreamingQuery | None = None
         self._was_stopped = False
@@ -79,6 +104,10 @@ class Job(ABC):
     def is_running(self) -> bool:
         return self.query is not None and self.query.isActive
 
+    def was_cut_short(self) -> bool:
+        """Whether the last run was stopped, rather than coming to the end of its input."""
+        return self._was_stopped
+
     def catch_up(self) -> Self:
         """Block until everything that is in the source now has been processed."""
         self.query.processAllAvailable()
@@ -96,11 +125,19 @@ class Job(ABC):
         return self
 
     def stop(self) -> Self:
-        """End the query. A batch that this cuts short is no failure; the next start repeats it."""
-        if self.is_running():
-            self._was_stopped = True
-            self.query.stop()
-        return self.wait()
+        """End the query and flush, or raise ``TimeoutError`` after ``settings.stop_seconds``.
+
+        A batch that this cuts short is no failure; the next start repeats it.
+        """
+
+        def end() -> None:
+            if self.is_running():
+                self._was_stopped = True
+                self.query.stop()
+            self.wait()
+
+        within(self.spark, self.settings.stop_seconds, end)
+        return self
 
     def run(self) -> Self:
         return self.start().wait()

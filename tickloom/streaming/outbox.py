@@ -5,7 +5,7 @@ Results first become a commit of the outbox, whose label records that position,
 to the topic. After a failure the last commit is delivered again under the same label.
 
 A row that comes after its window was published is not dropped: the window is published once more,
-with its corrected value.
+with its corrected value. ``charts.standing_points`` reads a topic with such corrections applied.
 """
 
 from __future__ import annotations
@@ -92,11 +92,17 @@ class Outbox:
             self._publish_closed()
 
     def flush(self) -> None:
-        """Publish everything, or with ``hold_open`` everything that has closed."""
-        if self.job.settings.hold_open:
-            self._publish_closed()
-        else:
+        """Publish what has closed. Only the end of a drain closes every window.
+
+        A window that is open at a stop stays in the state, so the next run publishes it once and whole.
+        """
+        settings = self.job.settings
+        if settings.drain and self.job.was_cut_short():
+            self._deliver()
+        elif settings.drain and not settings.hold_open:
             self._publish(ahead=self.reach)
+        else:
+            self._publish_closed()
 
     def _publish_closed(self) -> None:
         # The feed is only known to have reached the start of its latest window.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.operators.charts import AVERAGE_CHANNEL
+from tickloom.operators.charts import AVERAGE_CHANNEL, standing_points
+from tickloom.operators.relational import union_all
 from tickloom.sources.channels import FolderChannels
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.averages import AverageJob
 from tickloom.streaming.dashboard import DashboardJob
-from tickloom.streaming.job import JobGroup, JobSettings
+from tickloom.streaming.job import JobGroup, JobSettings, within
 from tickloom.streaming.relay import RelayJob
 from tickloom.streaming.store import TickStoreJob
 
@@ -27,6 +29,23 @@ class FanOut(JobGroup):
         self.store = TickStoreJob(spark, quotes, table, settings.stage("store"))
         self.averages = AverageJob(spark, quotes, averages, settings.stage("averages"))
         super().__init__([self.store, self.averages])
+        self._outputs = spark, table, averages
+
+    def summary(self) -> DataFrame:
+        """Per symbol, what the table and the average topic hold now. A corrected average counts once."""
+        spark, table, topic = self._outputs
+        stored = table.read().withColumnRenamed("stock_symbol", "symbol")
+        return (
+            union_all(stored, standing_points(topic.read(spark)).select("symbol", "y"))
+            .groupBy("symbol")
+            .agg(
+                F.count("trade_time").alias("stored_rows"),
+                F.max("trade_time").alias("last_trade_time"),
+                F.max_by("trade_price", "trade_time").alias("last_price"),
+                F.count("y").alias("n_averages"),
+                F.max("y").alias("max_average"),
+            )
+        )
 
 
 class ChartChain(JobGroup):
@@ -66,7 +85,7 @@ class ChartChain(JobGroup):
             self.averages.stop()
             for job in (self.relay, self.dashboard):
                 if job.is_running():
-                    job.catch_up()
+                    within(job.spark, self.settings.stop_seconds, job.catch_up)
         finally:
             super().stop()
         return self
