@@ -48,7 +48,7 @@ def read_vocabulary(model_path: str) -> list[tuple[str, str, float]]:
     if (
         model.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK)
         or sum(kind == "byte" for kind, _, _ in vocabulary) != 256
-        or any(kind == "unused" or " " in text.lstrip(" ") for kind, text, _ in vocabulary)
+        or any(kind == "unused" for kind, _, _ in vocabulary)
         or any(score != round(score) for _, _, score in vocabulary)
     ):
         raise ValueError(f"{model_path} is not a merge-type model with byte fallback that leaves text as it is")
@@ -88,18 +88,30 @@ class Encoder:
         self._matcher.make_automaton()
         self._compatible: dict[tuple[str, str], bool] = {}
         self._cache = WordCache(self._encode_word)
+        # Which two bytes stand side by side in some piece or character, by the second and then the first.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[0x80:0xC0] = True
+        for data in map(str.encode, self._scores):
+            self._joined[list(data[1:]), list(data[:-1])] = True
 
     def encode(self, column: pa.Array) -> pa.Array:
-        """The ids of each text. No piece has a space after another character, so words stand alone."""
-        spaced = pc.replace_substring(column.cast(pa.binary()), SPACE_MARK.encode(), b" ")
-        texts = Texts(pc.if_else(pc.equal(spaced, b""), spaced, pc.binary_join_element_wise(b"", spaced, b" ")))
-        starts, _ = texts.runs(texts.data == ord(" "))
+        """The ids of each text. It is cut into words wherever no piece can span, and each is encoded once."""
+        try:
+            valid = column.cast(pa.string())
+        except pa.ArrowInvalid:
+            valid = pa.array(map(_as_text, column.to_pylist()), pa.string())
+        spaced = pc.replace_substring(valid, SPACE_MARK, " ")
+        texts = Texts(pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_join_element_wise("", spaced, " ")))
+        opens = np.ones(len(texts.data) + 1, bool)
+        opens[1:] = ~self._joined.reshape(-1)[texts.octets.astype(np.uint16)]
+        opens[texts.bounds] = True
+        starts = np.flatnonzero(opens[:-1])
         words = binary_array(texts.data, np.append(starts, len(texts.data)))
         packed = Texts(self._cache.texts(words, np.searchsorted(starts, texts.bounds)))
         return lists(packed.data.view("<i4"), packed.bounds // ID_TYPE.itemsize)
 
     def _encode_word(self, data: bytes) -> bytes:
-        word = _as_text(data)
+        word = data.decode()
         if self._alphabet.issuperset(word):
             return self._backtrack(word)
         runs = groupby(word, self._alphabet.__contains__)
