@@ -3,7 +3,8 @@
 Each class has discounted counts of its own word pairs and continuation counts of its own words, and
 backs off to the counts that both classes share. Expressions whose counts do not tell the classes
 apart are pruned, so they get the shared probability and add no noise. A text's margin is its toxic
-log-likelihood less its ordinary one, per word; a logistic curve turns that into a score.
+log-likelihood less its ordinary one, per word. A logistic curve turns that into a score, trusting the
+margin of a short text less.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ from tickloom.llm.texts import Texts, Words
 from tickloom.operators.relational import look_up
 from tickloom.sources.scratch import scratch_scope
 
-DISCOUNT = 0.75
+# What a class gives up of each pair's count, and of each word's number of contexts.
+PAIR_DISCOUNT = 0.75
+WORD_DISCOUNT = 2.0
 # Added to the count of every context, so that a rare one leaves most of its mass to the backoff.
 CONTEXT_STRENGTH = 1000
 # An expression is kept if its G statistic reaches this, and one class uses it three times as much.
 MIN_WORD_EVIDENCE = 12.0
 MIN_PAIR_EVIDENCE = 24.0
 MIN_RATE_RATIO = 3.0
+# For its score, a text is read as if this many neutral words followed it.
+NEUTRAL_WORDS = 100
 
 _CLASSES = ("toxic", "ordinary")
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -85,7 +90,9 @@ class _Scorer:
         ratios[at] = values
         totals = np.bincount(words.owners, ratios, len(column))
         margins = np.where(words.counts > 0, totals / np.maximum(words.counts, 1), shared)
-        return {"margin": margins, "score": _sigmoid(self._model["slope"] * margins + self._model["intercept"])}
+        leans = (totals - shared * words.counts) / (words.counts + NEUTRAL_WORDS)
+        scores = _sigmoid(self._model["slope"] * leans + self._model["intercept"])
+        return {"margin": margins, "lean": leans, "score": scores}
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -100,13 +107,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     as they are, and an empty table gives an empty one. Input columns named like the added ones are
     replaced; all others pass through.
     """
-    scorer = PerWorker(docs.sparkSession, vars(model), _Scorer)
-    scored = add_columns(
-        docs, [text_bytes()], "margin double, score double", lambda chunk: scorer.get().score(chunk["text"])
-    )
+    scored = _measure(docs, model, "margin double, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _measure(docs: DataFrame, model: ToxicityModel, schema: str) -> DataFrame:
+    scorer = PerWorker(docs.sparkSession, vars(model), _Scorer)
+    return add_columns(docs, [text_bytes()], schema, lambda chunk: scorer.get().score(chunk["text"]))
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_entries: int = 200_000
 ) -> ToxicityModel:
@@ -124,8 +133,8 @@ def fit_toxicity(
     with scratch_scope():
         sample = stage(_distinct_texts(_sample(docs, known, max_per_class)))
         model = _estimate(stage(_count_pairs(sample)), max_entries)
-        margins = score_toxicity(sample, model).select("margin", "toxic").toArrow()
-    slope, intercept = _calibrate(margins["margin"].to_numpy(), margins["toxic"].to_numpy(), toxic_share)
+        leans = _measure(sample, model, "lean double").select("lean", "toxic").toArrow()
+    slope, intercept = _calibrate(leans["lean"].to_numpy(), leans["toxic"].to_numpy(), toxic_share)
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -155,13 +164,17 @@ def _distinct_texts(sample: DataFrame) -> DataFrame:
 
 
 def _count_pairs(sample: DataFrame) -> DataFrame:
+    """In how many texts of each class each pair occurs. A text that repeats itself gets no more say."""
+
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words = _words(batch["text"])
+            contexts = _contexts(words)
+            once = np.unique(_pair_keys(contexts, words.hashes) + words.owners.view(np.uint64), return_index=True)[1]
             yield {
-                "context": _contexts(words).view(np.int64),
-                "word": words.hashes.view(np.int64),
-                "is_toxic": batch["toxic"].take(words.owners),
+                "context": contexts[once].view(np.int64),
+                "word": words.hashes[once].view(np.int64),
+                "is_toxic": batch["toxic"].take(words.owners[once]),
             }
 
     pairs = map_batches(sample, "context long, word long, is_toxic boolean", list_pairs)
@@ -206,15 +219,18 @@ def _smooth(words: pa.Table, pairs: pa.Table, totals: np.ndarray) -> ToxicityMod
         return table[name].to_numpy().view(np.uint64)
 
     def discounted(counts: np.ndarray) -> np.ndarray:
-        return np.maximum(counts - DISCOUNT, 0)
+        return np.maximum(counts - PAIR_DISCOUNT, 0)
 
     def log_ratio(probabilities: np.ndarray) -> np.ndarray:
         return np.log(probabilities[0] / probabilities[1])
 
     continuations = per_class(words)
-    own = discounted(continuations) / totals[:, None]
-    left_over = 1 - own.sum(axis=1, keepdims=True)
-    word_probability = own + left_over * continuations.sum(axis=0) / totals.sum()
+    # What the classes give up of a kept word goes to both alike. Pruned words divide the rest by their shared counts.
+    given_up = np.minimum(continuations, WORD_DISCOUNT)
+    word_probability = (continuations - given_up) / totals[:, None] + given_up.sum(axis=0) / totals.sum()
+    # One count more on both sides leaves room for words that no text had.
+    pruned_share = (totals.sum() - continuations.sum() + 1) / totals.sum()
+    left_over = ((1 - word_probability.sum(axis=1, keepdims=True)).clip(min=0) + 1 / totals.sum()) / pruned_share
 
     lower_order = left_over * pairs["continuations"].to_numpy() / totals.sum()
     at, entries = KeySet(hashes(words, "word")).find(hashes(pairs, "word"))
@@ -235,20 +251,20 @@ def _smooth(words: pa.Table, pairs: pa.Table, totals: np.ndarray) -> ToxicityMod
     )
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
-    """Ridge logistic regression of the label on the margin, weighted back to the labels' class shares."""
+def _calibrate(leans: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
+    """Ridge logistic regression of the label on the lean, weighted back to the labels' class shares."""
     prior = float(np.log(toxic_share / (1 - toxic_share)))
     if toxic.all() or not toxic.any():
         return 0.0, prior
-    order = np.lexsort([toxic, margins])
-    margins, toxic = margins[order], toxic[order]
-    centre = np.median(margins[~toxic])
-    scale = margins[toxic].mean() - centre
+    order = np.lexsort([toxic, leans])
+    leans, toxic = leans[order], toxic[order]
+    centre = np.median(leans[~toxic])
+    scale = leans[toxic].mean() - centre
     if scale < 1e-9:
         return 0.0, prior
     weights = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
-    inputs = np.column_stack([(margins - centre) / scale, np.ones(len(margins))])
-    ridge, fitted = np.diag([0.05, 1e-6]), np.array([0.0, prior])
+    inputs = np.column_stack([(leans - centre) / scale, np.ones(len(leans))])
+    ridge, fitted = np.diag([0.01, 1e-6]), np.array([0.0, prior])
     for _ in range(200):
         scores = _sigmoid(inputs @ fitted)
         gradient = inputs.T @ (weights * (scores - toxic)) + ridge @ fitted
