@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
 from tests.llm.support import by_id, with_clashing_columns
-from tickloom.llm.queries import URL_RULES
-from tickloom.llm.url_filter import apply_rules, filter_urls, fit_url_model, labelled_by_rules, lexical_features
+from tickloom.llm.queries import UNWANTED_HOST_WORDS, URL_RULES, url_verdicts
+from tickloom.llm.url_filter import apply_rules, filter_urls, fit_url_model, labelled_by_host_words, lexical_features
 
 # Made-up addresses, with the host, path and rule that each must get.
 CASES = [
@@ -77,7 +78,13 @@ def test_held_out_accuracy_without_python_or_shuffle(spark, model):
 
 def test_no_examples_and_repeated_rows(spark):
     nothing = pages(spark, [])
-    model = fit_url_model(labelled_by_rules(nothing, URL_RULES))
+    model = fit_url_model(labelled_by_host_words(nothing, ["casino"]))
     assert filter_urls(nothing, URL_RULES, model).count() == 0
     twice = spark.createDataFrame([(None, "http://a.org/")] * 2, "page_id long, url string")
     assert [row.verdict for row in filter_urls(twice, URL_RULES, model).collect()] == ["allow", "allow"]
+
+
+def test_sample_pages_without_a_rule_are_blocked_if_their_host_is_unwanted(spark, data_root):
+    undecided = url_verdicts(spark, f"{data_root}/sf0.1").where("rule IS NULL").collect()
+    unwanted = [bool(set(re.findall("[a-z]+", row.host)) & set(UNWANTED_HOST_WORDS)) for row in undecided]
+    assert any(unwanted) and [row.verdict == "block" for row in undecided] == unwanted

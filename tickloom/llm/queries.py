@@ -27,6 +27,8 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+# Words that mark a host as advertising, adult content, gambling or spam.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,9 +56,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page. The URLs that the rules decide are the labelled ones for the trees."""
+    """Whether to keep each page. The trees learn from URLs labelled by the words of their hosts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.fit_url_model(url_filter.labelled_by_rules(pages, URL_RULES))
+    model = url_filter.fit_url_model(url_filter.labelled_by_host_words(pages, UNWANTED_HOST_WORDS))
     return url_filter.filter_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "score")
 
 

@@ -120,10 +120,14 @@ def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return parsed.withColumns({"rule": best["rule"], "verdict": best["verdict"]})
 
 
-def labelled_by_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """The URLs that a rule decides, as labelled examples (url, blocked) from which to learn the rest."""
-    decided = apply_rules(urls.select("url"), rules).where(F.col("rule").isNotNull())
-    return decided.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+def labelled_by_host_words(urls: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Weak labels (url, blocked) for lack of reviewed ones: blocked if a word of the host is in ``words``.
+
+    The trees never see the words, only the shape of such URLs, which they can recognise under other names.
+    """
+    own_words = F.split(_host(), "[^a-z]+")
+    blocked = F.arrays_overlap(own_words, F.lit(list(words)).cast("array<string>"))
+    return urls.where(_host() != "").select("url", blocked.alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, trees: int = 20, depth: int = 4) -> UrlModel:
