@@ -60,9 +60,10 @@ def test_any_text_is_tokenised_like_the_library(tokenizers, texts):
 
 
 def test_a_full_cache_changes_no_result():
-    cache, words = WordCache(bytes.upper, capacity=4), [b"%dx" % number for number in range(20)]
+    cache, words = WordCache(capacity=4), [b"%dx" % number for number in range(20)]
     for _ in range(2):
-        assert cache.texts(pa.array(words), np.array([0, 0, 20])).to_pylist() == [b"", b"".join(words).upper()]
+        packed = cache.texts(pa.array(words), np.array([0, 0, 20]), bytes.upper)
+        assert packed.to_pylist() == [b"", b"".join(words).upper()]
 
 
 @given(st.lists(st.integers(1, 20)))

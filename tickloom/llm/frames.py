@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +22,7 @@ from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 # Python works on this much text at a time, which bounds its memory whatever Spark sends.
 CHUNK_BYTES = 2 << 20
 
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, object]
@@ -64,7 +67,13 @@ def map_batches(
 ) -> DataFrame:
     """Replace each partition by the columns that ``work`` makes of its chunks."""
     target = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (to_batch(part, target) for part in work(chunks(batches))), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (to_batch(part, target) for part in work(chunks(batches)))
+        _return_memory()
+
+    _send_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def add_columns(
@@ -79,7 +88,9 @@ def add_columns(
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in chunks(map(pa.RecordBatch.from_struct_array, structs)):
             yield to_batch(work(chunk), target).to_struct_array()
+        _return_memory()
 
+    _send_small_batches(rows.sparkSession)
     # Catalyst would run a deterministic function again for every filter on its result.
     function = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
     result = private_name()
@@ -87,6 +98,19 @@ def add_columns(
     return computed.withColumns({name: F.col(result)[name] for name in target.names}).drop(result)
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of documents take tens of megabytes outside the heap, on both sides."""
+    if spark.conf.get(_ARROW_BYTES, None) is None:
+        spark.conf.set(_ARROW_BYTES, str(CHUNK_BYTES))
+
+
+def _return_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the most memory that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def keep_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
     """The rows, unchanged, whose ``text`` gets columns from ``judge`` that satisfy ``passes``."""
     row = private_name()

@@ -87,7 +87,7 @@ class Encoder:
             self._matcher.add_word(piece[::-1], piece)
         self._matcher.make_automaton()
         self._compatible: dict[tuple[str, str], bool] = {}
-        self._cache = WordCache(self._encode_word)
+        self._cache = WordCache()
         # Which two bytes stand side by side in some piece or character, by the second and then the first.
         self._joined = np.zeros((256, 256), bool)
         self._joined[0x80:0xC0] = True
@@ -107,7 +107,7 @@ class Encoder:
         opens[texts.bounds] = True
         starts = np.flatnonzero(opens[:-1])
         words = binary_array(texts.data, np.append(starts, len(texts.data)))
-        packed = Texts(self._cache.texts(words, np.searchsorted(starts, texts.bounds)))
+        packed = Texts(self._cache.texts(words, np.searchsorted(starts, texts.bounds), self._encode_word))
         return lists(packed.data.view("<i4"), packed.bounds // ID_TYPE.itemsize)
 
     def _encode_word(self, data: bytes) -> bytes:

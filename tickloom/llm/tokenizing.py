@@ -51,20 +51,22 @@ class TextTokenizer:
             for probe in _PLAIN_PROBES
         )
         self._marks = {mark: self._full(mark) for mark in ("", ".", ",")}
-        self._cache = WordCache(self._encode_word)
+        self._cache = WordCache()
 
     def encode(self, column: pa.Array) -> pa.Array:
         if not self._by_word:
             return pa.array([self._full(text.decode(errors="replace")) for text in column.to_pylist()], pa.binary())
         words = Words(Texts(column))
-        return self._cache.texts(words.column(), words.bounds)
+        return self._cache.texts(words.column(), words.bounds, self._encode_word)
 
     def _encode_word(self, data: bytes) -> bytes:
         word = data.decode(errors="replace")
         if not (self._shortcut and (plain := _PLAIN_WORD.fullmatch(word))):
             return self._full(word)
         letters = plain[1].lower()
-        return self._merged(word) if letters == word else self._cache.word(letters.encode()) + self._marks[plain[2]]
+        if letters == word:
+            return self._merged(word)
+        return self._cache.word(letters.encode(), self._encode_word) + self._marks[plain[2]]
 
     def _full(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)

@@ -21,28 +21,31 @@ def tokenizer_file(name: str) -> str:
 
 
 class WordCache:
-    """Remembers the packed ids of about ``capacity`` short words."""
+    """Remembers the packed ids of about ``capacity`` short words.
+
+    It is handed the encoding function with each call. Holding it would tie the cache and its owner into
+    a cycle, which would linger in a worker long after the job that used it.
+    """
 
     _LONGEST = 64
 
-    def __init__(self, encode_word: Callable[[bytes], bytes], capacity: int = 700_000):
-        self._encode_word = encode_word
+    def __init__(self, capacity: int = 700_000):
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
-    def word(self, word: bytes) -> bytes:
+    def word(self, word: bytes, encode: Callable[[bytes], bytes]) -> bytes:
         ids = self._known.get(word)
         if ids is None:
-            ids = self._encode_word(word)
+            ids = encode(word)
             if len(word) <= self._LONGEST:
                 self._known[word] = ids
         return ids
 
-    def texts(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    def texts(self, words: pa.Array, bounds: np.ndarray, encode: Callable[[bytes], bytes]) -> pa.Array:
         """The packed ids of each text, whose words lie between neighbouring ``bounds``."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = [ids or self.word(word) for word, ids in zip(distinct, map(self._known.get, distinct))]
+        encoded = [ids or self.word(word, encode) for word, ids in zip(distinct, map(self._known.get, distinct))]
         if len(self._known) > self._capacity:
             # Frequent words are met early, so the newest entries are the ones to forget.
             for word in list(islice(reversed(self._known), len(self._known) - self._capacity * 3 // 4)):
