@@ -42,17 +42,22 @@ def test_generated_quotes_reach_the_store_and_the_charts(spark, run, tmp_path):
     assert [(row.symbol, len(row.points)) for row in series] == [("AAA", 24)]
 
 
-def test_termination_signal_flushes_the_open_window(spark, run, tmp_path):
+def test_termination_signal_keeps_the_open_window_for_the_next_run(spark, run, tmp_path):
     def terminate_after_first_batch():
         deadline = time.monotonic() + 120
         while not (tmp_path / "home/checkpoint/commits/0").exists() and time.monotonic() < deadline:
             time.sleep(0.2)
         os.kill(os.getpid(), signal.SIGTERM)
 
-    run("generate {tmp}/quotes --size 3 --start 2024-01-01")
+    def window_ends():
+        return [message["timestamp"] % 60 for message in published(spark, FolderTopic(f"{tmp_path}/averages"))]
+
+    run("generate {tmp}/quotes --size 12 --start 2024-01-01")
     threading.Thread(target=terminate_after_first_batch, daemon=True).start()
-    run("average {tmp}/quotes {tmp}/averages --home {tmp}/home --overall")
-    assert [message["timestamp"] for message in published(spark, FolderTopic(f"{tmp_path}/averages"))] == [1704067205]
+    run("average {tmp}/quotes {tmp}/averages --home {tmp}/home --overall --lateness 0")
+    assert window_ends() == [5]
+    run("average {tmp}/quotes {tmp}/averages --home {tmp}/home --overall --drain")
+    assert window_ends() == [5, 10]
 
 
 def test_query_writes_its_result(spark, run, sample_dir, tmp_path):

@@ -243,21 +243,21 @@ def test_either_consumer_goes_on_while_the_other_is_stopped(spark, target, live,
     assert (table.read().count(), published(spark, target)) == (1, [])
 
     both.store.stop()
-    feed.add([(0, 2, at(5), quote("B", 30))])
+    feed.add([(0, 2, at(5), quote("B", 30)), (0, 3, at(60), quote("B", 31))])
     both.averages.start().catch_up().stop()
     assert (table.read().count(), len(published(spark, target))) == (1, 3)
     assert (both.store.rejects().count(), both.averages.rejects().count()) == (1, 0)
 
     FanOut(spark, feed.topic, table, target, replace(live, drain=True)).run()
-    assert (table.read().count(), len(published(spark, target))) == (2, 3)
+    assert (table.read().count(), len(published(spark, target))) == (2, 4)
 
 
-def test_stopping_the_live_chain_carries_the_last_average_to_the_chart(spark, target, live, tmp_path):
+def test_stopping_the_live_chain_carries_the_last_closed_average_to_the_chart(spark, target, live, tmp_path):
     quotes, commands = Feed(tmp_path / "quotes"), Feed(tmp_path / "commands", schemas.COMMANDS)
     channels = FolderChannels(str(tmp_path / "channels"))
     chain = ChartChain(spark, quotes.topic, commands.topic, target, channels, str(tmp_path / "series"), live).start()
     commands.add([(0, START, "A", "ADD")])
-    quotes.add([(0, 0, at(1), quote("A", 10)), (0, 1, at(2), quote("A", 20))])
+    quotes.add([(0, 0, at(1), quote("A", 10)), (0, 1, at(2), quote("A", 20)), (0, 2, at(60), quote("A", 1))])
     chain.averages.catch_up()
     chain.stop()
     assert_rows(chain.dashboard.read(), [("A", START, 1, [(at(5).timestamp(), 15.0)])])
