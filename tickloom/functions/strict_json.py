@@ -8,10 +8,15 @@ and are parsed once; only unusual ones pay for a second look.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ERROR = "_unparsed"
+_MEMBERS = "_members"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -19,8 +24,8 @@ _SCALAR = r'[^\s,:"\[\]{}]++'
 # How the parser prints a fraction, a signed zero, an overflow or a nested value.
 _RESPELT = r'\A(?:-?\d++\.\d++(?:E-?\d++)?\z|0\z|["{\[])'
 _TOKEN = rf'{_STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
-# What a walk over an object's tokens is looking at.
-_KEY, _OTHER_VALUE, _WANTED_VALUE, _DONE = range(4)
+# The state of a walk over an object's tokens. Its depth is null once the object has ended.
+_WALK = "struct<depth: int, position: int, key: string, start: int, found: map<string, string>>"
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -50,15 +55,26 @@ def is_parsed(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_ERROR].isNull()
 
 
-def field_text(text: Column, parsed: Column, name: str) -> Column:
-    """A string field's content, or any other value exactly as ``text`` spells it."""
-    value = parsed[name]
+def with_field_texts(rows: DataFrame, text: Column, parsed: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add a column for each key in ``fields``: a string's content, or any other value as ``text`` spells it.
+
+    All are null where the text did not parse. The rare rows whose spellings no pattern finds are
+    walked once for all fields, in a step of its own, so that the others stay in generated code.
+    """
+    if not fields:
+        return rows
     is_flat = ~text.contains("\\") & (F.substring_index(text, "{", 2) == text)
-    is_plainly_quoted = is_flat & text.contains(F.concat(F.lit(f'"{name}": "'), value, F.lit('"')))
-    leading = F.regexp_extract(text, _leading_member(name), 1)
-    written = F.array(F.coalesce(F.nullif(leading, F.lit("")), _walk_to_member(text, name)))
-    exact = F.transform(written, lambda token: F.when(token.startswith('"'), _unquoted(token)).otherwise(token))
-    return F.when(value.rlike(_RESPELT) & ~is_plainly_quoted, exact[0]).otherwise(value)
+    is_ok, texts, unfound = is_parsed(parsed), {}, []
+    for name, key in fields.items():
+        value = parsed[key]
+        is_plainly_quoted = is_flat & text.contains(F.concat(F.lit(f'"{key}": "'), value, F.lit('"')))
+        is_doubtful = value.rlike(_RESPELT) & ~is_plainly_quoted
+        leading = F.regexp_extract(text, _leading_member(key), 1)
+        written = F.coalesce(F.col(_MEMBERS)[key], leading)
+        texts[name] = F.when(is_ok, F.when(is_doubtful & ~written.startswith('"'), written).otherwise(value))
+        unfound.append(is_doubtful & (leading == ""))
+    members = F.when(is_ok & reduce(operator.or_, unfound), _walk_members(text, list(fields.values())))
+    return rows.withColumn(_MEMBERS, members).withColumns(texts).drop(_MEMBERS)
 
 
 def to_payload(value: Column) -> Column:
@@ -99,27 +115,24 @@ def _leading_member(name: str) -> str:
     return rf'\A[\s\[]*+\{{(?:{other_member})*+\s*+"{name}"\s*+:\s*+({simple})'
 
 
-def _walk_to_member(text: Column, name: str) -> Column:
-    """The value of ``name`` in the text's first object as written, at any depth of nesting."""
+def _walk_members(text: Column, keys: Sequence[str]) -> Column:
+    """A map of ``keys`` to their values in the text's first object as written, at any depth of nesting."""
     body = F.substr(text, F.instr(text, "{"))
 
     def step(walk: Column, token: Column) -> Column:
-        looks_at, after = walk["looks_at"], walk["position"] + F.length(token)
-        at_top = (walk["depth"] == 1) & (looks_at != _DONE)
-        ends_member, is_wanted = at_top & token.isin(",", "}"), looks_at == _WANTED_VALUE
-        key = F.when(_unquoted(token) == name, _WANTED_VALUE).otherwise(_OTHER_VALUE)
-        following = F.when(ends_member, F.when(is_wanted | (token == "}"), _DONE).otherwise(_KEY))
-        following = following.when(at_top & (looks_at == _KEY) & token.startswith('"'), key).otherwise(looks_at)
+        key, start, found = walk["key"], walk["start"], walk["found"]
+        at_top, after = walk["depth"] == 1, walk["position"] + F.length(token)
+        depth = walk["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        ends_member, starts_member = at_top & token.isin(",", "}"), at_top & key.isNull() & token.startswith('"')
+        is_wanted = ends_member & key.isin(*keys) & ~F.map_contains_key(found, key)
+        value = F.btrim(F.substr(body, start + 1, walk["position"] - start), F.lit(" \t\r\n"))
         return F.struct(
-            following.alias("looks_at"),
-            (walk["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")).alias("depth"),
+            F.when(~(at_top & (token == "}")), depth).alias("depth"),
             after.alias("position"),
-            F.when(at_top & is_wanted & (token == ":"), after).otherwise(walk["start"]).alias("start"),
-            F.when(ends_member & is_wanted, walk["position"]).otherwise(walk["end"]).alias("end"),
+            F.when(starts_member, _unquoted(token)).when(~ends_member, key).alias("key"),
+            F.when(at_top & (token == ":"), after).otherwise(start).alias("start"),
+            F.when(is_wanted, F.map_concat(found, F.create_map(key, value))).otherwise(found).alias("found"),
         )
 
-    def value(walk: Column) -> Column:
-        return F.btrim(F.substr(body, walk["start"] + 1, walk["end"] - walk["start"]), F.lit(" \t\r\n"))
-
-    start = F.struct(F.lit(_KEY).alias("looks_at"), *(F.lit(0).alias(n) for n in ("depth", "position", "start", "end")))
-    return F.aggregate(F.regexp_extract_all(body, F.lit(_TOKEN), 0), start, step, value)
+    first = F.struct(F.lit(0), F.lit(0), F.lit(None), F.lit(0), F.create_map()).cast(_WALK)
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_TOKEN), 0), first, step, lambda walk: walk["found"])

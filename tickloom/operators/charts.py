@@ -35,9 +35,9 @@ def to_points(messages: DataFrame) -> DataFrame:
         strict_json.whole_object(text, "symbol string, timestamp double, average double"),
     )
     is_valid = strict_json.is_parsed(average) & is_finite(average["timestamp"]) & is_finite(average["average"])
-    return parsed.where(is_valid).select(
+    return strict_json.with_field_texts(parsed.where(is_valid), text, average, {"symbol": "symbol"}).select(
         *(name for name in messages.columns if name != "payload"),
-        strict_json.field_text(text, average, "symbol").alias("symbol"),
+        "symbol",
         average["timestamp"].alias("x"),
         average["average"].alias("y"),
     )

@@ -65,12 +65,10 @@ def decode(
         strict_json.first_array_object(text, schema),
     )
     is_ok = strict_json.is_parsed(quote)
-
-    def value(name: str) -> Column:
-        key = QUOTE_FIELDS[name]
-        return F.when(is_ok, quote[key] if name in to_convert else strict_json.field_text(text, quote, key))
-
-    return parsed.withColumns({"envelope_ok": is_ok, **{name: value(name) for name in fields}}).drop("_text", "_quote")
+    spelt = {name: QUOTE_FIELDS[name] for name in fields if name not in to_convert}
+    values = {name: F.when(is_ok, quote[QUOTE_FIELDS[name]]) for name in fields if name in to_convert}
+    decoded = strict_json.with_field_texts(parsed.withColumn("envelope_ok", is_ok), text, quote, spelt)
+    return decoded.withColumns(values).drop("_text", "_quote")
 
 
 def decode_trade(messages: DataFrame) -> DataFrame:
