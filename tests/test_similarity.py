@@ -1,6 +1,7 @@
 """Components, similarity searches and the market factor against brute force."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +48,41 @@ def test_groups_are_exact_across_cells_and_tiles(spark):
     assert_rows(similarity.co_movement_groups(table, threshold=0.9, tile_rows=40), expected)
 
 
+def market_vectors(size, dates=61):
+    """Unit vectors that follow one market to different degrees. Every tenth is close to the one before it."""
+    draw = np.random.default_rng(dates)
+    matrix = draw.uniform(0, 1.2, (size, 1)) * draw.normal(size=dates) + draw.normal(size=(size, dates))
+    matrix[1::10] = matrix[::10] + draw.normal(scale=0.85, size=matrix[::10].shape)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("sampled", [1, 400])
+def test_the_screen_loses_no_link_whatever_its_sample(monkeypatch, sampled):
+    monkeypatch.setattr(similarity, "BLOCK_PAIRS", 100_000)
+    matrix = market_vectors(2000)
+    screen = similarity._Screen.fit(matrix[:sampled], 0.8)
+    found = np.concatenate([np.column_stack(block) for block in screen.links(matrix, matrix)])
+    assert np.array_equal(found, np.argwhere(matrix @ matrix.T >= 0.8))
+
+
+def test_the_screen_rules_out_nearly_all_pairs_with_part_of_the_axes():
+    matrix = market_vectors(2000)
+    screen = similarity._Screen.fit(matrix[::5], 0.8)
+    heads = screen.heads(matrix)
+    assert heads.shape[1] < 50 and screen.passes(heads, heads).mean() < similarity.CROWDED_SHARE
+
+
+def test_groups_join_up_across_the_blocks_of_one_tile(spark):
+    matrix = market_vectors(3000)
+    names = [f"S{number:04d}" for number in np.random.default_rng(0).permutation(len(matrix))]
+    table = frame(spark, zip(names, matrix.tolist()), "stock_symbol string, vector array<double>")
+    is_linked = (matrix @ matrix.T >= 0.75) & ~np.eye(len(names), dtype=bool)
+    lowest = lowest_reachable([(names[a], names[b]) for a, b in np.argwhere(is_linked)], names)
+    sizes = Counter(lowest.values())
+    expected = [(name, links, lowest[name], sizes[lowest[name]]) for name, links in zip(names, is_linked.sum(axis=1))]
+    assert_rows(similarity.co_movement_groups(table, threshold=0.75), expected)
+
+
 @pytest.mark.parametrize(("size", "copies", "tile_rows"), [(1500, 0, 60), (300, 100, 40), (4, 0, 2), (1, 0, 2)])
 def test_similar_symbols_are_mostly_the_true_ones(spark, size, copies, tile_rows):
     table, names, matrix = make_vectors(spark, size, copies)

@@ -2,13 +2,14 @@
 
 The vectors are divided into cells around sampled centres. Each is a *member* of its nearest cell
 and a *visitor* of the cells that could hold a match. Members and visitors meet in tiles of bounded
-size, one matrix product each, and a tile reports a few rows per symbol, never its pairs. A crowd of
-identical vectors therefore only makes more tiles.
+size, compared by matrix products, and a tile reports a few rows per symbol, never its pairs. A crowd
+of near copies therefore only makes more tiles.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,22 +30,32 @@ TILE_ROWS = 2048
 SAMPLE_PER_CELL = 32
 # This many vectors get an exact search, to measure how many cells the others must visit.
 CALIBRATION_QUERIES = 256
+# An exact search ships every vector to nearly every row of tiles, so it fills a tile's side with this
+# many values, and works through the tile this many pairs at a time.
+TILE_VALUES = 1 << 20
+BLOCK_PAIRS = 1 << 22
+# The share of unlinked pairs that may pass the screen, and the share of a block from which one
+# matrix product is cheaper than a cosine for each pair that passed.
+SCREEN_LEAK = 0.0005
+CROWDED_SHARE = 0.004
 
 # Given symbols, their vectors' similarity to every centre and their home cells: who visits where.
 _Visits = Callable[[list[str], np.ndarray, np.ndarray], np.ndarray]
 
 
-def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: int = TILE_ROWS) -> DataFrame:
+def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: int | None = None) -> DataFrame:
     """Link symbols whose cosine is at least ``threshold``, and group those that links connect.
 
     The result is exact. Equal vectors are compared as one. A vector skips a cell only if it is too far
     from the border to that cell for any member to be close enough. That saves much at high thresholds
-    or in few dimensions, but at 0.8 over sixty dates nearly all distinct vectors still meet.
+    or in few dimensions, but at 0.8 over sixty dates nearly all distinct vectors still meet. A cheap
+    upper bound then rules out all but a few pairs, and only those get their cosine.
     """
     everyone = vectors
     classes = vectors.groupBy("vector").agg(F.min("stock_symbol").alias("stock_symbol"), F.count("*").alias("copies"))
     vectors = materialize(classes).select("stock_symbol", "vector", "copies")
     cells = _Cells.fit(vectors, tile_rows, fewest_members=1, for_probing=False)
+    screen = _Screen.fit(cells.sample, threshold)
     centres = cells.centres
     reach = math.sqrt(2 - 2 * threshold) + 1e-6
     spacing = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
@@ -57,16 +68,18 @@ def co_movement_groups(vectors: DataFrame, threshold: float = 0.8, tile_rows: in
     def link(visitors: pa.Table, members: pa.Table) -> pa.Table:
         symbols = visitors["stock_symbol"].to_pylist() + members["stock_symbol"].to_pylist()
         names, number = np.unique(np.array(symbols, dtype=object), return_inverse=True)
-        rows, columns = np.nonzero(to_matrix(visitors["vector"]) @ to_matrix(members["vector"]).T >= threshold)
-        a, b = number[rows], number[visitors.num_rows + columns]
-        # Within a cell every pair turns up in both directions, and every symbol meets itself.
-        once = (visitors["home"].to_numpy() != visitors["cell"].to_numpy())[rows] | (a < b)
-        a, b = a[once], b[once]
         copies = np.zeros(len(names), np.int64)
         copies[number] = np.concatenate([visitors["copies"], members["copies"]])
-        links = np.bincount(np.concatenate([a, b]), copies[np.concatenate([b, a])], len(names)).astype(np.int64)
-        linked = links > 0
-        anchors = names[_lowest_connected(a, b, len(names))]
+        is_guest = visitors["home"].to_numpy() != visitors["cell"].to_numpy()
+        links, lowest = np.zeros(len(names), np.int64), np.arange(len(names))
+        for rows, columns in screen.links(to_matrix(visitors["vector"]), to_matrix(members["vector"])):
+            a, b = number[rows], number[visitors.num_rows + columns]
+            # Within a cell every pair turns up in both directions, and every symbol meets itself.
+            once = is_guest[rows] | (a < b)
+            a, b = a[once], b[once]
+            links += np.bincount(np.concatenate([a, b]), copies[np.concatenate([b, a])], len(names)).astype(np.int64)
+            lowest = _lowest_connected(lowest[a], lowest[b], len(names))[lowest]
+        linked, anchors = links > 0, names[lowest]
         return pa.table({"a": _texts(names[linked]), "b": _texts(anchors[linked]), "links": links[linked]})
 
     found = materialize(cells.meet(vectors, near_border, link, "a string, b string, links bigint"))
@@ -120,20 +133,71 @@ def similar_symbols(vectors: DataFrame, peers: int = 5, recall: float = 0.97, ti
     return nearest.select("stock_symbol", "peer_rank", "peer", "similarity")
 
 
+@dataclass(frozen=True)
+class _Screen:
+    """An upper bound on cosines, from the leading principal components and the length of the rest.
+
+    The rests of two vectors add at most the product of their lengths, so no link is ever ruled out.
+    The sample only decides how much is saved.
+    """
+
+    axes: np.ndarray
+    threshold: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, threshold: float) -> _Screen:
+        """Keep the fewest axes that let hardly any unlinked pairs of a held-out part of the sample pass."""
+        trial, fitted = np.split(sample, [min(CALIBRATION_QUERIES, len(sample) // 2)])
+        axes = np.linalg.eigh(fitted.T @ fitted)[1][:, ::-1]
+        unlinked = trial @ trial.T < threshold
+
+        def is_tight(count: int) -> bool:
+            screen = cls(axes[:, :count], threshold)
+            heads = screen.heads(trial)
+            return np.count_nonzero(screen.passes(heads, heads) & unlinked) <= SCREEN_LEAK * unlinked.size
+
+        return cls(axes[:, : bisect_left(range(len(axes)), True, key=is_tight)].copy(), threshold)
+
+    def heads(self, vectors: np.ndarray) -> np.ndarray:
+        leading = vectors @ self.axes
+        rest = np.sqrt(np.maximum(np.square(vectors).sum(axis=1) - np.square(leading).sum(axis=1), 0))
+        return np.column_stack([leading, rest]).astype(np.float32)
+
+    def passes(self, own_heads: np.ndarray, other_heads: np.ndarray) -> np.ndarray:
+        rounding = (own_heads.shape[1] + 8) * np.finfo(np.float32).eps
+        return own_heads @ other_heads.T >= self.threshold - rounding
+
+    def links(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of ``own`` and of ``other`` whose cosine reaches the threshold, a block at a time."""
+        other_heads, step = self.heads(other), max(1, BLOCK_PAIRS // len(other))
+        for first in range(0, len(own), step):
+            block = own[first : first + step]
+            passed = self.passes(self.heads(block), other_heads)
+            if np.count_nonzero(passed) > CROWDED_SHARE * passed.size:
+                rows, columns = np.nonzero(block @ other.T >= self.threshold)
+            else:
+                rows, columns = np.divmod(np.flatnonzero(passed), len(other))
+                is_link = np.einsum("ij,ij->i", block[rows], other[columns]) >= self.threshold
+                rows, columns = rows[is_link], columns[is_link]
+            yield first + rows, columns
+
+
 @dataclass(frozen=True)
 class _Cells:
-    """The cells' centres, and sampled vectors that played no part in choosing them."""
+    """The cells' centres, a sample of the vectors, and those of it that played no part in choosing them."""
 
     centres: np.ndarray
+    sample: np.ndarray
     held_out: dict[str, np.ndarray]
     tile_rows: int
 
     @classmethod
-    def fit(cls, vectors: DataFrame, tile_rows: int, fewest_members: int, for_probing: bool) -> _Cells:
+    def fit(cls, vectors: DataFrame, tile_rows: int | None, fewest_members: int, for_probing: bool) -> _Cells:
         """An exact search visits most cells anyway, so it gets none smaller than a tile."""
-        total = vectors.count()
+        total, dates = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         if not total:
-            return cls(np.ones((1, 1)), {}, tile_rows)
+            return cls(np.ones((1, 1)), np.ones((1, 1)), {}, TILE_ROWS)
+        tile_rows = tile_rows or max(TILE_ROWS, TILE_VALUES // dates)
         count = math.isqrt(total) if for_probing else min(math.isqrt(total), math.ceil(total / tile_rows))
         wanted = count * SAMPLE_PER_CELL + CALIBRATION_QUERIES
         drawn = vectors.sample(min(1.0, 2 * wanted / total), seed=0).orderBy(F.xxhash64("stock_symbol"))
@@ -141,7 +205,7 @@ class _Cells:
         matrix = to_matrix(sample["vector"])
         held = min(CALIBRATION_QUERIES, len(matrix) // 2)
         held_out = dict(zip(sample["stock_symbol"].to_pylist()[:held], matrix))
-        return cls(_fit_centres(matrix[held:], count, fewest_members), held_out, tile_rows)
+        return cls(_fit_centres(matrix[held:], count, fewest_members), matrix, held_out, tile_rows)
 
     def meet(
         self, vectors: DataFrame, visits: _Visits, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
