@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.job import JobSettings
 
 START = datetime(2024, 3, 26, 14, tzinfo=UTC)
 
@@ -68,6 +70,36 @@ def published(spark: SparkSession, topic: FolderTopic) -> list:
     return [json.loads(row.payload) for row in topic.read(spark).orderBy("seq").select("payload").collect()]
 
 
+def wait_until(condition: Callable[[], object], seconds: float = 90) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+
+
+class Clock:
+    """A job's clock that stands at ``seconds`` after ``START`` until a test moves it."""
+
+    def __init__(self, seconds: float = 0):
+        self.seconds = seconds
+        self.readings = 0
+
+    def __call__(self) -> float:
+        self.readings += 1
+        return at(self.seconds).timestamp()
+
+    def move_to(self, seconds: float) -> None:
+        """Set the time, and wait until a live job's heartbeat has acted on it."""
+        self.seconds, seen = seconds, self.readings
+        wait_until(lambda: self.readings >= seen + 2)
+
+
+def live_settings(home: Path | str, **changes) -> JobSettings:
+    """Quick batches, a clock that stands still, and time limits that a slow machine cannot miss."""
+    usual = {"interval": "100 milliseconds", "flush_seconds": 120, "close_seconds": 120, "clock": Clock()}
+    return JobSettings(str(home), **usual | changes)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as plain tuples with UTC times, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

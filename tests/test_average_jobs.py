@@ -2,19 +2,22 @@
 
 import json
 import threading
+import uuid
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import START, Feed, assert_rows, at, published, quote, rows_of, run_sql
+from tests.support import START, Feed, assert_rows, at, live_settings, published, quote, rows_of, run_sql
 from tickloom.functions.times import SECOND
 from tickloom.operators import charts
 from tickloom.plans import equivalent_sql, services
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.averages import AverageJob, BatchAverageJob
 from tickloom.streaming.job import JobSettings
+from tickloom.streaming.quote_job import QuoteJob
 
 T0 = START.timestamp()
 
@@ -38,7 +41,7 @@ def target(tmp_path):
 
 @pytest.fixture
 def live(tmp_path):
-    return JobSettings(str(tmp_path / "home"), interval="100 milliseconds", lateness=2 * SECOND)
+    return live_settings(tmp_path / "home", lateness=2 * SECOND)
 
 
 @pytest.fixture
@@ -82,11 +85,14 @@ def test_a_stop_gives_up_at_its_time_limit(spark, feed, target, live):
         def flush(self):
             may_go_on.wait(120)
 
-    job = StuckJob(spark, feed.topic, target, replace(live, stop_seconds=3)).start().catch_up()
-    with pytest.raises(TimeoutError, match="3 seconds"):
-        job.stop()
+    job = StuckJob(spark, feed.topic, target, replace(live, flush_seconds=3, close_seconds=1)).start().catch_up()
+    report = job.stop()
+    assert (report.unflushed, report.unclosed) == (("home",), ("home",)) and 3.5 < report.seconds < 5
+    assert not job.query.isActive
+    with pytest.raises(RuntimeError, match="still running"):
+        job.start()
     may_go_on.set()
-    assert not job.is_running()
+    assert not job.wait().is_running()
 
 
 def test_restart_publishes_only_what_is_new_or_corrected(spark, feed, target, drain):
@@ -155,10 +161,38 @@ def test_bad_messages_are_quarantined_and_reported(spark, feed, target, drain):
     reports = []
     job = AverageJob(spark, feed.topic, target, drain, by_symbol=False, on_batch=reports.append).run()
     assert published(spark, target) == [{"timestamp": T0 + 5, "average": 15}]
-    assert [report[1:] for report in reports] == [(3, 1, 15), (1, 1, None)]
+    assert [report[1:4] for report in reports] == [(3, 1, 15), (1, 1, None)]
+    assert [report.seconds for report in reports] == [batch.batchDuration / 1000 for batch in job.query.recentProgress]
     assert_rows(job.rejects().select("payload", "reason"), [(quote("A", "n/a"), "bad_price")] * 2)
 
 
+def test_a_report_costs_no_action_and_a_repeated_batch_is_reported_once(spark, feed, drain):
+    reports, jobs_run = [], []
+
+    class CountingJob(QuoteJob):
+        def process(self, batch, label):
+            tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+            spark.sparkContext.setJobGroup(group, "one batch")
+            super().process(batch, label)
+            jobs_run.append(len(tracker.getJobIdsForGroup(group)))
+
+        def process_checked(self, checked, label):
+            if not jobs_run:
+                jobs_run.append(None)
+                raise OSError("lost the cluster")
+
+    feed.send((0, "A", 10), (1, "A", "n/a"))
+    feed.add([])
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        CountingJob(spark, feed.topic, drain, on_batch=reports.append).run()
+    feed.send((0, "A", 1), (1, "A", 2))
+    with patch("tickloom.sources.quote_loads.use_all_cores", lambda messages: messages):
+        CountingJob(spark, feed.topic, drain, on_batch=reports.append).run()
+    assert [report[1:4] for report in reports] == [(2, 1, 10), (0, 0, None), (2, 0, 1.5)]
+    # The quarantine's write is all there is.
+    assert jobs_run[-1] == 1
+
+
 def test_strict_job_fails_on_a_bad_message(spark, feed, target, drain):
     feed.send((0, "A", "n/a"))
     with pytest.raises(StreamingQueryException, match="bad_price"):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ class Folder:
         """A new, uniquely named folder inside this one."""
         return OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
+    def qualified(self) -> str:
+        """The path with its scheme, so that it means the same outside the JVM."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toString()
+
+    @contextmanager
+    def staging(self, name: str) -> Iterator[Folder]:
+        """A hidden folder to fill. It becomes the subfolder ``name`` in one rename, or is removed after an error."""
+        hidden = self.make_private("_staging")
+        try:
+            yield hidden
+            hidden.move_to(self / name)
+        except Exception:
+            hidden.remove()
+            raise
+
     def write_once(
         self,
         name: str,
@@ -61,16 +77,12 @@ class Folder:
         """
         if (self / name).exists():
             return None
-        staging = self.make_private("_staging")
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        try:
-            writer.parquet(staging.path)
+        with self.staging(name) as hidden:
+            writer.parquet(hidden.path)
             for value in empty_partitions:
-                (staging / f"{partition_by}={value}").create()
-            return staging.move_to(self / name)
-        except Exception:
-            staging.remove()
-            raise
+                (hidden / f"{partition_by}={value}").create()
+        return OwnFolder(self.spark, f"{self.path}/{name}")
 
     def read(self, schema: str | StructType) -> DataFrame:
         """All rows in this folder and below it."""

@@ -13,7 +13,8 @@ repeated one is recognised by its label. A table takes one writer at a time.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -109,6 +110,16 @@ class KeyedTable:
         self._days: dict[Commit, list[date | None]] = {}
         self._written: dict[Commit, OwnFolder] = {}
         self._folded_at: dict[Commit, float] = {}
+        self._known: frozenset[Commit] | None = None
+
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """Promise that nothing else writes the table meanwhile, so that its folder is listed only once."""
+        self._known = frozenset(self.commits())
+        try:
+            yield
+        finally:
+            self._known = None
 
     def upsert(self, rows: DataFrame, label: str, *, merged: bool = False) -> Commit:
         """Merge ``rows`` into the table, unless a commit with ``label`` did so already.
@@ -159,6 +170,8 @@ class KeyedTable:
         return self.read_unmerged(self.parts_of(commit))
 
     def commits(self) -> list[Commit]:
+        if (known := self._known) is not None:
+            return sorted(known)
         names = (name.removeprefix("commit=").split("-", 2) for name in self.folder.names())
         return [Commit(int(first), int(last), label) for first, last, label in names]
 
@@ -198,9 +211,13 @@ class KeyedTable:
                 rows = rows.hint("rebalance", "day").sortWithinPartitions("day", *self.sort_by)
         # A replaced day needs its folder even if no row is left in it.
         days = {str(part.day) for part in replaces if part.day}
+        # A write that fails may or may not have been committed, and only the folder can tell.
+        known, self._known = self._known, None
         written = self.folder.write_once(f"commit={commit.name}", rows, self.time_column and "day", days)
         if written:
             self._written[commit] = written
+        if known is not None:
+            self._known = known | {commit}
         return commit
 
     def _fold(self, last: int) -> None:
@@ -225,3 +242,5 @@ class KeyedTable:
                 self._written.pop(commit).remove()
                 self._days.pop(commit, None)
                 del self._folded_at[commit]
+                if self._known is not None:
+                    self._known -= {commit}

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -25,11 +25,14 @@ def screened(
     *,
     for_storage: bool = False,
     strict: bool = False,
+    tally: Observation | None = None,
 ) -> Iterator[DataFrame]:
     """Check the messages, write the rejects under ``label`` and hold the result in the cache.
 
     Every row has its arrival order, its ``reason`` and ``columns`` of what ``quotes.check``
-    returns. With ``strict``, a reject fails the run once it is in quarantine.
+    returns. With ``strict``, a reject fails the run once it is in quarantine. The pass that finds the
+    rejects also gives ``tally`` the ``messages``, those ``rejected``, the others' ``mean_price`` and
+    the ``last_arrival`` in epoch microseconds.
     """
     # Only the quarantine needs the bytes, so all others stay out of the cache.
     rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
@@ -37,7 +40,10 @@ def screened(
     checked = checked.select(*schemas.ARRIVAL_ORDER, "reason", *columns, rejected_bytes)
     checked.persist()
     try:
-        quarantine.write_once(label, quotes.rejected(checked))
+        rejects = quotes.rejected(checked.observe(tally, *_measures()) if tally else checked)
+        if not quarantine.write_once(label, rejects) and tally:
+            # An earlier attempt has written the rejects, so only the counting is left to do.
+            rejects.write.format("noop").mode("append").save()
         if strict:
             quotes.require_none(quotes.rejected(checked))
         yield checked
@@ -45,6 +51,15 @@ def screened(
         checked.unpersist()
 
 
+def _measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("messages"),
+        F.count("reason").alias("rejected"),
+        F.avg(F.when(F.col("reason").isNull(), F.col("price"))).alias("mean_price"),
+        F.max(F.unix_micros("arrival_ts")).alias("last_arrival"),
+    ]
+
+
 def load_tick_log(messages: DataFrame, path: str, quarantine: str, label: str, *, strict: bool = False) -> DataFrame:
     """Append the messages with a valid price to the tick log at ``path``, and return the log.
 

@@ -14,15 +14,15 @@ from tickloom.operators import averages, quotes
 from tickloom.sources.keyed_table import REVISION, combine, last_wins
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import JobSettings
-from tickloom.streaming.outbox import Outbox, Step
+from tickloom.streaming.outbox import Outbox, Publishing, Step, with_payload
 from tickloom.streaming.quote_job import QuoteJob
 
 
-class AverageJob(QuoteJob):
+class AverageJob(Publishing, QuoteJob):
     """Publishes the mean price of every 5 seconds of arrivals, per symbol or for the whole market.
 
-    A window's message carries the window's end as its time. It is published once, when the feed
-    has moved past the window or a drain ends, and again only if a straggler changes it.
+    A window's message carries the window's end as its time. It is published once, when the feed or
+    the clock has moved past the window or a drain ends, and again only if a straggler changes it.
     """
 
     def __init__(
@@ -41,22 +41,21 @@ class AverageJob(QuoteJob):
             keys, schema = ["symbol", *keys], f"symbol string, {schema}"
         self.totals = self.state_table("totals", schema, combine(keys, n=F.sum, price_sum=F.sum), "window_end")
         self.sent = self.state_table("sent", f"{schema}, average double", last_wins(keys), "window_end")
-        message = averages.to_message("window_end", by_symbol=by_symbol)
-        self.outbox = Outbox(self, self.totals, self.sent, target, self._due_averages, message, window=AVERAGE_WINDOW)
+        self.payload = averages.to_message("window_end", by_symbol=by_symbol)
+        messages = with_payload(self.payload)
+        self.outbox = Outbox(self, self.totals, self.sent, target, self._due_averages, messages, window=AVERAGE_WINDOW)
 
     def process_checked(self, checked: DataFrame, label: str) -> None:
         rows = quotes.accepted(checked).withColumns(
             {"window_end": times.window_end("arrival_ts", AVERAGE_WINDOW), "n": F.lit(1), "price_sum": F.col("price")}
         )
         self.totals.upsert(rows, label)
-        self.outbox.after_batch()
-
-    def flush(self) -> None:
-        self.outbox.flush()
+        # A feed of nothing but rejects is never idle, yet it shows that time has passed.
+        self.outbox.after_batch(self.last_arrival)
 
     def published(self) -> DataFrame:
         """Every published window with its totals and its latest message."""
-        return self.sent.read().drop(REVISION).withColumn("message", self.outbox.message.cast("string"))
+        return self.sent.read().drop(REVISION).withColumn("message", self.payload.cast("string"))
 
     def _due_averages(self, step: Step) -> DataFrame:
         return step.read(self.totals).where(step.is_due("window_end")).withColumn("average", averages.mean())

@@ -1,7 +1,8 @@
 """Tables with one current row per symbol.
 
 Their state grows only with the number of symbols, so it lives in Spark's state store, and each
-batch upserts the symbols that it changed.
+batch upserts the symbols that it changed. The store is RocksDB: the state stays off the heap, within
+a fixed amount of memory per executor, and a batch checkpoints only the rows that it changed.
 """
 
 from __future__ import annotations
@@ -19,9 +20,17 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+OFF_HEAP_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 class _BoardJob(BatchJob):
     output_mode = "update"
+    query_settings = OFF_HEAP_STATE
     schema: str
 
     def __init__(self, spark: SparkSession, source: Topic, path: str, settings: JobSettings):

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import threading
-import uuid
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from concurrent.futures import Future, wait
+from collections.abc import Callable, Mapping
+from concurrent.futures import wait
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark import InheritableThread
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import SECOND
-from tickloom.session import adopt
+from tickloom.session import adopt, defaults
 from tickloom.sources.folders import Folder
 from tickloom.sources.keyed_table import KeyedTable, Merge
 from tickloom.sources.scratch import scratch_scope
+from tickloom.streaming.shutdown import POLL_SECONDS, Run, StopReport, stop_together
+
+# A query copies its session's settings as it starts, so only one may be starting at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -31,10 +35,11 @@ class JobSettings:
             A job that is started again with the same home resumes where it stopped.
         drain: Process what is there and end, instead of running a batch every ``interval``.
         lateness: Microseconds for which a result is held back, so slow partitions can catch up.
-        hold_open: Even at the end of a drain, leave open windows for the next run. Use it to drain
-            a topic that is still being written. A job that is stopped always leaves them.
-        stop_seconds: How long a stop may take to end the query and flush. What it then has not
-            published is published by the next run.
+        hold_open: Let only the feed's own times close a window, neither the clock nor the end of a
+            drain. Use it to replay a recorded feed, or to drain a topic that is still being written.
+        flush_seconds: How long a stop may spend on what has arrived and on publishing what is due.
+        close_seconds: How long it may then take to cancel what is still running.
+        clock: Tells the present in epoch seconds.
     """
 
     home: str
@@ -42,44 +47,42 @@ class JobSettings:
     interval: str = "5 seconds"
     lateness: int = 5 * SECOND
     hold_open: bool = False
-    stop_seconds: float = 60
+    flush_seconds: float = 10
+    close_seconds: float = 10
+    clock: Callable[[], float] = time.time
 
     def path(self, name: str) -> str:
         return f"{self.home}/{name}"
 
-    def stage(self, name: str) -> JobSettings:
+    def stage(self, name: str, **changes) -> JobSettings:
         """The settings of one of several jobs that run together."""
-        return replace(self, home=self.path(name))
-
+        return replace(self, home=self.path(name), **changes)
 
-def within(spark: SparkSession, seconds: float, action: Callable[[], object]) -> None:
-    """Run ``action``. After ``seconds``, cancel the Spark jobs that it runs and raise ``TimeoutError``."""
-    tag, outcome = uuid.uuid4().hex, Future()
+    def now(self) -> int:
+        """The present in epoch microseconds."""
+        return round(self.clock() * SECOND)
 
-    def run() -> None:
-        spark.sparkContext.addJobTag(tag)
-        try:
-            outcome.set_result(action())
-        except Exception as error:
-            outcome.set_exception(error)
 
-    InheritableThread(run, session=spark, daemon=True).start()
-    if not wait([outcome], seconds).done:
-        spark.sparkContext.cancelJobsWithTag(tag)
-        raise TimeoutError(f"gave up after {seconds} seconds; the next run resumes from the checkpoint")
-    outcome.result()
+class Job(ABC):
+    """One streaming query with its checkpoint.
 
+    A live job runs a batch every interval, and a heartbeat tells it whenever its source has nothing
+    new. A stop turns it into a last drain, which takes in what has arrived without waiting for a trigger.
+    """
 
-class Job(ABC):
-    """One streaming query with its checkpoint."""
+    # Session settings for this job's query alone. Those that the session's owner has set prevail.
+    query_settings: Mapping[str, str] = {}
+    # A job that only the clock drives has nothing to take in at a stop.
+    has_input = True
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self.spark = adopt(spark)
         self.settings = settings
         self.query: StreamingQuery | None = None
-        self._was_stopped = False
-        # One thread may be waiting for the job while another stops it.
-        self._flushing = threading.Lock()
+        self.current_run: Run | None = None
+        self._state_tables: list[KeyedTable] = []
+        # Batches and the heartbeat write the same tables.
+        self._writing = threading.Lock()
 
     @property
     def id(self) -> str:
@@ -92,52 +95,54 @@ class Job(ABC):
     def writer(self) -> DataStreamWriter:
         """The query up to its sink."""
 
-    def flush(self) -> None:
-        """Publish what is being held back. Called whenever the query has ended without failing."""
+    def open(self, resources: ExitStack) -> None:
+        """Prepare a run. What is put into ``resources`` is released at its end, however that comes."""
+        for table in self._state_tables:
+            resources.enter_context(table.as_only_writer())
 
-    def start(self) -> Self:
-        trigger = {"availableNow": True} if self.settings.drain else {"processingTime": self.settings.interval}
-        writer = self.writer().option("checkpointLocation", self.settings.path("checkpoint"))
-        self.query, self._was_stopped = writer.trigger(**trigger).start(), False
+    def on_caught_up(self, now: int) -> None:
+        """Called in a live job: all that reached the source by epoch microsecond ``now`` is processed."""
+
+    def flush(self) -> None:
+        """Publish what is being held back. Called when a drain or a stop has taken in all input."""
+
+    def start(self, after: Job | None = None) -> Self:
+        """Start in the background. If the job ``after`` writes the source, a drain or a stop waits for its end."""
+        if self.is_running():
+            raise RuntimeError(f"the job at {self.settings.home} is still running")
+        feeder = after and after.current_run
+        with ExitStack() as opening, self._writing:
+            self.open(opening)
+            if not self.settings.drain:
+                self._launch(processingTime=self.settings.interval)
+            resources, name = opening.pop_all(), self.settings.home.rstrip("/").rpartition("/")[2]
+            self.current_run = Run(self.spark, name, lambda run: self._see_through(run, feeder, resources))
         return self
 
     def is_running(self) -> bool:
-        return self.query is not None and self.query.isActive
+        return self.current_run is not None and not self.current_run.outcome.done()
 
-    def was_cut_short(self) -> bool:
-        """Whether the last run was stopped, rather than coming to the end of its input."""
-        return self._was_stopped
+    def has_failed(self) -> bool:
+        return self.current_run is not None and not self.is_running() and bool(self.current_run.outcome.exception())
 
     def catch_up(self) -> Self:
-        """Block until everything that is in the source now has been processed."""
+        """Block until a live job has processed everything that is in the source now."""
         self.query.processAllAvailable()
         return self
 
     def wait(self) -> Self:
-        """Block until the query ends, then flush. Raises the query's error if it failed."""
-        try:
-            self.query.awaitTermination()
-        except StreamingQueryException:
-            if not self._was_stopped:
-                raise
-        with self._flushing:
-            self.flush()
+        """Block until the job has ended and flushed. Raises its error if it failed."""
+        if self.current_run:
+            self.current_run.outcome.result()
         return self
 
-    def stop(self) -> Self:
-        """End the query and flush, or raise ``TimeoutError`` after ``settings.stop_seconds``.
-
-        A batch that this cuts short is no failure; the next start repeats it.
-        """
-
-        def end() -> None:
-            if self.is_running():
-                self._was_stopped = True
-                self.query.stop()
+    def stop(self) -> StopReport:
+        """Flush and close within the settings' two limits. Raises the job's error if it failed."""
+        runs = [self.current_run] if self.current_run else []
+        report = stop_together(runs, self.settings.flush_seconds, self.settings.close_seconds)
+        if self.has_failed():
             self.wait()
-
-        within(self.spark, self.settings.stop_seconds, end)
-        return self
+        return report
 
     def run(self) -> Self:
         return self.start().wait()
@@ -147,7 +152,72 @@ class Job(ABC):
 
     def state_table(self, name: str, schema: str, merge: Merge, time_column: str | None = None) -> KeyedTable:
         """A table in the job's home, which lives and is reset together with the checkpoint."""
-        return KeyedTable(self.spark, self.settings.path(name), schema, merge, time_column)
+        self._state_tables.append(KeyedTable(self.spark, self.settings.path(name), schema, merge, time_column))
+        return self._state_tables[-1]
+
+    def _launch(self, **trigger) -> StreamingQuery:
+        writer = self.writer().option("checkpointLocation", self.settings.path("checkpoint")).trigger(**trigger)
+        with _STARTING, defaults(self.spark, self.query_settings):
+            self.query = writer.start()
+        return self.query
+
+    def _see_through(self, run: Run, feeder: Run | None, resources: ExitStack) -> None:
+        is_live = not self.settings.drain
+        with resources, scratch_scope():
+            if is_live and not self._serve(run):
+                return
+            # The end of a drain closes all windows, so it must not take a broken-off input for a whole one.
+            is_broken_off = feeder and (feeder.outcome.exception() or feeder.abandoned.is_set())
+            if run.abandoned.is_set() or (is_broken_off and not is_live):
+                return
+            now = self.settings.now()
+            if (self.has_input or not is_live) and not self._drain(run):
+                return
+            if is_live:
+                self.on_caught_up(now)
+            self.flush()
+
+    def _serve(self, run: Run) -> bool:
+        """Attend to the live query until it ends. Returns whether a stop ended it."""
+        query = self.query
+        heartbeat = run.spawn(lambda: self._beat(query))
+        while not run.stopping.wait(POLL_SECONDS) and not heartbeat.done():
+            pass
+        # Let the batch in flight commit; the next one, if it has just begun, is simply repeated.
+        last_batch = _last_trigger(query)
+        while query.isActive and query.status["isTriggerActive"] and _last_trigger(query) == last_batch:
+            if run.abandoned.wait(POLL_SECONDS):
+                break
+        failure = query.exception()
+        query.stop()
+        wait([heartbeat])
+        if failure:
+            raise failure
+        with suppress(StreamingQueryException):
+            heartbeat.result()
+        return run.stopping.is_set()
+
+    def _beat(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            # This returns as soon as a trigger finds nothing new, and never during a backlog.
+            query.processAllAvailable()
+            now = self.settings.now()
+            with self._writing, scratch_scope():
+                if query.isActive:
+                    self.on_caught_up(now)
+
+    def _drain(self, run: Run) -> bool:
+        """Process what the source holds now. Returns whether that was seen to its end."""
+        query = self._launch(availableNow=True)
+        while not query.awaitTermination(POLL_SECONDS):
+            if run.abandoned.is_set():
+                query.stop()
+        return not run.abandoned.is_set()
+
+
+def _last_trigger(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress and progress.timestamp
 
 
 class BatchJob(Job):
@@ -165,43 +235,58 @@ class BatchJob(Job):
 
     def writer(self) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                self.process(batch, f"{self.id}_{batch_id}")
+            with self._writing, scratch_scope():
+                self.process(batch, batch_label(self.id, batch_id))
 
         return self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle)
 
 
+def batch_label(job_id: str, batch_id: int) -> str:
+    return f"{job_id}_{batch_id}"
+
+
 class JobGroup:
-    """Jobs that start together but keep their own checkpoints, so none waits for another."""
+    """Jobs that start and stop together but keep their own checkpoints.
 
-    def __init__(self, jobs: Sequence[Job]):
-        self.jobs = jobs
+    ``feeders`` names for each job the earlier one that writes its source, or None. Live jobs never
+    wait for each other. A drain or a stop passes from the sources down, with branches side by side.
+    """
+
+    def __init__(self, feeders: Mapping[Job, Job | None], settings: JobSettings):
+        self.feeders = feeders
+        self.jobs = list(feeders)
+        self.settings = settings
 
     def start(self) -> Self:
-        for job in self.jobs:
-            job.start()
+        try:
+            for job, feeder in self.feeders.items():
+                job.start(after=feeder)
+        except Exception:
+            self.stop()
+            raise
         return self
 
     def is_running(self) -> bool:
         return any(job.is_running() for job in self.jobs)
 
     def wait(self) -> Self:
-        return self._each(Job.wait)
+        """Block until all jobs have ended. Raises the errors of those that failed."""
+        wait([run.outcome for run in self._runs()])
+        self._raise_failures()
+        return self
 
-    def stop(self) -> Self:
-        return self._each(Job.stop)
+    def stop(self) -> StopReport:
+        """Flush and close all jobs within the settings' two limits, which they share."""
+        report = stop_together(self._runs(), self.settings.flush_seconds, self.settings.close_seconds)
+        self._raise_failures()
+        return report
 
     def run(self) -> Self:
         return self.start().wait()
 
-    def _each(self, action: Callable[[Job], Job]) -> Self:
-        """Apply an action to every job, even if some fail."""
-        errors = []
-        for job in self.jobs:
-            try:
-                action(job)
-            except Exception as error:
-                errors.append(error)
-        if errors:
-            raise ExceptionGroup("streaming jobs failed", errors)
-        return self
+    def _runs(self) -> list[Run]:
+        return [job.current_run for job in self.jobs if job.current_run]
+
+    def _raise_failures(self) -> None:
+        if errors := [job.current_run.outcome.exception() for job in self.jobs if job.has_failed()]:
+            raise BaseExceptionGroup("streaming jobs failed", errors)

@@ -15,6 +15,8 @@ from tickloom.streaming.job import BatchJob, JobSettings
 class LoadTestJob(BatchJob):
     """Publishes ``per_second`` random quotes a second, for the ``symbols`` in turn."""
 
+    has_input = False
+
     def __init__(
         self,
         spark: SparkSession,

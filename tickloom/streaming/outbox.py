@@ -4,6 +4,9 @@ A job keeps its totals in a keyed table, and the outbox tracks how far they have
 Results first become a commit of the outbox, whose label records that position, and only then go
 to the topic. After a failure the last commit is delivered again under the same label.
 
+A window closes ``lateness`` after its end. A busy feed shows that by its own times. When the feed
+falls silent the clock decides, but only once the source is caught up, so a backlog is never cut short.
+
 A row that comes after its window was published is not dropped: the window is published once more,
 with its corrected value. ``charts.standing_points`` reads a topic with such corrections applied.
 """
@@ -22,8 +25,9 @@ from tickloom.sources.keyed_table import REVISION, KeyedTable, Part
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import Job
 
-# The start of the year 1000, in epoch microseconds.
+# The start of the year 1000, and a time after all others, in epoch microseconds.
 _LONG_AGO = -30_610_224_000 * times.SECOND
+_FAR_AHEAD = 1 << 64
 
 
 class Position(NamedTuple):
@@ -68,12 +72,23 @@ class Step(NamedTuple):
         return state.read(state.parts(since=times.day_of(since)), where=in_range)
 
 
+class _Backlog(NamedTuple):
+    """The rows of a state's ``revision`` with results beyond ``start``, and how far they show the feed to be."""
+
+    start: Position
+    revision: int
+    earliest: int | None
+    latest: int | None
+    progress: int | None
+
+
 @dataclass
 class Outbox:
-    """Records the ``results`` of each step in ``sent``, and publishes the ``message`` of each row.
+    """Records the ``results`` of each step in ``sent``, and publishes their ``messages``.
 
     A row of ``state`` sums up the ``window`` microseconds before its time, and affects results for
-    up to ``reach`` microseconds after it.
+    up to ``reach`` microseconds after it. The aggregate ``progress`` tells from the state's unpublished
+    rows how far the feed has got; by default it is their latest time.
     """
 
     job: Job
@@ -81,15 +96,25 @@ class Outbox:
     sent: KeyedTable
     topic: Topic
     results: Callable[[Step], DataFrame]
-    message: Column
+    messages: Callable[[DataFrame], DataFrame]
     window: int = 0
     reach: int = 0
+    progress: Column | None = None
     _is_delivered: bool = field(default=False, init=False)
+    _backlog: _Backlog | None = field(default=None, init=False)
+
+    def after_batch(self, reached: int | None = None) -> None:
+        """Publish what the feed has passed, which may have ``reached`` a later time than its usable rows.
 
-    def after_batch(self) -> None:
-        """Publish what has closed. A backlog may be in any order, so draining one waits for its end."""
+        A backlog may be in any order, so draining one waits for its end.
+        """
         if not self.job.settings.drain:
-            self._publish_closed()
+            self._publish(reached)
+
+    def on_caught_up(self, now: int) -> None:
+        """Publish what the clock has passed. While nothing is due, this runs no Spark job."""
+        if not self.job.settings.hold_open:
+            self._publish(now)
 
     def flush(self) -> None:
         """Publish what has closed. Only the end of a drain closes every window.
@@ -97,42 +122,57 @@ class Outbox:
         A window that is open at a stop stays in the state, so the next run publishes it once and whole.
         """
         settings = self.job.settings
-        if settings.drain and self.job.was_cut_short():
-            self._deliver()
-        elif settings.drain and not settings.hold_open:
-            self._publish(ahead=self.reach)
-        else:
-            self._publish_closed()
+        self._publish(_FAR_AHEAD if settings.drain and not settings.hold_open else None)
 
-    def _publish_closed(self) -> None:
-        # The feed is only known to have reached the start of its latest window.
-        self._publish(ahead=-self.window - self.job.settings.lateness)
-
-    def _publish(self, ahead: int) -> None:
-        """Publish results up to ``ahead`` microseconds after the latest time in the state."""
+    def _publish(self, reached: int | None) -> None:
         if not self._is_delivered:
             self._deliver()
-        if step := self._next_step(ahead):
+        if step := self._next_step(reached):
             self._is_delivered = False
             self.sent.upsert(self.results(step), step.end.label, merged=True)
             self._deliver()
 
-    def _next_step(self, ahead: int) -> Step | None:
-        start, last_commit = Position.of(self.sent), self.state.last_upsert()
-        if not last_commit:
-            return None
-        time = self.state.time_column
-        # Rows within reach of the closed time still have unpublished results.
-        settled = start._replace(closed=start.closed - self.reach)
-        open_rows = self.state.read_unmerged(settled.parts_beyond(self.state)).where(~settled.covers(time))
-        earliest, latest = open_rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    def _next_step(self, reached: int | None) -> Step | None:
+        start, revision, earliest, latest, progress = self._current_backlog()
         if earliest is None:
             return None
-        end = Position(last_commit.last, max(start.closed, latest + ahead))
+        # The state only shows the feed to have reached the start of its latest window.
+        known = [_LONG_AGO, reached, None if progress is None else progress - self.window]
+        closed = min(max(time for time in known if time is not None) - self.job.settings.lateness, latest + self.reach)
+        end = Position(revision, max(start.closed, closed - closed % (self.window or 1)))
         return Step(start, end, earliest) if end != start and earliest <= end.closed else None
 
+    def _current_backlog(self) -> _Backlog:
+        start, last_commit = Position.of(self.sent), self.state.last_upsert()
+        if not last_commit:
+            return _Backlog(start, 0, None, None, None)
+        if self._backlog is None or (self._backlog.start, self._backlog.revision) != (start, last_commit.last):
+            time = self.state.time_column
+            # Rows within reach of the closed time still have unpublished results.
+            settled = start._replace(closed=start.closed - self.reach)
+            open_rows = self.state.read_unmerged(settled.parts_beyond(self.state)).where(~settled.covers(time))
+            bounds = F.min(time), F.max(time), F.max(time) if self.progress is None else self.progress
+            self._backlog = _Backlog(start, last_commit.last, *open_rows.agg(*map(F.unix_micros, bounds)).first())
+        return self._backlog
+
     def _deliver(self) -> None:
         if commit := self.sent.last_upsert():
-            messages = self.sent.rows_of(commit).select(self.message.alias("payload"))
-            self.topic.publish(messages, f"{self.job.id}_{commit.label}")
+            self.topic.publish(self.messages(self.sent.rows_of(commit)), f"{self.job.id}_{commit.label}")
         self._is_delivered = True
+
+
+def with_payload(payload: Column) -> Callable[[DataFrame], DataFrame]:
+    """The usual ``messages`` of an outbox: one for each result."""
+    return lambda results: results.select(payload.alias("payload"))
+
+
+class Publishing:
+    """Mixed into a job whose results leave through its ``outbox``."""
+
+    outbox: Outbox
+
+    def on_caught_up(self, now: int) -> None:
+        self.outbox.on_caught_up(now)
+
+    def flush(self) -> None:
+        self.outbox.flush()

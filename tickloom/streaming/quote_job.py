@@ -2,37 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickloom import schemas
 from tickloom.sources.quote_loads import screened
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
-
-log = logging.getLogger(__name__)
-
-
-class BatchReport(NamedTuple):
-    label: str
-    messages: int
-    rejected: int
-    mean_price: float | None
-
-
-def log_report(report: BatchReport) -> None:
-    log.info("batch %s: %d messages, %d rejected, mean price %s", *report)
+from tickloom.streaming.monitor import BatchMonitor, BatchReport, log_report
 
 
 class QuoteJob(BatchJob):
     """Decodes each batch once, sets its bad messages aside and passes it on.
 
-    With ``strict`` a bad message fails the job instead. ``on_batch`` gets each batch's report.
+    With ``strict`` a bad message fails the job instead. ``on_batch`` gets each batch's report once
+    the batch is committed, on a thread of Spark's.
     """
 
     # Whether a message also needs a symbol and a trade time.
@@ -50,8 +37,10 @@ class QuoteJob(BatchJob):
         super().__init__(spark, settings)
         self.source = source
         self.strict = strict
-        self.on_batch = on_batch
+        self.monitor = BatchMonitor(on_batch)
         self.quarantine = self.side_output("quarantine")
+        # Of the batch at hand, rejects included, in epoch microseconds.
+        self.last_arrival: int | None = None
 
     @abstractmethod
     def process_checked(self, checked: DataFrame, label: str) -> None:
@@ -61,17 +50,21 @@ class QuoteJob(BatchJob):
         """What the job needs of each checked message."""
         return ["symbol", "price"]
 
+    def open(self, resources: ExitStack) -> None:
+        super().open(resources)
+        resources.enter_context(self.monitor.listening(self.spark))
+
     def stream(self) -> DataFrame:
         return self.source.stream(self.spark)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        policy = {"for_storage": self.for_storage, "strict": self.strict}
-        with screened(batch, self.quarantine, label, self.columns(), **policy) as checked:
-            mean_price = F.avg(F.when(F.col("reason").isNull(), F.col("price")))
-            report = BatchReport(label, *checked.agg(F.count("*"), F.count("reason"), mean_price).first())
-            if report.messages:
+        policy, tally = {"for_storage": self.for_storage, "strict": self.strict}, Observation()
+        with screened(batch, self.quarantine, label, self.columns(), tally=tally, **policy) as checked:
+            seen = tally.get
+            self.last_arrival = seen.pop("last_arrival")
+            if seen["messages"]:
                 self.process_checked(checked, label)
-        self.on_batch(report)
+        self.monitor.expect(BatchReport(label, **seen))
 
     def rejects(self) -> DataFrame:
         """The quarantined messages, with their reason and their original bytes."""

@@ -15,7 +15,7 @@ from tickloom.sources.keyed_table import REVISION, KeyedTable, combine, keep_all
 from tickloom.sources.scratch import materialize
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
-from tickloom.streaming.outbox import Outbox, Position, Step
+from tickloom.streaming.outbox import Outbox, Position, Publishing, Step, with_payload
 
 _WINDOW_KEY = ("symbol", "window_end")
 _PANE = "symbol string, window_end timestamp, n bigint, price_sum double, low_price double, high_price double"
@@ -25,7 +25,7 @@ _TICK = "source_partition bigint, seq bigint, symbol string, arrival_ts timestam
 _ALERT = f"{_TICK}, previous_price double, price_ratio double, withdrawn boolean"
 
 
-class SlidingAverageJob(BatchJob):
+class SlidingAverageJob(Publishing, BatchJob):
     """Publishes every 5 seconds each symbol's mean, low and high over the last ``length``.
 
     The state holds 5-second panes. A window is put together from its panes when it is due.
@@ -44,7 +44,7 @@ class SlidingAverageJob(BatchJob):
             sent=self.sent,
             topic=target,
             results=self._due_windows,
-            message=_message("window_end", "symbol", "average", "low_price", "high_price"),
+            messages=with_payload(_message("window_end", "symbol", "average", "low_price", "high_price")),
             window=AVERAGE_WINDOW,
             reach=length - AVERAGE_WINDOW,
         )
@@ -62,9 +62,6 @@ class SlidingAverageJob(BatchJob):
         self.panes.upsert(rows, label)
         self.outbox.after_batch()
 
-    def flush(self) -> None:
-        self.outbox.flush()
-
     def published(self) -> DataFrame:
         """Every published window, with its latest values."""
         return self.sent.read().drop(REVISION)
@@ -74,7 +71,7 @@ class SlidingAverageJob(BatchJob):
         return self.panes.merge(panes).where(step.is_due("window_end")).withColumn("average", averages.mean())
 
 
-class PriceJumpJob(BatchJob):
+class PriceJumpJob(Publishing, BatchJob):
     """Publishes an alert for every tick that is 5% or more away from its symbol's tick before.
 
     Ticks are judged once the feed has moved past them, against each symbol's last judged tick. A
@@ -91,7 +88,7 @@ class PriceJumpJob(BatchJob):
         self.day_edges = self.state_table("day_edges", _TICK, _first_and_last_of_day)
         self.sent = self.state_table("sent", _ALERT, last_wins(OFFSET), "arrival_ts")
         message = _message("arrival_ts", *OFFSET, "symbol", "price", "previous_price", "price_ratio", "withdrawn")
-        self.outbox = Outbox(self, self.log, self.sent, target, self._due_alerts, message)
+        self.outbox = Outbox(self, self.log, self.sent, target, self._due_alerts, with_payload(message))
 
     def stream(self) -> DataFrame:
         return ticks.priced(self.source.stream(self.spark))
@@ -100,9 +97,6 @@ class PriceJumpJob(BatchJob):
         self.log.upsert(batch, label)
         self.outbox.after_batch()
 
-    def flush(self) -> None:
-        self.outbox.flush()
-
     def published(self) -> DataFrame:
         """The alerts that stand."""
         return self.sent.read().where(~F.col("withdrawn")).drop("withdrawn", REVISION)
