@@ -11,14 +11,15 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import START, Feed, assert_rows, at, frame, published, quote, rows_of
+from tests.support import START, Feed, assert_rows, at, frame, live_settings, published, quote, rows_of, wait_until
 from tickloom import schemas
+from tickloom.functions.times import to_micros
 from tickloom.sources.channels import ClientChannels, FolderChannels, TopicAsChannel, open_channels, open_subscription
 from tickloom.sources.command_log import CommandLog
 from tickloom.sources.folders import Folder
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic
-from tickloom.streaming.boards import WatchlistJob
+from tickloom.streaming.boards import QuoteBoardJob, WatchlistJob
 from tickloom.streaming.dashboard import DashboardJob
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.load_test import LoadTestJob
@@ -36,7 +37,7 @@ def drain(tmp_path):
 
 @pytest.fixture
 def live(drain):
-    return replace(drain, drain=False, interval="200 milliseconds")
+    return live_settings(drain.home, interval="200 milliseconds")
 
 
 @pytest.fixture
@@ -44,13 +45,6 @@ def target(tmp_path):
     return FolderTopic(str(tmp_path / "target"))
 
 
-def wait_until(condition, seconds=90):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.5)
-
-
 def test_replayed_polls_publish_each_round_once(spark, target, tmp_path):
     log = [(0, at(1), "A", "ADD"), (1, at(1), "", "ADD"), (2, at(4), "A", "REMOVE")]
     commands = frame(spark, log, schemas.COMMANDS)
@@ -83,7 +77,7 @@ def test_live_poller_skips_only_the_symbol_that_fails(spark, target, live, tmp_p
     log = CommandLog(spark, str(tmp_path / "commands"))
     log.add(["A", "DOWN", "GONE"])
     log.remove(["GONE"])
-    job = LivePollJob(spark, log, fetch, target, live).start()
+    job = LivePollJob(spark, log, fetch, target, replace(live, clock=time.time), fetch_seconds=60).start()
     wait_until(lambda: len(published(spark, target)) >= 2)
     job.stop()
     assert {message[0]["StockSymbol"] for message in published(spark, target)} == {"A"}
@@ -97,7 +91,7 @@ def test_a_round_reads_neither_the_ledger_nor_old_commands_and_notes_skipped_rou
     job.commands.read = lambda appends: commands_read.append(len(appends)) or log.read(appends)
 
     def poll(second):
-        job.process(frame(spark, [(at(second + 0.3),)], "timestamp timestamp"), "unused")
+        job.poll(to_micros(at(second)))
 
     with patch.object(job.ledger.table, "read", side_effect=AssertionError("a round read the ledger")):
         log.add(["A"])
@@ -222,6 +216,22 @@ def test_stateful_job_repeats_a_batch_that_was_not_committed(spark, drain, tmp_p
     assert_rows(make_job().run().read(), [("A", True, 5, START, 2)])
 
 
+def test_the_boards_keep_their_state_off_the_heap_and_checkpoint_only_changes(spark, drain, tmp_path):
+    commands, ticks = Feed(tmp_path / "commands", schemas.COMMANDS), Feed(tmp_path / "ticks", schemas.TICKS)
+    history = frame(spark, [], schemas.STORED_TICKS)
+    for seq in (5, 3):
+        commands.add([(seq, at(seq), "A", "ADD")])
+        ticks.add([(0, seq, at(seq), "A", float(seq), at(seq))])
+        watched = WatchlistJob(spark, commands.topic, f"{tmp_path}/watched", drain.stage("watched")).run()
+        board = QuoteBoardJob(spark, ticks.topic, history, f"{tmp_path}/board", drain.stage("board")).run()
+    assert_rows(watched.read().select("last_seq", "n_commands"), [(5, 2)])
+    assert_rows(board.read().select("price"), [(5.0,)])
+    for job in (watched, board):
+        assert "rocksdbGetCount" in job.query.lastProgress.stateOperators[0].customMetrics
+        assert any(Path(job.settings.home).rglob("2.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_archive_resumes_and_reads_by_day(spark, drain, tmp_path):
     feed, path = Feed(tmp_path / "quotes"), str(tmp_path / "archive")
     rows = [(0, 0, at(86_400), b"\xff"), (0, 1, START, None)]

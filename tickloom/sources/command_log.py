@@ -16,9 +16,9 @@ from tickloom.sources.topics import FolderTopic
 class CommandLog:
     """Adding and removing symbols only appends commands, so the watchlist survives restarts."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, must_exist: bool = False):
         self.spark = spark
-        self.topic = FolderTopic(path, schemas.COMMANDS)
+        self.topic = FolderTopic(path, schemas.COMMANDS, must_exist=must_exist)
 
     def add(self, symbols: Sequence[str]) -> DataFrame:
         """Watch ``symbols``, and return the whole watchlist."""

@@ -3,40 +3,64 @@
 from __future__ import annotations
 
 import json
+import math
+import threading
+import time
+from collections import Counter
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Given a symbol, returns its quotes as JSON text or as a list of dicts, and raises on failure.
 Fetch = Callable[[str], Any]
 
+# A task makes all its calls at once, so it gets about this many symbols.
+SYMBOLS_PER_TASK = 250
+# A call cannot be killed, only abandoned. A worker with this many hanging for one symbol makes no more.
+MAX_HANGING_CALLS = 16
+TIMED_OUT = "timeout"
 
-def fetch_quotes(symbols: DataFrame, fetch: Fetch, round_ts: Column, threads: int = 16) -> DataFrame:
-    """Call ``fetch`` once per symbol, on the executors, and return the replies.
 
-    A call that raises gives a reply without a status and with the error as its payload, so it
-    costs only that symbol that round. Each task keeps ``threads`` calls in flight.
+def dealt_out(symbols: DataFrame) -> DataFrame:
+    """The symbols in as many partitions as :func:`fetch_quotes` needs. Each takes a core for a round."""
+    return symbols.select("symbol").repartition(max(1, math.ceil(symbols.count() / SYMBOLS_PER_TASK)), "symbol")
+
+
+def fetch_quotes(symbols: DataFrame, fetch: Fetch, round_ts: Column, seconds: float = 1.0) -> DataFrame:
+    """Call ``fetch`` once for each of the :func:`dealt_out` symbols, on the executors, and return the replies.
+
+    Every call has a thread of its own, so none queues behind another. One that raises gives a reply
+    without a status and with the error as its payload. One that has not returned after ``seconds`` is
+    abandoned, and its payload is ``TIMED_OUT``. Either costs only that symbol that round.
     """
 
-    def ask(symbol: str) -> tuple[int | None, str | None]:
-        try:
-            quotes = fetch(symbol)
-            return 200, quotes if quotes is None or isinstance(quotes, str) else json.dumps(quotes)
-        except Exception as error:
-            return None, repr(error)
-
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                answers = pd.DataFrame(pool.map(ask, batch.symbol), columns=["http_status", "payload"])
-                yield answers.astype({"http_status": "Int32"}).assign(symbol=batch.symbol.to_numpy())
-
-    spread = symbols.select("symbol").repartition(symbols.sparkSession.sparkContext.defaultParallelism, "symbol")
-    replies = spread.mapInPandas(ask_all, "symbol string, http_status int, payload string")
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, answers = [symbol for batch in batches for symbol in batch["symbol"].to_pylist()], {}
+
+        def ask(symbol: str) -> None:
+            try:
+                quotes = fetch(symbol)
+                answers[symbol] = 200, quotes if quotes is None or isinstance(quotes, str) else json.dumps(quotes)
+            except Exception as error:
+                answers[symbol] = None, repr(error)
+
+        hanging = Counter(thread.name for thread in threading.enumerate())
+        calls = [threading.Thread(target=ask, args=[symbol], name=f"fetch {symbol}", daemon=True) for symbol in wanted]
+        calls = [call for call in calls if hanging[call.name] < MAX_HANGING_CALLS]
+        for call in calls:
+            call.start()
+        deadline = time.monotonic() + seconds
+        for call in calls:
+            call.join(max(0.0, deadline - time.monotonic()))
+        if wanted:
+            statuses, payloads = zip(*(answers.get(symbol, (None, TIMED_OUT)) for symbol in wanted))
+            columns = pa.array(wanted, pa.string()), pa.array(statuses, pa.int32()), pa.array(payloads, pa.string())
+            yield pa.record_batch(list(columns), ["symbol", "http_status", "payload"])
+
+    replies = symbols.select("symbol").mapInArrow(ask_all, "symbol string, http_status int, payload string")
     return replies.select(
         F.xxhash64("symbol", round_ts).alias("reply_id"), "symbol", round_ts.alias("round_ts"), "http_status", "payload"
     )

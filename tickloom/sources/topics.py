@@ -15,7 +15,12 @@ from tickloom.sources.folders import Folder
 _ROW_BITS = 33
 
 
-class Topic(Protocol):
+class Producer(Protocol):
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Append each row's ``payload``. ``label`` names the write, so a retry can be told."""
+
+
+class Topic(Producer, Protocol):
     """An append-only log of messages with a partition, an offset and an arrival time."""
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -24,8 +29,8 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a streaming DataFrame."""
 
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Append each row's ``payload``. ``label`` names the write, so a retry can be told."""
+    def sole_producer(self) -> Producer:
+        """A producer that may count on being the only one for as long as it is used."""
 
 
 @dataclass(frozen=True)
@@ -61,24 +66,42 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """As a broker would, give offsets and an arrival time to messages that bring none."""
+        self.sole_producer().publish(messages, label)
+
+    def sole_producer(self) -> Producer:
+        return _FolderProducer(self.path)
+
+    def _folder(self, spark: SparkSession) -> Folder:
+        folder = Folder(spark, self.path)
+        if self.must_exist and not folder.exists():
+            raise FileNotFoundError(f"there is no topic at {self.path}")
+        return folder
+
+
+@dataclass
+class _FolderProducer:
+    """Lists its topic's folder once, and from then on counts its own writes."""
+
+    path: str
+    writes: int | None = None
+
+    def publish(self, messages: DataFrame, label: str) -> None:
         folder = Folder(messages.sparkSession, self.path)
+        self.writes = folder.count() if self.writes is None else self.writes + 1
         row_number = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         assigned = {
             "source_partition": F.spark_partition_id().cast("bigint"),
-            "seq": row_number + (folder.count() << _ROW_BITS),
+            "seq": row_number + (self.writes << _ROW_BITS),
             "arrival_ts": F.current_timestamp(),
         }
         header = [
             F.col(name) if name in messages.columns else default.alias(name)
             for name, default in assigned.items()
         ]
-        folder.write_once(label, messages.select(*header, "payload"))
-
-    def _folder(self, spark: SparkSession) -> Folder:
-        folder = Folder(spark, self.path)
-        if self.must_exist and not folder.exists():
-            raise FileNotFoundError(f"there is no topic at {self.path}")
-        return folder
+        # Only a write that adds a folder uses up its offsets; after any other, count again.
+        writes, self.writes = self.writes, None
+        if folder.write_once(label, messages.select(*header, "payload")):
+            self.writes = writes
 
 
 @dataclass(frozen=True)
@@ -103,6 +126,9 @@ class KafkaTopic:
         records = messages.select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**self.sink_options()).save()
 
+    def sole_producer(self) -> Producer:
+        return self
+
     def source_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.brokers,

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import deque
+from collections.abc import Iterator
+from concurrent.futures import Future, wait
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +21,14 @@ from tickloom.operators.subscriptions import while_subscribed
 from tickloom.sources.command_log import CommandLog
 from tickloom.sources.folders import Folder
 from tickloom.sources.keyed_table import REVISION, KeyedTable, keep_all, last_wins
-from tickloom.sources.provider import Fetch, fetch_quotes
-from tickloom.sources.topics import Topic
+from tickloom.sources.provider import Fetch, dealt_out, fetch_quotes
+from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.sources.topics import Producer, Topic
 from tickloom.streaming.job import BatchJob, JobSettings
+from tickloom.streaming.outbox import Outbox, Publishing, Step
+
+# With this many rounds unfinished, the cluster is not keeping up, and the next is skipped.
+MAX_OPEN_ROUNDS = 4
 
 # A round has at most one successful fetch, with a null ``failure_id``, and any number of failures.
 _FETCH_KEY = ("symbol", "round_ts", "failure_id")
@@ -36,17 +45,22 @@ class PollLedger:
     def __init__(self, spark: SparkSession, home: str, target: Topic):
         self.table = KeyedTable(spark, f"{home}/fetches", f"{schemas.REPLIES}, failure_id bigint", keep_all, "round_ts")
         self.target = target
+        self._producer: Producer = target
         self._is_delivered = False
 
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """Keep the positions of ledger and topic in memory, so that a round lists neither folder."""
+        self._producer = self.target.sole_producer()
+        try:
+            with self.table.as_only_writer():
+                yield
+        finally:
+            self._producer = self.target
+
     def record(self, replies: DataFrame, label: str) -> None:
         """Record and publish those of the replies that the ledger does not have yet."""
-        fetches = (
-            replies.groupBy("symbol", "round_ts", _failure_id().alias("failure_id"))
-            .agg(F.min(F.struct("reply_id", "http_status", "payload")).alias("reply"))
-            .select(*_FETCH_KEY, "reply.*")
-        )
-        known = self.table.read().select(*_FETCH_KEY)
-        self._commit(join_null_safe(fetches, known, _FETCH_KEY, "left_anti"), label)
+        self._commit(_new_fetches(replies, self.table.read()), label)
 
     def record_round(self, moment: int, replies: DataFrame) -> None:
         """Record and publish the round at epoch microsecond ``moment``, without reading earlier rounds.
@@ -85,8 +99,7 @@ class PollLedger:
 
     def _deliver(self) -> None:
         if commit := self.table.last_upsert():
-            messages = _quotes(self.table.rows_of(commit)).select(F.col("round_ts").alias("arrival_ts"), "payload")
-            self.target.publish(messages, commit.label)
+            self._producer.publish(_messages(self.table.rows_of(commit)), commit.label)
         self._is_delivered = True
 
 
@@ -103,50 +116,156 @@ def replay_polls(commands: DataFrame, replies: DataFrame, target: Topic, home: s
     return ledger
 
 
+class ReplyStreamJob(Publishing, BatchJob):
+    """Publishes from a stream of the provider's replies those for symbols that were being watched.
+
+    A published quote cannot be called back, so a round waits until both the commands and the replies
+    have moved past it, or the clock has, or a drain ends. Either stream may thus run ahead of the other.
+    A reply or an ADD that comes later still has its rounds published, each once. A REMOVE that comes
+    later stops only the rounds that have not gone out.
+    """
+
+    def __init__(self, spark: SparkSession, commands: Topic, replies: Topic, target: Topic, settings: JobSettings):
+        super().__init__(spark, settings)
+        self.sources = commands, replies
+        self.commands = self.state_table("commands", schemas.COMMANDS, keep_all)
+        # Rows without a ``reply_id`` mark the first and the last time of each batch's commands.
+        self.replies = self.state_table("replies", schemas.REPLIES, keep_all, "round_ts")
+        self.ledger = PollLedger(spark, settings.home, target)
+        is_mark = F.col("reply_id").isNull()
+        last_command, last_reply = (F.max(F.when(kind, F.col("round_ts"))) for kind in (is_mark, ~is_mark))
+        slower = F.when(last_command <= last_reply, last_command).when(last_reply < last_command, last_reply)
+        self.outbox = Outbox(self, self.replies, self.ledger.table, target, self._due, _messages, progress=slower)
+
+    def stream(self) -> DataFrame:
+        return union_all(*(source.stream(self.spark) for source in self.sources))
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        batch, is_reply = batch.persist(), F.col("reply_id").isNotNull()
+        try:
+            new_commands = self.commands.rows_of(self.commands.upsert(batch.where(~is_reply), label))
+            marks = new_commands.select(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("round_ts"))
+            self.replies.upsert(union_all(batch.where(is_reply), marks).where(F.col("round_ts").isNotNull()), label)
+        finally:
+            batch.unpersist()
+        self.outbox.after_batch()
+
+    def rejected_commands(self) -> DataFrame:
+        """The invalid commands, with the reason."""
+        return watchlist.invalid_commands(self.commands.read().drop(REVISION))
+
+    def _due(self, step: Step) -> DataFrame:
+        subscriptions = watchlist.subscriptions(self.commands.read())
+        polled = while_subscribed(step.read(self.replies), subscriptions, time="round_ts")
+        return _new_fetches(polled, step.read(self.ledger.table))
+
+
 class LivePollJob(BatchJob):
-    """Calls ``fetch`` for every symbol that ``commands`` watch, in each batch.
+    """Calls ``fetch`` once a second for every symbol that ``commands`` watch.
 
-    Run it with an interval of one second. A provider only knows the present, so rounds that pass
-    while the job is down or busy cannot be made up; the ledger lists them as skipped. The watchlist
-    is kept as state, and only commands that are new to this run are read.
+    Run it with an interval of one second. A call that takes longer than ``fetch_seconds`` is abandoned
+    and recorded as a timeout. Rounds overlap, so one that waits that long does not make the next one
+    late; they are published in order. A provider only knows the present, so rounds that pass while the
+    job is down cannot be made up; the ledger lists them as skipped. The watchlist is kept as state, and
+    only commands that are new to this run are read.
     """
 
-    def __init__(self, spark: SparkSession, commands: CommandLog, fetch: Fetch, target: Topic, settings: JobSettings):
+    has_input = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        commands: CommandLog,
+        fetch: Fetch,
+        target: Topic,
+        settings: JobSettings,
+        fetch_seconds: float = 1.0,
+    ):
         super().__init__(spark, settings)
         self.commands = commands
         self.fetch = fetch
+        self.fetch_seconds = fetch_seconds
         self.ledger = PollLedger(spark, settings.home, target)
         self.last_commands = self.state_table("watchlist", schemas.COMMANDS, last_wins(["symbol"], ["seq"]))
         self._applied: set[str] = set()
         self._watched: DataFrame | None = None
+        self._open_rounds: deque[Future] = deque()
+        self._last_moment = 0
+
+    def open(self, resources: ExitStack) -> None:
+        super().open(resources)
+        resources.enter_context(self.ledger.as_only_writer())
+        resources.callback(self._forget_watchlist)
+        resources.callback(wait, self._open_rounds)
+        self._open_rounds.clear()
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
 
     def process(self, batch: DataFrame, label: str) -> None:
-        for (latest,) in batch.select(F.unix_seconds("timestamp")).tail(1):
-            moment = latest * times.SECOND
-            self.ledger.record_round(moment, fetch_quotes(self._watchlist(), self.fetch, times.instant(moment)))
+        while self._open_rounds and self._open_rounds[0].done():
+            self._open_rounds.popleft().result()
+        symbols = self._watchlist()
+        moment = self.settings.now() // times.SECOND * times.SECOND
+        if moment > self._last_moment and len(self._open_rounds) < MAX_OPEN_ROUNDS:
+            previous, self._last_moment = self._open_rounds[-1] if self._open_rounds else None, moment
+
+            def poll_apart() -> None:
+                # In the query's job group, a stop would cancel the round instead of flushing it.
+                self.spark.sparkContext.setJobGroup(label, "polling round")
+                self._poll(moment, symbols, previous)
+
+            self._open_rounds.append(self.current_run.spawn(poll_apart))
+
+    def poll(self, moment: int) -> None:
+        """Without starting the job, fetch and publish one round, dated epoch microsecond ``moment``."""
+        self._poll(moment, self._watchlist())
 
     def flush(self) -> None:
-        if self._watched is not None:
-            self._watched.unpersist()
+        for polling in self._open_rounds:
+            polling.result()
+
+    def _poll(self, moment: int, symbols: DataFrame, previous: Future | None = None) -> None:
+        with scratch_scope():
+            replies = materialize(fetch_quotes(symbols, self.fetch, times.instant(moment), self.fetch_seconds))
+            if previous:
+                previous.result()
+            self.ledger.record_round(moment, replies)
 
     def _watchlist(self) -> DataFrame:
         new = sorted(set(self.commands.appends()) - self._applied)
         if new:
             self.last_commands.upsert(watchlist.valid_commands(self.commands.read(new)), uuid.uuid4().hex)
             self._applied.update(new)
-        if new or self._watched is None:
-            self.flush()
-            self._watched = self.last_commands.read().where(F.col("op") == watchlist.ADD).select("symbol").persist()
+            self._forget_watchlist()
+        if self._watched is None:
+            self._watched = dealt_out(self.last_commands.read().where(F.col("op") == watchlist.ADD)).persist()
         return self._watched
 
+    def _forget_watchlist(self) -> None:
+        if self._watched is not None:
+            self._watched.unpersist()
+        self._watched = None
+
 
 def _failure_id() -> Column:
     return F.when(~is_successful_reply(), F.col("reply_id"))
 
 
+def _new_fetches(replies: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Each failure and each round's first success, unless it is ``recorded`` already."""
+    fetches = (
+        replies.groupBy("symbol", "round_ts", _failure_id().alias("failure_id"))
+        .agg(F.min(F.struct("reply_id", "http_status", "payload")).alias("reply"))
+        .select(*_FETCH_KEY, "reply.*")
+    )
+    return join_null_safe(fetches, recorded.select(*_FETCH_KEY), _FETCH_KEY, "left_anti")
+
+
 def _quotes(fetches: DataFrame) -> DataFrame:
     successes = fetches.where(F.col("failure_id").isNull())
     return successes.select("symbol", "round_ts", "reply_id", F.col("payload").cast("binary").alias("payload"))
+
+
+def _messages(fetches: DataFrame) -> DataFrame:
+    return _quotes(fetches).select(F.col("round_ts").alias("arrival_ts"), "payload")
