@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from itertools import groupby, islice
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic, open_topic
+from tickloom.schemas import OFFSET
+from tickloom.sources.folders import Folder
+from tickloom.sources.scratch import materialize
+from tickloom.sources.topics import FolderTopic, KafkaTopic, Producer, Topic, open_topic
 
 # Messages that go to a server in one round trip.
 MESSAGES_PER_TRIP = 1000
 
+# How far one attempt got in a source partition, and what stopped it there.
+_MARKS = "source_partition bigint, delivered_seq bigint, error string"
+
+
+class DeliveryError(ConnectionError):
+    """Raised when a server has refused a batch's messages on every attempt."""
+
 
 @dataclass(frozen=True)
 class FolderChannels:
@@ -26,8 +39,9 @@ class FolderChannels:
 
     path: str
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
+    def deliver(self, messages: DataFrame, label: str, marks: Folder) -> None:
+        """Add a batch in one step, which needs no ``marks``. Read by name, its files are in offset order."""
+        Folder(messages.sparkSession, self.path).write_once(label, messages.orderBy(*OFFSET))
 
     def subscription(self) -> FolderTopic:
         """All channels' messages, as a source for other jobs."""
@@ -50,22 +64,77 @@ class TopicAsChannel:
     def publish(self, messages: DataFrame, label: str) -> None:
         self.topic.publish(messages, label)
 
+    def sole_producer(self) -> Producer:
+        return self.topic.sole_producer()
+
 
 @dataclass(frozen=True)
 class ClientChannels:
     """A server reached through a client with ``pipeline()`` and ``close()``, as redis-py has them.
 
-    Every task opens its own client with ``connect``. Delivery is at-least-once: a batch that
-    fails midway is sent again. A null payload cannot be sent and goes out empty.
+    A source partition is sent by one task, in offset order, through a client that the task opens with
+    ``connect``. Order makes that serial, so a topic's partitions set the relay's parallelism; a task
+    sorts on disk and holds one round trip at a time. A null payload cannot be sent and goes out empty.
+
+    A partition that fails does not hold up the others. The last offset that each delivered is saved as
+    its high-water mark, and the next attempt, or the next run, sends only what lies beyond. Delivery is
+    still at-least-once: a round trip that fails is sent again whole, and so is a lost executor's share.
     """
 
     connect: Callable[[], Any]
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        def send(batch: DataFrame, _: int) -> None:
-            batch.select("channel", "payload").foreachPartition(partial(_publish_all, self.connect))
-
-        return messages.writeStream.foreachBatch(send)
+    attempts: int = 3
+    # Doubled after each attempt.
+    pause_seconds: float = 0.5
+    messages_per_trip: int = MESSAGES_PER_TRIP
+
+    def deliver(self, messages: DataFrame, label: str, marks: Folder) -> None:
+        """Send a batch. Its marks hold for it alone, so a low offset that comes in a later batch is not lost."""
+        marks = marks / label
+        for attempt in range(self.attempts):
+            time.sleep(attempt and self.pause_seconds * 2 ** (attempt - 1))
+            reached = materialize(self._send(_beyond(messages, marks)))
+            failure = reached.where(F.col("error").isNotNull()).first()
+            if failure or marks.exists():
+                marks.write_once(f"attempt_{marks.count()}", reached)
+            if not failure:
+                return
+        raise DeliveryError(f"partition {failure.source_partition} failed {self.attempts} times: {failure.error}")
+
+    def _send(self, messages: DataFrame) -> DataFrame:
+        """The marks that sending the messages leads to. They are sent when the result is computed."""
+        connect, per_trip, schema = self.connect, self.messages_per_trip, to_arrow_schema(StructType.fromDDL(_MARKS))
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for partition, waiting in groupby(rows, lambda row: row["source_partition"]):
+                mark, client = {"source_partition": partition}, None
+                try:
+                    client = connect()
+                    pipeline = client.pipeline(transaction=False)
+                    while trip := list(islice(waiting, per_trip)):
+                        for message in trip:
+                            pipeline.publish(message["channel"], message["payload"] or b"")
+                        pipeline.execute()
+                        mark["delivered_seq"] = trip[-1]["seq"]
+                except Exception as error:
+                    # Raising would make Spark repeat the whole task, and with it what has been delivered.
+                    mark["error"] = repr(error)
+                if client is not None:
+                    with suppress(Exception):
+                        client.close()
+                yield pa.RecordBatch.from_pylist([mark], schema)
+
+        ordered = messages.repartition("source_partition").sortWithinPartitions(*OFFSET)
+        return ordered.select(*OFFSET, "channel", "payload").mapInArrow(send, _MARKS)
+
+
+def _beyond(messages: DataFrame, marks: Folder) -> DataFrame:
+    """The messages that no earlier attempt has delivered."""
+    if not marks.exists():
+        return messages
+    highest = marks.read(_MARKS).groupBy("source_partition").agg(F.max("delivered_seq").alias("mark"))
+    is_due = F.col("mark").isNull() | (F.col("seq") > F.col("mark"))
+    return messages.join(highest, "source_partition", "left").where(is_due)
 
 
 Channels = FolderChannels | ClientChannels
@@ -74,7 +143,7 @@ Channels = FolderChannels | ClientChannels
 def open_channels(address: str) -> Channels:
     """The Redis server at ``redis://host:port``, or the folder at any other path."""
     if urlsplit(address).scheme in ("redis", "rediss"):
-        return ClientChannels(partial(_connect_redis, address))
+        return ClientChannels(_redis_connector(address))
     return FolderChannels(address)
 
 
@@ -84,21 +153,14 @@ def open_subscription(address: str, channel: str) -> Topic:
     return TopicAsChannel(topic, channel) if isinstance(topic, KafkaTopic) else FolderChannels(address).subscription()
 
 
-def _publish_all(connect: Callable[[], Any], messages: Iterator[Row]) -> None:
-    client = connect()
-    try:
-        pipeline = client.pipeline(transaction=False)
-        while some := list(islice(messages, MESSAGES_PER_TRIP)):
-            for message in some:
-                pipeline.publish(message.channel, bytes(message.payload or b""))
-            pipeline.execute()
-    finally:
-        client.close()
-
-
-def _connect_redis(address: str) -> Any:
-    try:
-        import redis
-    except ImportError as error:
-        raise RuntimeError("publishing to Redis needs the redis package on every executor") from error
-    return redis.Redis.from_url(address)
+def _redis_connector(address: str) -> Callable[[], Any]:
+    """A closure, which travels to the executors whole, so that they need not have this package."""
+
+    def connect() -> Any:
+        try:
+            import redis
+        except ImportError as error:
+            raise RuntimeError("publishing to Redis needs the redis package on every executor") from error
+        return redis.Redis.from_url(address)
+
+    return connect

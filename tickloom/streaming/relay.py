@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import OFFSET
 from tickloom.sources.channels import Channels
 from tickloom.sources.topics import Topic
-from tickloom.streaming.job import Job, JobSettings
+from tickloom.streaming.job import BatchJob, JobSettings
 
 
-class RelayJob(Job):
-    """Publishes every message of a topic on ``channel``. Nothing is parsed, changed or left out."""
+class RelayJob(BatchJob):
+    """Publishes every message of a topic on ``channel``, each source partition in offset order.
+
+    Nothing is parsed, changed or left out.
+    """
 
     def __init__(self, spark: SparkSession, source: Topic, channel: str, target: Channels, settings: JobSettings):
         super().__init__(spark, settings)
@@ -21,6 +23,9 @@ class RelayJob(Job):
         self.channel = channel
         self.target = target
 
-    def writer(self) -> DataStreamWriter:
+    def stream(self) -> DataFrame:
         messages = self.source.stream(self.spark).withColumn("channel", F.lit(self.channel))
-        return self.target.writer(messages.select(*OFFSET, "arrival_ts", "channel", "payload"))
+        return messages.select(*OFFSET, "arrival_ts", "channel", "payload")
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.target.deliver(batch, label, self.side_output("marks"))
