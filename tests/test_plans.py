@@ -50,6 +50,11 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(channel,average-price)" in plan_of(charts.chart_points)
 
 
+def test_history_drops_unwatched_symbols_before_it_shuffles_or_sorts(plan_of):
+    steps = operators(plan_of(store.symbol_history))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange") < steps.index("Window")
+
+
 @pytest.mark.parametrize(
     "query",
     [watchlist.subscribed_ticks, watchlist.subscription_returns, watchlist.command_effects, market.max_drawdown],

@@ -1,5 +1,6 @@
 """Keyed tables, the tick table and the hourly table survive repeats and interruptions."""
 
+import math
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_rows, at, frame, messages, quote
+from tests.support import START, assert_rows, at, frame, messages, quote, rows_of
 from tickloom import schemas
 from tickloom.sources import keyed_table
 from tickloom.sources.folders import OwnFolder
@@ -151,6 +152,74 @@ def test_thinning_is_atomic_and_leaves_recent_days_alone(spark, table, failing_c
     assert_rows(table.read(), [("A", at(61), 9.0), old[3], *recent])
 
 
+def lopsided_history(spark, size):
+    """Ticks on ten days, of which one symbol has a third."""
+    symbol = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.concat(F.lit("é"), F.col("id") % 299))
+    time = F.timestamp_seconds(START.timestamp() + F.col("id") % 10 * DAY + F.floor(F.col("id") / 10))
+    price = F.when(F.col("id") % 50 > 0, F.col("id") % 7).otherwise(float("nan")).cast("float")
+    return spark.range(size).select(symbol, time, price).toDF("stock_symbol", "trade_time", "trade_price")
+
+
+def rows_scanned(rows):
+    """Run a query, and add up how many rows its scans took from files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
+
+
+@pytest.mark.parametrize("size", [3, 6000])
+def test_segments_are_unbroken_runs_of_bounded_size(spark, table, size):
+    history = lopsided_history(spark, size)
+    table.load(history)
+    segments = sorted(rows_of(table.compact().describe()))
+    ordered, done = sorted(rows_of(history)), 0
+    for number, (*found, n_rows, n_symbols, price_sum) in enumerate(segments):
+        run, done = ordered[done : done + n_rows], done + n_rows
+        assert found == [number, *run[0][:2], *run[-1][:2]] and n_rows <= math.ceil(size / 8)
+        assert (n_symbols, price_sum) == (len({row[0] for row in run}), sum(row[2] for row in run if row[2] >= 0))
+    assert done == size and len(segments) <= 32
+    assert_rows(table.read(), history)
+
+
+def test_reading_one_symbol_skips_most_of_a_compacted_table(spark, table):
+    history = lopsided_history(spark, 30_000)
+    table.load(history)
+    assert rows_scanned(table.read_symbols(["é7"])) == 30_000
+    table.compact()
+    assert rows_scanned(table.read_symbols(["é7"])) < 30_000 / 5
+    assert rows_scanned(table.read_symbols(["HOT"], at(DAY), at(2 * DAY))) < 30_000 / 5
+    assert table.read_symbols(["absent"]).inputFiles() == []
+
+    is_wanted = F.col("stock_symbol").isin("é7", "HOT") & F.col("trade_time").between(at(DAY + 2), at(3 * DAY + 2))
+    listed = frame(spark, [("é7",), ("HOT",), ("HOT",), (None,)], "symbol string")
+    for symbols in (["é7", "HOT"], listed):
+        assert_rows(table.read_symbols(symbols, at(DAY + 2), at(3 * DAY + 3)), history.where(is_wanted))
+
+
+def test_compaction_is_atomic_and_the_table_stays_writable(spark, table, tmp_path, failing_commits, monkeypatch):
+    def check(*expected):
+        for rows in (table.read(), table.read_symbols(["A", "B"]), spark.table(table.name).drop("trade_date")):
+            assert_rows(rows, [(symbol, at(time), price) for symbol, time, price in expected])
+
+    table.upsert(ticks(spark, (5, "A", 1.0, 0), (6, "B", 2.0, DAY)), "first")
+    with failing_commits:
+        table.compact()
+    check(("A", 0, 1.0), ("B", DAY, 2.0))
+    assert table.compact().path == table.compact().path
+
+    monkeypatch.setattr(keyed_table, "FAN_IN", 2)
+    table.upsert(ticks(spark, (4, "A", 8.0, 0), (7, "A", 3.0, 60)), "second")
+    outcomes = table.merge(ticks(spark, (8, "B", 4.0, DAY)), "third")
+    assert_rows(outcomes.where("outcome <> 'kept'").select("outcome"), [("updated",)])
+    check(("A", 0, 1.0), ("A", 60, 3.0), ("B", DAY, 4.0))
+
+    table.thin_before(at(DAY).date())
+    check(("A", 60, 3.0), ("B", DAY, 4.0))
+    in_use = table.read().inputFiles() + spark.table(table.name).inputFiles()
+    assert table.obsolete_folders() and not [old for old in table.obsolete_folders() if old in " ".join(in_use)]
+    assert spark.table(TickTable(spark, f"again_{uuid.uuid4().hex}", "ticks", f"{tmp_path}/market").name).count() == 2
+
+
 def test_hourly_loads_correct_earlier_hours_and_count_once(spark, tmp_path, failing_commits):
     feed = ticks(spark, (0, "A", 1.0, 0), (1, "A", 2.0, 59), (DAY, "A", 6.0, 10), (DAY + 1, None, 4.0, DAY))
     table, first_day = HourlyAverages(spark, str(tmp_path)), date(2024, 3, 26)

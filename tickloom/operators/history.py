@@ -12,6 +12,7 @@ from tickloom.functions.values import is_finite
 from tickloom.operators import daily
 from tickloom.operators.relational import look_up
 from tickloom.operators.timeline import Timeline, count_before, max_before
+from tickloom.sources.scratch import materialize
 
 
 def timeline(rows: DataFrame) -> Timeline:
@@ -22,10 +23,15 @@ def read_range(history: DataFrame, symbols: DataFrame, start: datetime, end: dat
     """The stored ticks of ``symbols`` in [start, end), numbered per symbol as ``tick_no``."""
     time = F.col("trade_time")
     in_range = history.where((time >= F.lit(start)) & (time < F.lit(end)))
-    # The timeline reads its input several times, so it gets the plain scan and the join follows.
-    numbered = timeline(in_range).scan(earlier=count_before()).rows
-    wanted = look_up(numbered, symbols.select(F.col("symbol").alias("stock_symbol")), ["stock_symbol"], "left_semi")
-    return wanted.select(*history.columns, (F.col("earlier") + 1).alias("tick_no"))
+    # Written out, the symbols have a size that Spark can check before it decides to broadcast them.
+    wanted = materialize(symbols.select(F.col("symbol").alias("stock_symbol")).distinct())
+    return numbered(look_up(in_range, wanted, ["stock_symbol"], "left_semi"))
+
+
+def numbered(history: DataFrame) -> DataFrame:
+    """Add ``tick_no``, which counts each symbol's ticks from 1 in trade-time order."""
+    counted = timeline(history).scan(earlier=count_before()).rows
+    return counted.select(*history.columns, (F.col("earlier") + 1).alias("tick_no"))
 
 
 def thin(history: DataFrame, every: int = times.HOUR) -> DataFrame:

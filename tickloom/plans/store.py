@@ -33,6 +33,13 @@ def tick_history_retention(spark: SparkSession, data_dir: str, cutoff: date = RE
         return table.read()
 
 
+def tick_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a copy of the tick table into segments in symbol and trade-time order, and describe those."""
+    with Workspace(spark).tick_table() as table:
+        table.load(load(spark, data_dir, "tick_history"))
+        return table.compact().describe()
+
+
 def symbol_history(
     spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
 ) -> DataFrame:

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions import times
 from tickloom.functions.values import storage_price
 from tickloom.operators.history import thin
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.schemas import ARRIVAL_ORDER
-from tickloom.sources.keyed_table import REVISION, Commit, KeyedTable, last_wins
+from tickloom.sources.folders import Folder
+from tickloom.sources.keyed_table import REVISION, Commit, KeyedTable, Merge, Part, keep_all, last_wins
+from tickloom.sources.scratch import materialize
+from tickloom.sources.segments import Segments
 
 KEY = ("stock_symbol", "trade_time")
 COLUMNS = (*KEY, "trade_price")
 
+EARLIEST, LATEST = datetime(1, 1, 1, tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
+
 # A write keeps its message's arrival order, so a replayed batch cannot undo a newer write.
 # Loaded history has none, and loses to any message.
 _WRITES = f"{schemas.STORED_TICKS}, arrival_ts timestamp, source_partition bigint, seq bigint"
@@ -25,8 +32,28 @@ _WRITE_ORDER = (*ARRIVAL_ORDER, REVISION)
 _THINNED = "thinned"
 
 
+class _RecentWrites(KeyedTable):
+    """The commits of a tick table that its segments do not stand for yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _WRITES, last_wins(KEY, _WRITE_ORDER), "trade_time", sort_by=KEY)
+        self.segment_folder = Folder(spark, f"{path}_segments")
+        self.segment_schema = self.schema[:].add("day", "date")
+
+    def compactions(self) -> list[Segments]:
+        return Segments.all_in(self.segment_folder, self.segment_schema)
+
+    def snapshot(self) -> tuple[Segments | None, list[Part]]:
+        """The segments in force, and the parts that were written after them."""
+        segments = next(reversed(self.compactions()), None)
+        return segments, [part for part in super().parts() if not segments or part.commit.last > segments.revision]
+
+    def parts(self, since: date | None = None) -> list[Part]:
+        return [part for part in self.snapshot()[1] if since is None or part.day >= since]
+
+
 class TickTable:
-    """Stored ticks, in Parquet folders by trade date.
+    """Stored ticks: recent writes in Parquet folders by trade date, over segments once it is compacted.
 
     In the catalog, ``namespace.name`` is a view with one row per key, over the external table
     ``namespace.name_writes``. Both are created if missing and kept if present. ``root`` is the
@@ -42,7 +69,8 @@ class TickTable:
         self._writes = f"`{namespace}`.`{name}_writes`"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`" + (f" LOCATION {sql_literal(root)}" if root else ""))
         location = f"{root or spark.catalog.getDatabase(namespace).locationUri}/{name}"
-        self.files = KeyedTable(spark, location, _WRITES, last_wins(KEY, _WRITE_ORDER), "trade_time", sort_by=KEY)
+        self.files = _RecentWrites(spark, location)
+        self._registered: set[Part] = set()
         self._create()
 
     def upsert(self, ticks: DataFrame, label: str) -> Commit:
@@ -58,10 +86,13 @@ class TickTable:
     def merge(self, ticks: DataFrame, label: str) -> DataFrame:
         """Upsert ticks, and return the whole table with what that did to each key as ``outcome``."""
         commit = self.upsert(ticks, label)
-        earlier = [part for part in self.files.parts() if part.commit != commit]
+        segments, parts = self.files.snapshot()
+        earlier = self.files.read_unmerged([part for part in parts if part.commit != commit])
+        if segments:
+            earlier = union_all(earlier, segments.read())
         write = F.struct(*_WRITE_ORDER, "trade_price")
         versions = union_all(
-            self.files.read_unmerged(earlier).select(*KEY, write.alias("old")),
+            earlier.select(*KEY, write.alias("old")),
             self.files.rows_of(commit).select(*KEY, write.alias("new")),
         )
         old, new = F.col("old"), F.col("new")
@@ -80,20 +111,92 @@ class TickTable:
     def thin_before(self, cutoff: date) -> None:
         """Thin the days before ``cutoff`` to one tick per symbol and hour.
 
-        Days that are thinned already and have had no write since are not read again.
+        Days that are thinned already and have had no write since are not read again. Segments mix all
+        days, so a table that has them is compacted anew.
         """
-        days = {part.day for part in self.files.parts() if part.day < cutoff and part.commit.label != _THINNED}
-        self.files.rewrite(sorted(days), thin, _THINNED)
-        self._register_partitions()
+        segments, parts = self.files.snapshot()
+        if segments:
+            is_old = times.utc_date("trade_time") < F.lit(cutoff)
+            self._compact(lambda rows: union_all(thin(rows.where(is_old)), rows.where(~is_old)))
+        else:
+            days = {part.day for part in parts if part.day < cutoff and part.commit.label != _THINNED}
+            self.files.rewrite(sorted(days), thin, _THINNED)
+        self._register()
+
+    def compact(self) -> Segments:
+        """Replace the table's contents by segments in symbol and trade-time order, unless they are just that.
+
+        Readers see the whole old table or the whole new one, also after an interruption. Later writes go
+        to folders by date again. Like any write, this must not run beside another writer.
+        """
+        segments, parts = self.files.snapshot()
+        if parts or not segments:
+            segments = self._compact(keep_all)
+        self._register()
+        return segments
 
     def read(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
-        """The table, one row per key. Only the folders of the chosen days are opened."""
-        parts = [part for part in self.files.parts() if first_day <= part.day <= last_day]
-        return self.files.read(parts).select(*COLUMNS)
+        """The table, one row per key. Of the recent writes, only the chosen days' folders are opened."""
+        segments, parts = self.files.snapshot()
+        parts = [part for part in parts if first_day <= part.day <= last_day]
+        days = [F.lit(day.isoformat()).cast("date") for day in (first_day, last_day)]
+        compacted = segments and segments.read().where(F.col("day").between(*days))
+        return self._overlay(compacted, self.files.read(parts), parts).select(*COLUMNS)
+
+    def read_symbols(
+        self, symbols: Sequence[str] | DataFrame, start: datetime = EARLIEST, end: datetime = LATEST
+    ) -> DataFrame:
+        """The ticks in [start, end) of some symbols, given as a list or as a DataFrame's column ``symbol``.
+
+        Only the segments that hold such ticks are opened, and the recent writes of those days. A list
+        also reaches the scan as a filter, which skips the pages of other symbols within the files.
+        """
+        where = (F.col("trade_time") >= F.lit(start)) & (F.col("trade_time") < F.lit(end))
+        if isinstance(symbols, DataFrame):
+            wanted = keys = materialize(symbols.select(F.col("symbol").alias("stock_symbol")).distinct())
+        else:
+            listed = F.explode(F.lit(list(symbols)).cast("array<string>")).alias("stock_symbol")
+            wanted, keys = self.spark.range(1, numPartitions=1).select(listed), None
+            where &= F.col("stock_symbol").isin(list(symbols))
+        first_day, last_day = (times.day_of(times.to_micros(time)) for time in (start, end))
+        segments, parts = self.files.snapshot()
+        parts = [part for part in parts if first_day <= part.day <= last_day]
+        compacted = segments and segments.read(segments.files_with(wanted, start, end)).where(where)
+        if segments and keys is not None:
+            compacted = look_up(compacted, keys, keys.columns, "left_semi")
+        return self._overlay(compacted, self.files.read(parts, where, keys), parts).select(*COLUMNS)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that nothing reads any more. They are the operator's to delete, once old readers are done."""
+        return self.files.obsolete_folders() + [segments.path for segments in self.files.compactions()[:-1]]
+
+    def _overlay(self, compacted: DataFrame | None, recent: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        """Merge the ``recent`` rows of ``parts`` over compacted ones. Other days pass without a shuffle."""
+        if compacted is None:
+            return recent
+        names = self.files.schema.names
+        if not parts:
+            return compacted.select(names)
+        is_touched = F.col("day").isin(sorted({part.day for part in parts}))
+        merged = self.files.merge(compacted.where(is_touched).select(names).union(recent))
+        return compacted.where(~is_touched).select(names).unionByName(merged)
+
+    def _compact(self, change: Merge) -> Segments:
+        old, parts = self.files.snapshot()
+        rows = change(self._overlay(old and old.read(), self.files.read(parts), parts))
+        revision = max([part.commit.last for part in parts], default=old.revision if old else 0)
+        new = Segments(self.files.segment_folder, self.files.segment_schema, old.generation + 1 if old else 1, revision)
+        new.write(rows.withColumn("day", times.utc_date("trade_time")))
+        return new
 
     def _commit(self, rows: DataFrame, label: str, merged: bool) -> Commit:
         commit = self.files.upsert(rows, label, merged=merged)
-        self._register_partitions()
+        live, added = set(self.files.parts()), set(self.files.parts_of(commit))
+        if live == self._registered | added:
+            self._alter_partitions({part.folder for part in added}, set())
+            self._registered = live
+        else:
+            self._register()
         return commit
 
     def _create(self) -> None:
@@ -101,24 +204,39 @@ class TickTable:
             f"CREATE TABLE IF NOT EXISTS {self._writes} ({_WRITES}, {REVISION} bigint, `commit` string, day date) "
             f"USING parquet PARTITIONED BY (`commit`, day) LOCATION {sql_literal(self.files.folder.create().path)}"
         )
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
-            f"SELECT stock_symbol, trade_time, max_by(trade_price, struct({', '.join(_WRITE_ORDER)})) AS trade_price, "
-            f"day AS trade_date FROM {self._writes} GROUP BY day, stock_symbol, trade_time"
-        )
-        self._register_partitions()
-
-    def _register_partitions(self) -> None:
-        """Make the catalog list the live parts. Dropping an external partition removes no file."""
-        live = {part.folder for part in self.files.parts()}
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {_last_writes(self._writes)}")
+        self._register()
+
+    def _register(self) -> None:
+        """Make the catalog show the live segments and parts. Dropping an external partition removes no file."""
+        segments, parts = self.files.snapshot()
+        if segments:
+            # One statement brings in the segments and hides the writes that they stand for.
+            names = ", ".join(self.files.segment_schema.names)
+            files = "parquet.`" + f"{segments.path}/rows".replace("`", "``") + "`"
+            recent = f"SELECT {names} FROM {self._writes} WHERE {REVISION} > {segments.revision}"
+            rows = f"(SELECT {names} FROM {files} UNION ALL {recent})"
+            self.spark.sql(f"ALTER VIEW {self.name} AS {_last_writes(rows)}")
+        live = {part.folder for part in parts}
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._writes}").collect()}
-        if added := [_partition(folder) for folder in live - listed]:
-            self.spark.sql(f"ALTER TABLE {self._writes} ADD IF NOT EXISTS {' '.join(added)}")
-        if dropped := [_partition(folder) for folder in listed - live]:
-            self.spark.sql(f"ALTER TABLE {self._writes} DROP IF EXISTS {', '.join(dropped)}")
+        self._alter_partitions(live - listed, listed - live)
+        self._registered = set(parts)
+
+    def _alter_partitions(self, added: set[str], dropped: set[str]) -> None:
+        if added:
+            self.spark.sql(f"ALTER TABLE {self._writes} ADD IF NOT EXISTS {' '.join(map(_partition, added))}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {self._writes} DROP IF EXISTS {', '.join(map(_partition, dropped))}")
         self.spark.catalog.refreshTable(self._writes)
 
 
+def _last_writes(rows: str) -> str:
+    return (
+        f"SELECT stock_symbol, trade_time, max_by(trade_price, struct({', '.join(_WRITE_ORDER)})) AS trade_price, "
+        f"day AS trade_date FROM {rows} GROUP BY day, stock_symbol, trade_time"
+    )
+
+
 def _partition(folder: str) -> str:
     pairs = (level.split("=") for level in folder.split("/"))
     return f"PARTITION ({', '.join(f'`{name}` = {sql_literal(value)}' for name, value in pairs)})"
