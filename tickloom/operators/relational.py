@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_to
 
+# A key with more rows than this is split in a join whose result is far larger than its input.
+SPLIT_ROWS = 10_000
+# Bounds the list of such keys, which is broadcast.
+MAX_SPLIT_KEYS = 100_000
+
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters read it instead of computing it again.
@@ -41,6 +47,22 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rekeyed(rows.join(rekeyed(table), list(keys), how))
 
 
+def split_look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner :func:`look_up` that deals a busy key's rows to several tasks by the column ``spread_by``.
+
+    Adaptive execution splits a join by the bytes that go in, so it misses a key whose many small rows
+    each get a large one. ``rows`` are counted at once and read twice more.
+    """
+    per_task = max(SPLIT_ROWS, math.ceil(rows.count() / MAX_SPLIT_KEYS))
+    pieces = rows.groupBy(key).agg(F.ceil(F.count("*") / per_task).alias("_pieces"))
+    busy, n_pieces = F.broadcast(pieces.where(F.col("_pieces") > 1)), F.coalesce("_pieces", F.lit(1))
+    dealt = rows.join(busy, key, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), n_pieces).alias("_piece"))
+    copies = F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("_piece")
+    # A fixed number of partitions keeps the pieces from being coalesced again.
+    dealt = dealt.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key, "_piece")
+    return dealt.join(table.join(busy, key, "left").select(*table.columns, copies), [key, "_piece"]).drop("_piece")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

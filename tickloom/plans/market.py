@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import daily, history, recurrences, similarity, sketches, vectors
+from tickloom.operators import daily, history, portfolios, recurrences, similarity, sketches, vectors
 from tickloom.sources.dataset import load
 
 
@@ -83,5 +83,15 @@ def approx_similar_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_symbols(vectors.unit_vectors(_history(spark, data_dir)))
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each day the tenth of symbols that rose most over 5, 10 or 20 days would have earned."""
+    return portfolios.equity_curves(portfolios.momentum_holdings(_history(spark, data_dir)))
+
+
+def dashboard_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-day 95% value at risk and expected shortfall of each dashboard's symbols, held in equal parts."""
+    return portfolios.value_at_risk(load(spark, data_dir, "saved_series"), _history(spark, data_dir))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "tick_history")
