@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support import Feed, assert_rows, at, frame, published
+from tests.support import Feed, assert_rows, at, frame, published, quote
 from tickloom import schemas
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.boards import QuoteBoardJob
+from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.signals import PriceJumpJob
 from tickloom.streaming.subscribed import SubscribedAverageJob
@@ -85,6 +86,29 @@ def test_late_ticks_and_commands_reopen_only_their_days(spark, feed, drain, days
     assert days_read["ticks"] == {2, 3}
 
 
+def test_a_late_quote_withdraws_backup_ticks_and_reads_only_their_days(spark, feed, drain, days_read, tmp_path):
+    quotes, midnight = Feed(tmp_path / "quotes"), 10 * 3600
+
+    def run():
+        days_read.clear()
+        return FailoverJob(spark, quotes.topic, feed.topic, str(tmp_path / "log"), drain).run()
+
+    near = [midnight - 2.000001, midnight - 2, midnight + 3, midnight + 3.000001]
+    feed.add([*(tick(seq, time, 1) for seq, time in enumerate([*near, 3 * DAY, 5 * DAY])), tick(6, midnight, 1, "B")])
+    assert run().read().count() == 7
+
+    quotes.add([(0, 0, at(midnight - 2), quote("A", -1)), (0, 1, at(midnight), quote("B", "n/a"))])
+    job = run()
+    assert days_read["log"] == days_read["cover"] == {0, 1}
+    assert_rows(job.withdrawn().select("seq"), [(1,), (2,)])
+    assert_rows(job.rejects().select("reason"), [("bad_price",)])
+
+    feed.add([tick(2, near[2], 1), tick(3, near[3], 1)])
+    job = run()
+    assert days_read["cover"] == {1} and not days_read["log"]
+    assert_rows(job.read().select("feed", "seq"), [("primary", 0), *(("backup", seq) for seq in (0, 3, 4, 5, 6))])
+
+
 def test_the_board_finds_the_close_before_an_old_trade_too(spark, feed, drain, tmp_path):
     history = frame(spark, [(s, at(day * DAY), 10.0 + day) for day in range(5) for s in "AB"], schemas.STORED_TICKS)
     feed.add([tick(0, 9 * DAY, 28)])

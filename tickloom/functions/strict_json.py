@@ -77,6 +77,28 @@ def with_field_texts(rows: DataFrame, text: Column, parsed: Column, fields: Mapp
     return rows.withColumn(_MEMBERS, members).withColumns(texts).drop(_MEMBERS)
 
 
+def first_object_shape(text: Column) -> Column:
+    """For a text that :func:`first_array_object` parses: its object's fields as (``name``, ``type``), sorted.
+
+    The type is string, number, boolean, null, object or array. A repeated name is listed once.
+    """
+    # Read as text, "1" and 1 look alike, so every string first gets a letter in front.
+    marked = F.regexp_replace(F.substr(text, F.instr(text, "{")), f'"({_STRING[1:]})', '"s$1')
+
+    def describe(member: Column) -> Column:
+        lead = F.left(member["value"], F.lit(1))
+        kind = F.when(lead.isNull(), "null").when(lead == "s", "string").when(lead.isin("t", "f"), "boolean")
+        kind = kind.when(lead == "{", "object").when(lead == "[", "array").otherwise("number")
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("name"), kind.alias("type"))
+
+    def once_each(fields: Column) -> Column:
+        return F.filter(fields, lambda field, at: ~field["name"].eqNullSafe(F.get(fields, at - 1)["name"]))
+
+    members = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
+    # As a lambda's argument, the sorted list is computed once rather than for every field.
+    return F.transform(F.array(F.sort_array(F.transform(members, describe))), once_each)[0]
+
+
 def to_payload(value: Column) -> Column:
     """Serialise a struct or array as UTF-8 JSON, keeping null fields."""
     return F.to_json(value, {"ignoreNullFields": "false"}).cast("binary")

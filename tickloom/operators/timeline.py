@@ -72,6 +72,16 @@ def max_before(value: Column | str) -> Scan:
     )
 
 
+def min_before(value: Column | str) -> Scan:
+    """The lowest value in earlier rows."""
+    return Scan(
+        column(value),
+        lambda name, window: F.min(name).over(_earlier(window)),
+        lambda values, _: F.min(values),
+        F.least,
+    )
+
+
 def sum_before(value: Column | str) -> Scan:
     """The sum of a whole number or a flag over earlier rows, 0 if there are none."""
     return Scan(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import quotes
+from tickloom.operators import drift, quotes
 from tickloom.plans.workspace import Workspace
 from tickloom.schemas import OFFSET
 from tickloom.sources import quote_loads
@@ -48,6 +48,12 @@ def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quality_report(load_to_decode(spark, data_dir, "quote_messages"))
 
 
+def quote_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, which fields and JSON types the quotes carry, and which of those are new."""
+    fields = drift.field_drift(load_to_decode(spark, data_dir, "quote_messages"))
+    return fields.withColumnRenamed("period_start", "hour_start")
+
+
 def encode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ticks as quote messages, and decode them again from the topic."""
     topic = Workspace(spark).topic("quotes")

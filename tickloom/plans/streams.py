@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.alerts import breakout_alerts
 from tickloom.plans.workspace import Workspace
 from tickloom.sources.dataset import as_topic, load
+from tickloom.streaming.alerts import PriceAlertJob
 from tickloom.streaming.averages import FeedMetricsJob, MarketComparisonJob
 from tickloom.streaming.boards import QuoteBoardJob, WatchlistJob
+from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.signals import PriceJumpJob, SlidingAverageJob
 from tickloom.streaming.subscribed import SubscribedAverageJob
 from tickloom.streaming.tick_tables import (
@@ -86,6 +89,20 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tick_table(FeedSessionJob, spark, data_dir)
 
 
+def feed_failover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tick log that follows the quotes, and the second feed where a symbol had no quote for 5 seconds."""
+    space = Workspace(spark)
+    feeds = as_topic(data_dir, "quote_messages"), as_topic(data_dir, "ticks")
+    return FailoverJob(spark, *feeds, space.path("log"), space.settings).run().read()
+
+
+def price_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every saved series, the first tick above its highest point and the first below its lowest."""
+    space = Workspace(spark)
+    standing = breakout_alerts(load(spark, data_dir, "saved_series"))
+    return PriceAlertJob(spark, standing, as_topic(data_dir, "ticks"), space.path("alerts"), space.settings).run().read()
+
+
 def _tick_table(job: type[TickTableJob], spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark)
     return job(spark, as_topic(data_dir, "ticks"), space.path("table"), space.settings).run().read()

@@ -17,6 +17,7 @@ COMMANDS = "seq bigint, ts timestamp, symbol string, op string"
 REPLIES = "reply_id bigint, symbol string, round_ts timestamp, http_status int, payload string"
 POINTS = "array<struct<x:double,y:double>>"
 SAVED_SERIES = f"series_id bigint, dashboard_id bigint, symbol string, points {POINTS}"
+ALERTS = "series_id bigint, side string, dashboard_id bigint, symbol string, level double"
 
 TABLES = {
     "quote_messages": MESSAGES,
