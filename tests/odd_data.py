@@ -82,7 +82,13 @@ class _Maker:
             for symbol, payload in [(self.pick(NAMES), self.pick(['[{"a": "é"}]', "[]", "[1]", None]))]
             for status in [404 if symbol == "hot" else self.pick(statuses)]
         ]
-        return rows + self.random.choices(rows, k=30)
+        quoting = _Maker(0)
+        quoted = [
+            (500 + second, "HOT", time, 200, quoting._quote(time).decode())
+            for second in range(100)
+            for time in [MIDNIGHT + timedelta(seconds=second)]
+        ]
+        return rows + quoted + self.random.choices(rows, k=30)
 
     def saved_series(self) -> list[tuple]:
         point = [{"x": 1.0, "y": 2.0}, {"x": None, "y": 3.0}, {"x": 0.5, "y": None}, None]

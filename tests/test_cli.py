@@ -34,6 +34,9 @@ def test_generated_quotes_reach_the_store_and_the_charts(spark, run, tmp_path):
     assert spark.table(f"{namespace}.ticks").count() == 4
     assert len(run(f"thin {namespace} ticks 2100-01-02 --root {{tmp}}/market")) == 1
     assert spark.table(f"{namespace}.ticks").count() == 2
+    assert len(run(f"compact {namespace} ticks --root {{tmp}}/market")) == 2
+    run(f"read {namespace} ticks BBB --start 2100-01-01 --root {{tmp}}/market --output {{tmp}}/read")
+    assert spark.read.parquet(f"{tmp_path}/read").select("stock_symbol", "tick_no").collect() == [("BBB", 1)]
 
     run("average {tmp}/quotes {tmp}/averages --home {tmp}/average --drain")
     run("relay {tmp}/averages {tmp}/channels --home {tmp}/relay --drain")
@@ -52,7 +55,7 @@ def test_termination_signal_keeps_the_open_window_for_the_next_run(spark, run, t
     def window_ends():
         return [message["timestamp"] % 60 for message in published(spark, FolderTopic(f"{tmp_path}/averages"))]
 
-    run("generate {tmp}/quotes --size 12 --start 2024-01-01")
+    run("generate {tmp}/quotes --size 12 --start 2100-01-01")
     threading.Thread(target=terminate_after_first_batch, daemon=True).start()
     run("average {tmp}/quotes {tmp}/averages --home {tmp}/home --overall --lateness 0")
     assert window_ends() == [5]
@@ -60,6 +63,22 @@ def test_termination_signal_keeps_the_open_window_for_the_next_run(spark, run, t
     assert window_ends() == [5, 10]
 
 
+@pytest.mark.parametrize(
+    ("line", "kind"),
+    [
+        ("topic-dashboard {tmp}/averages {tmp}/commands {tmp}/series", "TopicDashboardJob"),
+        ("failover {tmp}/quotes {tmp}/ticks {tmp}/log --patience 2", "FailoverJob"),
+        ("alert {tmp}/ticks {tmp}/alerts --saved-series {odd}/saved_series.parquet", "PriceAlertJob"),
+        ("poll {tmp}/commands {tmp}/quotes --fetch json:dumps --fetch-seconds 0.5", "LivePollJob"),
+        ("serve {tmp}/c {tmp}/q served ticks {tmp}/a {tmp}/h {tmp}/s --root {tmp}/m --fetch json:dumps", "QuoteService"),
+    ],
+)
+def test_commands_make_their_jobs(spark, odd_dir, tmp_path, line, kind):
+    args = cli.build_parser().parse_args([*line.format(tmp=tmp_path, odd=odd_dir).split(), "--home", str(tmp_path)])
+    job = args.action_of_command(spark, args)
+    assert (type(job).__name__, job.settings.flush_seconds, job.settings.close_seconds) == (kind, 10, 10)
+
+
 def test_query_writes_its_result(spark, run, sample_dir, tmp_path):
     run(f"query active_watchlist {sample_dir} --output {{tmp}}/result")
     assert spark.read.parquet(f"{tmp_path}/result").columns == ["symbol", "watched_since", "times_opened"]

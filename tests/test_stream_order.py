@@ -4,7 +4,9 @@ The tables are shuffled and cut into three files. Each is fed to a newly made jo
 the one before, so most rows come after results that they change have been written.
 """
 
+import threading
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import Feed, assert_rows, run_sql
 from tickloom import schemas
 from tickloom.functions import times
+from tickloom.operators.alerts import breakout_alerts
 from tickloom.operators.charts import AVERAGE_CHANNEL, standing_points
 from tickloom.plans import equivalent_sql
 from tickloom.sources import keyed_table
@@ -22,7 +25,9 @@ from tickloom.sources.dataset import load
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import averages, boards, signals, tick_tables
-from tickloom.streaming.dashboard import DashboardJob
+from tickloom.streaming.alerts import PriceAlertJob
+from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
+from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.relay import RelayJob
 from tickloom.streaming.services import ChartChain, FanOut
@@ -46,15 +51,32 @@ class Replay:
         self.feeds[name] = Feed(self.folder / name, schemas.TABLES[name])
         return self.feeds[name].topic
 
-    def run(self, make_job):
+    def run(self, make_job, hanging_table=None):
+        """With ``hanging_table``, the job's write to that table hangs in the second piece, and a stop times out."""
         for piece in range(PIECES):
             job = make_job()
             for name, feed in self.feeds.items():
                 rows = pq.read_table(Path(self.data_dir, f"{name}.parquet"))
                 feed.add(rows.take(list(range(piece, rows.num_rows, PIECES))))
-            job.run()
+            if hanging_table and piece == 1:
+                self._stop_while_writing(job, getattr(job, hanging_table))
+            else:
+                job.run()
         return job
 
+    def _stop_while_writing(self, job, table):
+        is_hanging = threading.Event()
+
+        def endless_write(*_, **__):
+            is_hanging.set()
+            self.spark.range(0, 1 << 60, 1, 1).agg(F.max(F.xxhash64("id"))).collect()
+
+        table.upsert = endless_write
+        job.settings = replace(job.settings, drain=False, flush_seconds=0.5, close_seconds=120)
+        job.start()
+        assert is_hanging.wait(120)
+        assert job.stop()[:2] == (("home",), ())
+
     def check(self, result, query):
         assert_rows(result, run_sql(self.data_dir, equivalent_sql.load(query)))
 
@@ -154,6 +176,29 @@ def test_dashboard(spark, replay):
     replay.check(replay.run(make_job).read(), "dashboard_series_job")
 
 
+def test_topic_dashboard(spark, replay):
+    def make_job():
+        sources = replay.source("average_messages"), replay.source("watch_commands")
+        return TopicDashboardJob(spark, *sources, replay.table, replay.settings)
+
+    replay.check(replay.run(make_job, hanging_table="series").read(), "topic_dashboard_job")
+
+
+def test_failover(spark, replay):
+    def make_job():
+        return FailoverJob(spark, replay.source("quote_messages"), replay.source("ticks"), replay.table, replay.settings)
+
+    job = replay.run(make_job, hanging_table="log")
+    replay.check(job.read(), "feed_failover_job")
+    assert not job.withdrawn().isEmpty()
+
+
+def test_price_alerts(spark, replay, tiny_slices):
+    standing = breakout_alerts(load(spark, replay.data_dir, "saved_series"))
+    job = replay.run(lambda: PriceAlertJob(spark, standing, replay.source("ticks"), replay.table, replay.settings))
+    replay.check(job.read(), "price_alert_job")
+
+
 def test_chain_from_quotes_to_charts(spark, replay):
     def make_chain():
         sources = replay.source("quote_messages"), replay.source("watch_commands")

@@ -15,20 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.functions.times import SECOND
-from tickloom.operators import charts, quotes
+from tickloom.operators import alerts, charts, history, quotes
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.channels import FolderChannels, open_channels, open_subscription
 from tickloom.sources.command_log import CommandLog
-from tickloom.sources.tick_table import TickTable
+from tickloom.sources.tick_table import EARLIEST, LATEST, TickTable
 from tickloom.sources.topics import FolderTopic, open_topic
+from tickloom.streaming.alerts import PriceAlertJob
 from tickloom.streaming.averages import AverageJob, BatchAverageJob
-from tickloom.streaming.dashboard import DashboardJob
+from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
+from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import Job, JobGroup, JobSettings
 from tickloom.streaming.load_test import LoadTestJob
 from tickloom.streaming.poller import LivePollJob, replay_polls
 from tickloom.streaming.relay import RelayJob
-from tickloom.streaming.services import ChartChain, FanOut
+from tickloom.streaming.services import ChartChain, FanOut, QuoteService
+from tickloom.streaming.shutdown import StopReport
 from tickloom.streaming.store import ArchiveJob, TickStoreJob
 
 Arguments = argparse.Namespace
@@ -37,6 +40,10 @@ _TOPIC = "kafka://brokers/topic, or a folder"
 _HELP = {
     "source": f"topic to read: {_TOPIC}",
     "target": f"topic to write: {_TOPIC}",
+    "quotes": f"quote topic: {_TOPIC}",
+    "ticks": "folder of a feed of decoded ticks",
+    "log": "folder of the merged tick log",
+    "alerts": "folder of the alert table",
     "averages": f"average topic: {_TOPIC}",
     "commands": "folder of watchlist commands",
     "channels": "folder that stands in for the publish/subscribe server",
@@ -70,7 +77,7 @@ def poll(spark: SparkSession, args: Arguments) -> Job | None:
     """Fetch a quote for every watched symbol each second, and publish it."""
     log, target = CommandLog(spark, args.commands), open_topic(args.target)
     if args.fetch:
-        return LivePollJob(spark, log, pkgutil.resolve_name(args.fetch), target, _settings(args))
+        return LivePollJob(spark, log, pkgutil.resolve_name(args.fetch), target, _settings(args), args.fetch_seconds)
     replay_polls(log.read(), FolderTopic(args.replies, schemas.REPLIES).read(spark), target, args.home)
     return None
 
@@ -81,6 +88,36 @@ def dashboard(spark: SparkSession, args: Arguments) -> Job:
     return DashboardJob(spark, *sources, args.channel, args.series, _settings(args), order=args.order)
 
 
+def topic_dashboard(spark: SparkSession, args: Arguments) -> Job:
+    """Keep the chart series straight from the average topic, where a correction replaces its point."""
+    sources = open_topic(args.averages), CommandLog(spark, args.commands).topic
+    return TopicDashboardJob(spark, *sources, args.series, _settings(args))
+
+
+def failover(spark: SparkSession, args: Arguments) -> Job:
+    """Log the quotes as ticks, and a second feed's ticks while a symbol has no quote."""
+    feeds = open_topic(args.quotes), FolderTopic(args.ticks, schemas.TICKS)
+    return FailoverJob(spark, *feeds, args.log, _settings(args), round(args.patience * SECOND))
+
+
+def alert(spark: SparkSession, args: Arguments) -> Job:
+    """Record for each standing alert the first tick beyond its level."""
+    if args.levels:
+        standing = spark.read.schema(schemas.ALERTS).parquet(args.levels)
+    else:
+        standing = alerts.breakout_alerts(spark.read.schema(schemas.SAVED_SERIES).parquet(args.saved_series))
+    return PriceAlertJob(spark, standing, FolderTopic(args.ticks, schemas.TICKS), args.alerts, _settings(args))
+
+
+def serve(spark: SparkSession, args: Arguments) -> JobGroup:
+    """Run the whole service: poller, tick store, averages, relay and dashboard."""
+    provider = pkgutil.resolve_name(args.fetch) if args.fetch else FolderTopic(args.replies, schemas.REPLIES)
+    stored = open_topic(args.quotes), _table(spark, args)
+    charted = open_topic(args.averages), FolderChannels(args.channels), args.series
+    log = CommandLog(spark, args.commands)
+    return QuoteService(spark, log, provider, *stored, *charted, _settings(args), args.channel)
+
+
 def fan_out(spark: SparkSession, args: Arguments) -> JobGroup:
     """Run the tick store and the per-symbol averages on one quote topic."""
     return FanOut(spark, open_topic(args.source), _table(spark, args), open_topic(args.averages), _settings(args))
@@ -107,8 +144,7 @@ def load_test(spark: SparkSession, args: Arguments) -> Job:
 def generate(spark: SparkSession, args: Arguments) -> None:
     """Publish a repeatable set of random quotes at once."""
     symbols = spark.createDataFrame([(symbol,) for symbol in args.symbols], "symbol string")
-    start = args.start.replace(tzinfo=args.start.tzinfo or UTC)
-    open_topic(args.target).publish(quotes.generate(symbols, args.size, args.seed, start), uuid.uuid4().hex)
+    open_topic(args.target).publish(quotes.generate(symbols, args.size, args.seed, args.start), uuid.uuid4().hex)
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -123,16 +159,25 @@ def thin(spark: SparkSession, args: Arguments) -> None:
     """Thin old ticks to one per symbol and hour, and print the folders that can then be deleted."""
     table = _table(spark, args)
     table.thin_before(args.before)
-    print(*table.files.obsolete_folders(), sep="\n")
+    print(*table.obsolete_folders(), sep="\n")
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Sort the tick table into segments by symbol, and print the folders that can then be deleted."""
+    table = _table(spark, args)
+    table.compact()
+    print(*table.obsolete_folders(), sep="\n")
+
+
+def read(spark: SparkSession, args: Arguments) -> None:
+    """Read some symbols' stored ticks, numbered in trade-time order."""
+    ticks = _table(spark, args).read_symbols(args.symbols, args.start, args.end)
+    _put_out(history.numbered(ticks).orderBy("stock_symbol", "tick_no"), args)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
-    result: DataFrame = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _put_out(all_queries()[args.name](spark, args.data_dir), args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -154,8 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--drain", action="store_true", help="process what is there, then end")
             options.add_argument("--interval", default=interval, help="time between batches")
             options.add_argument("--lateness", type=float, default=5, help="seconds to wait for slow partitions")
-            options.add_argument("--hold-open", action="store_true", help="after a drain, keep open windows for later")
-            options.add_argument("--stop-seconds", type=float, default=60, help="time limit for a stop")
+            options.add_argument("--hold-open", action="store_true", help="close windows only by the feed's own times")
+            options.add_argument("--flush-seconds", type=float, default=10, help="time limit for a stop's flush")
+            options.add_argument("--close-seconds", type=float, default=10, help="time limit for closing after that")
         return options
 
     averaging = command(average, "source", "target", interval="5 seconds")
@@ -171,14 +217,25 @@ def build_parser() -> argparse.ArgumentParser:
     charting = command(dashboard, "heard", "commands", "series", interval="5 seconds")
     charting.add_argument("--order", choices=["window", "receipt"], default="window", help="how points are placed")
 
-    provider = command(poll, "commands", "target", interval="1 second").add_mutually_exclusive_group(required=True)
-    provider.add_argument("--fetch", metavar="MODULE:FUNCTION", help="function from a symbol to its quotes")
-    provider.add_argument("--replies", metavar="FOLDER", help="recorded replies to publish instead")
+    command(topic_dashboard, "averages", "commands", "series", interval="5 seconds")
+    merging = command(failover, "quotes", "ticks", "log", interval="5 seconds")
+    merging.add_argument("--patience", type=float, default=5, help="seconds without a quote before falling back")
+    standing = command(alert, "ticks", "alerts", interval="5 seconds").add_mutually_exclusive_group(required=True)
+    standing.add_argument("--levels", metavar="TABLE", help=f"Parquet table of alerts: {schemas.ALERTS}")
+    standing.add_argument("--saved-series", metavar="TABLE", help="saved charts, whose highs and lows are the levels")
+
+    polling = command(poll, "commands", "target", interval="1 second")
+    polling.add_argument("--fetch-seconds", type=float, default=1, help="time after which a fetch is abandoned")
+    places = "commands", "quotes", "namespace", "table", "averages", "channels", "series"
+    for options in (polling, command(serve, *places, interval="5 seconds")):
+        provider = options.add_mutually_exclusive_group(required=True)
+        provider.add_argument("--fetch", metavar="MODULE:FUNCTION", help="function from a symbol to its quotes")
+        provider.add_argument("--replies", metavar="FOLDER", help="recorded replies to publish instead")
 
     steady, at_once = command(load_test, "target", interval="1 second"), command(generate, "target")
     steady.add_argument("--per-second", type=int, default=2)
     at_once.add_argument("--size", type=int, required=True, help="number of messages")
-    at_once.add_argument("--start", type=datetime.fromisoformat, default=datetime.now(UTC), help="time of the first")
+    at_once.add_argument("--start", type=_instant, default=datetime.now(UTC), help="time of the first")
     for options in (steady, at_once):
         options.add_argument("--symbols", nargs="+", default=["AAA", "BBB"])
         options.add_argument("--seed", type=int, default=0)
@@ -188,23 +245,29 @@ def build_parser() -> argparse.ArgumentParser:
     watching.add_argument("symbols", nargs="*")
 
     command(thin, "namespace", "table").add_argument("before", type=date.fromisoformat, help="first date kept whole")
+    command(compact, "namespace", "table")
+    reading = command(read, "namespace", "table")
+    reading.add_argument("symbols", nargs="+")
+    reading.add_argument("--start", type=_instant, default=EARLIEST, help="first trade time")
+    reading.add_argument("--end", type=_instant, default=LATEST, help="trade time to stop before")
 
     querying = command(query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("data_dir", help="folder with the tables, each as NAME.parquet")
-    querying.add_argument("--output", help="new folder to write the result to, instead of showing it")
+    for options in (reading, querying):
+        options.add_argument("--output", help="new folder to write the result to, instead of showing it")
     return parser
 
 
-def run_until_stopped(job: Job | JobGroup) -> None:
-    """Run a job to its end. SIGINT and SIGTERM stop it cleanly, with closed windows flushed."""
+def run_until_stopped(job: Job | JobGroup) -> StopReport:
+    """Run a job to its end. SIGINT and SIGTERM make it flush and close within its time limits."""
     stopping = threading.Event()
     previous = {number: signal.signal(number, lambda *_: stopping.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         job.start()
         while job.is_running() and not stopping.wait(0.2):
             pass
-        job.stop()
+        return job.stop()
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)
@@ -215,12 +278,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     if job := args.action_of_command(SparkSession.getActiveSession() or build_session(), args):
-        run_until_stopped(job)
+        if unflushed := run_until_stopped(job).unflushed:
+            raise SystemExit(f"the flush of {', '.join(unflushed)} ran out of time; the next run makes up for it")
 
 
 def _settings(args: Arguments) -> JobSettings:
-    lateness = round(args.lateness * SECOND)
-    return JobSettings(args.home, args.drain, args.interval, lateness, args.hold_open, args.stop_seconds)
+    limits = args.flush_seconds, args.close_seconds
+    return JobSettings(args.home, args.drain, args.interval, round(args.lateness * SECOND), args.hold_open, *limits)
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
+def _put_out(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
 
 
 def _table(spark: SparkSession, args: Arguments) -> TickTable:

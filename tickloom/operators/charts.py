@@ -45,7 +45,7 @@ def to_points(messages: DataFrame) -> DataFrame:
 
 def standing_points(messages: DataFrame) -> DataFrame:
     """``symbol``, ``x`` and ``y`` of an average topic, where a correction replaces what it corrects."""
-    return to_points(messages).groupBy("symbol", "x").agg(F.max_by("y", F.struct("arrival_ts", "seq")).alias("y"))
+    return to_points(messages).groupBy("symbol", "x").agg(F.max_by("y", F.struct(*ARRIVAL_ORDER)).alias("y"))
 
 
 def newest(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
@@ -118,12 +118,14 @@ def chart_candidates(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     """Drop the points that cannot be charted, whenever their symbol turns out to be watched from.
 
     A chart shows the ``n`` points with the highest ``place`` among those whose time ``at`` is not
-    before the symbol was added. If ``n`` others beat a point in both, it will never be shown.
+    before the symbol was added. If ``n`` others beat a point in both, it will never be shown. Those
+    are sought among twice as many, so that a few points placed far in the future spoil nothing.
     """
+    nth_latest = F.get(F.sort_array(F.collect_list("at"), asc=False), n - 1)
     floors = (
-        top_rows(points, ["symbol"], [F.desc("place")], n, "recency")
+        top_rows(points, ["symbol"], [F.desc("place")], 2 * n, "recency")
         .groupBy("symbol")
-        .agg(F.min("place").alias("lowest_place"), F.min("at").alias("earliest_at"))
+        .agg(F.min("place").alias("lowest_place"), nth_latest.alias("earliest_at"))
     )
     may_show = (F.col("place") >= F.col("lowest_place")) | (F.col("at") > F.col("earliest_at"))
     return look_up(points, floors, ["symbol"]).where(may_show).select(points.columns)

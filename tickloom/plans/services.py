@@ -9,12 +9,13 @@ from tickloom.functions import times
 from tickloom.operators import charts
 from tickloom.plans.workspace import Workspace
 from tickloom.sources.channels import FolderChannels
+from tickloom.sources.command_log import CommandLog
 from tickloom.sources.dataset import as_topic, load
 from tickloom.streaming.averages import AverageJob, BatchAverageJob
-from tickloom.streaming.dashboard import DashboardJob
+from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
 from tickloom.streaming.poller import replay_polls
 from tickloom.streaming.relay import RelayJob
-from tickloom.streaming.services import ChartChain, FanOut
+from tickloom.streaming.services import ChartChain, FanOut, QuoteService
 from tickloom.streaming.store import ArchiveJob, TickStoreJob, read_archive
 
 
@@ -72,6 +73,13 @@ def dashboard_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run().read()
 
 
+def topic_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the watched symbols straight from the average topic, where a correction replaces its point."""
+    space = Workspace(spark)
+    averages, commands = as_topic(data_dir, "average_messages"), as_topic(data_dir, "watch_commands")
+    return TopicDashboardJob(spark, averages, commands, space.path("series"), space.settings).run().read()
+
+
 def quote_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the tick store and the averages from one topic, and summarise both per symbol."""
     space = Workspace(spark)
@@ -95,6 +103,24 @@ def quotes_to_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.run().dashboard.read()
 
 
+def quote_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole service on the provider's replies, and tell per symbol what each stage made of them."""
+    space = Workspace(spark)
+    with space.tick_table() as table:
+        service = QuoteService(
+            spark,
+            CommandLog(spark, as_topic(data_dir, "watch_commands").path, must_exist=True),
+            as_topic(data_dir, "provider_replies"),
+            space.topic("quotes"),
+            table,
+            space.topic("averages"),
+            FolderChannels(space.path("channels")),
+            space.path("series"),
+            space.settings,
+        )
+        return service.run().summary()
+
+
 def quote_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the quote topic by date and hour, and take stock of the archive."""
     space = Workspace(spark)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import SECOND
 from tickloom.operators import charts, watchlist
 from tickloom.operators.relational import union_all
+from tickloom.sources.channels import TopicAsChannel
 from tickloom.sources.keyed_table import KeyedTable, last_wins
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
-_POINTS = "symbol string, place bigint, at timestamp, arrival_ts timestamp, seq bigint, x double, y double"
+Order = Literal["receipt", "window", "topic"]
+
+_POINTS = "symbol string, at timestamp, x double, y double"
+_BY_RECEIPT = f"{_POINTS}, place bigint"
+_BY_TIME = f"{_POINTS}, place double, arrival_ts timestamp, source_partition bigint, seq bigint"
 _SERIES = f"symbol string, watched_since timestamp, points {schemas.POINTS}"
 
 
@@ -23,8 +28,9 @@ class DashboardJob(BatchJob):
     """Keeps the newest ``size`` points of each symbol since it was last added to the watchlist.
 
     With ``order="receipt"``, points are placed by when and in which order the channel delivered
-    them. With ``order="window"`` they are placed by the time they state, and a corrected average
-    replaces the earlier point for that time.
+    them. Otherwise they are placed by the time they state, and of several for one time the last to
+    arrive stands. With ``"window"`` a point is shown if that time is not before its symbol was added,
+    and with ``"topic"`` if its arrival is not.
 
     Commands may come before or after the points they affect. The job therefore keeps, for every
     symbol, the few points and commands that can still matter, and redraws the symbols that a batch
@@ -40,7 +46,7 @@ class DashboardJob(BatchJob):
         path: str,
         settings: JobSettings,
         *,
-        order: Literal["receipt", "window"] = "receipt",
+        order: Order = "receipt",
         size: int = charts.CHART_POINTS,
     ):
         super().__init__(spark, settings)
@@ -49,18 +55,15 @@ class DashboardJob(BatchJob):
         self.channel = channel
         self.order = order
         self.size = size
-        self.points = self.state_table("points", _POINTS, self._keep_candidates)
+        self.points = self.state_table("points", _BY_RECEIPT if order == "receipt" else _BY_TIME, self._keep_candidates)
         self.commands = self.state_table("commands", schemas.COMMANDS, watchlist.since_last_remove)
         self.series = KeyedTable(spark, path, _SERIES, last_wins(["symbol"]))
 
     def stream(self) -> DataFrame:
         points = charts.to_points(charts.on_channel(self.messages.stream(self.spark), self.channel))
-        if self.order == "receipt":
-            placed = points.withColumns({"place": F.col("seq"), "at": F.col("arrival_ts")})
-        else:
-            place = F.round(F.col("x") * SECOND).try_cast("bigint")
-            placed = points.withColumns({"place": place, "at": F.timestamp_micros(place)})
-        placed = placed.where(F.col("symbol").isNotNull() & F.col("place").isNotNull())
+        if "source_partition" not in points.columns:
+            points = points.withColumn("source_partition", F.lit(0).cast("bigint"))
+        placed = points.withColumns(self._placement()).where(F.col("symbol").isNotNull() & F.col("at").isNotNull())
         return union_all(placed, watchlist.valid_commands(self.command_source.stream(self.spark)))
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -86,7 +89,37 @@ class DashboardJob(BatchJob):
         watched = self.series.read().where(F.col("watched_since").isNotNull())
         return watched.select("symbol", "watched_since", F.size("points").alias("n_points"), "points")
 
+    def _placement(self) -> dict[str, Column]:
+        """A point's ``place`` in its series, and the time ``at`` which its symbol must have been watched."""
+        stated = F.timestamp_micros(F.round(F.col("x") * SECOND).try_cast("bigint"))
+        return {
+            "place": F.col("seq" if self.order == "receipt" else "x"),
+            "at": stated if self.order == "window" else F.col("arrival_ts"),
+        }
+
     def _keep_candidates(self, points: DataFrame) -> DataFrame:
-        if self.order == "window":
-            points = last_wins(["symbol", "place"], ["arrival_ts", "seq"])(points)
+        if self.order != "receipt":
+            points = last_wins(["symbol", "place"], schemas.ARRIVAL_ORDER)(points)
         return charts.chart_candidates(points, self.size)
+
+
+class TopicDashboardJob(DashboardJob):
+    """A dashboard that reads the averages straight from a broker's topic, with no relay in between.
+
+    A topic has several partitions and no single order of receipt, and delivers at least once. So points
+    are placed by their own time, and a resent or corrected average replaces its point, whichever
+    partition brings it and whenever that is read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        averages: Topic,
+        commands: Topic,
+        path: str,
+        settings: JobSettings,
+        *,
+        size: int = charts.CHART_POINTS,
+    ):
+        heard = TopicAsChannel(averages, charts.AVERAGE_CHANNEL)
+        super().__init__(spark, heard, commands, heard.channel, path, settings, order="topic", size=size)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from typing import Self
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators import watchlist
 from tickloom.operators.charts import AVERAGE_CHANNEL, standing_points
 from tickloom.operators.relational import union_all
 from tickloom.sources.channels import FolderChannels
+from tickloom.sources.command_log import CommandLog
+from tickloom.sources.provider import Fetch
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.averages import AverageJob
 from tickloom.streaming.dashboard import DashboardJob
-from tickloom.streaming.job import JobGroup, JobSettings, within
+from tickloom.streaming.job import JobGroup, JobSettings
+from tickloom.streaming.poller import LivePollJob, ReplyStreamJob
 from tickloom.streaming.relay import RelayJob
 from tickloom.streaming.store import TickStoreJob
 
@@ -28,7 +30,7 @@ class FanOut(JobGroup):
     def __init__(self, spark: SparkSession, quotes: Topic, table: TickTable, averages: Topic, settings: JobSettings):
         self.store = TickStoreJob(spark, quotes, table, settings.stage("store"))
         self.averages = AverageJob(spark, quotes, averages, settings.stage("averages"))
-        super().__init__([self.store, self.averages])
+        super().__init__({self.store: None, self.averages: None}, settings)
         self._outputs = spark, table, averages
 
     def summary(self) -> DataFrame:
@@ -49,7 +51,10 @@ class FanOut(JobGroup):
 
 
 class ChartChain(JobGroup):
-    """Raw quotes to the average topic, through the relay, into the watched symbols' chart series."""
+    """Raw quotes to the average topic, through the relay, into the watched symbols' chart series.
+
+    A stop passes from the source down, so that the last averages still reach the charts.
+    """
 
     def __init__(
         self,
@@ -62,30 +67,63 @@ class ChartChain(JobGroup):
         settings: JobSettings,
         channel: str = AVERAGE_CHANNEL,
     ):
-        self.settings = settings
         self.averages = AverageJob(spark, quotes, averages, settings.stage("averages"))
         self.relay = RelayJob(spark, averages, channel, channels, settings.stage("relay"))
         self.dashboard = DashboardJob(
             spark, channels.subscription(), commands, channel, series_path, settings.stage("dashboard"), order="window"
         )
-        super().__init__([self.averages, self.relay, self.dashboard])
-
-    def start(self) -> Self:
-        if not self.settings.drain:
-            return super().start()
-        # A draining stage sees only what is there when it starts, so it waits for the one before.
-        self.averages.run()
-        self.relay.run()
-        self.dashboard.start()
-        return self
-
-    def stop(self) -> Self:
-        """Stop from the source down, so that the last averages still reach the charts."""
-        try:
-            self.averages.stop()
-            for job in (self.relay, self.dashboard):
-                if job.is_running():
-                    within(job.spark, self.settings.stop_seconds, job.catch_up)
-        finally:
-            super().stop()
-        return self
+        super().__init__({self.averages: None, self.relay: self.averages, self.dashboard: self.relay}, settings)
+
+
+class QuoteService(JobGroup):
+    """The whole service as one unit: the poller, the tick store, the averages, the relay and the charts.
+
+    ``provider`` is the function that fetches a symbol's quote, or a stream of the provider's replies.
+    The stages meet only in the topics ``quotes`` and ``averages`` and in the ``channels``, and each has
+    its own checkpoint. They share one stop, which passes from the poller down, and its two time limits.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        commands: CommandLog,
+        provider: Fetch | Topic,
+        quotes: Topic,
+        table: TickTable,
+        averages: Topic,
+        channels: FolderChannels,
+        series_path: str,
+        settings: JobSettings,
+        channel: str = AVERAGE_CHANNEL,
+    ):
+        polling = settings.stage("poller", interval="1 second")
+        if callable(provider):
+            self.poller, held_back = LivePollJob(spark, commands, provider, quotes, polling), 0
+        else:
+            self.poller, held_back = ReplyStreamJob(spark, commands.topic, provider, quotes, polling), settings.lateness
+        self.store = TickStoreJob(spark, quotes, table, settings.stage("store"))
+        # A window must not close while the poller is still holding its quotes back.
+        charting = settings.stage("charts", lateness=settings.lateness + held_back)
+        chain = ChartChain(spark, quotes, commands.topic, averages, channels, series_path, charting, channel)
+        self.averages, self.relay, self.dashboard = chain.jobs
+        feeders = {self.poller: None, self.store: self.poller, **chain.feeders, self.averages: self.poller}
+        super().__init__(feeders, settings)
+        self._commands, self._average_topic = commands, averages
+
+    def is_running(self) -> bool:
+        """As one unit, the service is down as soon as one of its stages has failed."""
+        return super().is_running() and not any(job.has_failed() for job in self.jobs)
+
+    def summary(self) -> DataFrame:
+        """For every symbol that was ever added, what each stage made of it. One that is not watched has no points."""
+        added = watchlist.valid_commands(self._commands.read()).where(F.col("op") == watchlist.ADD)
+        outputs = {
+            "added": added,
+            "published": self.poller.ledger.published(),
+            "stored_rows": self.store.table.read().withColumnRenamed("stock_symbol", "symbol"),
+            "n_averages": standing_points(self._average_topic.read(self.poller.spark)),
+        }
+        tagged = union_all(*(rows.select("symbol", F.lit(name).alias("output")) for name, rows in outputs.items()))
+        counts = tagged.groupBy("symbol").agg(*(F.count_if(F.col("output") == name).alias(name) for name in outputs))
+        charts = self.dashboard.read().select("symbol", "points")
+        return counts.where(F.col("added") > 0).drop("added").join(charts, "symbol", "left")
