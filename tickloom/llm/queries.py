@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.llm import quality_rules, url_filter
 from tickloom.llm.chat_format import format_chats
 from tickloom.llm.embedding_dedup import near_duplicate_vectors
+from tickloom.llm.filter_audit import audit_filters
 from tickloom.llm.jaccard_join import near_duplicate_groups
+from tickloom.llm.language_id import fit_languages, identify_language
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.sentencepiece_codec import SentencePieceCodec
 from tickloom.llm.substring_dedup import remove_repeated_passages
@@ -39,9 +41,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def is_held_out() -> Column:
-    """A fixed fifth of the documents, whose labels are kept back to measure models with."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+def is_held_out(folds: int = 5, fold: int = 0) -> Column:
+    """A fixed share of the documents, by default a fifth, whose labels are kept back to measure models with."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -121,3 +123,15 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 4,096 tokens."""
     placed = pack_documents(_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER), keep_ids=False)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five filters removes at each step of each of their 120 orders."""
+    return audit_filters(spark, f"{data_dir}/documents.parquet", read_table(spark, data_dir, "labels"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as models find it that have not seen a fixed quarter of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(folds=4, fold=2)
+    identified = identify_language(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
