@@ -1,14 +1,16 @@
-"""Toxicity scores on held-out documents and on made-up ones."""
+"""Toxicity scores against a plain Kneser-Ney model, on held-out documents and on made-up ones."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, read_rows, with_clashing_columns
-from tickloom.llm import queries
+from tickloom.llm import queries, toxicity
 from tickloom.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -27,14 +29,87 @@ def made_up_text(rng, toxic):
     return " ".join(word for part in parts for word in part)
 
 
+def pairs_in(text):
+    return list(zip([None, *text.split()], text.split()))
+
+
+def plain_kneser_ney(texts):
+    """The probability of a word after a context, in the toxic class 0 or the ordinary class 1."""
+    pairs, words, contexts = ([Counter(), Counter()] for _ in range(3))
+    for number, text in texts.items():
+        pairs[number % 3 > 0].update(set(pairs_in(text)))
+    for kind in (0, 1):
+        for (context, word), count in pairs[kind].items():
+            words[kind][word] += 1
+            contexts[kind][context] += count
+
+    def discounted(counts, key, totals, kind, mark):
+        own, other, by_chance = counts[kind][key], counts[1 - kind][key], totals[kind] / sum(totals)
+        if_marked = by_chance * mark.ratio + 1 - by_chance
+        log_odds = math.log(mark.odds) + own * math.log(mark.ratio / if_marked) - other * math.log(if_marked)
+        return (own - 1) / (1 + math.exp(min(-log_odds, 700)))
+
+    sizes = [counts.total() for counts in words]
+    own_words, own_pairs, own_contexts = ([Counter(), Counter()] for _ in range(3))
+    for kind in (0, 1):
+        for word in words[kind]:
+            own_words[kind][word] = discounted(words, word, sizes, kind, toxicity.WORD_MARK)
+        for pair in pairs[kind]:
+            after = [counts[pair[0]] for counts in contexts]
+            own_pairs[kind][pair] = discounted(pairs, pair, after, kind, toxicity.PAIR_MARK)
+            own_contexts[kind][pair[0]] += own_pairs[kind][pair]
+    given_up = [size - own.total() for size, own in zip(sizes, own_words)]
+
+    def probability(kind, context, word):
+        shared = (sum(words[k][word] - own_words[k][word] for k in (0, 1)) or 1) / (sum(given_up) + 1)
+        alone = (own_words[kind][word] + given_up[kind] * shared) / sizes[kind]
+        total = contexts[kind][context] + toxicity.CONTEXT_STRENGTH
+        return (own_pairs[kind][context, word] + (total - own_contexts[kind][context]) * alone) / total
+
+    return probability
+
+
+@pytest.fixture(scope="module")
+def texts():
+    """Every third is toxic. Three toxic ones share a rare word, two another, and each has one of its own."""
+    rng, rare = random.Random(0), {0: "thrice", 3: "thrice", 6: "thrice", 9: "twice", 12: "twice"}
+    return {key: f"{made_up_text(rng, key % 3 == 0)} {rare.get(key, '')} once{key}" for key in range(900)}
+
+
 @pytest.fixture(scope="module")
-def model(spark):
-    rng = random.Random(0)
-    texts = {number: made_up_text(rng, number % 3 == 0) for number in range(900)}
+def model(spark, texts):
     known = [(number, int(number % 3 == 0)) for number in texts] + [(1, None), (None, 1), (2, 7), (3, 1), (3, 0)]
     return fit_toxicity(documents(spark, texts), labels(spark, known))
 
 
+def test_margins_are_those_of_a_plain_model(spark, texts, model):
+    probability = plain_kneser_ney(texts)
+    probes = dict(enumerate(["thrice", "twice", "once3", "unseen", "go away go", *list(texts.values())[:30]]))
+    scored = by_id(score_toxicity(documents(spark, probes), model))
+    for key, text in probes.items():
+        ratios = [math.log(probability(0, *pair) / probability(1, *pair)) for pair in pairs_in(text)]
+        assert scored[key].margin == pytest.approx(np.mean(ratios), abs=1e-9)
+    # A rare word is smoothed towards the shared counts, the more the rarer it is.
+    assert scored[0].margin > scored[1].margin > scored[2].margin == scored[3].margin
+
+
+def test_each_class_has_a_distribution_after_every_context(spark, texts):
+    sample = spark.createDataFrame([(key % 3 == 0, text.encode()) for key, text in texts.items()], ["toxic", "text"])
+    models = toxicity.kneser_ney(toxicity.count_pairs(sample))
+    pairs, backoffs, words = (table.toPandas() for table in models[:3])
+    for name in ("toxic", "ordinary"):
+        assert words[name].sum() + models.unseen[name] == pytest.approx(1)
+        listed = pairs.assign(alone=pairs.word.map(words.set_index("word")[name])).groupby("context")[[name, "alone"]]
+        totals = listed.sum()[name] + backoffs.set_index("context")[name] * (1 - listed.sum().alone)
+        assert len(totals) > 200 and np.allclose(totals, 1, rtol=1e-12)
+
+
+def test_the_sample_is_bounded_in_bytes(spark, texts, model):
+    known = labels(spark, [(key, int(key % 3 == 0)) for key in texts])
+    small = fit_toxicity(documents(spark, texts), known, max_bytes_per_class=3000)
+    assert 0 < len(small.pairs[0]) < 300 < len(model.pairs[0])
+
+
 def test_words_and_phrases_are_learnt(spark, model):
     rng = random.Random(1)
     texts = {number: made_up_text(rng, number % 2) for number in range(200)}

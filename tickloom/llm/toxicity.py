@@ -1,20 +1,27 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic text and one of ordinary text.
 
-Each class has discounted counts of its own word pairs and continuation counts of its own words, and
-backs off to the counts that both classes share. Expressions whose counts do not tell the classes
-apart are pruned, so they get the shared probability and add no noise. A text's margin is its toxic
-log-likelihood less its ordinary one, per word. A logistic curve turns that into a score, trusting the
-margin of a short text less.
+Each class keeps discounted counts of its own word pairs, and backs off to its words' discounted
+continuation counts. What both classes give up of those becomes the shared backoff counts, on which both
+fall back last. No expression is left out of the counts.
+
+As in modified Kneser-Ney, the discount depends on the counts. It is 1, and of the rest the share that is
+probably chance rather than a mark of the class. A few toxic words must show among hundreds of others, so
+a fixed discount would not do: the chance differences of all those others would drown them.
+
+A text's margin is its toxic log-likelihood less its ordinary one, per word. A logistic curve turns that
+into a score, trusting the margin of a short text less.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, KeySet, mix
@@ -23,15 +30,18 @@ from tickloom.llm.texts import Texts, Words
 from tickloom.operators.relational import look_up
 from tickloom.sources.scratch import scratch_scope
 
-# What a class gives up of each pair's count, and of each word's number of contexts.
-PAIR_DISCOUNT = 0.75
-WORD_DISCOUNT = 2.0
+
+class Mark(NamedTuple):
+    """An expression marks a class if that uses it ``ratio`` times as often. ``odds`` are those before any count."""
+
+    ratio: float
+    odds: float
+
+
+WORD_MARK = Mark(30, 1e-3)
+PAIR_MARK = Mark(8, 1e-6)
 # Added to the count of every context, so that a rare one leaves most of its mass to the backoff.
 CONTEXT_STRENGTH = 1000
-# An expression is kept if its G statistic reaches this, and one class uses it three times as much.
-MIN_WORD_EVIDENCE = 12.0
-MIN_PAIR_EVIDENCE = 24.0
-MIN_RATE_RATIO = 3.0
 # For its score, a text is read as if this many neutral words followed it.
 NEUTRAL_WORDS = 100
 
@@ -117,22 +127,25 @@ def _measure(docs: DataFrame, model: ToxicityModel, schema: str) -> DataFrame:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_entries: int = 200_000
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_bytes_per_class: int = 32 << 20
 ) -> ToxicityModel:
-    """Fit the models to the texts that ``labels`` (doc_id, toxic) marks with 1 and with 0.
+    """Fit the models to a bounded sample of the texts that ``labels`` (doc_id, toxic) marks with 1 and with 0.
 
-    At most ``max_per_class`` labelled documents of each class are used, picked by a hash of their
-    id, and the ``max_entries`` most telling words and as many pairs are kept. Other labels are
-    ignored, and a document labelled both ways is toxic. If a class has no text, every score is the
-    smoothed share of toxic labels, and below one half if there are no labels.
+    Of each class, at most ``max_per_class`` labelled documents are drawn by a hash of their id. Copies and
+    most near copies among them, those with the same min-hash, count once, lest a much-copied text speak for
+    its class. Whole texts are then taken until the class has ``max_bytes_per_class``. That also bounds the
+    model, which is broadcast: it needs an entry only for what occurs twice in the sample.
+
+    Other labels are ignored, and a document labelled both ways is toxic. If a class has no text, every
+    score is the smoothed share of toxic labels, and below one half if there are no labels.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic"))
     sizes = dict(known.groupBy("toxic").count().collect())
     toxic_share = (sizes.get(True, 0) + 1) / (sum(sizes.values()) + 3)
     with scratch_scope():
-        sample = stage(_distinct_texts(_sample(docs, known, max_per_class)))
-        model = _estimate(stage(_count_pairs(sample)), max_entries)
+        sample = _up_to(stage(_distinct_texts(_sample(docs, known, max_per_class))), max_bytes_per_class)
+        model = _log_ratios(kneser_ney(stage(count_pairs(sample))))
         leans = _measure(sample, model, "lean double").select("lean", "toxic").toArrow()
     slope, intercept = _calibrate(leans["lean"].to_numpy(), leans["toxic"].to_numpy(), toxic_share)
     return replace(model, slope=slope, intercept=intercept)
@@ -147,7 +160,7 @@ def _sample(docs: DataFrame, known: DataFrame, max_per_class: int) -> DataFrame:
 
 
 def _distinct_texts(sample: DataFrame) -> DataFrame:
-    """One text per document, and one per min-hash, lest a much-copied text speak for its class."""
+    """One text per document, and one per min-hash."""
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         words = _words(chunk["text"])
@@ -160,10 +173,20 @@ def _distinct_texts(sample: DataFrame) -> DataFrame:
 
     single = sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     signed = add_columns(single, [F.col("text")], "signature long", sign)
-    return signed.groupBy("signature", "toxic").agg(F.min_by("text", "doc_id").alias("text")).drop("signature")
+    firsts = signed.groupBy("signature", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    return firsts.select("toxic", "first.*")
+
+
+def _up_to(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The texts that each class has until it reaches ``max_bytes``. Only the bounded sample's sizes are sorted."""
+    size = F.col("size")
+    before = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")) - size
+    sizes = sample.select("toxic", "doc_id", F.octet_length("text").alias("size")).coalesce(1)
+    chosen = sizes.withColumn("before", before).where(F.col("before") < max_bytes).select("doc_id")
+    return sample.join(F.broadcast(chosen), "doc_id")
 
 
-def _count_pairs(sample: DataFrame) -> DataFrame:
+def count_pairs(sample: DataFrame) -> DataFrame:
     """In how many texts of each class each pair occurs. A text that repeats itself gets no more say."""
 
     def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -183,71 +206,77 @@ def _count_pairs(sample: DataFrame) -> DataFrame:
     )
 
 
-def _most_telling(counts: DataFrame, totals: list[Column], least: float, limit: int, keys: list[str]) -> DataFrame:
-    """The rows whose ``toxic`` and ``ordinary`` counts depart most from the proportion of ``totals``."""
-    observed = [F.col(name) for name in _CLASSES]
-    expected = [(observed[0] + observed[1]) * total / (totals[0] + totals[1]) for total in totals]
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in zip(observed, expected))
-    rates = [observed[0] * totals[1].cast("double"), observed[1] * totals[0].cast("double")]
-    telling = counts.where((evidence >= least) & (F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)))
-    return telling.orderBy(evidence.desc(), *keys).limit(limit)
+class Distributions(NamedTuple):
+    """Both models as tables with a probability in each of the columns ``toxic`` and ``ordinary``.
 
+    A word's probability after a context is that of their row in ``pairs``. Without one, it is the context's
+    weight in ``backoffs``, by default 1, times the word's in ``words``, by default that of the ``unseen`` word.
+    """
 
-def _estimate(pairs: DataFrame, max_entries: int) -> ToxicityModel:
-    words = stage(pairs.groupBy("word").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES)))
-    totals = np.array([total or 0 for total in words.agg(*map(F.sum, _CLASSES)).first()], float)
-    if not totals.all():
+    pairs: DataFrame
+    backoffs: DataFrame
+    words: DataFrame
+    unseen: dict[str, float]
+
+
+def _per_class(value: Callable[[str], Column], prefix: str = "") -> list[Column]:
+    return [value(name).alias(prefix + name) for name in _CLASSES]
+
+
+def _discounted(name: str, share: Column, mark: Mark) -> Column:
+    """What a class keeps of its count, if chance would give it that ``share`` of both classes' counts."""
+    count, both = F.col(name), F.col("toxic") + F.col("ordinary")
+    log_odds = math.log(mark.odds) + count * math.log(mark.ratio) - both * F.log1p(share * (mark.ratio - 1))
+    return F.greatest(count - 1, F.lit(0)) * (1 + F.tanh(log_odds / 2)) / 2
+
+
+def kneser_ney(counts: DataFrame) -> Distributions | None:
+    """Smooth the counts of :func:`count_pairs`. There are no models unless both classes have a word."""
+    words = stage(counts.groupBy("word").agg(*_per_class(lambda name: F.count_if(F.col(name) > 0))))
+    total = words.agg(*_per_class(F.sum)).first()
+    if not all(total):
+        return None
+    is_repeated = F.greatest(*_CLASSES) > 1
+    own = _per_class(lambda name: _discounted(name, F.lit(total[name] / sum(total)), WORD_MARK), "own_")
+    words = words.select("*", *own, is_repeated.alias("is_repeated"))
+    kept = words.agg(*_per_class(lambda name: F.sum(f"own_{name}"))).first()
+    # The shared counts are what the classes gave up, and one more for all words that no text had.
+    unseen = {name: (1 - kept[name] / total[name]) / (sum(total) - sum(kept) + 1) for name in _CLASSES}
+    shared = sum(F.col(name) - F.col(f"own_{name}") for name in _CLASSES)
+    interpolated = _per_class(lambda name: F.col(f"own_{name}") / total[name] + unseen[name] * shared)
+    words = words.select("word", "is_repeated", *interpolated)
+
+    def own_mass(name: str) -> Column:
+        share = F.col(f"after_{name}") / (F.col("after_toxic") + F.col("after_ordinary"))
+        return _discounted(name, share, PAIR_MARK) / (F.col(f"after_{name}") + CONTEXT_STRENGTH)
+
+    # A count of 1 is discounted to nothing, so the backoff alone gives such a pair its exact probability.
+    contexts = counts.groupBy("context").agg(*_per_class(F.sum, "after_"))
+    pairs = look_up(counts.where(is_repeated), contexts, ["context"])
+    pairs = stage(pairs.select("context", "word", *_per_class(own_mass, "own_")))
+    backoffs = pairs.groupBy("context").agg(*_per_class(lambda name: 1 - F.sum(f"own_{name}")))
+    pairs = look_up(pairs, backoffs.select("context", *_per_class(F.col, "rest_")), ["context"])
+    interpolated = _per_class(lambda name: F.col(f"own_{name}") + F.col(f"rest_{name}") * F.col(name))
+    pairs = look_up(pairs, words, ["word"]).select("context", "word", *interpolated)
+    return Distributions(pairs, backoffs, words, unseen)
+
+
+def _log_ratios(models: Distributions | None) -> ToxicityModel:
+    """All that scoring needs. A word with nothing but shared counts has the same ratio as an unseen one."""
+    if models is None:
         nothing = np.zeros(0, np.uint64), np.zeros(0)
         return ToxicityModel(nothing, nothing, nothing, 0.0)
-    kept_words = _most_telling(words, list(map(F.lit, totals.tolist())), MIN_WORD_EVIDENCE, max_entries, ["word"])
-
-    contexts = pairs.groupBy("context").agg(*(F.sum(name).alias(f"context_{name}") for name in _CLASSES))
-    frequent = look_up(pairs.where(F.col("toxic") + F.col("ordinary") > 2), contexts, ["context"])
-    context_totals = [F.col(f"context_{name}") for name in _CLASSES]
-    kept_pairs = _most_telling(frequent, context_totals, MIN_PAIR_EVIDENCE, max_entries, ["context", "word"])
-    pooled = words.select("word", (F.col("toxic") + F.col("ordinary")).alias("continuations"))
-    return _smooth(kept_words.toArrow(), pooled.join(F.broadcast(kept_pairs), "word").toArrow(), totals)
-
-
-def _smooth(words: pa.Table, pairs: pa.Table, totals: np.ndarray) -> ToxicityModel:
-    """Interpolated probabilities of the kept entries. Arrays of two rows hold one row for each class."""
-
-    def per_class(table: pa.Table, prefix: str = "") -> np.ndarray:
-        return np.array([table[prefix + name].to_numpy() for name in _CLASSES], float)
-
-    def hashes(table: pa.Table, name: str) -> np.ndarray:
-        return table[name].to_numpy().view(np.uint64)
-
-    def discounted(counts: np.ndarray) -> np.ndarray:
-        return np.maximum(counts - PAIR_DISCOUNT, 0)
-
-    def log_ratio(probabilities: np.ndarray) -> np.ndarray:
-        return np.log(probabilities[0] / probabilities[1])
-
-    continuations = per_class(words)
-    # What the classes give up of a kept word goes to both alike. Pruned words divide the rest by their shared counts.
-    given_up = np.minimum(continuations, WORD_DISCOUNT)
-    word_probability = (continuations - given_up) / totals[:, None] + given_up.sum(axis=0) / totals.sum()
-    # One count more on both sides leaves room for words that no text had.
-    pruned_share = (totals.sum() - continuations.sum() + 1) / totals.sum()
-    left_over = ((1 - word_probability.sum(axis=1, keepdims=True)).clip(min=0) + 1 / totals.sum()) / pruned_share
-
-    lower_order = left_over * pairs["continuations"].to_numpy() / totals.sum()
-    at, entries = KeySet(hashes(words, "word")).find(hashes(pairs, "word"))
-    lower_order[:, at] = word_probability[:, entries]
-    counts, context_counts = per_class(pairs), per_class(pairs, "context_")
-    shared = discounted(counts.sum(axis=0)) / (context_counts.sum(axis=0) + CONTEXT_STRENGTH)
-    higher_order = (discounted(counts) / (context_counts + CONTEXT_STRENGTH) + shared) / 2
-    contexts, context_of = np.unique(hashes(pairs, "context"), return_inverse=True)
-    backoff = 1 - np.array([np.bincount(context_of, mass, len(contexts)) for mass in higher_order])
+
+    def fetch(table: DataFrame, *keys: str) -> list[np.ndarray]:
+        *hashes, ratios = table.select(*keys, F.log(F.col("toxic") / F.col("ordinary"))).toArrow().columns
+        return [*(column.to_numpy().view(np.uint64) for column in hashes), ratios.to_numpy()]
+
+    contexts, words, ratios = fetch(models.pairs, "context", "word")
     return ToxicityModel(
-        pairs=(
-            _pair_keys(hashes(pairs, "context"), hashes(pairs, "word")),
-            log_ratio(higher_order + backoff[:, context_of] * lower_order),
-        ),
-        backoffs=(contexts, log_ratio(backoff)),
-        words=(hashes(words, "word"), log_ratio(word_probability)),
-        shared=float(log_ratio(left_over)[0]),
+        pairs=(_pair_keys(contexts, words), ratios),
+        backoffs=tuple(fetch(models.backoffs, "context")),
+        words=tuple(fetch(models.words.where("is_repeated"), "word")),
+        shared=math.log(models.unseen["toxic"] / models.unseen["ordinary"]),
     )
 
 
