@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import math
 import random
-import re
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, with_clashing_columns
-from tickloom.llm.queries import UNWANTED_HOST_WORDS, URL_RULES, url_verdicts
-from tickloom.llm.url_filter import apply_rules, filter_urls, fit_url_model, labelled_by_host_words, lexical_features
+from tickloom.llm.queries import URL_RULES, url_verdicts
+from tickloom.llm.url_filter import (
+    apply_rules,
+    filter_urls,
+    fit_url_model,
+    labelled_by_content,
+    lexical_features,
+    with_features,
+)
 
 # Made-up addresses, with the host, path and rule that each must get.
 CASES = [
@@ -36,7 +44,8 @@ def pages(spark, urls):
 
 def made_up_url(rng, blocked):
     """Blocked ones have a generated host, or a long trail of parameters under one suffix."""
-    name, suffix, query = rng.choice(["news", "wiki", "library", "recipes"]), rng.choice(["org", "info"]), "?page=2"
+    name = "-".join(rng.sample(["news", "wiki", "library", "recipes", "city", "my"], rng.randint(1, 3)))
+    suffix, query = rng.choice(["org", "info"]), "?page=2"
     if blocked and rng.random() < 0.5:
         name = f"{rng.getrandbits(48):x}"
     elif blocked or (suffix == "org" and rng.random() < 0.5):
@@ -58,10 +67,11 @@ def test_parsing_and_the_longest_rule(spark, model):
     verdicts = {str(rule): rule.verdict for rule in URL_RULES}
     for row in judged.values():
         assert row.verdict == verdicts.get(row.rule, "block" if row.score >= 0.5 else "allow")
+        assert row["a.b"] == row["key"] == row["count"] == "extra"
 
 
 def test_features_by_hand(spark):
-    features = lexical_features({"top_level": {"org": 0.9}, "domain": {}, "extension": {}}, 0.25)
+    features = lexical_features({"top_level": F.lit(0.9), "domain": F.lit(0.25), "extension": F.lit(0.25)})
     row = apply_rules(pages(spark, ["x://a-a1.org/b/c.HTML?d=2&e"]), ()).withColumns(features).first()
     assert (row.length, row.host_depth, row.path_depth, row.parameters, row.extension_length) == (27, 2, 2, 2, 4)
     assert (row.digit_ratio, row.top_level_blocked, row.domain_blocked) == (2 / 27, 0.9, 0.25)
@@ -73,18 +83,60 @@ def test_held_out_accuracy_without_python_or_shuffle(spark, model):
     judged = filter_urls(pages(spark, [made_up_url(rng, number % 2) for number in range(400)]), (), model)
     assert sum((row.verdict == "block") == bool(row.page_id % 2) for row in judged.collect()) >= 392
     plan = judged._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+    assert not any(node in plan for node in ("Python", "Arrow", "partitioning", "SinglePartition"))
+
+
+def test_harmless_hosts_with_hyphens_are_allowed(spark, model):
+    urls = ["https://my-town-museum.org/topic/7?page=2", "https://a-b-c.info/1?page=2", "https://9f3a07c2e41b.org/1?page=2"]
+    assert [row.verdict for row in filter_urls(pages(spark, urls), (), model).collect()] == ["allow", "allow", "block"]
+
+
+def test_the_sql_scores_as_the_fitted_trees_do(spark, model):
+    rng = random.Random(2)
+    urls = pages(spark, [made_up_url(rng, number % 2) for number in range(200)] + [case[0] for case in CASES])
+    featured = with_features(filter_urls(urls, (), model), "array", model.suffix_rates, model.blocked_share)
+    rows = model.trees.transform(featured.withColumn("features", array_to_vector("array"))).collect()
+    assert [row.score for row in rows] == pytest.approx([row.probability[1] for row in rows], abs=1e-12)
+
+
+def test_every_suffix_of_the_sample_has_its_rate(spark):
+    rows = spark.createDataFrame([(f"http://host{n}.org/", True) for n in range(500)], "url string, blocked boolean")
+    assert fit_url_model(rows).suffix_rates.where("kind = 'domain'").count() == 500
+
+
+def test_labels_come_from_the_text_of_a_page_and_not_from_its_address(spark):
+    text = " ".join(first + second for first in "abcdefgh" for second in "éjklmnop")
+    htmls = {
+        f"<p>{text}</p><footer>casino</footer>": False,
+        f"<HEAD><title>{text}</title></head><script>{text}</script><!-- {text} --><p>thin</p><nav>{text}": True,
+        f"<p>{text} {'again ' * 200}</p>": True,
+        f"<p>{text} {'12345$ ' * 20}</p>": True,
+        "<" * 200_000: True,
+    }
+    rows = spark.createDataFrame([("http://casino-win.org/", html) for html in [*htmls, None]], "url string, html string")
+    assert [row.blocked for row in labelled_by_content(rows).collect()] == list(htmls.values())
 
 
 def test_no_examples_and_repeated_rows(spark):
     nothing = pages(spark, [])
-    model = fit_url_model(labelled_by_host_words(nothing, ["casino"]))
+    model = fit_url_model(labelled_by_content(nothing.withColumn("html", F.col("url"))))
     assert filter_urls(nothing, URL_RULES, model).count() == 0
     twice = spark.createDataFrame([(None, "http://a.org/")] * 2, "page_id long, url string")
     assert [row.verdict for row in filter_urls(twice, URL_RULES, model).collect()] == ["allow", "allow"]
 
 
-def test_sample_pages_without_a_rule_are_blocked_if_their_host_is_unwanted(spark, data_root):
-    undecided = url_verdicts(spark, f"{data_root}/sf0.1").where("rule IS NULL").collect()
-    unwanted = [bool(set(re.findall("[a-z]+", row.host)) & set(UNWANTED_HOST_WORDS)) for row in undecided]
-    assert any(unwanted) and [row.verdict == "block" for row in undecided] == unwanted
+def test_reviewed_labels_are_used_and_carry_over_to_held_out_hosts(spark, tmp_path):
+    rng = random.Random(3)
+    urls = pages(spark, [made_up_url(rng, number % 2) for number in range(1200)])
+    urls.write.parquet(f"{tmp_path}/pages.parquet")
+    urls.select("url", (F.col("page_id") % 2 == 1).alias("blocked")).write.parquet(f"{tmp_path}/url_labels.parquet")
+    unseen = url_verdicts(spark, str(tmp_path)).where("held_out").collect()
+    assert sum((row.verdict == "block") == bool(row.page_id % 2) for row in unseen) >= 0.97 * len(unseen) > 100
+
+
+def test_sample_pages_of_held_out_hosts_are_judged_no_worse_than_by_allowing_all(spark, data_root):
+    crawled = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    truth = dict(labelled_by_content(crawled.withColumn("url", F.col("page_id"))).collect())
+    unseen = url_verdicts(spark, f"{data_root}/sf0.1").where("held_out").collect()
+    mistakes = sum((row.score >= 0.5) != truth[row.page_id] for row in unseen)
+    assert unseen and mistakes <= sum(truth[row.page_id] for row in unseen) + 0.02 * len(unseen)

@@ -18,6 +18,7 @@ from tickloom.llm.suffix_dedup import remove_later_copies
 from tickloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tickloom.llm.url_filter import ALLOW, BLOCK, UrlRule
 from tickloom.llm.word_cache import tokenizer_file
+from tickloom.sources.folders import Folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -29,8 +30,6 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
-# Words that mark a host as advertising, adult content, gambling or spam.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bet", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,10 +57,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page. The trees learn from URLs labelled by the words of their hosts."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.fit_url_model(url_filter.labelled_by_host_words(pages, UNWANTED_HOST_WORDS))
-    return url_filter.filter_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "score")
+    """Whether to keep each page, and whether its host is in the fifth that the trees have not seen.
+
+    They learn from the folder's ``url_labels`` (url, blocked) if it has that table, and else from labels
+    that the pages' own texts give.
+    """
+    pages, held_out = read_table(spark, data_dir, "pages"), F.crc32(url_filter.host_of_url()) % 5 == 0
+    is_reviewed = Folder(spark, f"{data_dir}/url_labels.parquet").exists()
+    labelled = read_table(spark, data_dir, "url_labels") if is_reviewed else url_filter.labelled_by_content(pages)
+    model = url_filter.fit_url_model(labelled.where(~held_out))
+    judged = url_filter.filter_urls(pages.select("page_id", "url"), URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", held_out.alias("held_out"))
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,24 @@
 """URL filtering by explicit rules, and by gradient-boosted trees where no rule applies.
 
 Parsing, rules, features and the fitted trees are all SQL expressions, so judging is one pass in the
-JVM without a shuffle. The trees are fitted by Spark ML on a bounded sample of labelled URLs.
+JVM without a shuffle. The trees are fitted by Spark ML on a bounded sample of labelled URLs, and that
+sample also bounds the table of suffix statistics, which is broadcast.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import private_name, stage
 from tickloom.operators.relational import evaluate_once
-from tickloom.sources.scratch import scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -26,7 +26,11 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # A suffix's share of blocked URLs is pulled towards the overall share with the weight of this many URLs.
 _SUFFIX_PRIOR = 20
-_MAX_SUFFIXES = 200
+# A training URL gets its suffix statistics from the other folds, so that its own label is not among its features.
+_FOLDS = 5
+
+# Comments, elements that are no part of a page's own text, and all other tags.
+_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(head|script|style|nav|header|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^>]*+>?"
 
 
 @dataclass(frozen=True)
@@ -43,10 +47,10 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Weighted trees as SQL over ``{features}``, and the blocked share of each kind's commonest suffixes."""
+    """The trees, if both labels were seen, and the ``rate`` of blocked URLs for each ``kind`` of ``suffix``."""
 
-    trees: tuple[str, ...]
-    suffix_rates: dict[str, dict[str, float]]
+    trees: GBTClassificationModel | None
+    suffix_rates: DataFrame
     blocked_share: float
 
 
@@ -54,14 +58,15 @@ def _part(number: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _PARTS, number), F.lit(""))
 
 
-def _host() -> Column:
+def host_of_url() -> Column:
+    """The host of the column ``url``, with A to Z lower-cased; empty if it has none."""
     return F.translate(_part(1), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _suffixes() -> dict[str, Column]:
     return {
-        "top_level": F.substring_index(_host(), ".", -1),
-        "domain": F.substring_index(_host(), ".", -2),
+        "top_level": F.substring_index(host_of_url(), ".", -1),
+        "domain": F.substring_index(host_of_url(), ".", -2),
         "extension": F.lower(F.regexp_extract(_part(2), r"\.([A-Za-z0-9]{1,8})\z", 1)),
     }
 
@@ -77,8 +82,8 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(characters, F.lit(0.0), lambda total, character: total + term(character))
 
 
-def lexical_features(suffix_rates: dict[str, dict[str, float]], blocked_share: float) -> dict[str, Column]:
-    """The features of the columns ``url``, ``host`` and ``path``."""
+def lexical_features(suffix_rates: Mapping[str, Column]) -> dict[str, Column]:
+    """The features of the columns ``url``, ``host`` and ``path``, given the rate of each kind of suffix."""
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
 
     def count(text: Column, pattern: str) -> Column:
@@ -98,13 +103,23 @@ def lexical_features(suffix_rates: dict[str, dict[str, float]], blocked_share: f
         "parameters": count(_part(3), "[^&]+"),
     }
     for kind, suffix in _suffixes().items():
-        known, rates = F.lit(list(suffix_rates[kind])), F.lit(list(suffix_rates[kind].values()))
-        table = F.map_from_arrays(known.cast("array<string>"), rates.cast("array<double>"))
         features[f"{kind}_length"] = F.length(suffix)
-        features[f"{kind}_blocked"] = F.coalesce(F.try_element_at(table, suffix), F.lit(blocked_share))
+        features[f"{kind}_blocked"] = suffix_rates[kind]
     return {name: value.cast("double") for name, value in features.items()}
 
 
+def with_features(parsed: DataFrame, name: str, rates: DataFrame, share: float, by: Sequence[str] = ()) -> DataFrame:
+    """Add the features as the array ``name``. A suffix without a row in ``rates`` that agrees in ``by`` gets ``share``."""
+    found = {kind: private_name() for kind in _suffixes()}
+    for kind, suffix in _suffixes().items():
+        row = F.col(found[kind])
+        known = rates.where(F.col("kind") == kind).select(F.struct("*").alias(found[kind]))
+        matches = [suffix == row["suffix"], *(F.col(column) == row[column] for column in by)]
+        parsed = parsed.join(F.broadcast(known), matches, "left")
+    features = lexical_features({kind: F.coalesce(F.col(row)["rate"], F.lit(share)) for kind, row in found.items()})
+    return evaluate_once(parsed, name, F.array(*features.values())).drop(*found.values())
+
+
 def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add ``host``, ``path``, the longest ``rule`` that fits and its ``verdict``. A block wins a tie."""
     host, path = F.col("host"), F.col("path")
@@ -116,45 +131,61 @@ def apply_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != BLOCK))
     ]
     best = F.coalesce(*matches, F.lit(None).cast("struct<rule: string, verdict: string>"))
-    parsed = urls.withColumns({"host": _host(), "path": _part(2)})
+    parsed = urls.withColumns({"host": host_of_url(), "path": _part(2)})
     return parsed.withColumns({"rule": best["rule"], "verdict": best["verdict"]})
 
 
-def labelled_by_host_words(urls: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Weak labels (url, blocked) for lack of reviewed ones: blocked if a word of the host is in ``words``.
+def labelled_by_content(pages: DataFrame, min_words: int = 50) -> DataFrame:
+    """Weak labels (url, blocked), for lack of reviewed ones, from what the ``html`` of crawled pages held.
 
-    The trees never see the words, only the shape of such URLs, which they can recognise under other names.
+    A page is blocked if its own text, without menus, footers and scripts, is not worth fetching: it has
+    under ``min_words`` words, under a third of them are distinct, or letters are under 70% of its ink. The
+    URL plays no part, so the trees learn only what URLs really tell about their pages, which may be little.
+    Pages without ``html`` get no label.
     """
-    own_words = F.split(_host(), "[^a-z]+")
-    blocked = F.arrays_overlap(own_words, F.lit(list(words)).cast("array<string>"))
-    return urls.where(_host() != "").select("url", blocked.alias("blocked"))
+    texts = pages.where(F.col("html").isNotNull()).select("url", "html")
+    texts = evaluate_once(texts, "text", F.regexp_replace("html", _MARKUP, " "))
+    words = F.col("words")
+    letters, ink = F.length(F.array_join(words, "")), F.length(F.regexp_replace("text", r"\s+", ""))
+    is_poor = (F.size(words) < min_words) | (F.size(F.array_distinct(words)) < F.size(words) / 3) | (letters < 0.7 * ink)
+    split = evaluate_once(texts, "words", F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
+    return split.select("url", is_poor.alias("blocked"))
 
 
 def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, trees: int = 20, depth: int = 4) -> UrlModel:
     """Fit trees to at most ``max_rows`` distinct rows of ``labelled`` (url, blocked), picked by hash.
 
-    Rows with a null are ignored. Without both labels there are no trees, and every URL gets the
-    smoothed share of blocked examples as its score, which is below one half if there are none.
+    The statistics of every suffix in that sample are kept. Rows with a null are ignored. Without both
+    labels there are no trees, and every URL gets the smoothed share of blocked examples as its score,
+    which is below one half if there are none.
     """
     examples = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna().distinct()
-    with scratch_scope():
-        sample = stage(examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_rows))
-        size, blocked = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        share = (blocked + 1) / (size + 3)
-        rates = {kind: _suffix_rates(sample, suffix, share) for kind, suffix in _suffixes().items()}
-        if blocked in (0, size):
-            return UrlModel((), rates, share)
-        features = array_to_vector(F.array(*lexical_features(rates, share).values()))
-        training = stage(apply_rules(sample, ()).select(features.alias("features"), "label"))
-        fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, seed=0).fit(training)
-    expressions = [_to_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted.trees]
-    return UrlModel(tuple(f"{weight!r}D * {sql}" for weight, sql in zip(fitted.treeWeights, expressions)), rates, share)
-
-
-def _suffix_rates(sample: DataFrame, suffix: Column, share: float) -> dict[str, float]:
+    drawn = examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
+    sample = stage(drawn.withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(_FOLDS))))
+    size, blocked = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    share = (blocked + 1) / (size + 3)
+    rates = stage(_suffix_rates(sample, share))
+    if blocked in (0, size):
+        return UrlModel(None, rates, share)
+    other_folds = F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(_FOLDS - 1)), F.col("fold"))
+    held_apart = stage(_suffix_rates(sample.withColumn("fold", F.explode(other_folds)), share, "fold"))
+    featured = with_features(apply_rules(sample, ()), "features", held_apart, share, ["fold"])
+    training = stage(featured.select(array_to_vector("features").alias("features"), "label"))
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=0)
+    return UrlModel(boosting.fit(training), rates, share)
+
+
+def _suffix_rates(sample: DataFrame, share: float, *by: str) -> DataFrame:
+    kinds = [F.struct(F.lit(kind).alias("kind"), suffix.alias("suffix")) for kind, suffix in _suffixes().items()]
     rate = (F.sum("label") + _SUFFIX_PRIOR * share) / (F.count("*") + _SUFFIX_PRIOR)
-    counted = sample.groupBy(suffix.alias("suffix")).agg(rate.alias("rate"), F.count("*").alias("urls"))
-    return {row.suffix: row.rate for row in counted.orderBy(F.desc("urls"), "suffix").limit(_MAX_SUFFIXES).collect()}
+    return sample.select("label", *by, F.inline(F.array(*kinds))).groupBy("kind", "suffix", *by).agg(rate.alias("rate"))
+
+
+def _margin(trees: GBTClassificationModel, features: str) -> Column:
+    """The weighted sum of the trees as one SQL expression, which needs neither vectors nor a function call."""
+    expressions = [_to_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in trees.trees]
+    terms = [f"{weight!r}D * {sql}" for weight, sql in zip(trees.treeWeights, expressions)]
+    return F.expr(" + ".join(terms).format(features=features))
 
 
 def _to_sql(lines: Iterator[str]) -> str:
@@ -174,16 +205,15 @@ def filter_urls(urls: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> D
     host runs from the first "://" to the next "/", "?" or "#", with A to Z lower-cased, and the path
     from there to "?" or "#". A null ``url``, or one without "://", has both empty and fits no rule.
 
-    Every row is judged alone, so repeated rows and null ids stay as they are. An empty table gives an
-    empty one. Input columns named like the added ones are replaced; all others pass through.
+    Every row is judged alone and by its whole URL, however long, so repeated rows and null ids stay as they
+    are. An empty table gives an empty one. Input columns named like the added ones are replaced; all
+    others pass through.
     """
     judged, features = apply_rules(urls, rules), private_name()
     if model.trees:
-        values = F.array(*lexical_features(model.suffix_rates, model.blocked_share).values())
-        judged = evaluate_once(judged, features, values)
-        margin = F.expr(" + ".join(model.trees).format(features=features))
+        judged = with_features(judged, features, model.suffix_rates, model.blocked_share)
         # Spark ML's logistic loss has labels of 1 and -1, which makes the margin half the log odds.
-        score = (1 + F.tanh(margin)) / 2
+        score = (1 + F.tanh(_margin(model.trees, features))) / 2
     else:
         score = F.lit(model.blocked_share)
     scored = judged.withColumn("score", score).drop(features)
