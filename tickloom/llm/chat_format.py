@@ -4,32 +4,34 @@ A legal conversation is an optional system turn, then user and assistant turns i
 with the assistant. Dynamic programming over that automaton finds the cheapest way to get there by
 merging a turn into the one before, relabelling it, or inserting empty turns. No text is lost or moved.
 
-A long conversation is handled in parts. Each part is summed up as the cost of getting from every
-state to every other; those summaries give the best state at each seam, and the parts are then
-repaired and rendered independently, with the same total cost as in one piece.
+A very long conversation is cut into parts, where possible after an answer of the assistant. Each part is
+repaired into a legal conversation of its own, so every row can be trained on as it is.
 """
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import Columns, add_columns, map_batches
+from tickloom.llm.frames import Columns, map_batches, stage
 from tickloom.operators.relational import look_up
+from tickloom.operators.timeline import Timeline, count_before, last_before
 
-# A state is the role of the last turn.
-START, SYSTEM, USER, ASSISTANT = STATES = range(4)
+# A state is the role of the last turn, or the start of a conversation or of a later part.
+START, SYSTEM, USER, ASSISTANT, RESUMED = range(5)
 ROLE_NAMES = {SYSTEM: "system", USER: "user", ASSISTANT: "assistant"}
-NEXT_ROLES = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
+NEXT_ROLES = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,), RESUMED: (USER,)}
 UNKNOWN = -1
 
+_TURN_ORDER = ["number", "role", "digest"]
+
 # What common chat exports call the three roles.
 ROLE_SPELLINGS = {
     SYSTEM: ("system", "developer"),
@@ -49,11 +51,17 @@ class RepairCosts:
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The default is ChatML."""
+    """The default is ChatML. ``markers`` are the control sequences that no turn's own text may hold."""
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
     merged_by: str = "\n\n"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>", "<|endoftext|>")
+
+    def escape(self, text: str) -> tuple[str, int]:
+        """The text with a backslash after the first character of every marker in it, and their number."""
+        starts = [f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in self.markers if marker in text]
+        return re.subn("|".join(starts), lambda found: found[0] + "\\", text) if starts else (text, 0)
 
 
 class Move(NamedTuple):
@@ -73,7 +81,7 @@ def _moves(state: int, given: int, costs: RepairCosts) -> Iterator[Move]:
         yield Move(renaming(role), (), role, False)
         for following in NEXT_ROLES[role]:
             yield Move(costs.insert + renaming(following), (role,), following, False)
-    if state != START:
+    if state in ROLE_NAMES:
         yield Move(costs.merge + renaming(state), (), state, True)
 
 
@@ -82,8 +90,11 @@ def _ending(state: int) -> tuple[int, ...]:
     return {ASSISTANT: (), USER: (ASSISTANT,)}.get(state, (USER, ASSISTANT))
 
 
-def cheapest_moves(roles: Sequence[int], entry: int, costs: RepairCosts) -> dict[int, tuple[int, list[Move]]]:
-    """For each state that the turns can lead to from ``entry``, the least cost and its moves."""
+def cheapest_repair(roles: Sequence[int], entry: int, costs: RepairCosts) -> tuple[int, list[Move]]:
+    """The least cost of making the turns legal from the state ``entry``, its ending included, and its moves.
+
+    Of equally cheap repairs the same one is always taken.
+    """
     best = {entry: (0, None)}
     for given in roles:
         reached = {}
@@ -92,68 +103,59 @@ def cheapest_moves(roles: Sequence[int], entry: int, costs: RepairCosts) -> dict
                 if move.role not in reached or cost + move.cost < reached[move.role][0]:
                     reached[move.role] = cost + move.cost, (move, trail)
         best = reached
+    total, last = min((cost + costs.insert * len(_ending(state)), state) for state, (cost, _) in best.items())
+    moves, trail = [], best[last][1]
+    while trail:
+        move, trail = trail
+        moves.append(move)
+    return total, moves[::-1]
 
-    def unwound(trail: tuple | None) -> list[Move]:
-        moves = []
-        while trail:
-            move, trail = trail
-            moves.append(move)
-        return moves[::-1]
-
-    return {state: (cost, unwound(trail)) for state, (cost, trail) in best.items()}
-
-
-def _seams(summaries: Sequence[Sequence[float]], costs: RepairCosts) -> list[int]:
-    """The state before each part and after the last on the cheapest way through them all."""
-    totals, choices = [0 if state == START else math.inf for state in STATES], []
-    for summary in summaries:
-        options = [min((totals[entry] + summary[4 * entry + state], entry) for entry in STATES) for state in STATES]
-        totals = [total for total, _ in options]
-        choices.append([entry for _, entry in options])
-    states = [min(STATES, key=lambda state: totals[state] + costs.insert * len(_ending(state)))]
-    for entries in reversed(choices):
-        states.append(entries[states[-1]])
-    return states[::-1]
-
-
-def _render(turns: list[dict], moves: list[Move], entry: int, last: bool, template: ChatTemplate) -> dict:
-    """The text of a part, and where in it the assistant's words are."""
-    pieces, spans, size, is_open = [], [], 0, entry != START
-
-    def write(text: str, role: int = START) -> None:
-        nonlocal size
-        if role == ASSISTANT and text:
-            spans.append({"start": size, "end": size + len(text)})
-        pieces.append(text)
-        size += len(text)
-
-    def begin(role: int) -> None:
-        nonlocal is_open
-        write((template.closing if is_open else "") + template.opening.format(role=ROLE_NAMES[role]))
-        is_open = True
 
+def _render(turns: list[dict], moves: list[Move], template: ChatTemplate) -> dict:
+    """The text of a part, and where in it the assistant speaks."""
+    repaired: list[tuple[int, list[str]]] = []
     for turn, move in zip(turns, moves):
-        for role in move.inserted:
-            begin(role)
-        if move.merged:
-            write(template.merged_by)
-        else:
-            begin(move.role)
-        write(turn["text"], move.role)
-    ending = _ending(moves[-1].role) if last else ()
-    for role in ending:
-        begin(role)
-    write(template.closing if last else "")
+        repaired += [(role, []) for role in move.inserted]
+        if not move.merged:
+            repaired.append((move.role, []))
+        repaired[-1][1].append(turn["text"])
+    repaired += [(role, []) for role in _ending(moves[-1].role)]
+
+    pieces, spans, size, n_escaped = [], [], 0, 0
+    for role, texts in repaired:
+        opening = template.opening.format(role=ROLE_NAMES[role])
+        body, escaped = template.escape(template.merged_by.join(texts))
+        start = size + len(opening)
+        if role == ASSISTANT and any(texts):
+            spans.append({"start": start, "end": start + len(body) + len(template.closing.rstrip())})
+        pieces += opening, body, template.closing
+        size, n_escaped = start + len(body) + len(template.closing), n_escaped + escaped
     return {
         "text": "".join(pieces),
         "assistant_spans": spans,
         "n_turns": len(turns),
         "n_merged": sum(move.merged for move in moves),
         "n_relabelled": sum(move.role != turn["role"] for turn, move in zip(turns, moves)),
-        "n_inserted": sum(len(move.inserted) for move in moves) + len(ending),
+        "n_inserted": sum(not texts for _, texts in repaired),
+        "n_escaped": n_escaped,
     }
 
 
+def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of long conversations are ranked, and without their texts."""
+    long = stage(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"))
+    of_long, key = look_up(turns, long, ["conv_id"], "left_semi"), ["conv_id", *_TURN_ORDER]
+    line = Timeline.of(stage(of_long.select(key).distinct()), ["conv_id"], _TURN_ORDER)
+    ranked = line.scan(rank=count_before(), role_before=last_before("role")).rows
+
+    rank, block = F.col("rank"), F.floor(F.col("rank") / part_turns)
+    follows_answer = (F.col("role") == USER) & (F.col("role_before") == ASSISTANT)
+    cut = F.min(F.when(follows_answer, rank)).over(Window.partitionBy("conv_id", block))
+    parts = stage(ranked.select(*key, F.when((block > 0) & (rank < cut), block - 1).otherwise(block).alias("part")))
+    whole = look_up(turns, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0).cast("long"))
+    return whole.unionByName(look_up(of_long, parts, key))
+
+
 def format_chats(
     turns: DataFrame,
     costs: RepairCosts = RepairCosts(),
@@ -162,63 +164,42 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render ``turns`` (conv_id, turn, role, text), as one row per conversation and ``part``.
 
-    A part holds ``part_turns`` consecutive turn numbers, so nearly every conversation is one row, and a
-    longer one is its parts' ``text`` joined in order. Also returned are the ``assistant_spans`` (start
-    and end in code points) to train on, ``n_turns``, ``n_merged``, ``n_relabelled``, ``n_inserted``
-    and the repair's ``cost``.
+    Nearly every conversation is one row. A new part begins in every further ``part_turns`` turns, however
+    they are numbered: at the first user turn there that follows the assistant, or else at the very first.
+    So a part has under twice as many turns, and a legal conversation is cut at no cost. The parts' ``text``,
+    joined in order, is legal too.
+
+    ``assistant_spans`` (start and end in code points) are what to train on: each answer with its closing
+    marker, so that a model learns to stop. Empty answers have none. Markers within a turn's own text are
+    escaped, so no turn can forge another. Also returned are ``n_turns``, ``n_merged``, ``n_relabelled``,
+    ``n_inserted``, ``n_escaped`` and the repair's ``cost``.
 
-    Roles are read without regard to case or surrounding blanks; a null or unknown one is given the
-    role that fits best. A null text is empty. Repeated rows count once. Turns with the same number are
-    ordered by role and text, and those without a number come last. Rows without ``conv_id`` are left out.
-    Other columns are ignored. An empty table gives an empty one.
+    Roles are read without regard to case or surrounding blanks; a null or unknown one is given the role
+    that fits best. A null text is empty, and a very long one is kept whole. Repeated rows count once. Turns
+    with the same number are ordered by role and a hash of their text, and those without a number come last.
+    Rows without ``conv_id`` are left out. Other columns are ignored. An empty table gives an empty one.
     """
     spelling = F.lower(F.trim("role"))
     role = F.coalesce(*(F.when(spelling.isin(*names), role) for role, names in ROLE_SPELLINGS.items()), F.lit(UNKNOWN))
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    cleaned = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(number / part_turns).alias("part"),
-        F.struct(number.alias("number"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("turn"),
-    )
-    parts = cleaned.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    key = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}"
-
-    def summarise(chunk: pa.RecordBatch) -> Columns:
-        @lru_cache(maxsize=None)
-        def summary(roles: tuple[int, ...]) -> list[float]:
-            reached = [cheapest_moves(roles, entry, costs) for entry in STATES]
-            return [ends[state][0] if state in ends else math.inf for ends in reached for state in STATES]
-
-        return {"summary": [summary(tuple(roles)) for roles in chunk["roles"].to_pylist()]}
-
-    def choose_seams(chunk: pa.RecordBatch) -> Columns:
-        return {"states": [_seams(summaries, costs) for summaries in chunk["summaries"].to_pylist()]}
-
-    summaries = add_columns(parts, [F.col("turns.role").alias("roles")], "summary array<double>", summarise)
-    whole = summaries.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("part", "summary"))).alias("parts"))
-    chosen = add_columns(whole, [F.col("parts.summary").alias("summaries")], "states array<int>", choose_seams)
-    seams = chosen.select("conv_id", "states", F.posexplode("parts.part").alias("at", "part")).select(
-        "conv_id",
-        "part",
-        F.col("states")[F.col("at")].alias("entry"),
-        F.col("states")[F.col("at") + 1].alias("exit"),
-        (F.col("at") == F.size("states") - 2).alias("last"),
-    )
+    number, text = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)), F.coalesce("text", F.lit(""))
+    cleaned = turns.where(F.col("conv_id").isNotNull()).select("conv_id", number, role, F.xxhash64(text), text)
+    placed = _with_parts(cleaned.toDF("conv_id", *_TURN_ORDER, "text"), part_turns)
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text")))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        repair = lru_cache(maxsize=4096)(lambda roles, entry: cheapest_moves(roles, entry, costs))
+        repair = lru_cache(maxsize=4096)(lambda roles, entry: cheapest_repair(roles, entry, costs))
         for batch in batches:
             rows = []
             for part in batch.to_pylist():
-                cost, moves = repair(tuple(turn["role"] for turn in part["turns"]), part["entry"])[part["exit"]]
-                cost += costs.insert * len(_ending(part["exit"])) * part["last"]
-                rendered = _render(part["turns"], moves, part["entry"], part["last"], template)
+                cost, moves = repair(tuple(turn["role"] for turn in part["turns"]), RESUMED if part["part"] else START)
+                rendered = _render(part["turns"], moves, template)
                 rows.append({"conv_id": part["conv_id"], "part": part["part"], "cost": cost, **rendered})
             if rows:
                 yield {name: [row[name] for row in rows] for name in rows[0]}
 
     schema = (
-        f"{key}, part long, text string, assistant_spans array<struct<start: long, end: long>>, "
-        "n_turns long, n_merged long, n_relabelled long, n_inserted long, cost long"
+        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, part long, text string, "
+        "assistant_spans array<struct<start: long, end: long>>, "
+        "n_turns long, n_merged long, n_relabelled long, n_inserted long, n_escaped long, cost long"
     )
-    return map_batches(look_up(parts, seams, ["conv_id", "part"]), schema, render)
+    return map_batches(placed.groupBy("conv_id", "part").agg(in_order.alias("turns")), schema, render)
