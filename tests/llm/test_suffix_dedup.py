@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import tempfile
 from itertools import groupby
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import by_id, corpus_with_repeats, documents, read_rows, with_clashing_columns
-from tickloom.llm import queries
+from tests.llm.support import by_id, corpus_with_repeats, documents, prose, read_rows, with_clashing_columns
+from tickloom.llm import queries, suffix_dedup
 from tickloom.llm.collection_bwt import step_files, suffix_array
 from tickloom.llm.suffix_dedup import remove_later_copies
 from tickloom.llm.texts import Texts
@@ -36,10 +38,13 @@ def without_later_copies(texts, length=100):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.binary(max_size=12) | st.text("ab", max_size=20).map(str.encode), min_size=1, max_size=8))
-def test_suffix_array_and_common_prefixes(strings):
+@given(
+    st.lists(st.binary(max_size=12) | st.text("ab", max_size=20).map(str.encode), min_size=1, max_size=8),
+    st.sampled_from([2, 7, 1000]),
+)
+def test_suffix_array_and_common_prefixes(strings, block):
     expected = sorted((data[at:], owner, at) for owner, data in enumerate(strings) for at in range(len(data)))
-    with tempfile.TemporaryDirectory() as folder:
+    with tempfile.TemporaryDirectory() as folder, patch("tickloom.llm.collection_bwt.BLOCK_SUFFIXES", block):
         with step_files(folder) as files:
             owners, offsets, lcp = suffix_array(Texts(pa.array(strings, pa.binary())), files)
         assert not os.listdir(folder)
@@ -48,15 +53,32 @@ def test_suffix_array_and_common_prefixes(strings):
     assert list(lcp) == [len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:])]
 
 
-@pytest.mark.parametrize("length, shard_bytes", [(100, 1_000_000), (100, 400), (12, 3000), (300, 50_000)])
-def test_exactly_the_later_copies_go(spark, length, shard_bytes):
+@pytest.mark.parametrize(
+    "length, shard_bytes, anchor_strings", [(100, 1_000_000, 512), (100, 1600, 2), (12, 12_000, 20), (300, 50_000, 512)]
+)
+def test_exactly_the_later_copies_go(spark, length, shard_bytes, anchor_strings):
     texts = corpus_with_repeats(length) | {2000: "é" * 80 + "漢" * 90, 2001: "ü" + "é" * 70}
-    result = by_id(remove_later_copies(documents(spark, texts), length, shard_bytes))
+    result = by_id(remove_later_copies(documents(spark, texts), length, shard_bytes, anchor_strings))
     found = {key: (list(map(tuple, row.spans)), bytes(row.kept)) for key, row in result.items()}
     assert found == without_later_copies(texts, length)
     assert all(row.n_bytes == row.n_removed + len(row.kept) for row in result.values())
 
 
+def test_a_common_line_is_split_by_longer_anchors(spark):
+    rng, most_strings = random.Random(0), []
+    line = " ".join(prose(rng, 16))[:94]
+    texts = {key: " ".join([*prose(rng, 25, 40), line, *prose(rng, 25, 40)]) for key in range(400)}
+
+    def search(strings, loads, *sizes, real=suffix_dedup._search_shards):
+        most_strings.append(strings.groupBy("anchor").count().groupBy().max("count").first()[0])
+        return real(strings, loads, *sizes)
+
+    with patch.object(suffix_dedup, "_search_shards", search):
+        result = by_id(remove_later_copies(documents(spark, texts), anchor_strings=30))
+    assert {key: (list(map(tuple, row.spans)), row.kept) for key, row in result.items()} == without_later_copies(texts)
+    assert 1 < most_strings[0] <= 30
+
+
 def test_odd_rows(spark):
     text = "".join(map(str, range(100)))
     rows = [(1, text), (1, text), (None, text), (2, None), (3, "a"), (3, "b")]

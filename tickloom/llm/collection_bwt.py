@@ -3,47 +3,62 @@
 This is the method of Bauer, Cox and Rosone with their extension to common prefixes ("Lightweight LCP
 Construction for Next-Generation Sequencing Datasets", WABI 2012). Strings are aligned at their ends.
 Each step reads the Burrows-Wheeler transform and common prefixes of the suffixes so far from a file,
-inserts one more suffix of every string, and writes the next file. Both files are only ever read and
-written from front to back.
+inserts one more suffix of every string, and writes the next file. Both files pass through from front to
+back, a block at a time, so a step's cost for each byte does not depend on the size of the collection.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 from pyarrow.fs import FileSystem
 
+from tickloom.llm.arrays import bounds_of, run_starts
 from tickloom.llm.texts import Texts
 
+# The suffixes in one block of a file. With its working arrays, a block fits the processor's cache.
+BLOCK_SUFFIXES = 1 << 18
+
+# A stretch of the transform and of the common prefixes.
+Block = tuple[np.ndarray, np.ndarray]
+
 
 class StepFiles:
     """One file for each step, which the next step reads and then removes."""
 
     def __init__(self, files: FileSystem, folder: str):
         self._files, self._folder, self._step = files, folder, 0
-        self._layout: list[tuple[np.dtype, int]] = []
+        self._layouts: list[list[tuple[np.dtype, int]]] = []
 
-    def write(self, *arrays: np.ndarray) -> None:
+    def write(self, blocks: Iterable[Block]) -> None:
         self._step += 1
-        self._layout = [(array.dtype, array.nbytes) for array in arrays]
+        self._layouts = []
         with self._files.open_output_stream(f"{self._folder}/{self._step}", compression=None) as stream:
-            for array in arrays:
-                stream.write(array)
+            for block in blocks:
+                self._layouts.append([(array.dtype, array.nbytes) for array in block])
+                for array in block:
+                    stream.write(array)
+
+    def read(self) -> Iterator[Block]:
+        """The blocks of the file that was written last, even if the next is begun before they are taken."""
+        return self._blocks(f"{self._folder}/{self._step}", self._layouts)
 
-    def read(self) -> list[np.ndarray]:
-        with self._files.open_input_stream(f"{self._folder}/{self._step}", compression=None) as stream:
-            arrays = [np.frombuffer(stream.read_buffer(size), kind) for kind, size in self._layout]
-        self._files.delete_file(f"{self._folder}/{self._step}")
-        return arrays
+    def _blocks(self, path: str, layouts: list[list[tuple[np.dtype, int]]]) -> Iterator[Block]:
+        with self._files.open_input_stream(path, compression=None) as stream:
+            for layout in layouts:
+                yield tuple(np.frombuffer(stream.read_buffer(size), kind) for kind, size in layout)
+        self._files.delete_file(path)
 
 
 @contextmanager
 def step_files(shared_folder: str) -> Iterator[StepFiles]:
     """Files in a new subfolder, so that two attempts at a task never meet."""
-    files, parent = FileSystem.from_uri(shared_folder)
+    files, parent = FileSystem.from_uri(re.sub("^s3a:", "s3:", shared_folder))
     own = f"{parent}/{uuid.uuid4().hex}"
     files.create_dir(own)
     try:
@@ -58,8 +73,8 @@ def suffix_array(strings: Texts, files: StepFiles) -> tuple[np.ndarray, np.ndarr
     """
     sizes, count = np.diff(strings.bounds), len(strings)
     # The symbol before a whole string is one that sorts after all bytes in use.
-    symbols = strings.data.astype(np.uint8 if strings.data.max(initial=0) < 255 else np.uint16)
-    nothing = np.iinfo(symbols.dtype).max
+    nothing = int(strings.data.max(initial=0)) + 1
+    symbols = strings.data.astype(np.min_scalar_type(nothing))
 
     def preceding(owners: np.ndarray, length: int) -> np.ndarray:
         column = np.full(len(owners), nothing, symbols.dtype)
@@ -68,58 +83,117 @@ def suffix_array(strings: Texts, files: StepFiles) -> tuple[np.ndarray, np.ndarr
         return column
 
     longest = int(sizes.max(initial=0))
-    owners = newest = np.arange(count)
-    files.write(preceding(owners, 0), np.zeros(count, np.min_scalar_type(longest + 1)))
+    owners = np.arange(count)
+    ranker = _Ranker(nothing, owners[sizes > 0])
+    files.write(ranker.watching([(preceding(owners, 0), np.zeros(count, np.min_scalar_type(longest + 1)))]))
     for length in range(1, longest + 1):
-        growing = sizes[owners] >= length
-        owners, newest = owners[growing], newest[growing]
-        bwt, lcp = files.read()
-        moved, ranks, own_lcp, next_lcp = _extend(bwt, lcp, newest)
-        owners, newest = owners[moved], count + ranks
-        files.write(*_insert(bwt, lcp, newest, preceding(owners, length), own_lcp, next_lcp))
+        step = ranker.step()
+        owners = owners[sizes[owners] >= length][step.order]
+        ranker = _Ranker(nothing, count + step.ranks[sizes[owners] > length])
+        files.write(ranker.watching(_inserted(files.read(), step, preceding(owners, length), count)))
 
-    bwt, lcp = files.read()
+    bwt, lcp = map(np.concatenate, zip(*files.read()))
     string_of, offset_of = _locate(bwt, sizes)
     return string_of[count:], offset_of[count:], lcp[count:]
 
 
-def _extend(bwt: np.ndarray, lcp: np.ndarray, newest: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Prepend their symbols to the suffixes at ``newest``.
+class _Step(NamedTuple):
+    """What prepending their symbols to the newest suffixes comes to.
+
+    They take the new ``order`` and the ``ranks`` among all non-empty suffixes. The suffixes at the ranks
+    ``changed``, they and their successors, then share ``lengths`` bytes with the suffix before them.
+    """
+
+    order: np.ndarray
+    ranks: np.ndarray
+    changed: np.ndarray
+    lengths: np.ndarray
+
 
-    Returns their new order, their ranks among all non-empty suffixes, and what they share with their
-    new neighbours. Those stem from the nearest suffixes with the same symbol before them.
+class _Ranker:
+    """Works out the next step from the blocks of the transform while they are being written.
+
+    A longer suffix's neighbour stems from the nearest suffix with the same symbol before it, and they share
+    one byte more than the least common prefix in between. So all that crosses from block to block is, for
+    each symbol, its count, the least common prefix since it last occurred, and whether that was at ``newest``.
     """
-    by_symbol = np.argsort(bwt, kind="stable")
-    is_newest = np.zeros(len(bwt), bool)
-    is_newest[newest] = True
-    ranks = np.flatnonzero(is_newest[by_symbol])
-    sources = by_symbol[ranks]
-    before, after = by_symbol[np.maximum(ranks - 1, 0)], by_symbol[np.minimum(ranks + 1, len(bwt) - 1)]
-    padded = np.append(lcp, lcp[:1])
-
-    def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        alike = np.flatnonzero((bwt[upper] == bwt[lower]) & (upper < lower))[::-1]
-        lengths = np.zeros(len(upper), lcp.dtype)
-        # Going backwards makes the stretches between two ranges empty, so they cost nothing.
-        edges = np.column_stack([upper[alike], lower[alike]]).reshape(-1) + 1
-        lengths[alike] = np.minimum.reduceat(padded, edges)[::2] + 1
-        return lengths
-
-    return np.searchsorted(newest, sources), ranks, shared(before, sources), shared(sources, after)
-
-
-def _insert(
-    bwt: np.ndarray, lcp: np.ndarray, at: np.ndarray, symbols: np.ndarray, own_lcp: np.ndarray, next_lcp: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    size = len(bwt) + len(at)
-    old = np.ones(size, bool)
-    old[at] = False
-    new_bwt, new_lcp = np.empty(size, bwt.dtype), np.empty(size + 1, lcp.dtype)
-    new_bwt[old], new_bwt[at] = bwt, symbols
-    new_lcp[:size][old] = lcp
-    new_lcp[at + 1] = next_lcp
-    new_lcp[at] = own_lcp
-    return new_bwt, new_lcp[:size]
+
+    def __init__(self, highest_symbol: int, newest: np.ndarray):
+        self._newest = newest
+        self._counts = np.zeros(highest_symbol + 1, np.int64)
+        self._least = np.full(highest_symbol + 1, -1)
+        self._was_newest = np.zeros(highest_symbol + 1, bool)
+        self._found: list[tuple[np.ndarray, ...]] = []
+
+    def watching(self, blocks: Iterable[Block]) -> Iterator[Block]:
+        done = 0
+        for whole_bwt, whole_lcp in blocks:
+            pieces = -(-len(whole_bwt) // BLOCK_SUFFIXES)
+            for bwt, lcp in zip(np.array_split(whole_bwt, pieces), np.array_split(whole_lcp, pieces)):
+                self._see(bwt, lcp, done)
+                done += len(bwt)
+                yield bwt, lcp
+
+    def step(self) -> _Step:
+        symbols, ranks, lengths, sources = map(np.concatenate, zip(*self._found))
+        by_rank = np.argsort(symbols, kind="stable")
+        ranks, sources = (bounds_of(self._counts)[symbols] + ranks)[by_rank], sources[by_rank]
+        return _Step(sources[sources >= 0], ranks[sources >= 0], ranks, lengths[by_rank])
+
+    def _see(self, bwt: np.ndarray, lcp: np.ndarray, done: int) -> None:
+        by_symbol = np.argsort(bwt, kind="stable")
+        firsts = np.searchsorted(bwt, np.arange(len(self._counts), dtype=bwt.dtype), sorter=by_symbol)
+        counts = np.diff(firsts, append=len(bwt))
+        present = np.flatnonzero(counts)
+        lasts = (firsts + counts - 1)[present]
+
+        low, high = np.searchsorted(self._newest, [done, done + len(bwt)])
+        newest = self._newest[low:high] - done
+        is_newest, source_at = np.zeros(len(bwt), bool), np.empty(len(bwt), np.int32)
+        is_newest[newest], source_at[newest] = True, np.arange(low, high)
+        is_newest = is_newest.take(by_symbol)
+        follows = np.roll(is_newest, 1)
+        follows[firsts[present]] = self._was_newest[present]
+        wanted = np.flatnonzero(is_newest | follows)
+
+        at = by_symbol[wanted]
+        symbols = bwt[at].astype(np.intp)
+        earlier = wanted - firsts[symbols]
+        least = _least_in(lcp, np.where(earlier > 0, by_symbol[wanted - 1] + 1, 0), at + 1)
+        lengths = np.where(earlier > 0, least, np.minimum(least, self._least[symbols])) + 1
+        sources = np.where(is_newest[wanted], source_at[at], -1)
+        self._found.append((bwt[at], self._counts[symbols] + earlier, lengths.astype(lcp.dtype), sources))
+
+        self._counts += counts
+        self._least = np.minimum(self._least, lcp.min())
+        self._least[present] = _least_in(lcp, by_symbol[lasts] + 1, np.full(len(lasts), len(lcp)))
+        self._was_newest[present] = is_newest[lasts]
+
+
+def _least_in(lcp: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The minimum of each half-open range. An empty range at the very end gives the highest value."""
+    padded = np.append(lcp, lcp.dtype.type(np.iinfo(lcp.dtype).max))
+    # Going backwards makes the stretches between two rising ranges empty, so they cost nothing.
+    return np.minimum.reduceat(padded, np.column_stack([starts, ends])[::-1].reshape(-1))[::2][::-1]
+
+
+def _inserted(blocks: Iterable[Block], step: _Step, symbols: np.ndarray, count: int) -> Iterator[Block]:
+    """The blocks with the step's suffixes, whose ``symbols`` precede them, after the ``count`` empty ones."""
+    at, changed = count + step.ranks, count + step.changed
+    old_before = at - np.arange(len(at))
+    read = low = 0
+    for bwt, lcp in blocks:
+        start, read = read + low, read + len(bwt)
+        high = np.searchsorted(old_before, read, "right")
+        size = len(bwt) + high - low
+        is_old = np.ones(size, bool)
+        is_old[at[low:high] - start] = False
+        new_bwt, new_lcp = np.empty(size, bwt.dtype), np.empty(size, lcp.dtype)
+        new_bwt[is_old], new_bwt[at[low:high] - start] = bwt, symbols[low:high]
+        first, end = np.searchsorted(changed, [start, start + size])
+        new_lcp[is_old], new_lcp[changed[first:end] - start] = lcp, step.lengths[first:end]
+        low = high
+        yield new_bwt, new_lcp
 
 
 def _locate(bwt: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,9 +6,11 @@ each byte of the longest document. So the corpus is turned into collections of s
 1. Every window of the given length picks an anchor, its substring with the lowest hash. Equal windows
    pick equal anchors. Neighbouring windows with one anchor form a segment, under twice their length.
 2. Segments whose anchor is unique in the corpus hold no repeat. Equal segments become one string.
-3. The strings are dealt to tasks by anchor, and trimmed there by the same test with longer anchors.
-4. Each shard of what remains builds its suffix array and common prefixes (``collection_bwt``), and
-   reads from them which windows started earlier.
+3. An anchor with many different strings, such as a common line, would crowd one task. Its strings are cut
+   into segments again by longer anchors, which still keep equal windows together, until none is busy.
+4. The strings are dealt to tasks by anchor, and trimmed there by the same test with longer anchors.
+5. Each task builds the suffix array and common prefixes of its shard (``collection_bwt``), and reads from
+   them which windows started earlier.
 """
 
 from __future__ import annotations
@@ -37,26 +39,35 @@ from tickloom.llm.frames import (
     text_bytes,
 )
 from tickloom.llm.texts import Texts
-from tickloom.operators.relational import look_up
+from tickloom.operators.relational import look_up, union_all
+from tickloom.sources.folders import Folder
 from tickloom.sources.scratch import scratch_folder
 
-# The most bytes that one anchor brings to a suffix array; one with more is compared window by window.
-# Tasks get four times this, and suffix arrays aim at a quarter of it, which fits the processor's cache.
-SHARD_BYTES = 1_000_000
+# About this many bytes of strings make one suffix array. Reading off its order takes 25 times as much memory.
+SHARD_BYTES = 8_000_000
+# An anchor with more distinct strings than this is busy.
+ANCHOR_STRINGS = 512
 
+# The shares of a window that anchors take up: at first, and each time that busy ones are cut again.
+# In the end an anchor is its whole window, and so has only one distinct string.
+_ANCHOR_SHARES = (1 / 3, 2 / 3, 0.9, 1)
 _BLOCK_WINDOWS = 1 << 17
 _SEGMENTS_PER_BATCH = 20_000
+_STRINGS = "doc_id long, start long, anchor long, string binary"
 
 
 class Segmenter:
     """Cuts texts into segments. A segment's mark packs its start, its windows and its anchor's offset."""
 
-    def __init__(self, window: int, anchor_share: float = 1 / 3):
+    def __init__(self, window: int, anchor_share: float):
         if not 8 <= window < 1 << 15:
             raise ValueError("the length of a repeat must be from 8 to 32,767 bytes")
         self.window = window
-        self._factors = odd_factors(max(1, int(window * anchor_share) // 8))
-        self.choices = window - 8 * len(self._factors) + 1
+        length = window if anchor_share == 1 else max(8, int(window * anchor_share) // 8 * 8)
+        # An anchor is hashed eight bytes at a time, from these offsets.
+        offsets = [*range(0, length - 8, 8), length - 8]
+        self._factors = dict(zip(offsets, odd_factors(len(offsets))))
+        self.choices = window - length + 1
 
     def find(self, chunk: pa.RecordBatch) -> Records:
         texts = Texts(chunk["text"])
@@ -78,8 +89,8 @@ class Segmenter:
 
     def _anchors(self, octets: np.ndarray) -> np.ndarray:
         """For each window, the position of its lowest-hashed substring; of equals, the first."""
-        size = len(octets) - 8 * len(self._factors) + 1
-        hashes = sum(octets[8 * step : 8 * step + size] * factor for step, factor in enumerate(self._factors))
+        size = len(octets) - max(self._factors) - 7
+        hashes = sum(octets[offset : offset + size] * factor for offset, factor in self._factors.items())
         lowest = hashes >> 20 << 20 | np.arange(size, dtype=np.uint64)
         span = 1
         while span < self.choices:
@@ -88,7 +99,7 @@ class Segmenter:
         return (lowest & np.uint64((1 << 20) - 1)).view(np.int64)
 
     def _keys(self, texts: Texts, anchors: np.ndarray) -> np.ndarray:
-        return mix(sum(mix(texts.octets[anchors + 8 * step]) * factor for step, factor in enumerate(self._factors)))
+        return mix(sum(mix(texts.octets[anchors + offset]) * factor for offset, factor in self._factors.items()))
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The marked segments as strings."""
@@ -106,6 +117,16 @@ class Segmenter:
                     "string": texts.slices(at, at + counts + self.window - 1),
                 }
 
+    def cut_again(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """All segments of strings that are themselves a ``text`` from ``start`` on in a document."""
+        for batch in batches:
+            numbered = pa.record_batch({"doc_id": np.arange(len(batch)), "text": batch["text"]})
+            found = self.find(numbered)
+            marks = lists(found["mark"], np.searchsorted(found["doc_id"], np.arange(len(batch) + 1)))
+            for pieces in self.cut([numbered.append_column("marks", marks)]):
+                origins = batch.take(pieces["doc_id"])
+                yield {**pieces, "doc_id": origins["doc_id"], "start": origins["start"].to_numpy() + pieces["start"]}
+
 
 def _unpack(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marks >> 32, marks >> 16 & 0xFFFF
@@ -144,83 +165,84 @@ def later_windows(strings: Texts, window: int, files: StepFiles) -> tuple[np.nda
     return owners, later[runs] - strings.bounds[owners], np.diff(runs, append=len(later))
 
 
-def _search_shards(strings: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _distinct_strings(segments: DataFrame, window: int, anchor_strings: int) -> tuple[DataFrame, DataFrame]:
+    """The first copies of the segments, cut finer where anchors are busy, and the ``load`` of each shared anchor."""
+    settled, calm_loads = [], []
+    for share in (*_ANCHOR_SHARES[1:], None):
+        firsts = segments.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        strings = stage(firsts.select("anchor", "string", "first.*"))
+        loads = strings.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.octet_length("string")).alias("load"))
+        loads = stage(loads.where(F.col("n") > 1))
+        busy = loads.where(F.col("n") > anchor_strings).select("anchor")
+        if share is None or busy.isEmpty():
+            return union_all(strings, *settled), union_all(loads, *calm_loads)
+        busy = stage(busy)
+        settled.append(look_up(strings, busy, ["anchor"], "left_anti"))
+        calm_loads.append(loads.where(F.col("n") <= anchor_strings))
+        crowded = look_up(strings, busy, ["anchor"], "left_semi").select("doc_id", "start", text_bytes("string"))
+        segments = map_batches(crowded, _STRINGS, Segmenter(window, share).cut_again)
+
+
+def _search_shards(strings: DataFrame, loads: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Marks of the windows in distinct ``strings`` that an earlier one has too."""
-    spark, size = strings.sparkSession, F.octet_length("string")
-    loads = strings.groupBy("anchor").agg(F.count("*").alias("strings"), F.sum(size).alias("load"))
-    loads = stage(loads.where(F.col("strings") > 1))
-    is_busy = F.col("load") > shard_bytes
-    partitions = partitions_for(spark, loads.where(~is_busy).agg(F.sum("load")).first()[0] or 0, 4 * shard_bytes)
-    contested = look_up(strings, loads, ["anchor"])
-    folder = scratch_folder(spark, "suffixes")
+    spark = strings.sparkSession
+    partitions = partitions_for(spark, loads.agg(F.sum("load")).first()[0] or 0, shard_bytes)
+    # PyArrow would take a path without a scheme for one on the executor's own disk.
+    folder = Folder(spark, scratch_folder(spark, "suffixes")).qualified()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         batches = list(batches)
-        if not batches:
+        if not batches or not len(shard := _trimmed(pa.Table.from_batches(batches), window)):
             return
-        table = _trimmed(pa.Table.from_batches(batches), window)
-        shards = table["anchor"].to_numpy().view(np.uint64) % np.uint64(1 + 4 * table["string"].nbytes // shard_bytes)
+        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         with step_files(folder) as files:
-            for number in np.unique(shards):
-                shard = table.filter(shards == number).sort_by([("doc_id", "ascending"), ("start", "ascending")])
-                owners, offsets, counts = later_windows(Texts(shard["string"].combine_chunks()), window, files)
-                starts = shard["start"].to_numpy()[owners] + offsets
-                yield {"doc_id": shard["doc_id"].to_numpy()[owners], "mark": starts << 32 | counts << 16}
-
-    dealt = contested.where(~is_busy).select("anchor", "doc_id", "start", "string").repartition(partitions, "anchor")
-    found = map_batches(dealt, "doc_id long, mark long", search)
-    return found.unionByName(_search_busy(contested.where(is_busy), window))
-
-
-def _search_busy(strings: DataFrame, window: int) -> DataFrame:
-    """An anchor too common for one task is split into single windows, among which only equals can match."""
-    at = F.col("at")
-    windows = strings.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("string") - window))).select(
-        "doc_id", (F.col("start") + at).alias("start"), F.substring("string", at + 1, window).alias("string")
-    )
-    later = windows.join(_first_copies(windows), ["doc_id", "start"], "left_anti")
-    return later.select("doc_id", _mark(F.col("start"), F.lit(1)).alias("mark"))
-
+            owners, offsets, counts = later_windows(Texts(shard["string"].combine_chunks()), window, files)
+        starts = shard["start"].to_numpy()[owners] + offsets
+        yield {"doc_id": shard["doc_id"].to_numpy()[owners], "mark": starts << 32 | counts << 16}
 
-def _first_copies(strings: DataFrame, *keys: str) -> DataFrame:
-    firsts = strings.groupBy(*keys, "string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    return firsts.select(*keys, "string", "first.*")
+    contested = look_up(strings, loads, ["anchor"], "left_semi")
+    return map_batches(contested.repartition(partitions, "anchor"), "doc_id long, mark long", search)
 
 
-def find_later_copies(docs: DataFrame, n_bytes: int, window: int, shard_bytes: int) -> DataFrame:
+def find_later_copies(docs: DataFrame, n_bytes: int, window: int, shard_bytes: int, anchor_strings: int) -> DataFrame:
     """Per ``doc_id``, ``marks`` of runs of windows. A window started earlier if more ``suspect`` marks than
     ``cleared`` ones cover it: all windows with a repeated anchor are suspect, the first copy of each
     string is cleared, and what the suffix arrays find in those copies is suspect again.
     """
-    segmenter = Segmenter(window)
+    segmenter = Segmenter(window, _ANCHOR_SHARES[0])
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     marked = stage(repeated_keys(texts, 2 * n_bytes / (segmenter.choices + 1), ["key"], segmenter.find))
-    schema = "doc_id long, start long, anchor long, string binary"
-    strings = stage(_first_copies(map_batches(texts.join(marked, "doc_id"), schema, segmenter.cut), "anchor"))
+    segments = map_batches(texts.join(marked, "doc_id"), _STRINGS, segmenter.cut)
+    strings, loads = _distinct_strings(segments, window, anchor_strings)
 
     cleared = strings.select("doc_id", _mark(F.col("start"), F.octet_length("string") - window + 1).alias("mark"))
     cleared = cleared.groupBy("doc_id").agg(F.collect_list("mark").alias("cleared"))
-    found = _search_shards(strings, window, shard_bytes).groupBy("doc_id").agg(F.collect_list("mark").alias("found"))
+    found = _search_shards(strings, loads, window, shard_bytes)
+    found = found.groupBy("doc_id").agg(F.collect_list("mark").alias("found"))
     suspect = F.coalesce(F.concat("marks", "found"), "marks").alias("suspect")
     verdicts = marked.join(cleared, "doc_id", "left").join(found, "doc_id", "left")
     return verdicts.select("doc_id", F.struct(suspect, "cleared").alias("marks"))
 
 
-def remove_later_copies(docs: DataFrame, min_length: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_later_copies(
+    docs: DataFrame, min_length: int = 100, shard_bytes: int = SHARD_BYTES, anchor_strings: int = ANCHOR_STRINGS
+) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``min_length`` bytes that also starts earlier.
 
     Earlier means in a document with a lower ``doc_id``, or at a lower offset of the same one. Matches
     are exact, may overlap, never cross documents and are judged on the input. Adds ``n_bytes``,
     ``n_removed``, the maximal removed ``spans`` (start, end) and the ``kept`` bytes, which may end in
     the middle of a character. The suffix arrays are built in the session's shared checkpoint folder,
-    which PyArrow must be able to open.
+    which PyArrow must be able to open. The two sizes only decide how the work is spread.
 
-    A null text is an empty one. Rows without ``doc_id`` are left out; of rows that share one, the
-    greatest text counts. An empty table gives an empty one. Input columns named like the added ones
+    A null text is an empty one. A very long text is cut into short strings like any other, so it crowds no
+    suffix array. Rows without ``doc_id`` are left out; of rows that share one, the greatest text
+    counts. An empty table gives an empty one. Input columns named like the added ones
     are replaced; all others pass through.
     """
     docs, n_bytes = one_row_per_id(docs, "doc_id", "text")
-    found = stage_result(docs.sparkSession, lambda: find_later_copies(docs, n_bytes, min_length, shard_bytes))
+    sizes = min_length, shard_bytes, anchor_strings
+    found = stage_result(docs.sparkSession, lambda: find_later_copies(docs, n_bytes, *sizes))
 
     def remove(chunk: pa.RecordBatch) -> Columns:
         texts = Texts(chunk["text"])
