@@ -3,14 +3,21 @@
 A corpus has a record for nearly every word. As Spark rows they would take several times the size of
 the text, so each task packs the records of one partition into one binary row. Spark shuffles those
 rows, and the number of partitions grows with the input.
+
+A task that sent to millions of partitions would be left with a block for each record. So no task sends to
+more than ``MAX_FAN_OUT``, and records take as many hops as that needs: two for up to a million partitions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import GOLDEN, mix, repeated, run_starts
@@ -19,9 +26,36 @@ from tickloom.llm.frames import Columns, lists, map_batches, partitions_for
 # What one Python task holds at a time, when it sends and when it receives.
 SEND_RECORDS = 1_000_000
 RECEIVE_RECORDS = 1_500_000
+MAX_FAN_OUT = 1024
 
 Records = dict[str, np.ndarray]
 
+_BLOCKS = "partition int, block binary"
+
+
+class Network(NamedTuple):
+    """Partitions that are numbered by ``hops`` digits to the base ``fan_out``. Each hop sets one more digit."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of(cls, partitions: int) -> Network:
+        """The network with the fewest hops that has at least so many partitions."""
+        hops = 1
+        while MAX_FAN_OUT**hops < partitions:
+            hops += 1
+        return cls(math.ceil(partitions ** (1 / hops)), hops)
+
+    @property
+    def partitions(self) -> int:
+        return self.fan_out**self.hops
+
+    def next_stop(self, routes: np.ndarray, hop: int, at: int | np.ndarray) -> np.ndarray:
+        """Where records go from the partition ``at``. Nothing else counts, so a repeated task sends alike."""
+        lanes = self.fan_out ** (self.hops - hop - 1)
+        return ((routes >> 32) * np.uint64(self.partitions) >> 32) // lanes * lanes + at % lanes
+
 
 def marks_by_exchange(
     rows: DataFrame,
@@ -36,17 +70,23 @@ def marks_by_exchange(
     types of ``layout``, about ``expected`` in all. ``judge`` turns all records of a partition into
     document ids and 64-bit marks, which travel back to their documents in blocks too.
     """
-    partitions = partitions_for(rows.sparkSession, expected, RECEIVE_RECORDS)
-    outward, homeward = np.dtype(list(layout.items())), np.dtype([("doc_id", "i8"), ("mark", "i8")])
+    network = Network.of(partitions_for(rows.sparkSession, expected, RECEIVE_RECORDS))
+    # Records that are passed on carry the upper half of their route, the only part that counts.
+    ticket = [("route", "u4")] * (network.hops > 1)
+    outward, homeward = np.dtype([*layout.items(), *ticket]), np.dtype([("doc_id", "i8"), ("mark", "i8"), *ticket])
 
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for routes, records in send(batches):
-            yield _pack(routes, records, outward, partitions)
+            yield _pack(routes, records, outward, network)
+
+    def pass_on(record_type: np.dtype, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for records in in_loads(_unpack([batch], record_type) for batch in batches if len(batch)):
+            yield _pack(records["route"].astype(np.uint64) << 32, records, record_type, network, hop)
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if records := _unpack(batches, outward):
             doc_ids, marks = judge(records)
-            yield _pack(route_by_document(doc_ids), {"doc_id": doc_ids, "mark": marks}, homeward, partitions)
+            yield _pack(route_by_document(doc_ids), {"doc_id": doc_ids, "mark": marks}, homeward, network)
 
     def arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if records := _unpack(batches, homeward):
@@ -56,23 +96,25 @@ def marks_by_exchange(
             firsts = run_starts(doc_ids)
             yield {"doc_id": doc_ids[firsts], "marks": lists(records["mark"][order], np.append(firsts, len(order)))}
 
-    for leg in (depart, turn):
-        rows = map_batches(rows, "partition int, block binary", leg).repartitionById(partitions, "partition")
+    for first, record_type in [(depart, outward), (turn, homeward)]:
+        for leg in [first, *(partial(pass_on, record_type, hop) for hop in range(1, network.hops))]:
+            rows = map_batches(rows, _BLOCKS, leg).repartitionById(network.partitions, "partition")
     return map_batches(rows, "doc_id long, marks array<long>", arrive)
 
 
-def _pack(routes: np.ndarray, records: Records, record_type: np.dtype, partitions: int) -> Columns:
-    targets = ((routes >> 32) * np.uint64(partitions) >> 32).astype(np.min_scalar_type(partitions))
+def _pack(routes: np.ndarray, records: Records, record_type: np.dtype, network: Network, hop: int = 0) -> Columns:
+    stops = network.next_stop(routes, hop, TaskContext.get().partitionId())
+    targets = stops.astype(np.min_scalar_type(network.partitions))
     order = np.argsort(targets, kind="stable")
     packed = np.empty(len(order), record_type)
     for name in record_type.names:
-        packed[name] = records[name][order]
+        packed[name] = routes[order] >> 32 if name == "route" else records[name][order]
     firsts = run_starts(targets[order])
     blocks = np.split(packed, firsts[1:]) if len(firsts) else []
     return {"partition": targets[order[firsts]], "block": [_to_planes(block) for block in blocks]}
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> Records | None:
+def _unpack(batches: Iterable[pa.RecordBatch], record_type: np.dtype) -> Records | None:
     blocks = [_from_planes(block.as_buffer(), record_type) for batch in batches for block in batch["block"]]
     return {name: np.concatenate([block[name] for block in blocks]) for name in record_type.names} if blocks else None
 
