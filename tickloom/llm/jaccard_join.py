@@ -5,6 +5,7 @@ It follows the two ideas of Wang et al., "Leveraging Set Relations in Exact Set
 
 * Index-level skipping. The inverted lists of the sets' prefixes are cut into blocks by set size and
   position. A probe is tested against a block's summary, and meets its entries only if one could pass.
+  On long lists whole blocks meet, in tiles that a bitmap bound screens (``crowded_lists``).
 * Answer-level skipping. Highly similar sets form a family around a pivot and are kept as their
   differences from it. The index holds families, not sets. The overlap of two pivots is computed once,
   and their members' overlaps are derived from it by adding the effect of the differences.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import lowest_reachable
+from tickloom.llm.crowded_lists import screened_pairs
 from tickloom.llm.frames import Columns, flatten, map_batches, one_row_per_id, stage, stage_result
 from tickloom.llm.shingle_sets import shared_shingles
 from tickloom.operators.components import connected_components
@@ -33,6 +35,8 @@ FAMILY_RADIUS = 0.55
 # A page of a family holds about this many members, and this many tokens of differences.
 PAGE_MEMBERS = 500
 PAGE_TOKENS = 250_000
+# The pairs of a list with more families than this are screened in tiles before they become rows.
+SHORT_LIST = 32
 
 _MATRIX_COLUMNS = 4096
 _TILE_FIELDS = (("pivot", "tokens"), ("page", "members"))
@@ -61,8 +65,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     A document's set is its distinct shingles of ``width`` words, with A to Z lower-cased and words
     separated by ASCII white space. A shorter text is one shingle. A null or blank text has the empty
-    set and links with nothing. Shingles are compared by hash. Links between sets that are already
-    known to be connected are not looked for, which changes no component.
+    set and links with nothing. A very long text counts whole; a task holds it and the hashes of the
+    shingles that it shares with others. Links between sets that are already known to be connected are
+    not looked for, which changes no component.
 
     Rows without ``doc_id`` are left out; of rows that share one, the greatest text counts. Other
     columns are ignored. An empty table gives an empty one.
@@ -174,6 +179,17 @@ def _candidate_families(families: DataFrame, similarity: Similarity) -> DataFram
     entries = listed.groupBy("token", "family").agg(
         F.min("size").alias("size"), F.max(F.col("shared") - F.col("at")).cast("long").alias("left")
     )
+    entries = stage(entries)
+    long = stage(entries.groupBy("token").count().where(F.col("count") > SHORT_LIST).select("token"))
+    may_link = similarity.links(F.least("left", "other_left"), F.col("size"), F.col("other_size"))
+    pairs = _pairs_on_lists(look_up(entries, long, ["token"], "left_anti"), may_link)
+    if not long.isEmpty():
+        crowded = look_up(entries, long, ["token"], "left_semi")
+        pairs = pairs.union(screened_pairs(crowded, families, similarity.percent, may_link))
+    return pairs.distinct()
+
+
+def _pairs_on_lists(entries: DataFrame, may_link: Column) -> DataFrame:
     # A block spans three per cent in size and a sixty-fourth of the set in position.
     block = F.floor(F.log("size") / 0.03) * 1024 + F.least(F.floor(64 * F.col("left") / F.col("size")), F.lit(1023))
     entries = entries.withColumn("block", block)
@@ -181,12 +197,10 @@ def _candidate_families(families: DataFrame, similarity: Similarity) -> DataFram
         F.min("size").alias("other_size"), F.max("left").alias("other_left"), F.min("family").alias("a")
     )
     others = entries.withColumnsRenamed({"size": "other_size", "left": "other_left", "family": "a"})
-    promising = (F.col("a") < F.col("family")) & similarity.links(
-        F.least("left", "other_left"), F.col("size"), F.col("other_size")
-    )
+    promising = (F.col("a") < F.col("family")) & may_link
     probes = look_up(entries.drop("block"), blocks, ["token"]).where(promising).drop("other_size", "other_left", "a")
     met = look_up(probes, others, ["token", "block"]).where(promising)
-    return met.select("a", F.col("family").alias("b")).distinct()
+    return met.select("a", F.col("family").alias("b"))
 
 
 def _pages(families: DataFrame) -> DataFrame:
