@@ -9,6 +9,9 @@ probability (as in Huang et al., "Query-Aware Locality-Sensitive Hashing", VLDB
 A window holds a fixed share of all vectors, so counting over the whole table would be quadratic.
 It is done within cells instead: several random partitions of the sphere, with more and finer
 partitions as the table grows, and enough of them to keep the wanted recall.
+
+A vector lies in one cell of every partition, so the cells first get only its projections, a byte each. Its
+components are sent just to those cells in which it collides often enough with some other vector.
 """
 
 from __future__ import annotations
@@ -23,11 +26,14 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import lowest_reachable
 from tickloom.llm.frames import Columns, add_columns, arrow_schema, lists, one_row_per_id, stage, stage_result, to_batch
+from tickloom.llm.texts import Texts, binary_array
 from tickloom.operators.components import connected_components
 from tickloom.operators.relational import look_up
 
 # Half a window, in standard deviations of the projected gap of a pair at the threshold.
 HALF_WINDOW = 1.5
+# A projection that travels as one byte is measured in steps of which this many make half a window.
+STEPS_PER_HALF_WINDOW = 16
 
 _FINDINGS = "representative long, n_links long, root long"
 
@@ -97,13 +103,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cells(column: pa.Array, plan: CollisionPlan) -> Columns:
+def _sketch(column: pa.Array, plan: CollisionPlan) -> Columns:
+    """Each vector's ``cells``, and its projections as ``steps``, which collide whenever the exact ones do."""
     sizes = column.value_lengths().to_numpy()
-    cells = np.zeros((len(column), plan.partitions), np.int64)
+    cells, steps = np.zeros((len(column), plan.partitions), np.int64), np.zeros((len(column), plan.lines), np.uint8)
     for size in np.unique(sizes):
-        sides = _unit(_matrix(column.filter(sizes == size))) @ plan.directions(int(size))[0] > 0
-        cells[sizes == size] = sides.reshape(-1, plan.partitions, plan.bits) @ (1 << np.arange(plan.bits))
-    return {"cells": lists(cells.reshape(-1), np.arange(len(column) + 1) * plan.partitions)}
+        vectors, (walls, lines) = _unit(_matrix(column.filter(sizes == size))), plan.directions(int(size))
+        cells[sizes == size] = (vectors @ walls > 0).reshape(-1, plan.partitions, plan.bits) @ (1 << np.arange(plan.bits))
+        steps[sizes == size] = (vectors @ lines * (STEPS_PER_HALF_WINDOW / plan.half_width) + 128).clip(0, 255)
+    rows = np.arange(len(column) + 1)
+    return {
+        "cells": lists(cells.reshape(-1), rows * plan.partitions),
+        "steps": binary_array(steps.reshape(-1), rows * plan.lines),
+    }
+
+
+def _screen_tile(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
+    """The rows of a tile whose steps collide often enough with those of some other row."""
+    steps = Texts(tile["steps"].combine_chunks()).data.reshape(len(tile), -1).astype(np.int16)
+    left, right = (np.flatnonzero(tile["page"].to_numpy() == tile[name][0].as_py()) for name in ("low", "high"))
+    passes = count_collisions(steps[left], steps[right], STEPS_PER_HALF_WINDOW) >= plan.min_collisions
+    passes &= left[:, None] != right
+    return tile.take(np.union1d(left[passes.any(axis=1)], right[passes.any(axis=0)])).drop_columns("steps")
 
 
 def _search_tile(tile: pa.Table, plan: CollisionPlan) -> Columns:
@@ -132,17 +153,19 @@ def _search_tile(tile: pa.Table, plan: CollisionPlan) -> Columns:
 
 def _search(distinct: DataFrame, plan: CollisionPlan, page_size: int) -> DataFrame:
     """A crowded cell is cut into pages, and each two pages are a task's tile; no pair becomes a row."""
-    placed = add_columns(distinct, [F.col("embedding")], "cells array<long>", lambda chunk: _cells(chunk[0], plan))
-    listed = stage(placed).select("*", F.posexplode("cells").alias("partition", "cell"))
-    listed = listed.withColumn("size", F.size("embedding"))
+    sketch = "cells array<long>, steps binary"
+    placed = stage(add_columns(distinct, [F.col("embedding")], sketch, lambda chunk: _sketch(chunk[0], plan)))
+    size, in_cells = F.size("embedding").alias("size"), F.posexplode("cells").alias("partition", "cell")
+    listed = placed.select("representative", "steps", size, in_cells)
     cell = ["size", "partition", "cell"]
     crowds = listed.groupBy(cell).count().where(F.col("count") > 1)
     paged = look_up(listed, crowds.select(*cell, F.ceil(F.col("count") / page_size).alias("pages")), cell)
     paged = paged.withColumn("page", F.pmod(F.xxhash64("representative"), "pages"))
     paired = paged.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
     tiles = paired.withColumns({"low": F.least("page", "other"), "high": F.greatest("page", "other")})
-    findings = arrow_schema(_FINDINGS)
-    return tiles.groupBy(*cell, "low", "high").applyInArrow(
+    tiles, key, findings = tiles.drop("pages", "other"), [*cell, "low", "high"], arrow_schema(_FINDINGS)
+    passed = tiles.groupBy(key).applyInArrow(lambda tile: _screen_tile(tile, plan), tiles.drop("steps").schema)
+    return passed.join(placed.drop("steps"), "representative").groupBy(key).applyInArrow(
         lambda tile: pa.Table.from_batches([to_batch(_search_tile(tile, plan), findings)]), _FINDINGS
     )
 
