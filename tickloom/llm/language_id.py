@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import bounds_of, run_starts
 from tickloom.llm.frames import Columns, PerWorker, add_columns, map_batches, stage, text_bytes
 from tickloom.llm.texts import Texts
-from tickloom.operators.relational import top_rows
+from tickloom.operators.relational import look_up, top_rows
 from tickloom.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -160,9 +160,12 @@ def _sample(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     key = ["lang", "hash"]
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text").alias("hash"))
     texts = texts.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
-    sizes = texts.groupBy(key).agg(F.max(F.octet_length("text")).alias("size"))
-    drawn = stage(top_rows(sizes, ["lang"], [F.asc("hash")], max_texts, "rank"))
-    share = max_bytes / max(drawn.where(F.col("rank") == 1).count(), 1)
+    sizes = stage(texts.groupBy(key).agg(F.max(F.octet_length("text")).alias("size")))
+    languages = stage(sizes.groupBy("lang").count())
+    # Hashes are spread evenly, so a language's lowest are found without gathering all its texts in one task.
+    is_low = (F.col("hash") / 2.0**64 + 0.5) * F.col("count") < 1.25 * max_texts + 50
+    drawn = top_rows(look_up(sizes, languages, ["lang"]).where(is_low), ["lang"], [F.asc("hash")], max_texts, "rank")
+    share = max_bytes / max(languages.count(), 1)
     taken_before = F.sum("size").over(Window.partitionBy("lang").orderBy("rank")) - F.col("size")
     chosen = stage(drawn.withColumn("before", taken_before).where(F.col("before") < share).select(key))
     return texts.join(chosen, key, "left_semi").select("lang", "text").distinct()
