@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tickloom.llm.word_cache import tokenizer_file
+
 ODD_TEXTS = [None, "", " \t\n", "one", "ONE", "a b c d"]
 ODD_TEXTS += ["é\u00a0ü \x00 漢字 🙂", "x" * 5000, "ab " * 400, "x\r\ny\x0bz\x0c"]
 
 
+def tokenizer_or_skip(name):
+    """The path of a tokenizer file. Without the folder of these files, the module that asks is skipped."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files", allow_module_level=True)
+    return tokenizer_file(name)
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -13,13 +13,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, corpus_with_repeats, documents, read_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    corpus_with_repeats,
+    documents,
+    read_rows,
+    tokenizer_or_skip,
+    with_clashing_columns,
+)
 from tickloom.llm import queries
 from tickloom.llm.packing import FirstFit, assemble_sequences, pack_documents
 from tickloom.llm.tokenizing import TextTokenizer
 from tickloom.llm.word_cache import WordCache, tokenizer_file
 
-TOKENIZER = tokenizer_file(queries.PACKING_TOKENIZER)
+TOKENIZER = tokenizer_or_skip(queries.PACKING_TOKENIZER)
 LIBRARY = Tokenizer.from_file(TOKENIZER)
 
 

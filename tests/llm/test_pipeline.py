@@ -24,7 +24,7 @@ def corpus(spark, tmp_path_factory):
     passage = " ".join(prose(rng, 60))
     texts |= {100: None, 101: "", 102: "buy now " * 50, 103: texts[0], 104: texts[1] + " more"}
     texts |= {key: " ".join(prose(rng, 100)) + f" end{key}\n{passage}" for key in (105, 106)}
-    texts[107] = " ".join(prose(rng, 30_000, vocabulary=10**6))
+    texts |= {107: " ".join(prose(rng, 30_000, vocabulary=10**6)), 108: passage}
     rows = [(key, text, None, "web", len(text) if text else None) for key, text in texts.items()]
     rows += [rows[5], (None, " ".join(prose(rng, 50)), "en", None, 1)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
@@ -43,9 +43,10 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus, tmp_path):
         assert docs.dtypes == columns
         assert {row.doc_id for row in docs.where(F.col("doc_id").isNotNull()).collect()} == left
     final = by_id(docs)
-    expected = {key: texts[key].split("\n")[0] + "\n" if key in (105, 106) else texts[key] for key in left}
+    expected = {key: texts[key].split("\n")[0] + "\n" if key in (105, 106) else texts[key] for key in left} | {108: ""}
     assert {key: row.text for key, row in final.items()} == expected
     assert all(row.n_chars == len(row.text) and row.kept == row.n_removed == "extra" for row in final.values())
+    del expected[108]
     assert_is_a_packing(corpus_pipeline.run(spark, folder).collect(), expected, 4096)
 
 

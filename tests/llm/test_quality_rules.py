@@ -50,6 +50,17 @@ def test_measures_equal_their_definitions(spark):
     }
 
 
+def plain_verdicts(text):
+    """Whether a text is too short or too repetitive, and whether it passes all default rules."""
+    n_words, chars, symbols, dup_lines, repeats = measures(text)
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    echoes, capitals = sum(map(str.__eq__, words, words[1:])), sum("A" <= letter <= "Z" for letter in text or "")
+    base_failed = n_words < 10 or 100 * repeats > 20 * n_words
+    shares = [(dup_lines, len(lines), 45), (echoes, n_words, 40), (symbols, n_words, 25), (capitals, chars, 50)]
+    is_plain = all(100 * part <= percent * whole for part, whole, percent in shares)
+    return base_failed, not base_failed and is_plain and 2 * n_words <= chars <= 20 * n_words
+
+
 def test_each_kind_of_junk_is_rejected_by_its_rule():
     words = prose(random.Random(0), 60)
     junk = {
@@ -80,6 +91,8 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
     patterns = [((True, False, False), 50), ((False, True, True), 20), ((False, True, False), 5)]
     seconds = {MEASURES["n_repeat_words"]: 10, MEASURES["n_symbols"]: 1, MEASURES["n_capitals"]: 1}
     assert cheapest_first([dear, cheap, redundant], patterns, seconds) == [cheap, dear, redundant]
+    for tied in ([cheap, redundant], [redundant, cheap]):
+        assert cheapest_first(tied, [((True, True), 9)], seconds) == tied
 
 
 def test_the_sample_puts_the_rule_that_rejects_first(spark):
@@ -96,6 +109,7 @@ def test_odd_rows(spark):
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = by_id(queries.quality_verdicts(spark, sample_dir))
-    assert not any(row.kept and row.base_failed for row in verdicts.values())
+    expected = {row["doc_id"]: plain_verdicts(row["text"]) for row in read_rows(sample_dir, "documents")}
+    assert {key: (row.base_failed, row.kept) for key, row in verdicts.items()} == expected
     labelled = [(verdicts[label["doc_id"]], label["quality"]) for label in read_rows(sample_dir, "labels")]
     assert np.mean([row.kept == bool(good) for row, good in labelled if not row.base_failed]) > 0.99

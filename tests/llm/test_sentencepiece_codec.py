@@ -11,12 +11,11 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, read_rows, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, documents, read_rows, tokenizer_or_skip, with_clashing_columns
 from tickloom.llm import queries
 from tickloom.llm.sentencepiece_codec import Decoder, Encoder, SentencePieceCodec, read_vocabulary
-from tickloom.llm.word_cache import tokenizer_file
 
-MODEL = tokenizer_file(queries.PIECE_MODEL)
+MODEL = tokenizer_or_skip(queries.PIECE_MODEL)
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=MODEL)
 # Special ids, bytes beyond ASCII and the lone space are drawn more often than their share.
 ANY_ID = st.integers(0, 4) | st.integers(130, 280) | st.just(LIBRARY.piece_to_id("▁")) | st.integers(0, 31999)

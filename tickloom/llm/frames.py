@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
-# Python works on this much text at a time, which bounds its memory whatever Spark sends.
+# Python works on this much text at a time, whatever Spark sends. A row is never cut, so the memory that a
+# task needs is bounded by this or by its longest document, whichever is more.
 CHUNK_BYTES = 2 << 20
 
 _ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -99,7 +100,10 @@ def add_columns(
 
 
 def _send_small_batches(spark: SparkSession) -> None:
-    """Spark's default batches of documents take tens of megabytes outside the heap, on both sides."""
+    """Spark's default batches of documents take tens of megabytes outside the heap, on both sides.
+
+    The setting is read when a plan runs, not when it is built, so it has to stay set in the session.
+    """
     if spark.conf.get(_ARROW_BYTES, None) is None:
         spark.conf.set(_ARROW_BYTES, str(CHUNK_BYTES))
 

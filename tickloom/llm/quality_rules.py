@@ -101,7 +101,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_s
     """Order ``rules`` by rejections per cost, as measured on about ``sample_size`` of the documents.
 
     A rule gets no credit for texts that an earlier one rejects, and no charge for measures that an
-    earlier one has taken.
+    earlier one has taken. Rules that tie keep the order in which they were given.
     """
     passes = list(dict.fromkeys(MEASURES[name] for rule in rules for name in rule.measures))
 

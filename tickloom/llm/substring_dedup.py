@@ -83,7 +83,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     word takes the space after it along; the rest of the text is left as it was. Adds ``n_words``, of
     the input, and ``n_removed``.
 
-    A null text has no words and stays null. Rows without ``doc_id`` are left out; of rows that share
+    A null text has no words and stays null, and one that loses all its words stays as a row. A very long
+    text is searched whole, as a chunk of its own. Rows without ``doc_id`` are left out; of rows that share
     one, the greatest text counts. An empty table gives an empty one. Input columns named like the
     added ones are replaced; all others pass through.
     """
