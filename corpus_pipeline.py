@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 last return the columns that they were given. A null text counts as an empty one, so the first stage
 rejects it. From the third stage on, rows without ``doc_id`` are left out and rows that share one count
 once. An empty table stays empty, and extra columns pass through whatever their names.
+
+A very long text is judged whole by every stage, and packed in several pieces. A document that consists
+of repeated passages only is left without a word by the fourth stage, and the last does not pack it.
 """
 
 from __future__ import annotations
@@ -50,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids and its place in a sequence of 4,096 tokens."""
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    return pack_documents(docs.where(F.col("text").rlike(r"\S")), tokenizer_file(PACKING_TOKENIZER))
 
 
 STAGES = [
