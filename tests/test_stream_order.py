@@ -85,6 +85,7 @@ class Replay:
 def replay(spark, odd_dir, tmp_path, monkeypatch):
     # Folding after every second commit makes three batches enough to exercise it.
     monkeypatch.setattr(keyed_table, "FAN_IN", 2)
+    monkeypatch.setattr("tickloom.streaming.dashboard.REDUCE_FROM", 100)
     return Replay(spark, odd_dir, tmp_path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,9 +133,12 @@ def chart_candidates(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     return look_up(points, floors, ["symbol"]).where(may_show).select(points.columns)
 
 
-def watched_series(points: DataFrame, symbols: DataFrame, n: int = CHART_POINTS) -> DataFrame:
-    """The chart of each of ``symbols`` from its ``watched_since`` on; empty where that is null."""
-    shown = look_up(points, symbols, ["symbol"]).where(F.col("at") >= F.col("watched_since"))
+def watched_series(points: DataFrame, symbols: DataFrame, n: int, standing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The chart of each of ``symbols`` from its ``watched_since`` on; empty where that is null.
+
+    ``standing`` drops from the points in question those that others replace.
+    """
+    shown = standing(look_up(points, symbols, ["symbol"]).where(F.col("at") >= F.col("watched_since")))
     return symbols.join(latest_series(shown, "place", n), "symbol", "left").withColumn("points", or_empty("points"))
 
 

@@ -21,6 +21,10 @@ SETTINGS = {
     **PLAN_SETTINGS,
     # A decoded batch is cached too briefly for compressing it to pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A few jobs together repeat more plans than the default cache of compiled code holds, and a query
+    # that got a class loader of its own would compile them all again at every start.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression triples the time to build each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

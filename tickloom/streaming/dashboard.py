@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.times import SECOND
 from tickloom.operators import charts, watchlist
-from tickloom.operators.relational import union_all
+from tickloom.operators.relational import look_up, union_all
 from tickloom.sources.channels import TopicAsChannel
 from tickloom.sources.keyed_table import KeyedTable, last_wins
 from tickloom.sources.topics import Topic
@@ -18,6 +18,9 @@ from tickloom.streaming.job import BatchJob, JobSettings
 
 Order = Literal["receipt", "window", "topic"]
 
+# Fewer rows than this are not worth the shuffles that reduce them. They are reduced when their commits are folded.
+REDUCE_FROM = 100_000
+
 _POINTS = "symbol string, at timestamp, x double, y double"
 _BY_RECEIPT = f"{_POINTS}, place bigint"
 _BY_TIME = f"{_POINTS}, place double, arrival_ts timestamp, source_partition bigint, seq bigint"
@@ -67,22 +70,17 @@ class DashboardJob(BatchJob):
         return union_all(placed, watchlist.valid_commands(self.command_source.stream(self.spark)))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        batch = batch.persist()
+        batch, is_command = batch.persist(), F.col("op").isNotNull()
         try:
-            is_command = F.col("op").isNotNull()
-            new_points = self.points.upsert(batch.where(~is_command), label)
-            new_commands = self.commands.upsert(batch.where(is_command), label)
+            n_commands, n_points = batch.agg(F.count_if(is_command), F.count_if(~is_command)).first()
+            if n_points:
+                self.points.upsert(batch.where(~is_command), label, merged=n_points < REDUCE_FROM)
+            if n_commands:
+                self.commands.upsert(batch.where(is_command), label, merged=n_commands < REDUCE_FROM)
+            if n_points or n_commands:
+                self.series.upsert(self._redrawn(batch.select("symbol").distinct()), label, merged=True)
         finally:
             batch.unpersist()
-        touched = union_all(self.points.rows_of(new_points), self.commands.rows_of(new_commands)).select("symbol")
-        is_first = new_points.first == 1
-
-        def current(table: KeyedTable) -> DataFrame:
-            return table.read() if is_first else table.read(keys=touched)
-
-        # A removed symbol is written with a null ``watched_since``, which replaces its series.
-        symbols = watchlist.watched_since(current(self.commands))
-        self.series.upsert(charts.watched_series(current(self.points), symbols, self.size), label, merged=True)
 
     def read(self) -> DataFrame:
         """The series of the symbols that are watched now."""
@@ -97,10 +95,17 @@ class DashboardJob(BatchJob):
             "at": stated if self.order == "window" else F.col("arrival_ts"),
         }
 
+    def _redrawn(self, touched: DataFrame) -> DataFrame:
+        """The series of some symbols. A removed one gets a null ``watched_since``, which replaces its series."""
+        commands, points = (table.read_unmerged(table.parts()) for table in (self.commands, self.points))
+        commands = watchlist.since_last_remove(look_up(commands, touched, ["symbol"], "left_semi"))
+        return charts.watched_series(points, watchlist.watched_since(commands), self.size, self._standing)
+
+    def _standing(self, points: DataFrame) -> DataFrame:
+        return points if self.order == "receipt" else last_wins(["symbol", "place"], schemas.ARRIVAL_ORDER)(points)
+
     def _keep_candidates(self, points: DataFrame) -> DataFrame:
-        if self.order != "receipt":
-            points = last_wins(["symbol", "place"], schemas.ARRIVAL_ORDER)(points)
-        return charts.chart_candidates(points, self.size)
+        return charts.chart_candidates(self._standing(points), self.size)
 
 
 class TopicDashboardJob(DashboardJob):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import threading
 import time
 from abc import ABC, abstractmethod
@@ -183,11 +184,7 @@ class Job(ABC):
         heartbeat = run.spawn(lambda: self._beat(query))
         while not run.stopping.wait(POLL_SECONDS) and not heartbeat.done():
             pass
-        # Let the batch in flight commit; the next one, if it has just begun, is simply repeated.
-        last_batch = _last_trigger(query)
-        while query.isActive and query.status["isTriggerActive"] and _last_trigger(query) == last_batch:
-            if run.abandoned.wait(POLL_SECONDS):
-                break
+        _let_batch_commit(query, run)
         failure = query.exception()
         query.stop()
         wait([heartbeat])
@@ -215,9 +212,17 @@ class Job(ABC):
         return not run.abandoned.is_set()
 
 
-def _last_trigger(query: StreamingQuery) -> str | None:
-    progress = query.lastProgress
-    return progress and progress.timestamp
+def _let_batch_commit(query: StreamingQuery, run: Run) -> None:
+    """Wait for the batch in flight. If batches run back to back, the one that has just begun is repeated later."""
+    triggers = set()
+    for turn in itertools.count():
+        if not (query.isActive and query.status["isTriggerActive"]) or run.abandoned.wait(POLL_SECONDS):
+            return
+        # Fetching the progress takes many calls to the JVM, which would slow the batch down.
+        if turn % 10 == 0:
+            triggers.add(getattr(query.lastProgress, "timestamp", None))
+            if len(triggers) > 1:
+                return
 
 
 class BatchJob(Job):
@@ -236,7 +241,13 @@ class BatchJob(Job):
     def writer(self) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with self._writing, scratch_scope():
-                self.process(batch, batch_label(self.id, batch_id))
+                try:
+                    self.process(batch, batch_label(self.id, batch_id))
+                except Exception:
+                    if self.current_run.stopping.is_set() and not self.query.isActive:
+                        # Spark overflows its stack on the long trace that a cancelled action leaves.
+                        raise InterruptedError("the batch was cut short by a stop") from None
+                    raise
 
         return self.stream().writeStream.outputMode(self.output_mode).foreachBatch(handle)
 

@@ -6,15 +6,24 @@ announces to its listeners when it has committed the batch. A batch that fails i
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming.listener import (
+    JStreamingQueryListener,
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+)
 
 from tickloom.streaming.job import batch_label
 
@@ -75,3 +84,18 @@ class BatchMonitor(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         """The job itself raises the error of a failed query."""
+
+    @cached_property
+    def _jlistener(self) -> JavaObject:
+        return SparkContext._jvm.PythonStreamingQueryListenerWrapper(_JsonBridge(self))
+
+
+class _JsonBridge(JStreamingQueryListener):
+    """Fetches a progress event in one piece.
+
+    PySpark's own bridge makes hundreds of calls to the JVM for every batch of every query in the session.
+    With a few jobs running, it falls seconds behind and slows their batches down.
+    """
+
+    def onQueryProgress(self, jevent: JavaObject) -> None:
+        self.pylistener.onQueryProgress(QueryProgressEvent.fromJson(json.loads(jevent.json())))
