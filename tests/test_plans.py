@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.operators.relational import look_up
-from tickloom.plans import charts, intraday, market, store, watchlist
+from tickloom.plans import charts, intraday, market, quotes, store, watchlist
 from tickloom.session import PLAN_SETTINGS
 
 
@@ -35,6 +35,11 @@ def test_averages_parse_once_and_shuffle_only_totals(plan_of):
     assert "ReadSchema: struct<arrival_ts:timestamp,payload:binary>" in plan
 
 
+def test_decoding_tests_a_row_once_and_each_suspect_field_once(plan_of):
+    plan = plan_of(quotes.decode_quotes)
+    assert plan.count(r'"\s*+:\s*+[^"]') == 1 and plan.count("regexp_extract(") == 8
+
+
 def test_rollup_reads_the_ticks_once(plan_of):
     assert operators(plan_of(intraday.average_rollup)).count("Scan") == 1
 

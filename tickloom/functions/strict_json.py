@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 _ERROR = "_unparsed"
 _MEMBERS = "_members"
+_SUSPECT = "_suspect"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = r'[^\s,:"\[\]{}]++'
+_UNQUOTED_VALUE = r'"\s*+:\s*+[^"]'
 # How the parser prints a fraction, a signed zero, an overflow or a nested value.
 _RESPELT = r'\A(?:-?\d++\.\d++(?:E-?\d++)?\z|0\z|["{\[])'
 _TOKEN = rf'{_STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
@@ -58,23 +60,31 @@ def is_parsed(parsed: Column) -> Column:
 def with_field_texts(rows: DataFrame, text: Column, parsed: Column, fields: Mapping[str, str]) -> DataFrame:
     """Add a column for each key in ``fields``: a string's content, or any other value as ``text`` spells it.
 
-    All are null where the text did not parse. The rare rows whose spellings no pattern finds are
-    walked once for all fields, in a step of its own, so that the others stay in generated code.
+    All are null where the text did not parse. A value is looked up in the text only if the parser may have
+    respelt it. The rare rows whose spellings no pattern finds are walked once for all fields, in a step of
+    its own, so that the others stay in generated code.
     """
     if not fields:
         return rows
-    is_flat = ~text.contains("\\") & (F.substring_index(text, "{", 2) == text)
-    is_ok, texts, unfound = is_parsed(parsed), {}, []
-    for name, key in fields.items():
-        value = parsed[key]
-        is_plainly_quoted = is_flat & text.contains(F.concat(F.lit(f'"{key}": "'), value, F.lit('"')))
-        is_doubtful = value.rlike(_RESPELT) & ~is_plainly_quoted
-        leading = F.regexp_extract(text, _leading_member(key), 1)
-        written = F.coalesce(F.col(_MEMBERS)[key], leading)
-        texts[name] = F.when(is_ok, F.when(is_doubtful & ~written.startswith('"'), written).otherwise(value))
-        unfound.append(is_doubtful & (leading == ""))
-    members = F.when(is_ok & reduce(operator.or_, unfound), _walk_members(text, list(fields.values())))
-    return rows.withColumn(_MEMBERS, members).withColumns(texts).drop(_MEMBERS)
+    is_ok, leading = is_parsed(parsed), {key: f"_leading_{name}" for name, key in fields.items()}
+    # A payload of nothing but strings is plain. For a single field, its own test is the cheaper one.
+    is_suspect = is_ok & text.rlike(_UNQUOTED_VALUE) if len(fields) > 1 else is_ok
+
+    def looked_up(key: str) -> Column:
+        return F.when(F.col(_SUSPECT) & parsed[key].rlike(_RESPELT), F.regexp_extract(text, _leading_member(key), 1))
+
+    def as_written(key: str) -> Column:
+        written = F.when(F.col(leading[key]) == "", F.col(_MEMBERS)[key]).otherwise(F.col(leading[key]))
+        return F.when(~written.startswith('"'), written).when(is_ok, parsed[key])
+
+    is_unfound = reduce(operator.or_, (F.col(name) == "" for name in leading.values()))
+    return (
+        rows.withColumn(_SUSPECT, is_suspect)
+        .withColumns({name: looked_up(key) for key, name in leading.items()})
+        .withColumn(_MEMBERS, F.when(is_unfound, _walk_members(text, list(leading))))
+        .withColumns({name: as_written(key) for name, key in fields.items()})
+        .drop(_SUSPECT, _MEMBERS, *leading.values())
+    )
 
 
 def first_object_shape(text: Column) -> Column:
