@@ -1,12 +1,13 @@
 """The daily analytics and the audits on inputs small enough to work out by hand."""
 
+import json
 import math
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import START, arrow_table, assert_rows, at
+from tests.support import START, arrow_table, assert_rows, at, quote
 from tickloom import schemas
 from tickloom.plans.catalog import all_queries
 
@@ -105,3 +106,99 @@ def test_a_stale_run_needs_ten_equal_ticks(run):
     prices = [1.0] * 9 + [2.0] * 5 + [None] + [2.0] * 5
     rows = [(0, seq, at(seq), "A", price, START) for seq, price in enumerate(prices)]
     assert_rows(run("stale_quote_runs", ticks=[*rows, rows[0]]), [("A", 0, 9, 2.0, START, 10, at(9), at(19))])
+
+
+def feed(*seconds_and_prices):
+    """Ticks of the symbol A, traded as they arrive."""
+    return [(0, seq, at(time), "A", float(price), at(time)) for seq, (time, price) in enumerate(seconds_and_prices)]
+
+
+def listings(*fields):
+    """One quote a second with each symbol, provider id and exchange."""
+    payloads = [json.dumps([dict(zip(("StockSymbol", "ID", "Index"), values))]).encode() for values in fields]
+    return [(0, seq, at(seq), payload) for seq, payload in enumerate(payloads)]
+
+
+def heard(*points):
+    payloads = [json.dumps({"symbol": "A", "timestamp": x, "average": y}) for x, y in points]
+    return [(seq, "average-price", at(seq), payload) for seq, payload in enumerate(payloads)]
+
+
+def test_a_crossover_needs_a_change_of_side(run):
+    result = run("moving_average_crossovers", tick_history=closes(A=[10] * 19 + [5, 15, 30, 30]))
+    assert_rows(result, [("A", day(21), "up", 14.0, 11.0)])
+
+
+def test_gaps_are_filled_up_to_a_minute(run):
+    result = run("gap_filled_averages", ticks=feed((0, 1), (1, 3), (65, 5), (135, 7)))
+    filled = [("A", at(second), 0, 2.0, True) for second in range(5, 65, 5)]
+    seen = [("A", at(second), n, average, False) for second, n, average in [(0, 2, 2.0), (65, 1, 5.0), (135, 1, 7.0)]]
+    assert_rows(result, filled + seen)
+
+
+def test_a_price_holds_until_the_next_or_for_five_seconds(run):
+    result = run("time_weighted_average", ticks=feed((0, 10), (1, 20), (58, 25)))
+    assert_rows(result, [("A", START, 8_000_000, (10 + 5 * 20 + 2 * 25) / 8), ("A", at(60), 3_000_000, 25.0)])
+
+
+def test_feeds_are_compared_even_where_one_is_silent(run):
+    result = run("feed_comparison", quote_messages=[(0, 0, START, quote("A", 30))], ticks=feed((1, 10), (2, 20), (60, 5)))
+    assert_rows(result, [("A", START, 1, 30.0, 2, 15.0, 2.0), ("A", at(60), 0, None, 1, 5.0, None)])
+
+
+def test_outliers_are_judged_by_the_lower_median_of_a_full_minute(run):
+    ticks = feed(*enumerate([89, 90, 100, 104, 110, 1000]), (60, 1), (61, 1), (62, 500))
+    assert_rows(run("price_outliers", ticks=ticks).select("seq", "median_price"), [(0, 100.0), (5, 100.0)])
+
+
+def test_intraday_volatility_takes_each_minute_at_its_close(run):
+    result = run("intraday_volatility", ticks=feed((0, 999), (59, 1), (60, math.e**3), (600, 1 / math.e)))
+    assert_rows(result, [("A", day(0), 2, 5.0, 4.0)])
+
+
+def test_a_listing_that_comes_back_is_a_new_version(run):
+    quotes = listings(("A", "1", "N"), ("A", "1", "N"), ("A", "", "X"), ("A", "1", None), ("A", "1", "N"))
+    versions = [(1, "N", at(0), at(3), 2), (2, None, at(3), at(4), 1), (3, "N", at(4), None, 1)]
+    assert_rows(run("symbol_listing_versions", quote_messages=quotes).drop("symbol", "provider_id"), versions)
+
+
+def test_aliases_follow_a_chain_of_ids(run):
+    quotes = listings(("C", "2"), ("B", "2"), ("B", "1"), ("A", "1"), ("D", ""), ("E", ""))
+    expected = [*((symbol, "A", 3, 2) for symbol in "ABC"), ("D", "D", 1, 0), ("E", "E", 1, 0)]
+    assert_rows(run("symbol_alias_groups", quote_messages=quotes), expected)
+
+
+def test_relayed_payloads_are_matched_by_their_bytes(run):
+    sent = [(0, seq, START, payload.encode()) for seq, payload in enumerate("abbcd")]
+    arrivals = [(1, "b"), (2, "c"), (9, "c"), (6, "d"), (7, "e")]
+    got = [(seq, "average-price", at(time), payload) for seq, (time, payload) in enumerate(arrivals)]
+    tables = {"average_messages": sent, "channel_messages": [*got, (9, "other", START, "a")]}
+    verdicts = [(b"a", "lost"), (b"b", "short"), (b"c", "repeated"), (b"e", "foreign")]
+    assert_rows(run("relay_delivery_audit", **tables).select("payload", "verdict"), verdicts)
+    assert_rows(run("relay_latency", **tables), [(START, 4, 3, 1, 3.0, 6.0)])
+
+
+def test_downsampling_keeps_the_ends_and_the_extremes(run):
+    result = run("series_downsample", channel_messages=heard((10, 5), (20, 9), (30, 9), (40, 1), (299, 4), (300, 2)))
+    assert_rows(result.select("seq", "bucket_points"), [(0, 5), (1, 5), (3, 5), (4, 5), (5, 1)])
+
+
+def test_a_refresh_appends_and_keeps_the_last_hundred(run):
+    old = [{"x": float(x), "y": 1.0} for x in range(99)]
+    saved = [(1, 0, "A", old), (2, 0, "A", None), (3, 0, "B", old[:1])]
+    result = run("saved_series_refresh", saved_series=saved, channel_messages=heard((7, 2), (3, 4)))
+    new, kept = [(7.0, 2.0), (3.0, 4.0)], [(float(x), 1.0) for x in range(99)]
+    assert_rows(result.select("series_id", "n_new", "points"), [(1, 2, kept[1:] + new), (2, 2, new), (3, 0, kept[:1])])
+
+
+def test_polling_load_counts_a_call_for_each_watched_second(run):
+    commands = [(0, at(1800), "A", "ADD"), (1, at(3000), "B", "ADD"), (2, at(7200 + 900), "A", "REMOVE")]
+    expected = [(START, 2400.0), (at(3600), 7200.0), (at(7200), 4500.0)]
+    assert_rows(run("polling_load", watch_commands=commands).select("period_start", "calls"), expected)
+
+
+def test_availability_counts_a_repeated_reply_once(run):
+    answers = [(0, 200, "[]"), (0, 200, "[]"), (1, 200, None), (2, None, None), (3, 429, "slow down")]
+    replies = [(reply_id, "A", START, status, payload) for reply_id, status, payload in answers]
+    expected = [(START, outcome, 1, 0.25) for outcome in ("ok", "no_payload", "timeout", "throttled")]
+    assert_rows(run("provider_availability", provider_replies=replies), expected)
