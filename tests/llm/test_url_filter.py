@@ -87,7 +87,7 @@ def test_held_out_accuracy_without_python_or_shuffle(spark, model):
 
 
 def test_harmless_hosts_with_hyphens_are_allowed(spark, model):
-    urls = ["https://my-town-museum.org/topic/7?page=2", "https://a-b-c.info/1?page=2", "https://9f3a07c2e41b.org/1?page=2"]
+    urls = [f"https://{host}/topic/7?page=2" for host in ("my-town-museum.org", "a-b-c.info", "9f3a07c2e41b.org")]
     assert [row.verdict for row in filter_urls(pages(spark, urls), (), model).collect()] == ["allow", "allow", "block"]
 
 
@@ -113,7 +113,7 @@ def test_labels_come_from_the_text_of_a_page_and_not_from_its_address(spark):
         f"<p>{text} {'12345$ ' * 20}</p>": True,
         "<" * 200_000: True,
     }
-    rows = spark.createDataFrame([("http://casino-win.org/", html) for html in [*htmls, None]], "url string, html string")
+    rows = spark.createDataFrame([("http://casino-win.org/", html) for html in [*htmls, None]], ["url", "html"])
     assert [row.blocked for row in labelled_by_content(rows).collect()] == list(htmls.values())
 
 

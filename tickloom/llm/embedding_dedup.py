@@ -109,7 +109,8 @@ def _sketch(column: pa.Array, plan: CollisionPlan) -> Columns:
     cells, steps = np.zeros((len(column), plan.partitions), np.int64), np.zeros((len(column), plan.lines), np.uint8)
     for size in np.unique(sizes):
         vectors, (walls, lines) = _unit(_matrix(column.filter(sizes == size))), plan.directions(int(size))
-        cells[sizes == size] = (vectors @ walls > 0).reshape(-1, plan.partitions, plan.bits) @ (1 << np.arange(plan.bits))
+        sides = (vectors @ walls > 0).reshape(-1, plan.partitions, plan.bits)
+        cells[sizes == size] = sides @ (1 << np.arange(plan.bits))
         steps[sizes == size] = (vectors @ lines * (STEPS_PER_HALF_WINDOW / plan.half_width) + 128).clip(0, 255)
     rows = np.arange(len(column) + 1)
     return {

@@ -33,6 +33,7 @@ MAX_FILTERS = 6
 # What the counters tell apart.
 _KIND = ("part", "mask", "good", "toxic")
 _COUNTERS = "part string, mask int, good boolean, toxic boolean, n bigint"
+_STEPS = "array<struct<filter_order: string, step: int, own: int, prior: int>>"
 
 
 def standard_filters() -> dict[str, Column]:
@@ -151,15 +152,16 @@ def interactions(mask_counts: DataFrame, letters: str) -> DataFrame:
     each of them in one order of k, so that sum needs no second pass.
     """
 
-    def mask_of(some: tuple[str, ...]) -> int:
+    def mask_of(some: str) -> int:
         return sum(1 << letters.index(letter) for letter in some)
 
     steps = [
-        {"filter_order": "".join(order), "step": at + 1, "own": mask_of(order[at : at + 1]), "prior": mask_of(order[:at])}
-        for order in permutations(letters)
-        for at in range(len(letters))
+        {"filter_order": order, "step": at + 1, "own": mask_of(letter), "prior": mask_of(order[:at])}
+        for order in map("".join, permutations(letters))
+        for at, letter in enumerate(order)
     ]
-    listed = F.from_json(F.lit(json.dumps(steps)), "array<struct<filter_order: string, step: int, own: int, prior: int>>")
+    # One literal, rather than thousands of expressions.
+    listed = F.from_json(F.lit(json.dumps(steps)), _STEPS)
     mask, n = F.col("mask"), F.col("n")
     fails, is_gone = (mask.bitwiseAND(F.col(name)) != 0 for name in ("own", "prior"))
     is_removed = fails & ~is_gone

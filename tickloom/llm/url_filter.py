@@ -109,7 +109,7 @@ def lexical_features(suffix_rates: Mapping[str, Column]) -> dict[str, Column]:
 
 
 def with_features(parsed: DataFrame, name: str, rates: DataFrame, share: float, by: Sequence[str] = ()) -> DataFrame:
-    """Add the features as the array ``name``. A suffix without a row in ``rates`` that agrees in ``by`` gets ``share``."""
+    """Add the features as the array ``name``. A suffix that ``rates`` lack for the row's ``by`` gets ``share``."""
     found = {kind: private_name() for kind in _suffixes()}
     for kind, suffix in _suffixes().items():
         row = F.col(found[kind])
@@ -147,7 +147,8 @@ def labelled_by_content(pages: DataFrame, min_words: int = 50) -> DataFrame:
     texts = evaluate_once(texts, "text", F.regexp_replace("html", _MARKUP, " "))
     words = F.col("words")
     letters, ink = F.length(F.array_join(words, "")), F.length(F.regexp_replace("text", r"\s+", ""))
-    is_poor = (F.size(words) < min_words) | (F.size(F.array_distinct(words)) < F.size(words) / 3) | (letters < 0.7 * ink)
+    is_repetitive = F.size(F.array_distinct(words)) < F.size(words) / 3
+    is_poor = (F.size(words) < min_words) | is_repetitive | (letters < 0.7 * ink)
     split = evaluate_once(texts, "words", F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
     return split.select("url", is_poor.alias("blocked"))
 
