@@ -142,7 +142,8 @@ def test_a_price_holds_until_the_next_or_for_five_seconds(run):
 
 
 def test_feeds_are_compared_even_where_one_is_silent(run):
-    result = run("feed_comparison", quote_messages=[(0, 0, START, quote("A", 30))], ticks=feed((1, 10), (2, 20), (60, 5)))
+    ticks = feed((1, 10), (2, 20), (60, 5))
+    result = run("feed_comparison", quote_messages=[(0, 0, START, quote("A", 30))], ticks=ticks)
     assert_rows(result, [("A", START, 1, 30.0, 2, 15.0, 2.0), ("A", at(60), 0, None, 1, 5.0, None)])
 
 

@@ -70,7 +70,7 @@ def test_termination_signal_keeps_the_open_window_for_the_next_run(spark, run, t
         ("failover {tmp}/quotes {tmp}/ticks {tmp}/log --patience 2", "FailoverJob"),
         ("alert {tmp}/ticks {tmp}/alerts --saved-series {odd}/saved_series.parquet", "PriceAlertJob"),
         ("poll {tmp}/commands {tmp}/quotes --fetch json:dumps --fetch-seconds 0.5", "LivePollJob"),
-        ("serve {tmp}/c {tmp}/q served ticks {tmp}/a {tmp}/h {tmp}/s --root {tmp}/m --fetch json:dumps", "QuoteService"),
+        ("serve {tmp}/c {tmp}/q live ticks {tmp}/a {tmp}/h {tmp}/s --root {tmp}/m --fetch json:dumps", "QuoteService"),
     ],
 )
 def test_commands_make_their_jobs(spark, odd_dir, tmp_path, line, kind):

@@ -78,7 +78,8 @@ def test_the_last_arrival_across_partitions_replaces_a_point(spark, drain, tmp_p
         return partition, seq, at(arrival), json.dumps({"symbol": "A", "timestamp": x, "average": y}).encode()
 
     topic.add([average(1, 0, 20, 1.0, 1), average(1, 1, 20, 1.0000001, 2), average(1, 2, 9, 1e300, 3)])
-    topic.add([average(0, 99, 20, 1.0, 4), *(average(2, n, 10 + n, n - 50, 5) for n in range(40)), (3, 0, at(20), None)])
+    older = [average(2, n, 10 + n, n - 50, 5) for n in range(40)]
+    topic.add([average(0, 99, 20, 1.0, 4), *older, (3, 0, at(20), None)])
     commands.add([(0, at(10), "A", "ADD")])
     job = TopicDashboardJob(spark, topic.topic, commands.topic, str(tmp_path / "series"), drain, size=3).run()
     assert_rows(job.read(), [("A", at(10), 3, [(-11.0, 5.0), (1.0, 1.0), (1.0000001, 2.0)])])

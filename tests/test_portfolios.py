@@ -40,8 +40,8 @@ def test_the_top_share_is_what_sorting_gives(spark, tiny_slices, share, accuracy
         for key, scores in groups.items()
         for name in sorted(range(len(scores)), key=lambda name: -scores[name])[: math.ceil(len(scores) * share)]
     ]
-    rows += [(None, 5.0, 0), (1, None, 7), (1, math.nan, 8)]
-    chosen = top_share(frame(spark, rows, "key int, score double, name int"), ["key"], "score", ["name"], share, accuracy)
+    scored = frame(spark, [*rows, (None, 5.0, 0), (1, None, 7), (1, math.nan, 8)], "key int, score double, name int")
+    chosen = top_share(scored, ["key"], "score", ["name"], share, accuracy)
     assert_rows(chosen.select("key", "name"), expected)
 
 
@@ -55,7 +55,7 @@ def test_only_a_sliver_of_a_large_group_is_ranked(spark, monkeypatch):
             return Timeline.of(rows, keys, order)
 
     monkeypatch.setattr(selection, "Timeline", CountingTimeline)
-    rows = spark.range(1_000_003).select("id", F.lit(0).alias("key"), (F.col("id") * 7919 % 1_000_003 / 1).alias("score"))
+    rows = spark.range(1_000_003).withColumns({"key": F.lit(0), "score": F.col("id") * 7919.0 % 1_000_003})
     chosen = top_share(rows, ["key"], "score", ["id"], Fraction(1, 10))
     assert chosen.agg(F.count("*"), F.min("score")).first() == (100_001, 900_002)
     assert ranked[0] < 5000

@@ -21,6 +21,7 @@ from tickloom.operators.charts import AVERAGE_CHANNEL, standing_points
 from tickloom.plans import equivalent_sql
 from tickloom.sources import keyed_table
 from tickloom.sources.channels import FolderChannels
+from tickloom.sources.command_log import CommandLog
 from tickloom.sources.dataset import load
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import FolderTopic
@@ -30,7 +31,7 @@ from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
 from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.relay import RelayJob
-from tickloom.streaming.services import ChartChain, FanOut
+from tickloom.streaming.services import ChartChain, FanOut, QuoteService
 from tickloom.streaming.store import TickStoreJob
 from tickloom.streaming.subscribed import SubscribedAverageJob
 
@@ -187,7 +188,8 @@ def test_topic_dashboard(spark, replay):
 
 def test_failover(spark, replay):
     def make_job():
-        return FailoverJob(spark, replay.source("quote_messages"), replay.source("ticks"), replay.table, replay.settings)
+        feeds = replay.source("quote_messages"), replay.source("ticks")
+        return FailoverJob(spark, *feeds, replay.table, replay.settings)
 
     job = replay.run(make_job, hanging_table="log")
     replay.check(job.read(), "feed_failover_job")
@@ -207,3 +209,18 @@ def test_chain_from_quotes_to_charts(spark, replay):
         return ChartChain(spark, *sources, replay.target, channels, replay.table, replay.settings)
 
     replay.check(replay.run(make_chain).dashboard.read(), "quotes_to_chart_job")
+
+
+def test_the_service_with_all_replies_ahead_of_half_the_commands(spark, sample_dir, tmp_path):
+    replay = Replay(spark, sample_dir, tmp_path)
+    sources = CommandLog(spark, replay.source("watch_commands").path), replay.source("provider_replies")
+    stored = FolderTopic(f"{tmp_path}/quotes"), TickTable(spark, f"market_{uuid.uuid4().hex}", "ticks", replay.table)
+    charted = replay.target, FolderChannels(f"{tmp_path}/channels"), f"{tmp_path}/series"
+    replay.feeds["provider_replies"].add(pq.read_table(Path(sample_dir, "provider_replies.parquet")))
+    commands, sizes = pq.read_table(Path(sample_dir, "watch_commands.parquet")).sort_by("seq"), []
+    for some, hold_open in [(commands[: len(commands) // 2], True), (commands[len(commands) // 2 :], False)]:
+        replay.feeds["watch_commands"].add(some)
+        service = QuoteService(spark, *sources, *stored, *charted, replace(replay.settings, hold_open=hold_open)).run()
+        sizes.append(service.poller.ledger.published().count())
+    assert 0 < sizes[0] < sizes[1]
+    replay.check(service.summary(), "quote_service_job")

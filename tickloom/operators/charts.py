@@ -133,7 +133,9 @@ def chart_candidates(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
     return look_up(points, floors, ["symbol"]).where(may_show).select(points.columns)
 
 
-def watched_series(points: DataFrame, symbols: DataFrame, n: int, standing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def watched_series(
+    points: DataFrame, symbols: DataFrame, n: int, standing: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The chart of each of ``symbols`` from its ``watched_since`` on; empty where that is null.
 
     ``standing`` drops from the points in question those that others replace.

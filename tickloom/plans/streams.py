@@ -99,8 +99,8 @@ def feed_failover_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved series, the first tick above its highest point and the first below its lowest."""
     space = Workspace(spark)
-    standing = breakout_alerts(load(spark, data_dir, "saved_series"))
-    return PriceAlertJob(spark, standing, as_topic(data_dir, "ticks"), space.path("alerts"), space.settings).run().read()
+    standing, ticks = breakout_alerts(load(spark, data_dir, "saved_series")), as_topic(data_dir, "ticks")
+    return PriceAlertJob(spark, standing, ticks, space.path("alerts"), space.settings).run().read()
 
 
 def _tick_table(job: type[TickTableJob], spark: SparkSession, data_dir: str) -> DataFrame:
