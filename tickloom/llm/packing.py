@@ -21,7 +21,7 @@ from tickloom.llm.arrays import expand_ranges
 from tickloom.llm.frames import Columns, PerWorker, map_batches, one_row_per_id, partitions_for, text_bytes
 from tickloom.llm.texts import Texts, binary_array
 from tickloom.llm.tokenizing import TextTokenizer
-from tickloom.llm.word_cache import ID_TYPE
+from tickloom.llm.word_cache import CACHED_WORDS, ID_TYPE
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -55,9 +55,10 @@ class FirstFit:
             room[node] = max(room[2 * node], room[2 * node + 1])
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, cached_words: int) -> DataFrame:
     """Tokenise each document, add ``end_id``, and cut it into full pieces and one remainder."""
-    tokenizer = PerWorker(docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8"), TextTokenizer)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = PerWorker(docs.sparkSession, definition, lambda text: TextTokenizer(text, cached_words))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -113,12 +114,14 @@ def pack_documents(
     group_bytes: int = 32 << 20,
     keep_ids: bool = True,
     seed: int = 0,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``,
     the ``ids`` (four little-endian bytes each) and their ``ids_crc32``, ``sequence_id`` and ``offset``.
 
     A group holds about ``group_bytes`` of text. Without ``keep_ids`` only the layout is shuffled and
     returned. Equal lengths are placed in the order of ``doc_id``, so the result is repeatable.
+    ``cached_words`` trades a worker's memory against its speed, and changes no id.
 
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Rows
     without ``doc_id`` are left out; of rows that share one, the greatest text counts. Other columns
@@ -127,7 +130,7 @@ def pack_documents(
     docs, n_bytes = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     # Each document also costs a row, however short its text is.
     groups = max(1, math.ceil((n_bytes + 64 * docs.count()) / group_bytes))
-    pieces = cut_pieces(docs, tokenizer_path, max_length, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_pieces(docs, tokenizer_path, max_length, end_id, cached_words).withColumn("ids_crc32", F.crc32("ids"))
     return place_pieces(pieces if keep_ids else pieces.drop("ids"), max_length, groups, seed)
 
 

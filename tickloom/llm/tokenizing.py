@@ -9,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tickloom.llm.texts import Texts, Words
-from tickloom.llm.word_cache import WordCache
+from tickloom.llm.word_cache import CACHED_WORDS, WordCache
 
 # A word of Latin-1 letters, perhaps with a comma or full stop, and words that try out all such letters.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -38,7 +38,7 @@ class TextTokenizer:
     normalising and splitting, which cost four times as much as its merging.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -51,7 +51,7 @@ class TextTokenizer:
             for probe in _PLAIN_PROBES
         )
         self._marks = {mark: self._full(mark) for mark in ("", ".", ",")}
-        self._cache = WordCache()
+        self._cache = WordCache(cached_words)
 
     def encode(self, column: pa.Array) -> pa.Array:
         if not self._by_word:

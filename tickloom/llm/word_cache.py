@@ -13,6 +13,8 @@ from tickloom.llm.texts import Texts, binary_array
 
 # Token ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
+# A remembered word takes about 170 bytes in every Python worker.
+CACHED_WORDS = 700_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,7 +31,7 @@ class WordCache:
 
     _LONGEST = 64
 
-    def __init__(self, capacity: int = 700_000):
+    def __init__(self, capacity: int = CACHED_WORDS):
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
