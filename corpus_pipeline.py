@@ -53,7 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids and its place in a sequence of 4,096 tokens."""
-    return pack_documents(docs.where(F.col("text").rlike(r"\S")), tokenizer_file(PACKING_TOKENIZER))
+    with_words = docs.where(F.col("text").rlike(r"\S"))
+    # The earlier stages have grown the executors' heaps, which leaves the Python workers less room than usual.
+    return pack_documents(with_words, tokenizer_file(PACKING_TOKENIZER), cached_words=200_000)
 
 
 STAGES = [
