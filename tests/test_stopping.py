@@ -55,8 +55,9 @@ def test_a_stop_takes_what_has_arrived_through_every_stage_without_waiting_for_a
     assert not group.is_running() and group.stop()[:2] == ((), ())
 
 
-def test_all_stages_share_one_deadline_and_a_timed_out_flush_is_made_up_later(spark, feed, chain, caplog):
-    group, is_hanging = chain(flush_seconds=4), threading.Event()
+@pytest.mark.parametrize("drain", [False, True])
+def test_all_stages_share_one_deadline_and_a_timed_out_flush_is_made_up_later(spark, feed, chain, caplog, drain):
+    group, is_hanging = chain(flush_seconds=4, drain=drain), threading.Event()
 
     def endless_batch(*_):
         is_hanging.set()

@@ -205,7 +205,8 @@ class Job(ABC):
 
     def _drain(self, run: Run) -> bool:
         """Process what the source holds now. Returns whether that was seen to its end."""
-        query = self._launch(availableNow=True)
+        with run.untagged():
+            query = self._launch(availableNow=True)
         while not query.awaitTermination(POLL_SECONDS):
             if run.abandoned.is_set():
                 query.stop()

@@ -99,3 +99,6 @@ class _JsonBridge(JStreamingQueryListener):
 
     def onQueryProgress(self, jevent: JavaObject) -> None:
         self.pylistener.onQueryProgress(QueryProgressEvent.fromJson(json.loads(jevent.json())))
+
+    def onQueryStarted(self, jevent: JavaObject) -> None:
+        """Not fetched at all: nothing needs it, and PySpark 4.1 cannot read it if the query has job tags."""

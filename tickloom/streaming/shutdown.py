@@ -11,8 +11,9 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, wait
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark import InheritableThread
@@ -65,6 +66,15 @@ class Run:
         InheritableThread(act, session=self._spark, daemon=True).start()
         return outcome
 
+    @contextmanager
+    def untagged(self) -> Iterator[None]:
+        """For starting a query, which cancels its own jobs. A tag would break the session's Python listeners."""
+        self._spark.sparkContext.removeJobTag(self._tag)
+        try:
+            yield
+        finally:
+            self._spark.sparkContext.addJobTag(self._tag)
+
     def abandon(self) -> None:
         self.abandoned.set()
         self._spark.sparkContext.cancelJobsWithTag(self._tag)
