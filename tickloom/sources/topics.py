@@ -52,7 +52,8 @@ class FolderTopic:
         return self._folder(spark).read(self.schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        # By default the source passes over files a week older than its newest, such as those of a restored backup.
+        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
