@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import times
+from tickloom.functions import strict_json, times
 from tickloom.sources.keyed_table import REVISION, KeyedTable, Part
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import Job
@@ -124,6 +124,11 @@ class Outbox:
         settings = self.job.settings
         self._publish(_FAR_AHEAD if settings.drain and not settings.hold_open else None)
 
+    def open_rows(self, position: Position) -> DataFrame:
+        """The state's unmerged rows with results beyond ``position``, as those within reach of it still have."""
+        settled = position._replace(closed=position.closed - self.reach)
+        return self.state.read_unmerged(settled.parts_beyond(self.state)).where(~settled.covers(self.state.time_column))
+
     def _publish(self, reached: int | None) -> None:
         if not self._is_delivered:
             self._deliver()
@@ -147,10 +152,7 @@ class Outbox:
         if not last_commit:
             return _Backlog(start, 0, None, None, None)
         if self._backlog is None or (self._backlog.start, self._backlog.revision) != (start, last_commit.last):
-            time = self.state.time_column
-            # Rows within reach of the closed time still have unpublished results.
-            settled = start._replace(closed=start.closed - self.reach)
-            open_rows = self.state.read_unmerged(settled.parts_beyond(self.state)).where(~settled.covers(time))
+            time, open_rows = self.state.time_column, self.open_rows(start)
             bounds = F.min(time), F.max(time), F.max(time) if self.progress is None else self.progress
             self._backlog = _Backlog(start, last_commit.last, *open_rows.agg(*map(F.unix_micros, bounds)).first())
         return self._backlog
@@ -166,6 +168,11 @@ def with_payload(payload: Column) -> Callable[[DataFrame], DataFrame]:
     return lambda results: results.select(payload.alias("payload"))
 
 
+def dated_payload(time: str, *fields: Column | str) -> Column:
+    """A JSON object of ``time``, as a ``timestamp`` in epoch seconds, and the ``fields``."""
+    return strict_json.to_payload(F.struct(times.epoch_seconds(time).alias("timestamp"), *fields))
+
+
 class Publishing:
     """Mixed into a job whose results leave through its ``outbox``."""
 

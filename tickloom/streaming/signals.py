@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import strict_json, times
+from tickloom.functions import times
 from tickloom.functions.times import AVERAGE_WINDOW, MINUTE
 from tickloom.functions.values import is_finite
 from tickloom.operators import averages, ticks
 from tickloom.operators.relational import look_up, union_all
 from tickloom.schemas import ARRIVAL_ORDER, OFFSET
-from tickloom.sources.keyed_table import REVISION, KeyedTable, combine, keep_all, last_wins
+from tickloom.sources.keyed_table import REVISION, KeyedTable, Merge, combine, keep_all, last_wins
 from tickloom.sources.scratch import materialize
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
-from tickloom.streaming.outbox import Outbox, Position, Publishing, Step, with_payload
+from tickloom.streaming.outbox import Outbox, Position, Publishing, Step, dated_payload, with_payload
 
 _WINDOW_KEY = ("symbol", "window_end")
 _PANE = "symbol string, window_end timestamp, n bigint, price_sum double, low_price double, high_price double"
@@ -23,6 +25,8 @@ _MOVING_AVERAGE = "symbol string, window_end timestamp, n bigint, average double
 
 _TICK = "source_partition bigint, seq bigint, symbol string, arrival_ts timestamp, price double"
 _ALERT = f"{_TICK}, previous_price double, price_ratio double, withdrawn boolean"
+# How many days away a symbol's neighbouring tick is looked for, in turn. The first spans a long weekend.
+_SEARCH_DAYS = (4, 32, 256, date.max.toordinal())
 
 
 class SlidingAverageJob(Publishing, BatchJob):
@@ -44,7 +48,7 @@ class SlidingAverageJob(Publishing, BatchJob):
             sent=self.sent,
             topic=target,
             results=self._due_windows,
-            messages=with_payload(_message("window_end", "symbol", "average", "low_price", "high_price")),
+            messages=with_payload(dated_payload("window_end", "symbol", "average", "low_price", "high_price")),
             window=AVERAGE_WINDOW,
             reach=length - AVERAGE_WINDOW,
         )
@@ -77,17 +81,18 @@ class PriceJumpJob(Publishing, BatchJob):
     Ticks are judged once the feed has moved past them, against each symbol's last judged tick. A
     straggler reopens its symbol's day and the first tick after that day: alerts that change are sent
     anew, and those that no longer hold are sent with ``withdrawn`` set. Each symbol's first and last
-    tick of every day are kept apart, so no other day of the log is read.
+    tick of every day are kept apart, so no other day of the log is read, and of those edges only the
+    days out to the symbol's neighbouring ticks.
     """
 
     def __init__(self, spark: SparkSession, source: Topic, target: Topic, settings: JobSettings):
         super().__init__(spark, settings)
         self.source = source
         self.log = self.state_table("ticks", _TICK, keep_all, "arrival_ts")
-        self.last_judged = self.state_table("last_judged", _TICK, last_wins(["symbol"], ARRIVAL_ORDER))
-        self.day_edges = self.state_table("day_edges", _TICK, _first_and_last_of_day)
+        self.ends = self.state_table("ends", _TICK, _first_and_last())
+        self.day_edges = self.state_table("edges", _TICK, _first_and_last(times.utc_date("arrival_ts")), "arrival_ts")
         self.sent = self.state_table("sent", _ALERT, last_wins(OFFSET), "arrival_ts")
-        message = _message("arrival_ts", *OFFSET, "symbol", "price", "previous_price", "price_ratio", "withdrawn")
+        message = dated_payload("arrival_ts", *OFFSET, "symbol", "price", "previous_price", "price_ratio", "withdrawn")
         self.outbox = Outbox(self, self.log, self.sent, target, self._due_alerts, with_payload(message))
 
     def stream(self) -> DataFrame:
@@ -102,24 +107,24 @@ class PriceJumpJob(Publishing, BatchJob):
         return self.sent.read().where(~F.col("withdrawn")).drop("withdrawn", REVISION)
 
     def _due_alerts(self, step: Step) -> DataFrame:
-        for table in (self.last_judged, self.day_edges):
+        for table in (self.ends, self.day_edges):
             if (caught_up := Position.of(table)) != step.start:
                 table.upsert(self._ticks_between(caught_up, step.start), step.start.label)
         fresh = self._ticks_between(step.start, step.end)
+        last_judged = last_wins(["symbol"], ARRIVAL_ORDER)(self.ends.read_unmerged(self.ends.parts()))
         if step.earliest > step.start.closed:
-            return ticks.jumps(union_all(fresh, self.last_judged.read())).withColumn("withdrawn", F.lit(False))
+            return ticks.jumps(union_all(fresh, last_judged)).withColumn("withdrawn", F.lit(False))
 
         day = times.utc_date("arrival_ts").alias("day")
-        reopened = fresh.where(F.col("arrival_ts") <= times.instant(step.start.closed)).select("symbol", day).distinct()
+        stragglers = fresh.where(F.col("arrival_ts") <= times.instant(step.start.closed))
+        reopened = materialize(stragglers.select("symbol", day).distinct())
         logged = look_up(_on_days(self.log, reopened).select("*", day), reopened, ["symbol", "day"], "left_semi")
         logged = logged.where(step.start.covers("arrival_ts")).drop("day")
-        edges = self.day_edges.read(keys=reopened.select("symbol"))
-        following = edges.join(reopened, "symbol").where(times.utc_date("arrival_ts") > F.col("day"))
-        following = following.groupBy("symbol", "day").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("tick"))
-        in_question = union_all(fresh, logged, following.select("tick.*")).select(*OFFSET, day)
+        neighbours = self._neighbours(reopened)
+        in_question = union_all(fresh, logged, *(some.where("is_later") for some in neighbours)).select(*OFFSET, day)
         in_question = materialize(in_question.distinct())
 
-        context = materialize(union_all(fresh, self.last_judged.read(), logged, edges))
+        context = materialize(union_all(fresh, last_judged, logged, *neighbours))
         alerts = ticks.jumps(context).join(in_question, list(OFFSET), "left_semi")
         standing = _on_days(self.sent, in_question).where(~F.col("withdrawn"))
         standing = standing.join(in_question, list(OFFSET), "left_semi").select(alerts.columns)
@@ -128,22 +133,48 @@ class PriceJumpJob(Publishing, BatchJob):
             standing.join(alerts, list(OFFSET), "left_anti").withColumn("withdrawn", F.lit(True)),
         )
 
+    def _neighbours(self, reopened: DataFrame) -> list[DataFrame]:
+        """Each symbol's last judged tick before its reopened ``day``, and its first after it (``is_later``).
+
+        The symbol's ends tell whether there is such a tick, so the search widens only for those that exist.
+        """
+        key, tick = ["symbol", "day", "is_later"], F.struct(*ARRIVAL_ORDER, "price")
+        days_later = F.datediff(times.utc_date("arrival_ts"), "day")
+        distance = F.when(F.col("is_later"), days_later).otherwise(-days_later)
+        nearest = F.when(F.col("is_later"), F.min(tick)).otherwise(F.max(tick)).alias("tick")
+
+        ends = self.ends.read(keys=reopened.select("symbol")).join(reopened, "symbol").where(days_later != 0)
+        sought, found = materialize(ends.withColumn("is_later", days_later > 0).select(key).distinct()), []
+        for reach in _SEARCH_DAYS:
+            if not (days := _days_in(sought)):
+                break
+            near = [part for part in self.day_edges.parts() if any(abs(part.day - day).days <= reach for day in days)]
+            edges = self.day_edges.read(near, keys=sought.select("symbol")).join(sought, "symbol")
+            found.append(materialize(edges.where(distance.between(1, reach)).groupBy(key).agg(nearest)))
+            sought = sought.join(found[-1], key, "left_anti")
+        return [some.select("symbol", "is_later", "tick.*") for some in found]
+
     def _ticks_between(self, start: Position, end: Position) -> DataFrame:
         candidates = self.log.read(start.parts_beyond(self.log))
         return candidates.where(end.covers("arrival_ts") & ~start.covers("arrival_ts"))
 
 
-def _first_and_last_of_day(rows: DataFrame) -> DataFrame:
-    tick = F.struct(*ARRIVAL_ORDER, "price", REVISION)
-    edges = rows.groupBy("symbol", times.utc_date("arrival_ts")).agg(F.array(F.min(tick), F.max(tick)).alias("edges"))
-    return edges.select("symbol", F.inline(F.array_distinct("edges")))
+def _first_and_last(*periods: Column) -> Merge:
+    """Keep each symbol's first and last tick, of all time or of each period."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        tick = F.struct(*ARRIVAL_ORDER, "price", REVISION)
+        edges = rows.groupBy("symbol", *periods).agg(F.array(F.min(tick), F.max(tick)).alias("edges"))
+        return edges.select("symbol", F.inline(F.array_distinct("edges")))
 
-def _on_days(table: KeyedTable, days: DataFrame) -> DataFrame:
-    """The rows of the dates in the column ``day``, of which the calendar has few."""
-    wanted = {row.day for row in days.select("day").distinct().collect()}
-    return table.read([part for part in table.parts() if part.day in wanted])
+    return merge
 
 
-def _message(time: str, *fields: str) -> Column:
-    return strict_json.to_payload(F.struct(times.epoch_seconds(time).alias("timestamp"), *fields))
+def _days_in(rows: DataFrame) -> set[date]:
+    """The dates in the column ``day``, of which the calendar has few."""
+    return {row.day for row in rows.select("day").distinct().collect()}
+
+
+def _on_days(table: KeyedTable, days: DataFrame) -> DataFrame:
+    wanted = _days_in(days)
+    return table.read([part for part in table.parts() if part.day in wanted])
