@@ -1,9 +1,13 @@
 """A late row costs a job the days that it can affect, not its whole history."""
 
+import os
+
 import pytest
 
 from tests.support import Feed, assert_rows, at, frame, published, quote
 from tickloom import schemas
+from tickloom.functions.times import SECOND
+from tickloom.sources import spans
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.boards import QuoteBoardJob
@@ -115,3 +119,41 @@ def test_the_board_finds_the_close_before_an_old_trade_too(spark, feed, drain, t
     feed.add([tick(1, 2 * DAY, 11, "B"), tick(2, 0, 5, "C")])
     job = QuoteBoardJob(spark, feed.topic, history, str(tmp_path / "board"), drain).run()
     assert_rows(job.read().select("symbol", "price_ratio"), [("A", 2.0), ("B", 1.0), ("C", None)])
+
+
+def test_a_straggler_reads_edges_only_out_to_its_symbols_neighbouring_ticks(spark, feed, drain, days_read, tmp_path):
+    def run(*rows):
+        days_read.clear()
+        feed.add(rows)
+        return PriceJumpJob(spark, feed.topic, FolderTopic(str(tmp_path / "alerts")), drain).run()
+
+    steady = [tick(day, day * DAY, 100) for day in (0, 280, 299, 300, 301, 700)]
+    run(*steady, tick(1000, 0, 50, "rare"), tick(1001, 700 * DAY, 50, "rare"))
+    run(tick(701, 700 * DAY + 1, 100))
+
+    run(tick(2000, 300 * DAY + 1, 200), tick(2001, 300 * DAY, 7, "new"))
+    assert days_read["edges"] == {299, 300, 301}
+
+    job = run(tick(2002, 300 * DAY, 60, "rare"), tick(2003, 699 * DAY, 100))
+    expected = [(2000, 100.0), (301, 200.0), (2002, 50.0), (1001, 60.0)]
+    assert_rows(job.published().select("seq", "previous_price"), expected)
+
+
+def test_a_restored_file_counts_however_old_it_is(spark, feed, drain, tmp_path):
+    quotes = Feed(tmp_path / "quotes")
+    for seq, modified in enumerate([1_700_000_000, 1_600_000_000]):
+        feed.add([tick(seq, seq, 1)])
+        os.utime(feed.path / f"{seq}.parquet", (modified, modified))
+        job = FailoverJob(spark, quotes.topic, feed.topic, str(tmp_path / "log"), drain).run()
+    assert_rows(job.read().select("seq"), [(0,), (1,)])
+
+
+def test_spans_keep_a_straggler_apart_and_close_the_narrowest_gaps_first(spark, monkeypatch):
+    def spans_of(*seconds):
+        found = spans.Spans.of(frame(spark, [(at(second),) for second in seconds], "time timestamp"), "time")
+        return [tuple(micros / SECOND - at(0).timestamp() for micros in span) for span in found.bounds]
+
+    assert spans_of() == []
+    assert spans_of(10, 14_399, 14_400, 14_402, 9 * DAY) == [(10, 10), (14_399, 14_402), (9 * DAY, 9 * DAY)]
+    monkeypatch.setattr(spans, "MAX_SPANS", 2)
+    assert spans_of(10, 14_399, 14_400, 14_402, 9 * DAY) == [(10, 14_402), (9 * DAY, 9 * DAY)]

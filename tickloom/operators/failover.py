@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import times
 from tickloom.operators.relational import look_up
+from tickloom.operators.timeline import Timeline, first_after, last_before
+from tickloom.schemas import ARRIVAL_ORDER
+
+PRIMARY, BACKUP = "primary", "backup"
 
 # A symbol's primary feed counts as silent once its last tick is older than this.
 PATIENCE = 5 * times.SECOND
@@ -47,3 +51,33 @@ def mark_covered(backup: DataFrame, cover: DataFrame, patience: int = PATIENCE)
     is_covered = F.coalesce((time <= F.col("until")) | (time >= F.col("since")), F.lit(False))
     judged = look_up(slotted, cover.select(*COVER_KEY, "until", "since"), COVER_KEY, "left")
     return judged.select(*backup.columns, is_covered.alias("is_covered"))
+
+
+def periods(log: DataFrame) -> DataFrame:
+    """Each unbroken run of a symbol's backup ticks in a merged log, with the quotes on either side of it.
+
+    ``lost_at`` and ``lost_price`` are those of the last primary tick before the run, and null if there was
+    none. ``resumed_at`` and ``resumed_price`` are those of the first after it, and null while the symbol is
+    still on its backup. Against the run's own first and last price, they show how far a switch moved it.
+    """
+    tick = F.struct(*ARRIVAL_ORDER, "price")
+    quote = F.when(F.col("feed") == PRIMARY, tick)
+    # A quote covers its own instant, so ticks of the two feeds never tie in the log.
+    line = Timeline.of(log, ["symbol"], ARRIVAL_ORDER).scan(lost=last_before(quote), resumed=first_after(quote))
+    return (
+        line.rows.where(F.col("feed") == BACKUP)
+        .groupBy("symbol", "lost", "resumed")
+        .agg(F.min(tick).alias("first"), F.max(tick).alias("last"), F.count("*").alias("n_ticks"))
+        .select(
+            "symbol",
+            F.col("first.arrival_ts").alias("first_arrival"),
+            F.col("last.arrival_ts").alias("last_arrival"),
+            "n_ticks",
+            F.col("first.price").alias("first_price"),
+            F.col("last.price").alias("last_price"),
+            F.col("lost.arrival_ts").alias("lost_at"),
+            F.col("lost.price").alias("lost_price"),
+            F.col("resumed.arrival_ts").alias("resumed_at"),
+            F.col("resumed.price").alias("resumed_price"),
+        )
+    )

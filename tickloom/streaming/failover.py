@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-import operator
-from datetime import date
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions import times
 from tickloom.functions.values import is_finite, non_empty
 from tickloom.operators import failover, quotes
+from tickloom.operators.failover import BACKUP, PRIMARY
 from tickloom.operators.relational import union_all
-from tickloom.sources.keyed_table import KeyedTable, combine
+from tickloom.sources.keyed_table import REVISION, Commit, KeyedTable, combine
 from tickloom.sources.quote_loads import screened
+from tickloom.sources.spans import Spans
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
-
-PRIMARY, BACKUP = "primary", "backup"
+from tickloom.streaming.outbox import dated_payload
 
 _TICK = ("feed", *schemas.OFFSET, "arrival_ts", *quotes.TICK_FIELDS)
 _LOG = f"feed string, {schemas.TICKS}, withdrawn boolean"
 
-# First and last epoch microsecond of a stretch of time.
-Span = tuple[int, int]
-
 
 class FailoverJob(BatchJob):
     """Logs every usable quote, and the backup ticks that no quote of their symbol preceded within ``patience``.
@@ -38,6 +32,9 @@ class FailoverJob(BatchJob):
 
     A batch reads only the stretches of time that its own ticks can affect. Redelivered ticks count
     once, and quotes without a valid price go to the quarantine.
+
+    With a ``target``, every entry and every withdrawal is also published there, once, so that others can
+    follow the log without reading it. A withdrawal repeats its tick with ``withdrawn`` set.
     """
 
     def __init__(
@@ -48,11 +45,13 @@ class FailoverJob(BatchJob):
         path: str,
         settings: JobSettings,
         patience: int = failover.PATIENCE,
+        target: Topic | None = None,
     ):
         super().__init__(spark, settings)
         self.primary = primary
         self.backup = backup
         self.patience = patience
+        self.target = target
         self.quarantine = self.side_output("quarantine")
         widen = combine(failover.COVER_KEY, until=F.max, since=F.min)
         self.cover = self.state_table("cover", failover.COVER, widen, "slot")
@@ -75,9 +74,11 @@ class FailoverJob(BatchJob):
                     entered.withColumn("withdrawn", F.lit(False)),
                     self._overruled(self.cover.rows_of(commit)).withColumn("withdrawn", F.lit(True)),
                 )
-                self.log.upsert(changes, label)
+                logged = self.log.upsert(changes, label)
         finally:
             batch.unpersist()
+        if self.target:
+            self.target.publish(self._messages(logged), label)
 
     def read(self) -> DataFrame:
         """The merged log: each tick with the ``feed`` that it came from."""
@@ -92,36 +93,20 @@ class FailoverJob(BatchJob):
 
     def _needed(self, backup: DataFrame) -> DataFrame:
         """The new backup ticks that no quote so far covers."""
-        cover = _read_spans(self.cover, _spans(backup, times.window_start("arrival_ts", self.patience)))
+        cover = Spans.of(backup, times.window_start("arrival_ts", self.patience)).read(self.cover)
         return failover.mark_covered(backup, cover, self.patience).where(~F.col("is_covered"))
 
     def _overruled(self, new_cover: DataFrame) -> DataFrame:
         """The logged backup ticks that new quotes cover."""
-        spans = [(first, last + self.patience - 1) for first, last in _spans(new_cover, F.col("slot"))]
-        logged = _read_spans(self.log, spans, F.col("feed") == BACKUP).where(~F.col("withdrawn"))
+        spans = Spans.of(new_cover, "slot").widened(after=self.patience - 1)
+        logged = spans.read(self.log, F.col("feed") == BACKUP).where(~F.col("withdrawn"))
         return failover.mark_covered(logged.select(*_TICK), new_cover, self.patience).where("is_covered")
 
-
-def _spans(rows: DataFrame, time: Column) -> list[Span]:
-    """The stretch that the rows' times take up on each day, of which the calendar has few."""
-    per_day = rows.groupBy(times.utc_date(time)).agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time)))
-    return [(first, last) for _, first, last in per_day.collect()]
-
-
-def _read_spans(table: KeyedTable, spans: list[Span], *conditions: Column) -> DataFrame:
-    """The merged rows in the spans. Other days are not opened, and other times are left to the scan's filter."""
-
-    def is_needed(day: date) -> bool:
-        return any(times.day_of(first) <= day <= times.day_of(last) for first, last in spans)
-
-    inside = [F.col(table.time_column).between(times.instant(first), times.instant(last)) for first, last in spans]
-    where = reduce(operator.and_, conditions, _any_of(inside))
-    return table.read([part for part in table.parts() if is_needed(part.day)], where=where)
-
-
-def _any_of(conditions: list[Column]) -> Column:
-    """A balanced disjunction, which stays shallow even for years of days."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+    def _messages(self, commit: Commit) -> DataFrame:
+        """What the commit changed in the log. They depend only on the log, so a repeated batch sends the same."""
+        rows = self.log.rows_of(commit)
+        known = Spans.of(rows, "arrival_ts").read(self.log, F.col(REVISION) < commit.first)
+        news = rows.join(known, ["feed", *schemas.OFFSET, "withdrawn"], "left_anti")
+        trade_time = times.epoch_seconds("trade_time").alias("trade_time")
+        payload = dated_payload("arrival_ts", "feed", *schemas.OFFSET, "symbol", "price", trade_time, "withdrawn")
+        return news.select(payload.alias("payload"))
