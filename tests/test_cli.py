@@ -68,6 +68,8 @@ def test_termination_signal_keeps_the_open_window_for_the_next_run(spark, run, t
     [
         ("topic-dashboard {tmp}/averages {tmp}/commands {tmp}/series", "TopicDashboardJob"),
         ("failover {tmp}/quotes {tmp}/ticks {tmp}/log --patience 2", "FailoverJob"),
+        ("failover {tmp}/quotes {tmp}/ticks {tmp}/log --changes {tmp}/changes", "FailoverJob"),
+        ("watchdog {tmp}/ticks {tmp}/status --patience 12", "WatchdogJob"),
         ("alert {tmp}/ticks {tmp}/alerts --saved-series {odd}/saved_series.parquet", "PriceAlertJob"),
         ("poll {tmp}/commands {tmp}/quotes --fetch json:dumps --fetch-seconds 0.5", "LivePollJob"),
         ("serve {tmp}/c {tmp}/q live ticks {tmp}/a {tmp}/h {tmp}/s --root {tmp}/m --fetch json:dumps", "QuoteService"),

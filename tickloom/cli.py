@@ -33,6 +33,7 @@ from tickloom.streaming.relay import RelayJob
 from tickloom.streaming.services import ChartChain, FanOut, QuoteService
 from tickloom.streaming.shutdown import StopReport
 from tickloom.streaming.store import ArchiveJob, TickStoreJob
+from tickloom.streaming.watchdog import WatchdogJob
 
 Arguments = argparse.Namespace
 
@@ -97,7 +98,14 @@ def topic_dashboard(spark: SparkSession, args: Arguments) -> Job:
 def failover(spark: SparkSession, args: Arguments) -> Job:
     """Log the quotes as ticks, and a second feed's ticks while a symbol has no quote."""
     feeds = open_topic(args.quotes), FolderTopic(args.ticks, schemas.TICKS)
-    return FailoverJob(spark, *feeds, args.log, _settings(args), round(args.patience * SECOND))
+    target = open_topic(args.changes) if args.changes else None
+    return FailoverJob(spark, *feeds, args.log, _settings(args), round(args.patience * SECOND), target)
+
+
+def watchdog(spark: SparkSession, args: Arguments) -> Job:
+    """Publish when a symbol's feed falls silent, and when it is live again."""
+    source, target = FolderTopic(args.ticks, schemas.TICKS), open_topic(args.target)
+    return WatchdogJob(spark, source, target, _settings(args), round(args.patience * SECOND))
 
 
 def alert(spark: SparkSession, args: Arguments) -> Job:
@@ -220,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(topic_dashboard, "averages", "commands", "series", interval="5 seconds")
     merging = command(failover, "quotes", "ticks", "log", interval="5 seconds")
     merging.add_argument("--patience", type=float, default=5, help="seconds without a quote before falling back")
+    merging.add_argument("--changes", metavar="TOPIC", help=f"topic for the log's entries and withdrawals: {_TOPIC}")
+    guarding = command(watchdog, "ticks", "target", interval="5 seconds")
+    guarding.add_argument("--patience", type=float, default=30, help="seconds without a tick that make a silence")
     standing = command(alert, "ticks", "alerts", interval="5 seconds").add_mutually_exclusive_group(required=True)
     standing.add_argument("--levels", metavar="TABLE", help=f"Parquet table of alerts: {schemas.ALERTS}")
     standing.add_argument("--saved-series", metavar="TABLE", help="saved charts, whose highs and lows are the levels")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators import failover
 from tickloom.operators.alerts import breakout_alerts
 from tickloom.plans.workspace import Workspace
 from tickloom.sources.dataset import as_topic, load
@@ -20,6 +21,7 @@ from tickloom.streaming.tick_tables import (
     TickTableJob,
     TradeTimeAverageJob,
 )
+from tickloom.streaming.watchdog import WatchdogJob
 
 
 def stream_symbol_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,17 @@ def feed_failover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FailoverJob(spark, *feeds, space.path("log"), space.settings).run().read()
 
 
+def failover_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which the merged log ran on the second feed, with the prices at both switches."""
+    return failover.periods(feed_failover_job(spark, data_dir))
+
+
+def feed_watchdog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published changes of each symbol's status: silent after 30 seconds without a tick, live with the next."""
+    space = Workspace(spark)
+    return WatchdogJob(spark, as_topic(data_dir, "ticks"), space.topic("status"), space.settings).run().published()
+
+
 def price_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved series, the first tick above its highest point and the first below its lowest."""
     space = Workspace(spark)
