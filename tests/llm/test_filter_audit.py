@@ -107,6 +107,20 @@ def test_a_batch_that_fails_between_state_and_counters_is_counted_once(spark, co
     assert job.report().count() == 2 * 2 * 2
 
 
+def test_a_home_is_resumed_only_with_the_filters_and_parts_that_it_has_counted(spark, corpus, tmp_path):
+    def audit(longest=3, **options):
+        filters = {"L": F.exists("words", lambda word: F.length(word) > longest)}
+        home = str(tmp_path / "home")
+        return audit_filters(spark, str(corpus.path), labels_of(spark, []), home, filters=filters, **options)
+
+    add_file(corpus, [(1, "some words", "en")])
+    first = rows_in(audit())
+    for change in ({"longest": 9}, {"part": "mask"}):
+        with pytest.raises(ValueError, match="other filters or parts"):
+            audit(**change)
+    assert rows_in(audit()) == first != []
+
+
 def test_an_empty_table_gives_an_empty_report(spark, corpus):
     add_file(corpus, [])
     assert audit_filters(spark, str(corpus.path), labels_of(spark, [])).count() == 0

@@ -12,9 +12,12 @@ counters are thus right after every batch, in whatever order the files come.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
+import re
 from collections.abc import Mapping
+from contextlib import ExitStack
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +55,8 @@ class FilterAuditJob(BatchJob):
 
     ``filters`` maps a letter to the condition under which a document fails; ``copy_filter`` is the letter
     for texts that a lower ``doc_id`` has too, in any part and whether or not that document is removed.
-    ``labels`` (doc_id, quality, toxic) are read once, when the job is made. A home serves one set of filters.
+    ``labels`` (doc_id, quality, toxic) are read once, when the job is made. A home serves one set of filters
+    and one ``part``; a start with others is refused, because their masks could not be added to its counters.
 
     Whole texts are read, however long, and compared by their SHA-256; only the digests are shuffled, and
     a crowd of copies is reduced inside the tasks. A null text is an empty one and a null part is the
@@ -86,6 +90,13 @@ class FilterAuditJob(BatchJob):
         self.counters = self.state_table("counters", _COUNTERS, combine(_KIND, n=F.sum))
         self.originals = self.state_table("originals", f"digest binary, doc_id bigint, {_COUNTERS}", _add_up)
 
+    def open(self, resources: ExitStack) -> None:
+        recorded, definition = self.side_output("definition"), self._definition()
+        if recorded.names() not in ([], [definition]):
+            raise ValueError(f"the audit at {self.settings.home} counts other filters or parts; use a new home")
+        (recorded / definition).create()
+        super().open(resources)
+
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.spark.read.parquet(self.path).schema)
         # By default the source would pass over files that are much older than the newest it has seen.
@@ -117,6 +128,12 @@ class FilterAuditJob(BatchJob):
         """The :func:`interactions` of all files that have been processed so far."""
         return interactions(self.mask_counts(), self.letters)
 
+    def _definition(self) -> str:
+        """A digest of all that gives the masks their meaning."""
+        # PySpark numbers the variables of lambdas anew each time that a condition is built.
+        conditions = [re.sub(r"\b([xyz])_\d+\b", r"\1", str(fails)) for fails in self.filters.values()]
+        return hashlib.sha256(json.dumps([self.letters, self.part, *conditions]).encode()).hexdigest()
+
     def _masks(self, batch: DataFrame) -> DataFrame:
         texts = batch.select(
             F.col("doc_id").cast("long").alias("doc_id"),
