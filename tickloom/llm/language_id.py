@@ -19,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, run_starts
-from tickloom.llm.frames import Columns, PerWorker, add_columns, map_batches, stage, text_bytes
+from tickloom.llm.frames import Columns, PerWorker, add_columns, arrow_schema, map_batches, stage, text_bytes, to_batch
 from tickloom.llm.texts import Texts
 from tickloom.operators.relational import look_up, top_rows
 from tickloom.sources.scratch import scratch_scope
@@ -34,6 +34,7 @@ MAX_ORDER = 4
 
 _TEXT_BITS = 64 - 8 * (MAX_ORDER + 1)
 _GRAMS_PER_BLOCK = 1 << 20
+_SAVED = "order int, lang string, gram long, n long"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,27 @@ class LanguageModel:
     order: int
     counts: dict[str, tuple[np.ndarray, np.ndarray]]
 
+    @classmethod
+    def of(cls, order: int, table: pa.Table) -> LanguageModel:
+        """The model whose counts ``n`` are listed by ``lang`` and ``gram``."""
+        parts = {name: table.filter(pc.field("lang") == name) for name in sorted(table["lang"].unique().to_pylist())}
+        return cls(order, {name: (own["gram"].to_numpy(), own["n"].to_numpy()) for name, own in parts.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        table = spark.read.schema(_SAVED).parquet(path).toArrow()
+        return cls.of(pc.max(table["order"]).as_py() or 0, table)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the counts to a new Parquet folder, so that later loads of a corpus are judged by the same ones."""
+        schema = arrow_schema(_SAVED)
+        parts = (
+            {"order": pa.repeat(self.order, len(n)), "lang": pa.repeat(name, len(n)), "gram": grams, "n": n}
+            for name, (grams, n) in self.counts.items()
+        )
+        table = pa.Table.from_batches([to_batch(part, schema) for part in parts], schema)
+        spark.createDataFrame(table, _SAVED).write.parquet(path)
+
 
 def _padded_text(order: int) -> Column:
     """A text starts as if after blanks, so that its first bytes have a full context too."""
@@ -151,9 +173,7 @@ def fit_languages(docs: DataFrame, order: int = 4, max_texts: int = 1000, max_by
     with scratch_scope():
         sample = _sample(docs, max_texts, max_bytes).select("lang", _padded_text(order))
         counted = map_batches(sample, "lang string, gram long, n long", count)
-        table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    parts = {name: table.filter(pc.field("lang") == name) for name in sorted(table["lang"].unique().to_pylist())}
-    return LanguageModel(order, {name: (own["gram"].to_numpy(), own["n"].to_numpy()) for name, own in parts.items()})
+        return LanguageModel.of(order, counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
 
 
 def _sample(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
