@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import read_rows, with_clashing_columns
 from tickloom.llm.hard_negatives import mine_hard_negatives
 from tickloom.llm.packed_products import PackedVectors, longest
+from tickloom.session import defaults
 
 
 def vectors(spark, rows):
@@ -64,6 +65,14 @@ def test_triplets_with_many_ties_in_several_blocks(spark):
     assert mined(vectors(spark, rows), 10, block_components=600) == plain_triplets(rows, 10) != []
 
 
+def test_rows_of_later_batches_displace_and_tie_with_the_leaders(spark):
+    rng = random.Random(1)
+    keys = rng.sample(range(900), 900)
+    rows = [(key, rng.choice("ab"), [rng.randint(-2, 3) / 256 for _ in range(3)]) for key in keys]
+    with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert mined(vectors(spark, rows), 300) == plain_triplets(rows, 300) != []
+
+
 def test_odd_rows(spark):
     usable = [(0, "a", [1e7, 1e6]), (1, "a", [1e7, -0.3]), (2, "b", [9e6]), (3, "b", []), (4, "a", [0.0, 0.0, 5.0])]
     unusable = [(None, "b", [8e6]), (5, None, [8e6]), (6, "b", None), (7, "b", [8e6, None]), (8, "b", [8e6, 0.0, 1e30])]

@@ -64,7 +64,10 @@ class _Leaders:
 
     def offer(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in a tile of scores. Its ``ids`` must rise, so that of equal scores the first is the best."""
-        scores = scores[:, None]
+        contending = self._contending(anchors, scores)
+        if not contending.any():
+            return
+        scores, ids = scores[:, None, contending], ids[contending]
         inside = np.where(scores <= self._high[anchors, :, None], scores, _LOWEST)
         best_scores, best_ids = [self._scores[anchors]], [self._ids[anchors]]
         for _ in range(self._size):
@@ -81,6 +84,11 @@ class _Leaders:
         anchors, bands, _ = np.nonzero(inside)
         return {"anchor": anchors, "band": bands, "vec_id": self._ids[inside], "score": self._scores[inside]}
 
+    def _contending(self, anchors: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Which rows of a tile might displace a leader. Once the bands are filled, these are few."""
+        floor = np.maximum(self._low[anchors], self._scores[anchors, :, -1]).min(axis=1, keepdims=True)
+        return ((scores >= floor) & (scores <= self._high[anchors].max(axis=1, keepdims=True))).any(axis=0)
+
 
 def _tiles(anchors: _Rows, rows: _Rows, same_label: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some anchors, the rising ids of some rows, and their scores. A pair that does not count scores lowest."""

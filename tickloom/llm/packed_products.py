@@ -47,6 +47,7 @@ class PackedVectors:
         # In every field at once, take the bias out again and put the bound in, so that no result is negative.
         in_each_field = np.uint64(sum(1 << field * self._width for field in range(self.fields)))
         sums += (self._bound - self._bias * anchors.sum(axis=1, keepdims=True)).view(np.uint64) * in_each_field
-        low_bits = np.uint64((1 << self._width) - 1)
-        fields = np.concatenate([sums >> field * self._width & low_bits for field in range(self.fields)], axis=1)
-        return fields[:, : self._count].view(np.int64) - self._bound
+        fields = sums[:, None] >> self._width * np.arange(self.fields, dtype=np.uint64)[:, None]
+        fields &= np.uint64((1 << self._width) - 1)
+        fields -= np.uint64(self._bound)
+        return fields.view(np.int64).reshape(len(anchors), -1)[:, : self._count]
