@@ -4,6 +4,7 @@ import logging
 import threading
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import START, Feed, live_settings, published, wait_until
@@ -93,3 +94,55 @@ def test_an_error_in_the_heartbeat_fails_its_job(spark, chain):
     with pytest.raises(ZeroDivisionError):
         job.run()
     assert not job.query.isActive
+
+
+def fail_after_writing(job, times):
+    """Make each of a job's batches fail ``times`` times, after it has published. Returns the labels tried."""
+    process, tried = job.process, []
+
+    def failing(batch, label):
+        process(batch, label)
+        tried.append(label)
+        if tried.count(label) <= times:
+            raise ConnectionError("the storage went away")
+
+    job.process = failing
+    return tried
+
+
+def test_a_drain_resumes_by_itself_as_long_as_it_gets_further(spark, feed, chain):
+    group = chain(drain=True, restarts=1, pause_seconds=0)
+    tried = fail_after_writing(group.jobs[0], times=1)
+    for number in range(3):
+        feed.add([(0, number, START, str(number).encode())])
+    assert published(spark, group.run().jobs[-1].target) == [0, 1, 2] and len(tried) == 6
+
+
+def test_a_batch_that_keeps_failing_uses_up_the_restarts(feed, chain):
+    job = chain(restarts=2, pause_seconds=0).jobs[0]
+    tried = fail_after_writing(job, times=99)
+    feed.add([(0, 0, START, b"1")])
+    with pytest.raises(StreamingQueryException, match="the storage went away"):
+        job.run()
+    assert len(tried) == 3 and not job.is_flushed
+
+
+def test_a_live_stage_resumes_while_the_others_go_on(spark, feed, chain):
+    group = chain(restarts=1, pause_seconds=0)
+    tried = fail_after_writing(group.jobs[1], times=1)
+    first, _, last = (job.query for job in group.start().jobs)
+    feed.add([(0, 0, START, b"1")])
+    wait_until(lambda: len(tried) == 2)
+    assert first.isActive and last.isActive and all(job.is_running() for job in group.jobs)
+    assert group.stop()[:2] == ((), ()) and published(spark, group.jobs[-1].target) == [1]
+
+
+def test_a_stop_cuts_the_pause_before_a_restart_short_and_still_flushes(spark, feed, chain, caplog):
+    job = chain(restarts=1, pause_seconds=60).jobs[0]
+    fail_after_writing(job, times=1)
+    feed.add([(0, 0, START, b"1")])
+    job.start()
+    wait_until(lambda: "a failed and resumes in 60 seconds" in caplog.text)
+    report = job.stop()
+    assert report[:2] == ((), ()) and report.seconds < 40
+    assert job.is_flushed and published(spark, job.target) == [1]

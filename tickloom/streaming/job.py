@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 import threading
 import time
 from abc import ABC, abstractmethod
@@ -23,6 +24,10 @@ from tickloom.sources.keyed_table import KeyedTable, Merge
 from tickloom.sources.scratch import scratch_scope
 from tickloom.streaming.shutdown import POLL_SECONDS, Run, StopReport, stop_together
 
+log = logging.getLogger(__name__)
+
+LONGEST_PAUSE_SECONDS = 60
+
 # A query copies its session's settings as it starts, so only one may be starting at a time.
 _STARTING = threading.Lock()
 
@@ -41,6 +46,8 @@ class JobSettings:
         flush_seconds: How long a stop may spend on what has arrived and on publishing what is due.
         close_seconds: How long it may then take to cancel what is still running.
         clock: Tells the present in epoch seconds.
+        restarts: How often a job that fails resumes by itself. Getting further starts the count anew.
+        pause_seconds: The wait before the first restart, which doubles with each one that follows.
     """
 
     home: str
@@ -51,6 +58,8 @@ class JobSettings:
     flush_seconds: float = 10
     close_seconds: float = 10
     clock: Callable[[], float] = time.time
+    restarts: int = 0
+    pause_seconds: float = 1
 
     def path(self, name: str) -> str:
         return f"{self.home}/{name}"
@@ -112,12 +121,9 @@ class Job(ABC):
         if self.is_running():
             raise RuntimeError(f"the job at {self.settings.home} is still running")
         feeder = after and after.current_run
-        with ExitStack() as opening, self._writing:
-            self.open(opening)
-            if not self.settings.drain:
-                self._launch(processingTime=self.settings.interval)
-            resources, name = opening.pop_all(), self.settings.home.rstrip("/").rpartition("/")[2]
-            self.current_run = Run(self.spark, name, lambda run: self._see_through(run, feeder, resources))
+        with self._writing:
+            resources, name = self._begin(), self.settings.home.rstrip("/").rpartition("/")[2]
+            self.current_run = Run(self.spark, name, lambda run: self._persevere(run, feeder, resources))
         return self
 
     def is_running(self) -> bool:
@@ -162,6 +168,34 @@ class Job(ABC):
             self.query = writer.start()
         return self.query
 
+    def _begin(self) -> ExitStack:
+        """Open the job and, if it is live, launch its query. Returns what has to be released afterwards."""
+        with ExitStack() as opening:
+            self.open(opening)
+            if not self.settings.drain:
+                self._launch(processingTime=self.settings.interval)
+            return opening.pop_all()
+
+    def _persevere(self, run: Run, feeder: Run | None, resources: ExitStack | None) -> None:
+        """See the job through, resuming after failures. All attempts are one run, so later stages keep waiting."""
+        failures, furthest = 0, -1
+        while True:
+            try:
+                if resources is None:
+                    with self._writing, run.untagged():
+                        resources = self._begin()
+                return self._see_through(run, feeder, resources)
+            except Exception as error:
+                reached = getattr(self.query and self.query.lastProgress, "batchId", -1)
+                failures, furthest = 1 if reached > furthest else failures + 1, max(reached, furthest)
+                if failures > self.settings.restarts or run.stopping.is_set():
+                    raise
+                pause = min(self.settings.pause_seconds * 2 ** min(failures - 1, 32), LONGEST_PAUSE_SECONDS)
+                log.warning("%s failed and resumes in %s seconds: %s", run.name, pause, error)
+                # A stop ends the pause, so that one last attempt can flush.
+                run.stopping.wait(pause)
+                resources = None
+
     def _see_through(self, run: Run, feeder: Run | None, resources: ExitStack) -> None:
         is_live = not self.settings.drain
         with resources, scratch_scope():
