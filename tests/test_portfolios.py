@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, frame
 from tickloom import schemas
 from tickloom.operators import portfolios, relational, selection
-from tickloom.operators.selection import top_share
+from tickloom.operators.selection import exact_quantiles, top_share, with_quantile_bins
 from tickloom.operators.timeline import Timeline
 
 DAY = 86_400
@@ -101,3 +101,44 @@ def test_a_popular_key_is_dealt_to_several_tasks(spark, monkeypatch):
     assert_rows(joined, rows.join(table, "key"))
     per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 700
+
+
+@pytest.mark.parametrize("accuracy", [10, 2000])
+def test_quantiles_are_what_sorting_gives(spark, tiny_slices, accuracy):
+    rng, shares = random.Random(1), [Fraction(0), Fraction(1, 20), Fraction(1, 2), Fraction(501, 1000), Fraction(1)]
+    odd_scores = [0.0, -0.0, 1.0, 1.0, math.inf, -math.inf]
+    groups = {n: [rng.choice([rng.gauss(0, 1), rng.choice(odd_scores)]) for _ in range(n)] for n in range(1, 42)}
+    groups |= {100: [rng.random() for _ in range(20_000)], 101: [1.0] * 300, 102: [1.0] * 5000 + [2.0] * 5000}
+    expected = [
+        (key, len(scores), [sorted(scores)[max(math.ceil(len(scores) * share), 1) - 1] for share in shares])
+        for key, scores in groups.items()
+    ]
+    rows = [(key, score) for key, scores in groups.items() for score in scores]
+    scored = frame(spark, [*rows, (None, 5.0), (1, None), (1, math.nan), (0, None)], "key int, score double")
+    assert_rows(exact_quantiles(scored, ["key"], "score", shares, accuracy), expected)
+
+
+@pytest.mark.parametrize("shares", [[], [Fraction(1, 2), Fraction(1, 4)], [Fraction(3, 2)], [Fraction(-1, 2)]])
+def test_shares_must_rise_from_zero_to_one(spark, shares):
+    with pytest.raises(ValueError, match="rising shares"):
+        exact_quantiles(frame(spark, [], "key int, score double"), ["key"], "score", shares)
+
+
+def test_equal_scores_share_the_lowest_bin_that_one_of_them_is_due(spark):
+    scores = [1.0, 2.0, 2.0, 2.0, 2.0, 3.0, 4.0, 5.0, None, math.nan]
+    rows = frame(spark, [("k", score) for score in scores], "key string, score double")
+    binned = with_quantile_bins(rows, ["key"], "score", 4, "quartile")
+    assert_rows(binned.select("score", "quartile"), zip(scores, [1, 1, 1, 1, 1, 3, 4, 4]))
+
+
+def test_each_rung_of_the_ladder_earns_the_next_days_returns(spark):
+    closes = {"A": [100, 90, 99, 99], "B": [100, 100, 200, 100], "C": [100, 110, None, 50], "D": [100, 120, 108, 108]}
+    ladder = portfolios.momentum_ladder(history_of(spark, closes), [1], bins=2)
+    third, fourth = at(4 * DAY).date(), at(6 * DAY).date()
+    expected = [
+        (1, 1, third, 2, 1.0, 1.15, 115.0),
+        (1, 2, third, 2, 1.2, 0.95, 95.0),
+        (1, 1, fourth, 2, 1.1, 1.0, 115.0),
+        (1, 2, fourth, 1, 2.0, 0.8, 76.0),
+    ]
+    assert_rows(ladder, expected)

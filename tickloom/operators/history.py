@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tickloom.functions import times
 from tickloom.functions.values import is_finite
 from tickloom.operators import daily
 from tickloom.operators.relational import look_up
+from tickloom.operators.selection import exact_quantiles
 from tickloom.operators.timeline import Timeline, count_before, max_before
 from tickloom.sources.scratch import materialize
 
@@ -45,6 +48,13 @@ def thin(history: DataFrame, every: int = times.HOUR) -> DataFrame:
     )
 
 
+def price_percentiles(history: DataFrame, percents: Sequence[int] = (5, 50, 95)) -> DataFrame:
+    """Per symbol, its ``n`` positive prices and exact percentiles of them, each a price that was traded."""
+    found = exact_quantiles(daily.prices(history), ["stock_symbol"], "price", [Fraction(p, 100) for p in percents])
+    named = [F.col("quantiles")[at].alias(f"p{percent:02d}") for at, percent in enumerate(percents)]
+    return found.select("stock_symbol", "n", *named)
+
+
 def max_drawdown(history: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and when the price was back at that peak.
 

@@ -12,24 +12,20 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import clamp, div, non_empty
+from tickloom.functions.values import clamp, non_empty
 from tickloom.operators import daily
 from tickloom.operators.relational import split_look_up
-from tickloom.operators.selection import top_share
+from tickloom.operators.selection import share_of, top_share, with_quantile_bins
 from tickloom.sources.scratch import materialize
 
 LOOKBACKS = (5, 10, 20)
 
 
-def momentum_holdings(
-    history: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, share: Fraction = Fraction(1, 10)
-) -> DataFrame:
-    """What the momentum rule holds: per ``lookback``, each day the ``share`` of symbols that rose most.
+def momentum_signals(history: DataFrame, lookbacks: Sequence[int] = LOOKBACKS) -> DataFrame:
+    """Per symbol, day and ``lookback``: the ``signal`` known at the close, and the ``earning`` on ``next_date``.
 
-    Only dates on which some symbol has a close count as days. A symbol's signal is its close over its
-    close ``lookback`` days earlier. The strongest signals, with ties going to the first symbol, are held
-    on the next day, ``trade_date``. There a symbol's ``earning`` is its limited return, or 0 without a
-    close. ``is_entry`` says that it was not held the day before. No row depends on a later date.
+    Only dates on which some symbol has a close count as days. The signal is the close over the close
+    ``lookback`` days earlier. The earning is the next day's limited return, or 0 without a close.
     """
     closes = materialize(daily.bars(history).select("stock_symbol", "trade_date", "close_price"))
     in_order = Window.orderBy("trade_date")
@@ -47,14 +43,24 @@ def momentum_holdings(
     per_lookback = [
         F.struct(F.lit(days).alias("lookback"), F.col(f"rise_{days}").alias("signal")) for days in lookbacks
     ]
-    signals = (
+    return materialize(
         closes.join(F.broadcast(calendar), "trade_date")
         .withColumns({**rises, "earning": earning})
         .where(F.col("next_date").isNotNull())
         .select("stock_symbol", "day_no", "next_date", "earning", F.inline(F.array(*per_lookback)))
         .where(F.col("signal").isNotNull())
     )
-    held = top_share(materialize(signals), ["lookback", "day_no"], "signal", ["stock_symbol"], share)
+
+
+def momentum_holdings(
+    history: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, share: Fraction = Fraction(1, 10)
+) -> DataFrame:
+    """What the momentum rule holds: per ``lookback``, each day the ``share`` of symbols that rose most.
+
+    The strongest :func:`momentum_signals`, with ties going to the first symbol, are held on the next day,
+    ``trade_date``. ``is_entry`` says that a symbol was not held the day before. No row depends on a later date.
+    """
+    held = top_share(momentum_signals(history, lookbacks), ["lookback", "day_no"], "signal", ["stock_symbol"], share)
     last_held = F.lag("day_no").over(Window.partitionBy("stock_symbol", "lookback").orderBy("day_no"))
     is_entry = ~last_held.eqNullSafe(F.col("day_no") - 1)
     return held.withColumnRenamed("next_date", "trade_date").select(
@@ -71,6 +77,22 @@ def equity_curves(holdings: DataFrame, capital: float = 100.0) -> DataFrame:
     return days.withColumn("equity", capital * F.product("growth").over(so_far))
 
 
+def momentum_ladder(
+    history: DataFrame, lookbacks: Sequence[int] = LOOKBACKS, bins: int = 10, capital: float = 100.0
+) -> DataFrame:
+    """The backtest for every ``rung`` of the signal, from the weakest of ``bins`` equal shares to the strongest.
+
+    A signal that means something earns more from rung to rung, which the top share alone cannot show.
+    Equal signals share a rung, so a rung can be empty on a day; it then has no row and keeps its equity.
+    """
+    ranked = with_quantile_bins(momentum_signals(history, lookbacks), ["lookback", "day_no"], "signal", bins, "rung")
+    days = ranked.groupBy("lookback", "rung", F.col("next_date").alias("trade_date")).agg(
+        F.count("*").alias("holdings"), F.max("signal").alias("highest_signal"), (1 + F.avg("earning")).alias("growth")
+    )
+    so_far = Window.partitionBy("lookback", "rung").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("equity", capital * F.product("growth").over(so_far))
+
+
 def value_at_risk(
     holdings: DataFrame, history: DataFrame, portfolio: str = "dashboard_id", tail: Fraction = Fraction(1, 20)
 ) -> DataFrame:
@@ -97,7 +119,7 @@ def value_at_risk(
         F.count("total").alias("n_days"),
         F.sort_array(F.collect_list("total")).alias("totals"),
     )
-    k = div(F.col("n_days") * tail.numerator + tail.denominator - 1, tail.denominator).cast("int")
+    k = share_of(F.col("n_days"), tail).cast("int")
     tail_mean = F.aggregate(F.slice("totals", 1, k), F.lit(0.0), lambda so_far, total: so_far + total) / k
     ratios = {"worst": F.get("totals", 0), "var": F.get("totals", k - 1), "shortfall": tail_mean}
     outcomes = [(1 + total / F.col("n_symbols")).alias(f"{name}_ratio") for name, total in ratios.items()]

@@ -1,4 +1,4 @@
-"""The best share of every group, exactly, without sorting the groups.
+"""The best share and the quantiles of every group, exactly, without sorting the groups.
 
 A fixed top k can be cut down in every task before the shuffle. A share cannot, because k grows with
 the group. Here a quantile sketch, whose error in rank is bounded, brackets the score at which each
@@ -11,18 +11,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import div
 from tickloom.operators.relational import look_up
-from tickloom.operators.timeline import Timeline, count_before
+from tickloom.operators.timeline import Timeline, count_before, sum_before
 from tickloom.sources.scratch import materialize
 
 # The sketch is off by at most a group's size over its accuracy. The bracket allows this many times that.
 _SAFETY = 3
 
 
+def share_of(n: Column, share: Fraction) -> Column:
+    """ceil(``n`` * ``share``), in whole numbers."""
+    return div(n * share.numerator + share.denominator - 1, share.denominator)
+
+
 def top_share(
     rows: DataFrame, keys: Sequence[str], score: str, ties: Sequence[str], share: Fraction, accuracy: int = 2000
 ) -> DataFrame:
@@ -37,7 +42,7 @@ def top_share(
     value, margin = F.col(score), _SAFETY / accuracy
     rows = rows.where(value.isNotNull() & ~F.isnan(value))
     quantiles = [max(0.0, float(1 - share) - margin), min(1.0, float(1 - share) + margin)]
-    wanted = div(F.count("*") * share.numerator + share.denominator - 1, share.denominator)
+    wanted = share_of(F.count("*"), share)
     brackets = rows.groupBy(*keys).agg(
         wanted.alias("_wanted"), F.percentile_approx(value, quantiles, accuracy).alias("_bracket")
     )
@@ -51,3 +56,49 @@ def top_share(
     ranked = look_up(doubtful.scan(_ahead=count_before()).rows, open_places, keys)
     admitted = ranked.where(F.col("_ahead") < F.col("_places"))
     return contenders.where("_is_sure").select(rows.columns).union(admitted.select(rows.columns))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], score: str, shares: Sequence[Fraction], accuracy: int = 2000
+) -> DataFrame:
+    """Each key's number of rows ``n``, and its ``quantiles``: per share the ceil(n * share)-th lowest ``score``.
+
+    Spark's own exact percentile gathers a key's values in one task. Here a score below a bracket is
+    rounded up to its lower end, which moves no quantile, and equal scores are counted inside the tasks.
+    What is left to be sorted are the distinct scores in the brackets.
+
+    A share of 0 gives the lowest score. As in :func:`top_share`, null keys and null or NaN scores take
+    no part, ``accuracy`` changes only the cost, and the input is read twice.
+    """
+    if not shares or sorted([0, *shares, 1]) != [0, *shares, 1]:
+        raise ValueError("expected rising shares from 0 to 1")
+    value, margin, ends = F.col(score), _SAFETY / accuracy, F.col("_ends")
+    rows = rows.select(*keys, score).where(value.isNotNull() & ~F.isnan(value))
+    around = [min(1.0, max(0.0, share + side * margin)) for share in shares for side in (-1, 1)]
+    brackets = rows.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.percentile_approx(value, around, accuracy).alias("_ends")
+    )
+    rounded = [F.when(value <= ends[low + 1], F.greatest(value, ends[low])) for low in range(0, len(around), 2)]
+    steps = (
+        look_up(rows, materialize(brackets), keys)
+        .where(value <= ends[len(around) - 1])
+        .groupBy(*keys, "n", F.coalesce(*rounded).alias("_step"))
+        .agg(F.count("*").alias("_rows"))
+    )
+    counted = Timeline.of(materialize(steps), keys, ["_step"]).scan(_below=sum_before("_rows")).rows
+    reached = F.col("_below") + F.col("_rows")
+    picks = [F.min(F.when(reached >= share_of(F.col("n"), share), F.col("_step"))) for share in shares]
+    return counted.groupBy(*keys, "n").agg(F.array(*picks).alias("quantiles"))
+
+
+def with_quantile_bins(rows: DataFrame, keys: Sequence[str], score: str, bins: int, name: str) -> DataFrame:
+    """Add as ``name`` in which of its key's ``bins`` equal shares a row's ``score`` lies, from 1 for the lowest.
+
+    Unlike ``ntile``, this sorts no key's rows and never parts equal scores: they all go to the lowest
+    bin that one of them is due. Rows that take no part in :func:`exact_quantiles` are left out.
+    """
+    limits = exact_quantiles(rows, keys, score, [Fraction(number, bins) for number in range(1, bins + 1)])
+    limits, value = materialize(limits.select(*keys, F.col("quantiles").alias("_limits"))), F.col(score)
+    place = sum(((F.col("_limits")[at] < value).cast("int") for at in range(bins - 1)), F.lit(1))
+    scored = rows.where(value.isNotNull() & ~F.isnan(value))
+    return look_up(scored, limits, keys).select(*rows.columns, place.alias(name))

@@ -63,6 +63,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.price_quantiles(_history(spark, data_dir))
 
 
+def exact_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's exact 5th, 50th and 95th price percentile, for figures that must be reproducible."""
+    return history.price_percentiles(_history(spark, data_dir))
+
+
 def charted_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of daily returns between symbols that share a dashboard."""
     return vectors.charted_correlations(load(spark, data_dir, "saved_series"), _history(spark, data_dir))
@@ -88,6 +93,11 @@ def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.equity_curves(portfolios.momentum_holdings(_history(spark, data_dir)))
 
 
+def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tenth of the symbols, from those that fell most to those that rose most, earned the next day."""
+    return portfolios.momentum_ladder(_history(spark, data_dir)).withColumnRenamed("rung", "decile")
+
+
 def dashboard_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-day 95% value at risk and expected shortfall of each dashboard's symbols, held in equal parts."""
     return portfolios.value_at_risk(load(spark, data_dir, "saved_series"), _history(spark, data_dir))
