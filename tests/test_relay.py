@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, Feed
-from tickloom.sources.channels import ClientChannels, FolderChannels
+from tests.support import START, Feed, arrow_table, assert_rows, at, frame, messages
+from tickloom import cli, schemas
+from tickloom.operators import audits
+from tickloom.sources.channels import ClientChannels, DeliveryError, FolderChannels
 from tickloom.streaming.job import JobSettings
-from tickloom.streaming.relay import RelayJob
+from tickloom.streaming.relay import RelayJob, backfill
 
 
 @pytest.fixture
@@ -87,3 +89,48 @@ def test_a_folder_gets_its_messages_in_offset_order_too(relay, tmp_path):
     files = sorted(Path(tmp_path, "channels").rglob("*.parquet"))
     offsets = [(row["source_partition"], row["seq"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert offsets == [(partition, seq) for partition in range(3) for seq in range(10, 40)]
+
+
+def subscriber_log(payloads, channel="prices"):
+    return [(turn, channel, START, payload) for turn, payload in enumerate(payloads)]
+
+
+def test_the_last_copies_of_a_payload_count_as_the_lost_ones(spark, tiny_slices):
+    sent = messages(spark, [b"lost", b"heard", None, b"\xff", b"twice", *[b"often"] * 40])
+    log = frame(spark, subscriber_log(["heard", "twice", "twice", "foreign", None, *["often"] * 38]), schemas.CHANNEL)
+    lost = audits.undelivered(sent, log).select("seq", "payload")
+    assert_rows(lost, [(0, b"lost"), (3, b"\xff"), (43, b"often"), (44, b"often")])
+
+
+def test_a_backfill_completes_a_failed_one_and_resends_nothing_twice(spark, server, feed, tmp_path):
+    got = [f"{partition} {seq}" for partition in range(3) for seq in range(10, 15 if partition else 40)]
+    log = frame(spark, subscriber_log(got) + subscriber_log(["1 20"], "elsewhere"), schemas.CHANNEL)
+
+    def run():
+        backfill(feed.topic.read(spark), log, "prices", server(attempts=1), str(tmp_path / "home"))
+
+    (tmp_path / "refuse 1 30").touch()
+    with pytest.raises(DeliveryError):
+        run()
+    feed.add([(1, 40, START, b"1 40")])
+    run()
+    run()
+    assert heard(tmp_path) == [[], list(range(15, 41)), list(range(15, 40))]
+
+
+def test_resending_from_the_command_line_keeps_to_its_period(spark, tmp_path):
+    Feed(tmp_path / "sent").add([(0, seq, at(seq), str(seq).encode()) for seq in range(6)])
+    pq.write_table(arrow_table(subscriber_log(["2"]), schemas.CHANNEL), tmp_path / "log")
+    places = [str(tmp_path / name) for name in ("sent", "log", "channels")]
+    period = ["--since", at(1).isoformat(), "--until", at(4).isoformat()]
+    cli.main(["resend", *places, "--channel", "prices", "--home", str(tmp_path / "home"), *period])
+    assert_rows(FolderChannels(places[2]).subscription().read(spark).select("seq"), [(1,), (3,), (4,)])
+
+
+def test_only_a_higher_offset_of_the_same_partition_overtakes(spark, tiny_slices):
+    sent = [(partition, seq, START, f"{partition} {seq}".encode()) for partition in range(2) for seq in range(30)]
+    sent += [(0, 98, START, b"resent"), (0, 99, START, b"resent")]
+    in_order = [f"0 {seq}" for seq in range(30)]
+    two_late = [f"1 {seq}" for seq in [0, *range(3, 30), 2, 1]]
+    log = frame(spark, subscriber_log(["resent", *two_late, *in_order, "0 4"]), schemas.CHANNEL)
+    assert_rows(audits.delivery_order(frame(spark, sent, schemas.MESSAGES), log), [(0, 30, 0, 0), (1, 30, 2, 28)])

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import SECOND
@@ -29,7 +30,7 @@ from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import Job, JobGroup, JobSettings
 from tickloom.streaming.load_test import LoadTestJob
 from tickloom.streaming.poller import LivePollJob, replay_polls
-from tickloom.streaming.relay import RelayJob
+from tickloom.streaming.relay import RelayJob, backfill
 from tickloom.streaming.services import ChartChain, FanOut, QuoteService
 from tickloom.streaming.shutdown import StopReport
 from tickloom.streaming.store import ArchiveJob, TickStoreJob
@@ -50,6 +51,7 @@ _HELP = {
     "channels": "folder that stands in for the publish/subscribe server",
     "heard": "average topic at kafka://brokers/topic, or the folder that a relay writes",
     "server": "redis://host:port, or a folder",
+    "received": "Parquet log of what a subscriber has heard",
     "series": "folder of the series table",
     "archive": "folder of the archive",
     "namespace": "namespace of the tick table",
@@ -74,6 +76,13 @@ def relay(spark: SparkSession, args: Arguments) -> Job:
     return RelayJob(spark, open_topic(args.source), args.channel, open_channels(args.server), _settings(args))
 
 
+def resend(spark: SparkSession, args: Arguments) -> None:
+    """Send the messages that a subscriber has missed once more, in offset order."""
+    sent = open_topic(args.source).read(spark).where(F.col("arrival_ts").between(F.lit(args.since), F.lit(args.until)))
+    heard = spark.read.schema(schemas.CHANNEL).parquet(args.received)
+    backfill(sent, heard, args.channel, open_channels(args.server), args.home)
+
+
 def poll(spark: SparkSession, args: Arguments) -> Job | None:
     """Fetch a quote for every watched symbol each second, and publish it."""
     log, target = CommandLog(spark, args.commands), open_topic(args.target)
@@ -183,6 +192,12 @@ def read(spark: SparkSession, args: Arguments) -> None:
     _put_out(history.numbered(ticks).orderBy("stock_symbol", "tick_no"), args)
 
 
+def as_of(spark: SparkSession, args: Arguments) -> None:
+    """Read the last stored tick that some symbols had at a given time."""
+    symbols = spark.createDataFrame([(symbol,) for symbol in args.symbols], "symbol string")
+    _put_out(_table(spark, args).read_as_of(symbols, args.time).orderBy("stock_symbol"), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
     _put_out(all_queries()[args.name](spark, args.data_dir), args)
@@ -210,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("--hold-open", action="store_true", help="close windows only by the feed's own times")
             options.add_argument("--flush-seconds", type=float, default=10, help="time limit for a stop's flush")
             options.add_argument("--close-seconds", type=float, default=10, help="time limit for closing after that")
+            options.add_argument("--restarts", type=int, default=0, help="times in a row to resume after a failure")
         return options
 
     averaging = command(average, "source", "target", interval="5 seconds")
@@ -219,6 +235,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--strict", action="store_true", help="fail on a bad message")
 
     command(relay, "source", "server", interval="1 second")
+    resending = command(resend, "source", "received", "server")
+    resending.add_argument("--home", required=True, help="shared folder for the record of what has been resent")
+    resending.add_argument("--since", type=_instant, default=EARLIEST, help="first arrival time to make up for")
+    resending.add_argument("--until", type=_instant, default=LATEST, help="last one; later messages may be in flight")
     command(archive, "source", "archive", interval="5 minutes")
     command(fan_out, "source", "namespace", "table", "averages", interval="5 seconds")
     command(chain, "source", "commands", "averages", "channels", "series", interval="5 seconds")
@@ -261,11 +281,14 @@ def build_parser() -> argparse.ArgumentParser:
     reading.add_argument("symbols", nargs="+")
     reading.add_argument("--start", type=_instant, default=EARLIEST, help="first trade time")
     reading.add_argument("--end", type=_instant, default=LATEST, help="trade time to stop before")
+    valuing = command(as_of, "namespace", "table")
+    valuing.add_argument("time", type=_instant, help="last trade time that counts")
+    valuing.add_argument("symbols", nargs="+")
 
     querying = command(query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("data_dir", help="folder with the tables, each as NAME.parquet")
-    for options in (reading, querying):
+    for options in (reading, valuing, querying):
         options.add_argument("--output", help="new folder to write the result to, instead of showing it")
     return parser
 
@@ -294,8 +317,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(args: Arguments) -> JobSettings:
-    limits = args.flush_seconds, args.close_seconds
-    return JobSettings(args.home, args.drain, args.interval, round(args.lateness * SECOND), args.hold_open, *limits)
+    lateness, limits = round(args.lateness * SECOND), (args.flush_seconds, args.close_seconds)
+    return JobSettings(args.home, args.drain, args.interval, lateness, args.hold_open, *limits, restarts=args.restarts)
 
 
 def _instant(text: str) -> datetime:

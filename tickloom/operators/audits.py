@@ -13,7 +13,7 @@ from tickloom.functions.times import HOUR, SECOND
 from tickloom.functions.values import div, non_empty
 from tickloom.operators.components import connected_components
 from tickloom.operators.relational import look_up, union_all
-from tickloom.operators.timeline import Timeline, count_before, first_after, last_before
+from tickloom.operators.timeline import Timeline, count_before, first_after, last_before, max_before
 from tickloom.schemas import ARRIVAL_ORDER
 from tickloom.sources.scratch import materialize
 
@@ -101,6 +101,41 @@ def relay_latency(sent: DataFrame, heard: DataFrame, slow: int = 5 * SECOND) ->
     )
 
 
+def undelivered(sent: DataFrame, heard: DataFrame) -> DataFrame:
+    """The messages of ``sent`` that a subscriber still lacks, with their offsets.
+
+    A subscriber sees no offsets, so of a payload that it heard less often than it was sent, the last
+    copies in arrival order count as lost. Null payloads cannot be matched and are left out.
+    """
+    short = _match_payloads(sent, heard).where(F.col("heard") < F.col("sent"))
+    suspects = look_up(sent, materialize(short.select("payload", F.col("heard").alias("_heard"))), ["payload"])
+    copies = Timeline.of(materialize(suspects), ["payload"], ARRIVAL_ORDER).scan(_earlier=count_before())
+    return copies.rows.where(F.col("_earlier") >= F.col("_heard")).select(sent.columns)
+
+
+def delivery_order(sent: DataFrame, heard: DataFrame) -> DataFrame:
+    """Per source partition, whether a subscriber got the messages in offset order.
+
+    Only a payload that was sent once can be traced to an offset, and its first hearing counts. Of those
+    ``traced``, a message is ``overtaken`` if a higher offset of its partition was heard before it.
+    ``most_behind`` is the largest such distance in offsets.
+    """
+    payload, offset = F.col("payload").cast("binary").alias("payload"), F.struct("source_partition", "seq")
+    both = union_all(sent.select(payload, offset.alias("offset")), heard.select(payload, F.col("seq").alias("turn")))
+    traced = (
+        both.where(F.col("payload").isNotNull())
+        .groupBy("payload")
+        .agg(F.count("offset").alias("sent"), F.min("offset").alias("offset"), F.min("turn").alias("turn"))
+        .where((F.col("sent") == 1) & F.col("turn").isNotNull())
+        .select("offset.*", "turn")
+    )
+    line = Timeline.of(materialize(traced), ["source_partition"], ["turn"]).scan(high_water=max_before("seq"))
+    behind = F.greatest(F.col("high_water") - F.col("seq"), F.lit(0))
+    return line.rows.groupBy("source_partition").agg(
+        F.count("*").alias("traced"), F.count_if(behind > 0).alias("overtaken"), F.max(behind).alias("most_behind")
+    )
+
+
 def _match_payloads(sent: DataFrame, heard: DataFrame) -> DataFrame:
     """For each distinct payload, how often and when first it was sent and heard."""
     sides = {"sent": sent, "heard": heard}

@@ -31,6 +31,12 @@ def relay_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.relay_latency(load(spark, data_dir, "average_messages"), heard)
 
 
+def relay_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of the average topic, how many messages reached the subscriber out of offset order."""
+    heard = charts.on_channel(load(spark, data_dir, "channel_messages"), charts.AVERAGE_CHANNEL)
+    return audits.delivery_order(load(spark, data_dir, "average_messages"), heard)
+
+
 def provider_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the share of the provider's replies that succeeded, and how the rest failed."""
     return audits.availability(load(spark, data_dir, "provider_replies"))

@@ -14,7 +14,7 @@ from tickloom.sources.dataset import as_topic, load
 from tickloom.streaming.averages import AverageJob, BatchAverageJob
 from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
 from tickloom.streaming.poller import replay_polls
-from tickloom.streaming.relay import RelayJob
+from tickloom.streaming.relay import RelayJob, backfill
 from tickloom.streaming.services import ChartChain, FanOut, QuoteService
 from tickloom.streaming.store import ArchiveJob, TickStoreJob, read_archive
 
@@ -58,6 +58,15 @@ def average_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.subscription().read(spark)
 
 
+def relay_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the averages that the subscriber never heard once more, and list what it gets."""
+    space = Workspace(spark)
+    channels = FolderChannels(space.path("channels"))
+    sent, heard = load(spark, data_dir, "average_messages"), load(spark, data_dir, "channel_messages")
+    backfill(sent, heard, charts.AVERAGE_CHANNEL, channels, space.settings.home)
+    return channels.subscription().read(spark)
+
+
 def quote_poller_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the provider's reply for each watched symbol and round, and list those quotes."""
     space = Workspace(spark)

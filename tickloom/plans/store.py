@@ -15,6 +15,7 @@ from tickloom.sources.quote_loads import merge_quotes
 RETENTION_CUTOFF = date(2024, 3, 1)
 HISTORY_START = datetime(2024, 3, 11, tzinfo=UTC)
 HISTORY_END = datetime(2024, 3, 27, tzinfo=UTC)
+VALUATION_TIME = datetime(2024, 3, 15, 17, tzinfo=UTC)
 
 
 def tick_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,14 @@ def symbol_history(
     return history.read_range(load(spark, data_dir, "tick_history"), symbols, start, end)
 
 
+def watchlist_prices_as_of(spark: SparkSession, data_dir: str, moment: datetime = VALUATION_TIME) -> DataFrame:
+    """Each watched symbol's last tick up to ``moment``, found by the index of a compacted copy of the tick table."""
+    with Workspace(spark).tick_table() as table:
+        table.load(load(spark, data_dir, "tick_history"))
+        table.compact()
+        return table.read_as_of(watchlist.watched(load(spark, data_dir, "watch_commands")), moment)
+
+
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days that each symbol's stored history lacks, as ranges to backfill."""
     return daily.missing_days(load(spark, data_dir, "tick_history"))

@@ -89,6 +89,12 @@ class Segments:
         files = overlapping.join(symbols, "stock_symbol", "left_semi").select("file").distinct()
         return sorted(row.file for row in files.collect())
 
+    def files_at(self, symbols: DataFrame, moment: datetime) -> list[str]:
+        """The files with the last tick up to ``moment`` of each ``stock_symbol``: at most one per symbol."""
+        begun = self.index().where(F.col("first_time") <= F.lit(moment)).join(symbols, "stock_symbol", "left_semi")
+        latest = begun.groupBy("stock_symbol").agg(F.max_by("file", "first_time").alias("file"))
+        return sorted(row.file for row in latest.select("file").distinct().collect())
+
     def describe(self) -> DataFrame:
         """One row per segment, numbered in key order: its first and last key, its size and its finite prices' sum."""
         first = F.struct(F.col("stock_symbol").alias("first_symbol"), "first_time")

@@ -166,6 +166,25 @@ class TickTable:
             compacted = look_up(compacted, keys, keys.columns, "left_semi")
         return self._overlay(compacted, self.files.read(parts, where, keys), parts).select(*COLUMNS)
 
+    def read_as_of(self, symbols: DataFrame, moment: datetime) -> DataFrame:
+        """The last tick up to and at ``moment`` of each ``symbol`` that has one, with its price as stored.
+
+        However long a symbol's history is, only one segment is opened for it, besides the recent writes
+        up to that day. Each task passes on one row per symbol.
+        """
+        wanted = materialize(symbols.select(F.col("symbol").alias("stock_symbol")).distinct())
+        segments, parts = self.files.snapshot()
+        last_day = times.day_of(times.to_micros(moment))
+        writes = self.files.read_unmerged([part for part in parts if part.day <= last_day])
+        if segments:
+            writes = union_all(writes, segments.read(segments.files_at(wanted, moment)))
+        return (
+            look_up(writes.where(F.col("trade_time") <= F.lit(moment)), wanted, wanted.columns, "left_semi")
+            .groupBy("stock_symbol")
+            .agg(F.max(F.struct("trade_time", *_WRITE_ORDER, "trade_price")).alias("last"))
+            .select("stock_symbol", "last.trade_time", "last.trade_price")
+        )
+
     def obsolete_folders(self) -> list[str]:
         """Folders that nothing reads any more. They are the operator's to delete, once old readers are done."""
         return self.files.obsolete_folders() + [segments.path for segments in self.files.compactions()[:-1]]

@@ -1,12 +1,17 @@
-"""The job that passes a topic on to a publish/subscribe channel."""
+"""Passing a topic on to a publish/subscribe channel, and making up for what the channel has lost."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.schemas import OFFSET
+from tickloom.operators.audits import undelivered
+from tickloom.operators.charts import on_channel
+from tickloom.schemas import OFFSET, RELAYED
 from tickloom.sources.channels import Channels
+from tickloom.sources.folders import Folder
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
@@ -29,3 +34,19 @@ class RelayJob(BatchJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.target.deliver(batch, label, self.side_output("marks"))
+
+
+def backfill(sent: DataFrame, heard: DataFrame, channel: str, target: Channels, home: str) -> None:
+    """Send once more, in offset order, the messages that a subscriber's log ``heard`` lacks on ``channel``.
+
+    A channel keeps nothing for a subscriber that was away, but the topic does. What is to be resent is
+    first recorded under ``home/planned``. A later run with the same home therefore completes one that
+    failed, and resends no message a second time, even if the log does not show it yet.
+    """
+    planned, delivered, marks = (Folder(sent.sparkSession, home) / name for name in ("planned", "delivered", "marks"))
+    lost = undelivered(sent, on_channel(heard, channel)).withColumn("channel", F.lit(channel))
+    new = lost.join(planned.read(RELAYED), [*OFFSET, "channel"], "left_anti")
+    planned.write_once(f"backfill_{len(planned.names()):010d}_{uuid.uuid4().hex}", new)
+    for label in sorted(set(planned.names()) - set(delivered.names())):
+        target.deliver((planned / label).read(RELAYED), label, marks)
+        (delivered / label).create()
