@@ -9,6 +9,8 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
+from urllib.parse import quote
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,21 @@ MAX_HANGING_CALLS = 16
 TIMED_OUT = "timeout"
 
 
+def url_provider(template: str, seconds: float = 1.0) -> Fetch:
+    """Fetch from the URL ``template``, with the percent-encoded symbol in place of ``{symbol}``.
+
+    The connection gives up after ``seconds`` of silence, so a call that a round has abandoned also ends.
+    """
+    if "{symbol}" not in template:
+        raise ValueError(f"expected a URL with {{symbol}} in it, got {template!r}")
+
+    def fetch(symbol: str) -> str:
+        with urlopen(template.replace("{symbol}", quote(symbol, safe="")), timeout=seconds) as reply:
+            return reply.read().decode()
+
+    return fetch
+
+
 def dealt_out(symbols: DataFrame) -> DataFrame:
     """The symbols in as many partitions as :func:`fetch_quotes` needs. Each takes a core for a round."""
     return symbols.select("symbol").repartition(max(1, math.ceil(symbols.count() / SYMBOLS_PER_TASK)), "symbol")
@@ -33,8 +50,8 @@ def fetch_quotes(symbols: DataFrame, fetch: Fetch, round_ts: Column, seconds: fl
     """Call ``fetch`` once for each of the :func:`dealt_out` symbols, on the executors, and return the replies.
 
     Every call has a thread of its own, so none queues behind another. One that raises gives a reply
-    without a status and with the error as its payload. One that has not returned after ``seconds`` is
-    abandoned, and its payload is ``TIMED_OUT``. Either costs only that symbol that round.
+    with the error as its payload, and with a status only if it is an HTTP error. One that has not returned
+    after ``seconds`` is abandoned, and its payload is ``TIMED_OUT``. Either costs only that symbol that round.
     """
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +62,9 @@ def fetch_quotes(symbols: DataFrame, fetch: Fetch, round_ts: Column, seconds: fl
                 quotes = fetch(symbol)
                 answers[symbol] = 200, quotes if quotes is None or isinstance(quotes, str) else json.dumps(quotes)
             except Exception as error:
-                answers[symbol] = None, repr(error)
+                # urllib has the status on the error itself; requests and httpx have it on the error's response.
+                status = getattr(error, "status", None) or getattr(getattr(error, "response", None), "status_code", 0)
+                answers[symbol] = status if status in range(300, 600) else None, repr(error)
 
         hanging = Counter(thread.name for thread in threading.enumerate())
         calls = [threading.Thread(target=ask, args=[symbol], name=f"fetch {symbol}", daemon=True) for symbol in wanted]

@@ -95,10 +95,11 @@ class QuoteService(JobGroup):
         series_path: str,
         settings: JobSettings,
         channel: str = AVERAGE_CHANNEL,
+        fetch_seconds: float = 1.0,
     ):
         polling = settings.stage("poller", interval="1 second")
         if callable(provider):
-            self.poller, held_back = LivePollJob(spark, commands, provider, quotes, polling), 0
+            self.poller, held_back = LivePollJob(spark, commands, provider, quotes, polling, fetch_seconds), 0
         else:
             self.poller, held_back = ReplyStreamJob(spark, commands.topic, provider, quotes, polling), settings.lateness
         self.store = TickStoreJob(spark, quotes, table, settings.stage("store"))
