@@ -7,6 +7,7 @@ a fixed amount of memory per executor, and a batch checkpoints only the rows tha
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from tickloom.functions import times
 from tickloom.operators import daily, watchlist
 from tickloom.operators.ticks import TRADE_ORDER, priced
+from tickloom.sources.folders import OwnFolder
 from tickloom.sources.keyed_table import REVISION, KeyedTable, last_wins
 from tickloom.sources.scratch import materialize
+from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
@@ -68,9 +71,7 @@ class QuoteBoardJob(_BoardJob):
 
     def __init__(self, spark: SparkSession, source: Topic, history: DataFrame, path: str, settings: JobSettings):
         super().__init__(spark, source, path, settings)
-        # In this order, a filter on the date skips the files and row groups of superseded closes.
-        closes = daily.close_periods(history).withColumn("next_date", F.coalesce("next_date", F.lit(date.max)))
-        self.closes = materialize(closes.orderBy("next_date", "close_symbol"))
+        self.closes = materialize(_closes(history))
 
     def stream(self) -> DataFrame:
         trades = priced(self.source.stream(self.spark)).where(F.col("trade_time") <= F.col("arrival_ts"))
@@ -83,3 +84,29 @@ class QuoteBoardJob(_BoardJob):
         is_previous = (F.col("close_date") < day) & (day <= F.col("next_date"))
         board = batch.join(current, (F.col("symbol") == F.col("close_symbol")) & is_previous, "left")
         super().process(board.withColumn("price_ratio", F.col("price") / F.col("previous_close")), label)
+
+
+class LiveQuoteBoardJob(QuoteBoardJob):
+    """A quote board that runs for days beside the tick store, and so rereads the closes on each new UTC day."""
+
+    def __init__(self, spark: SparkSession, source: Topic, stored: TickTable, path: str, settings: JobSettings):
+        self._read_on = times.day_of(settings.now())
+        super().__init__(spark, source, stored.read(), path, settings)
+        self.stored = stored
+        self._reread: OwnFolder | None = None
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        if (today := times.day_of(self.settings.now())) != self._read_on:
+            fresh = self.side_output("closes").write_once(uuid.uuid4().hex, _closes(self.stored.read()))
+            fresh.remove_at_exit()
+            stale, self._reread = self._reread, fresh
+            self.closes, self._read_on = fresh.read(self.closes.schema), today
+            if stale:
+                stale.remove()
+        super().process(batch, label)
+
+
+def _closes(history: DataFrame) -> DataFrame:
+    closes = daily.close_periods(history).withColumn("next_date", F.coalesce("next_date", F.lit(date.max)))
+    # In this order, a filter on the date skips the files and row groups of superseded closes.
+    return closes.orderBy("next_date", "close_symbol")
