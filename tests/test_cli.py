@@ -73,6 +73,14 @@ def test_termination_signal_keeps_the_open_window_for_the_next_run(spark, run, t
         ("alert {tmp}/ticks {tmp}/alerts --saved-series {odd}/saved_series.parquet", "PriceAlertJob"),
         ("poll {tmp}/commands {tmp}/quotes --fetch json:dumps --fetch-seconds 0.5", "LivePollJob"),
         ("serve {tmp}/c {tmp}/q live ticks {tmp}/a {tmp}/h {tmp}/s --root {tmp}/m --fetch json:dumps", "QuoteService"),
+        ("watch-table {tmp}/commands {tmp}/result", "WatchlistJob"),
+        ("board {tmp}/ticks board_market ticks {tmp}/result --root {tmp}/market", "LiveQuoteBoardJob"),
+        ("summarize {tmp}/ticks {tmp}/result bars", "MinuteBarJob"),
+        ("summarize {tmp}/ticks {tmp}/result sessions", "FeedSessionJob"),
+        ("subscribed {tmp}/ticks {tmp}/commands {tmp}/result", "SubscribedAverageJob"),
+        ("sliding {tmp}/ticks {tmp}/averages", "SlidingAverageJob"),
+        ("jumps {tmp}/ticks {tmp}/alerts --restarts 3", "PriceJumpJob"),
+        ("poll {tmp}/commands {tmp}/quotes --url https://example.org/{{symbol}}", "LivePollJob"),
     ],
 )
 def test_commands_make_their_jobs(spark, odd_dir, tmp_path, line, kind):

@@ -21,10 +21,14 @@ from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.channels import FolderChannels, open_channels, open_subscription
 from tickloom.sources.command_log import CommandLog
+from tickloom.sources.folders import Folder
+from tickloom.sources.provider import Fetch, url_provider
+from tickloom.sources.quote_loads import recover_quotes
 from tickloom.sources.tick_table import EARLIEST, LATEST, TickTable
 from tickloom.sources.topics import FolderTopic, open_topic
 from tickloom.streaming.alerts import PriceAlertJob
 from tickloom.streaming.averages import AverageJob, BatchAverageJob
+from tickloom.streaming.boards import LiveQuoteBoardJob, WatchlistJob
 from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
 from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import Job, JobGroup, JobSettings
@@ -33,7 +37,10 @@ from tickloom.streaming.poller import LivePollJob, replay_polls
 from tickloom.streaming.relay import RelayJob, backfill
 from tickloom.streaming.services import ChartChain, FanOut, QuoteService
 from tickloom.streaming.shutdown import StopReport
-from tickloom.streaming.store import ArchiveJob, TickStoreJob
+from tickloom.streaming.signals import PriceJumpJob, SlidingAverageJob
+from tickloom.streaming.store import ArchiveJob, TickStoreJob, replay_archive
+from tickloom.streaming.subscribed import SubscribedAverageJob
+from tickloom.streaming.tick_tables import DistinctTradeJob, FeedSessionJob, MinuteBarJob, TradeTimeAverageJob
 from tickloom.streaming.watchdog import WatchdogJob
 
 Arguments = argparse.Namespace
@@ -56,6 +63,14 @@ _HELP = {
     "archive": "folder of the archive",
     "namespace": "namespace of the tick table",
     "table": "name of the tick table",
+    "result": "folder of the table that the job keeps",
+    "quarantine": "folder of the store's rejected messages: HOME/quarantine",
+}
+_SUMMARIES = {
+    "bars": MinuteBarJob,
+    "averages": TradeTimeAverageJob,
+    "trades": DistinctTradeJob,
+    "sessions": FeedSessionJob,
 }
 
 
@@ -86,8 +101,8 @@ def resend(spark: SparkSession, args: Arguments) -> None:
 def poll(spark: SparkSession, args: Arguments) -> Job | None:
     """Fetch a quote for every watched symbol each second, and publish it."""
     log, target = CommandLog(spark, args.commands), open_topic(args.target)
-    if args.fetch:
-        return LivePollJob(spark, log, pkgutil.resolve_name(args.fetch), target, _settings(args), args.fetch_seconds)
+    if fetch := _fetch(args):
+        return LivePollJob(spark, log, fetch, target, _settings(args), args.fetch_seconds)
     replay_polls(log.read(), FolderTopic(args.replies, schemas.REPLIES).read(spark), target, args.home)
     return None
 
@@ -106,14 +121,14 @@ def topic_dashboard(spark: SparkSession, args: Arguments) -> Job:
 
 def failover(spark: SparkSession, args: Arguments) -> Job:
     """Log the quotes as ticks, and a second feed's ticks while a symbol has no quote."""
-    feeds = open_topic(args.quotes), FolderTopic(args.ticks, schemas.TICKS)
+    feeds = open_topic(args.quotes), _ticks(args)
     target = open_topic(args.changes) if args.changes else None
     return FailoverJob(spark, *feeds, args.log, _settings(args), round(args.patience * SECOND), target)
 
 
 def watchdog(spark: SparkSession, args: Arguments) -> Job:
     """Publish when a symbol's feed falls silent, and when it is live again."""
-    source, target = FolderTopic(args.ticks, schemas.TICKS), open_topic(args.target)
+    source, target = _ticks(args), open_topic(args.target)
     return WatchdogJob(spark, source, target, _settings(args), round(args.patience * SECOND))
 
 
@@ -123,16 +138,47 @@ def alert(spark: SparkSession, args: Arguments) -> Job:
         standing = spark.read.schema(schemas.ALERTS).parquet(args.levels)
     else:
         standing = alerts.breakout_alerts(spark.read.schema(schemas.SAVED_SERIES).parquet(args.saved_series))
-    return PriceAlertJob(spark, standing, FolderTopic(args.ticks, schemas.TICKS), args.alerts, _settings(args))
+    return PriceAlertJob(spark, standing, _ticks(args), args.alerts, _settings(args))
+
+
+def watch_table(spark: SparkSession, args: Arguments) -> Job:
+    """Keep a table of the watched and unwatched symbols."""
+    return WatchlistJob(spark, CommandLog(spark, args.commands).topic, args.result, _settings(args))
+
+
+def board(spark: SparkSession, args: Arguments) -> Job:
+    """Keep each symbol's latest trade, against its previous close in the tick table."""
+    return LiveQuoteBoardJob(spark, _ticks(args), _table(spark, args), args.result, _settings(args))
+
+
+def summarize(spark: SparkSession, args: Arguments) -> Job:
+    """Keep a tick feed's minute bars, averages by trade time, distinct trades or live sessions."""
+    return _SUMMARIES[args.summary](spark, _ticks(args), args.result, _settings(args))
+
+
+def subscribed(spark: SparkSession, args: Arguments) -> Job:
+    """Keep 5-second averages of the ticks that arrive while their symbol is watched."""
+    commands = CommandLog(spark, args.commands).topic
+    return SubscribedAverageJob(spark, _ticks(args), commands, args.result, _settings(args))
+
+
+def sliding(spark: SparkSession, args: Arguments) -> Job:
+    """Publish each symbol's one-minute mean, low and high every 5 seconds."""
+    return SlidingAverageJob(spark, _ticks(args), open_topic(args.target), _settings(args))
+
+
+def jumps(spark: SparkSession, args: Arguments) -> Job:
+    """Publish an alert when a price moves 5 per cent or more from one tick to the next."""
+    return PriceJumpJob(spark, _ticks(args), open_topic(args.target), _settings(args))
 
 
 def serve(spark: SparkSession, args: Arguments) -> JobGroup:
     """Run the whole service: poller, tick store, averages, relay and dashboard."""
-    provider = pkgutil.resolve_name(args.fetch) if args.fetch else FolderTopic(args.replies, schemas.REPLIES)
+    provider = _fetch(args) or FolderTopic(args.replies, schemas.REPLIES)
     stored = open_topic(args.quotes), _table(spark, args)
     charted = open_topic(args.averages), FolderChannels(args.channels), args.series
     log = CommandLog(spark, args.commands)
-    return QuoteService(spark, log, provider, *stored, *charted, _settings(args), args.channel)
+    return QuoteService(spark, log, provider, *stored, *charted, _settings(args), args.channel, args.fetch_seconds)
 
 
 def fan_out(spark: SparkSession, args: Arguments) -> JobGroup:
@@ -152,6 +198,16 @@ def archive(spark: SparkSession, args: Arguments) -> Job:
     return ArchiveJob(spark, open_topic(args.source), args.archive, _settings(args))
 
 
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Publish a period of the archive on a topic again."""
+    replay_archive(spark, args.archive, open_topic(args.target), args.start, args.end)
+
+
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Store the quarantined quotes whose only fault is a formatted price."""
+    _put_out(recover_quotes(Folder(spark, args.quarantine), _table(spark, args)), args)
+
+
 def load_test(spark: SparkSession, args: Arguments) -> Job:
     """Publish random quotes at a steady rate."""
     target = open_topic(args.target)
@@ -255,11 +311,19 @@ def build_parser() -> argparse.ArgumentParser:
     standing.add_argument("--levels", metavar="TABLE", help=f"Parquet table of alerts: {schemas.ALERTS}")
     standing.add_argument("--saved-series", metavar="TABLE", help="saved charts, whose highs and lows are the levels")
 
+    command(watch_table, "commands", "result", interval="5 seconds")
+    command(board, "ticks", "namespace", "table", "result", interval="5 seconds")
+    command(summarize, "ticks", "result", interval="5 seconds").add_argument("summary", choices=_SUMMARIES)
+    command(subscribed, "ticks", "commands", "result", interval="5 seconds")
+    command(sliding, "ticks", "target", interval="5 seconds")
+    command(jumps, "ticks", "target", interval="5 seconds")
+
     polling = command(poll, "commands", "target", interval="1 second")
-    polling.add_argument("--fetch-seconds", type=float, default=1, help="time after which a fetch is abandoned")
     places = "commands", "quotes", "namespace", "table", "averages", "channels", "series"
     for options in (polling, command(serve, *places, interval="5 seconds")):
+        options.add_argument("--fetch-seconds", type=float, default=1, help="time after which a fetch is abandoned")
         provider = options.add_mutually_exclusive_group(required=True)
+        provider.add_argument("--url", help="URL of a symbol's quotes, with {symbol} in it")
         provider.add_argument("--fetch", metavar="MODULE:FUNCTION", help="function from a symbol to its quotes")
         provider.add_argument("--replies", metavar="FOLDER", help="recorded replies to publish instead")
 
@@ -276,6 +340,10 @@ def build_parser() -> argparse.ArgumentParser:
     watching.add_argument("symbols", nargs="*")
 
     command(thin, "namespace", "table").add_argument("before", type=date.fromisoformat, help="first date kept whole")
+    replaying = command(replay, "archive", "target")
+    replaying.add_argument("--start", type=_instant, default=EARLIEST, help="first arrival time")
+    replaying.add_argument("--end", type=_instant, default=LATEST, help="arrival time to stop before")
+    recovering = command(recover, "quarantine", "namespace", "table")
     command(compact, "namespace", "table")
     reading = command(read, "namespace", "table")
     reading.add_argument("symbols", nargs="+")
@@ -288,7 +356,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying = command(query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("data_dir", help="folder with the tables, each as NAME.parquet")
-    for options in (reading, valuing, querying):
+    for options in (recovering, reading, valuing, querying):
         options.add_argument("--output", help="new folder to write the result to, instead of showing it")
     return parser
 
@@ -321,6 +389,16 @@ def _settings(args: Arguments) -> JobSettings:
     return JobSettings(args.home, args.drain, args.interval, lateness, args.hold_open, *limits, restarts=args.restarts)
 
 
+def _ticks(args: Arguments) -> FolderTopic:
+    return FolderTopic(args.ticks, schemas.TICKS)
+
+
+def _fetch(args: Arguments) -> Fetch | None:
+    if args.url:
+        return url_provider(args.url, args.fetch_seconds)
+    return pkgutil.resolve_name(args.fetch) if args.fetch else None
+
+
 def _instant(text: str) -> datetime:
     """An ISO date or time, in UTC unless it names a zone."""
     moment = datetime.fromisoformat(text)

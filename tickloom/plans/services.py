@@ -11,6 +11,7 @@ from tickloom.plans.workspace import Workspace
 from tickloom.sources.channels import FolderChannels
 from tickloom.sources.command_log import CommandLog
 from tickloom.sources.dataset import as_topic, load
+from tickloom.sources.quote_loads import recover_quotes
 from tickloom.streaming.averages import AverageJob, BatchAverageJob
 from tickloom.streaming.dashboard import DashboardJob, TopicDashboardJob
 from tickloom.streaming.poller import replay_polls
@@ -50,6 +51,14 @@ def tick_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return table.read()
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the quotes that the tick store set aside for a formatted price, and list the keys that they won."""
+    space = Workspace(spark)
+    with space.tick_table() as table:
+        job = TickStoreJob(spark, as_topic(data_dir, "quote_messages"), table, space.settings)
+        return recover_quotes(job.run().quarantine, table)
+
+
 def average_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the average topic to the dashboards' channel, and list what a subscriber gets."""
     space = Workspace(spark)

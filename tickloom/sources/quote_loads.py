@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.values import non_empty
 from tickloom.operators import quotes
 from tickloom.sources.folders import Folder
 from tickloom.sources.tick_table import TickTable
@@ -86,3 +87,15 @@ def merge_quotes(messages: DataFrame, table: TickTable, quarantine: str, *, stri
     label, rejects = uuid.uuid4().hex, Folder(table.spark, quarantine)
     with screened(messages, rejects, label, quotes.TICK_FIELDS, for_storage=True, strict=strict) as checked:
         return table.merge(quotes.accepted(checked), label)
+
+
+def recover_quotes(quarantine: Folder, table: TickTable) -> DataFrame:
+    """Store the quarantined quotes whose only fault is a formatted price, and return the keys that they won.
+
+    A repaired quote keeps its place in arrival order, so the table ends up as if it had been accepted at
+    once, and recovering twice changes nothing. The ``outcome`` is ``inserted``, ``updated`` or ``same``.
+    The quarantine stays as it is.
+    """
+    rejects = quarantine.read(schemas.REJECTS).where(F.col("reason") == "bad_price")
+    ticks = quotes.repair_prices(rejects).where(non_empty("symbol") & F.col("trade_time").isNotNull())
+    return table.merge(ticks, uuid.uuid4().hex).where(F.col("outcome") != "kept")

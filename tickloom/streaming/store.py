@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickloom import schemas
 from tickloom.functions import times
 from tickloom.operators import quotes
+from tickloom.sources.folders import Folder
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import Job, JobSettings
@@ -58,3 +59,20 @@ def read_archive(
     if last_day:
         messages = messages.where(F.col("arrival_date") <= F.lit(last_day))
     return messages.drop("arrival_date", "arrival_hour")
+
+
+def replay_archive(spark: SparkSession, path: str, target: Topic, start: datetime, end: datetime) -> None:
+    """Publish the archived messages that arrived in [start, end) on ``target``, a day at a time.
+
+    A folder topic keeps their offsets and arrival times, so its consumers get the results of the first
+    time. It also takes each day of a period only once, so an interrupted replay is completed by repeating
+    it. A broker stamps the messages anew.
+    """
+    first, beyond = times.to_micros(start), times.to_micros(end)
+    for name in Folder(spark, path).names():
+        day = date.fromisoformat(name.removeprefix("arrival_date="))
+        midnight = (day - times.day_of(0)).days * times.DAY
+        since, until = max(first, midnight), min(beyond, midnight + times.DAY)
+        if since < until:
+            is_due = F.col("arrival_ts").between(times.instant(since), times.instant(until - 1))
+            target.publish(read_archive(spark, path, day, day).where(is_due), f"replay_{since}_{until}")
