@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, prose, read_rows, words_of
 from tests.support import Feed
 from tickloom.llm import queries
-from tickloom.llm.filter_audit import FilterAuditJob, audit_filters
+from tickloom.llm.filter_audit import FilterAuditJob, audit_filters, cheapest_orders, interactions
 from tickloom.sources import keyed_table
 from tickloom.streaming.job import JobSettings
 
@@ -121,6 +121,30 @@ def test_a_home_is_resumed_only_with_the_filters_and_parts_that_it_has_counted(s
     assert rows_in(audit()) == first != []
 
 
+def test_verdicts_and_later_labels_follow_the_retractions(spark, corpus, tmp_path):
+    long = " ".join(f"w{number}" for number in range(100))
+    first = [(9, long, "en"), (8, "SHOUT #", None), (None, long, "en"), (7, None, "de")]
+    second = [(1, long, "de"), (1, long, "de"), (10, "", "de")]
+    add_file(corpus, first)
+    add_file(corpus, second)
+    settings = JobSettings(str(tmp_path / "home"), drain=True)
+    job = FilterAuditJob(spark, str(corpus.path), labels_of(spark, [(8, 1, 0)]), settings, 1).run()
+    expected = [(9, "en", "E"), (8, "", "ACD"), (None, "en", ""), (7, "de", "A"), (10, "de", "AE")]
+    expected += [(1, "de", "")] * 2
+    assert Counter(map(tuple, job.verdicts().collect())) == Counter((*row, not row[2]) for row in expected)
+    later = [(9, 1, 0), (8, 0, 1), (8, None, None), (None, 1, 1)]
+    assert rows_in(job.report_under(labels_of(spark, later))) == plain_report(first + second, later)
+
+
+def test_the_cheapest_order_puts_a_filter_last_that_another_makes_redundant(spark):
+    masks = [("en", 0b011, 50), ("en", 0b001, 10), ("en", 0b100, 30), ("en", 0, 10), ("clean", 0, 5)]
+    counts = spark.createDataFrame(masks, "part string, mask int, n long")
+    report = interactions(counts.withColumns({"good": F.lit(False), "toxic": F.lit(False)}), "ABC")
+    assert rows_in(cheapest_orders(report, {})) == [("clean", "ABC", 15), ("en", "ACB", 150)]
+    assert rows_in(cheapest_orders(report, {"A": 10})) == [("clean", "ABC", 60), ("en", "BCA", 350)]
+    assert cheapest_orders(report.limit(0), {}).count() == 0
+
+
 def test_an_empty_table_gives_an_empty_report(spark, corpus):
     add_file(corpus, [])
     assert audit_filters(spark, str(corpus.path), labels_of(spark, [])).count() == 0

@@ -8,6 +8,9 @@ One filter depends on other documents: a text is a copy if a lower id has it too
 text's digest holds its original, the document with the lowest id so far. When a lower id arrives, the
 former original's mask is retracted from its part's counters and entered again as that of a copy. The
 counters are thus right after every batch, in whatever order the files come.
+
+Each document's mask is kept as well. The audit can therefore name the documents behind its counts, and
+count them again under newer labels, without reading a text twice.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import stage
-from tickloom.operators.relational import evaluate_once
+from tickloom.operators.relational import evaluate_once, top_rows
 from tickloom.sources.folders import Folder
 from tickloom.sources.keyed_table import REVISION, combine
 from tickloom.sources.scratch import scratch_folder
@@ -36,6 +39,7 @@ MAX_FILTERS = 6
 # What the counters tell apart.
 _KIND = ("part", "mask", "good", "toxic")
 _COUNTERS = "part string, mask int, good boolean, toxic boolean, n bigint"
+_MASKS = f"digest binary, doc_id bigint, {_COUNTERS}"
 _STEPS = "array<struct<filter_order: string, step: int, own: int, prior: int>>"
 
 
@@ -84,11 +88,10 @@ class FilterAuditJob(BatchJob):
         if not len(set(self.letters)) == len(self.letters) == len(self.filters) + 1 <= MAX_FILTERS:
             raise ValueError(f"expected at most {MAX_FILTERS} filters, each named by a letter of its own")
         self.part = part
-        flags = {"good": "quality", "toxic": "toxic"}
-        says_so = [F.bool_or(F.col(label).cast("int") == 1).alias(flag) for flag, label in flags.items()]
-        self.labels = stage(labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*says_so))
+        self.labels = stage(_flags(labels))
+        self.masks = self.side_output("masks")
         self.counters = self.state_table("counters", _COUNTERS, combine(_KIND, n=F.sum))
-        self.originals = self.state_table("originals", f"digest binary, doc_id bigint, {_COUNTERS}", _add_up)
+        self.originals = self.state_table("originals", _MASKS, _add_up)
 
     def open(self, resources: ExitStack) -> None:
         recorded, definition = self.side_output("definition"), self._definition()
@@ -108,12 +111,12 @@ class FilterAuditJob(BatchJob):
         return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        docs = stage(self._masks(batch))
+        self.masks.write_once(label, self._masks(batch))
+        docs = (self.masks / label).read(_MASKS)
         changes = self.originals.rows_of(self.originals.upsert(self._changes_of_original(docs), label))
 
         def counted(rows: DataFrame, is_copy: Column, n: Column) -> DataFrame:
-            mask = F.col("mask") + is_copy.cast("int") * (1 << len(self.filters))
-            return rows.withColumns({"mask": mask, "n": n}).select(*_KIND, "n")
+            return rows.withColumns({"mask": self._mask_if(is_copy), "n": n}).select(*_KIND, "n")
 
         # Every document enters as a copy. Becoming an original moves it over, and a retraction moves it back.
         entered = counted(docs, F.col("doc_id").isNotNull(), F.col("n"))
@@ -128,6 +131,31 @@ class FilterAuditJob(BatchJob):
         """The :func:`interactions` of all files that have been processed so far."""
         return interactions(self.mask_counts(), self.letters)
 
+    def report_under(self, labels: DataFrame) -> DataFrame:
+        """The :meth:`report` of a finished run if all its documents had been counted with these ``labels``.
+
+        Labels tend to come after their documents, which the counters know only as they were on arrival.
+        """
+        docs = _labelled(self._final_masks().drop("good", "toxic"), _flags(labels))
+        return interactions(docs.groupBy(*_KIND).agg(F.sum("n").alias("n")), self.letters)
+
+    def verdicts(self) -> DataFrame:
+        """For each row that a finished run has read: ``doc_id``, ``part``, the letters ``failed``, and ``kept``."""
+        mask = F.col("mask")
+        letters = [F.when(mask.bitwiseAND(1 << place) != 0, letter) for place, letter in enumerate(self.letters)]
+        failed = F.concat_ws("", *letters).alias("failed")
+        return self._final_masks().select("doc_id", "part", failed, (mask == 0).alias("kept"))
+
+    def _final_masks(self) -> DataFrame:
+        """The masks with the copies marked. With the id in the join's key, a crowd of copies is spread out."""
+        key = ["digest", "doc_id"]
+        originals = self.originals.read().select(key).distinct().withColumn("is_original", F.lit(True))
+        is_copy = F.col("doc_id").isNotNull() & F.col("is_original").isNull()
+        return self.masks.read(_MASKS).join(originals, key, "left").withColumn("mask", self._mask_if(is_copy))
+
+    def _mask_if(self, is_copy: Column) -> Column:
+        return F.col("mask") + is_copy.cast("int") * (1 << len(self.filters))
+
     def _definition(self) -> str:
         """A digest of all that gives the masks their meaning."""
         # PySpark numbers the variables of lambdas anew each time that a condition is built.
@@ -144,8 +172,7 @@ class FilterAuditJob(BatchJob):
         bits = [F.when(fails, 1 << place).otherwise(0) for place, fails in enumerate(self.filters.values())]
         digest = F.unhex(F.sha2("text", 256))
         masks = split.select("doc_id", "part", sum(bits, F.lit(0)).alias("mask"), digest.alias("digest"))
-        labelled = masks.join(self.labels, "doc_id", "left").fillna(False, ["good", "toxic"])
-        return labelled.withColumn("n", F.lit(1).cast("long"))
+        return _labelled(masks, self.labels).withColumn("n", F.lit(1).cast("long"))
 
     def _changes_of_original(self, docs: DataFrame) -> DataFrame:
         """The batch's documents that become originals, and with a negative ``n`` those that they displace."""
@@ -156,6 +183,16 @@ class FilterAuditJob(BatchJob):
         return docs.join(lowest, key, "left_semi").unionByName(retracted)
 
 
+def _flags(labels: DataFrame) -> DataFrame:
+    flags = {"good": "quality", "toxic": "toxic"}
+    says_so = [F.bool_or(F.col(label).cast("int") == 1).alias(flag) for flag, label in flags.items()]
+    return labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*says_so)
+
+
+def _labelled(docs: DataFrame, flags: DataFrame) -> DataFrame:
+    return docs.join(flags, "doc_id", "left").fillna(False, ["good", "toxic"])
+
+
 def _add_up(originals: DataFrame) -> DataFrame:
     return combine(["digest", "doc_id", *_KIND], n=F.sum)(originals).where(F.col("n") != 0)
 
@@ -196,6 +233,18 @@ def interactions(mask_counts: DataFrame, letters: str) -> DataFrame:
     return mask_counts.select("*", F.inline(listed)).groupBy("part", "filter_order", "step").agg(*totals)
 
 
+def cheapest_orders(report: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` of a report, the ``filter_order`` with the least ``cost``; a tie goes to the first in the alphabet.
+
+    All orders keep the same documents. A filter costs ``costs`` of its letter, by default 1, for each one
+    that reaches it. Overlaps between filters count, which sorting them by rejections per cost would miss.
+    """
+    letter = F.substring("filter_order", F.col("step"), 1)
+    each = F.coalesce(*(F.when(letter == name, float(cost)) for name, cost in costs.items()), F.lit(1.0))
+    totals = report.groupBy("part", "filter_order").agg(F.sum(each * (F.col("kept") + F.col("removed"))).alias("cost"))
+    return top_rows(totals, ["part"], [F.asc("cost"), F.asc("filter_order")], 1, "rank").drop("rank")
+
+
 def audit_filters(
     spark: SparkSession, path: str, labels: DataFrame, home: str | None = None, batches: int = 4, **options
 ) -> DataFrame:
