@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.llm.arrays import bounds_of, run_starts
 from tickloom.llm.frames import Columns, PerWorker, add_columns, arrow_schema, map_batches, stage, text_bytes, to_batch
@@ -35,6 +36,7 @@ MAX_ORDER = 4
 _TEXT_BITS = 64 - 8 * (MAX_ORDER + 1)
 _GRAMS_PER_BLOCK = 1 << 20
 _SAVED = "order int, lang string, gram long, n long"
+_JUDGED = "lang_pred string, score double, bits_per_byte double, runner_up string, margin double"
 
 
 @dataclass(frozen=True)
@@ -155,9 +157,10 @@ def fit_languages(docs: DataFrame, order: int = 4, max_texts: int = 1000, max_by
     """Count the contexts of each ``lang`` in a bounded sample of its whole, distinct ``text`` values.
 
     Texts are taken in the order of a hash, up to ``max_texts`` for each language and until it has its
-    equal share of ``max_bytes``. The model, which is broadcast, has at most one entry for each byte of the
-    sample. A text that is repeated counts once. Rows without a language or a text are ignored, as are all
-    other columns; if no row is left, the model knows no language.
+    equal share of ``max_bytes``. A text that is longer than that share would crowd all others out, so it is
+    passed over; a language that has drawn no other gets its shortest. The model, which is broadcast, has at
+    most one entry for each byte of the sample. A text that is repeated counts once. Rows without a language
+    or a text are ignored, as are all other columns; if no row is left, the model knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -186,6 +189,8 @@ def _sample(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     is_low = (F.col("hash") / 2.0**64 + 0.5) * F.col("count") < 1.25 * max_texts + 50
     drawn = top_rows(look_up(sizes, languages, ["lang"]).where(is_low), ["lang"], [F.asc("hash")], max_texts, "rank")
     share = max_bytes / max(languages.count(), 1)
+    shortest = F.min("size").over(Window.partitionBy("lang"))
+    drawn = drawn.withColumn("fits", F.col("size") <= F.greatest(shortest, F.lit(share))).where("fits")
     taken_before = F.sum("size").over(Window.partitionBy("lang").orderBy("rank")) - F.col("size")
     chosen = stage(drawn.withColumn("before", taken_before).where(F.col("before") < share).select(key))
     return texts.join(chosen, key, "left_semi").select("lang", "text").distinct()
@@ -194,15 +199,19 @@ def _sample(docs: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language whose tree codes ``text`` in the fewest bits, and its ``bits_per_byte``.
 
-    ``score`` is that language's probability if all were equally likely beforehand. A tie goes to the
-    language that sorts first. A text that is null or has no letter, an empty one too, is ``UNDETERMINED``
-    with a score of 0 and no code length; so is every text if the model knows no language.
+    ``score`` is that language's probability if all were equally likely beforehand. It is nearly 1 for any
+    long text, so filter on ``margin`` instead: the bits per byte that the ``runner_up`` needs in addition,
+    which is low for a mixed text of any length. Both are null if the model has no second language.
+
+    A tie goes to the language that sorts first. A text that is null or has no letter, an empty one too, is
+    ``UNDETERMINED`` with a score of 0 and nulls in the rest; so is every text if the model knows no language.
 
     Only ``text`` is read, and all of it; a very long one is coded in blocks. Every row is judged alone,
     so repeated rows and null ids stay as they are, and an empty table gives an empty one. Input columns
     named like the added ones are replaced; all others pass through.
     """
-    unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
+    unknown = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_JUDGED)}
+    unknown |= {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
     if not model.counts:
         return docs.withColumns(unknown)
     order, languages = model.order, list(model.counts)
@@ -210,13 +219,18 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(chunk: pa.RecordBatch) -> Columns:
         lengths = code_lengths(chunk["text"], trees.get(), order)
-        shortest = lengths.min(axis=0)
+        sizes = np.maximum(pc.binary_length(chunk["text"]).to_numpy() - order, 1)
+        leaders = lengths.argsort(axis=0, kind="stable")[:2]
+        bits, names = np.take_along_axis(lengths, leaders, 0), pa.array(languages, pa.string())
+        is_alone = leaders[0] == leaders[-1]
         return {
-            "lang_pred": pa.array(languages, pa.string()).take(lengths.argmin(axis=0)),
-            "score": 1 / np.exp2(shortest - lengths).sum(axis=0),
-            "bits_per_byte": shortest / np.maximum(pc.binary_length(chunk["text"]).to_numpy() - order, 1),
+            "lang_pred": names.take(leaders[0]),
+            "score": 1 / np.exp2(bits[0] - lengths).sum(axis=0),
+            "bits_per_byte": bits[0] / sizes,
+            "runner_up": names.take(pa.array(leaders[-1], mask=is_alone)),
+            "margin": pa.array((bits[-1] - bits[0]) / sizes, mask=is_alone),
         }
 
-    judged = add_columns(docs, [_padded_text(order)], "lang_pred string, score double, bits_per_byte double", identify)
+    judged = add_columns(docs, [_padded_text(order)], _JUDGED, identify)
     has_letter = F.col("text").rlike(r"\p{L}")
     return judged.withColumns({name: F.when(has_letter, F.col(name)).otherwise(unknown[name]) for name in unknown})
