@@ -1,9 +1,11 @@
 """Fetching quotes from URLs, and what the poller records of a refusal."""
 
+import urllib.request
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, frame, quote
@@ -34,3 +36,13 @@ def test_an_http_error_keeps_its_status_and_no_error_passes_for_a_quote(spark):
 
     statuses = replies(spark, refuse, "UNKNOWN", "LIMITED", "GARBLED", "ODD").select("symbol", "http_status")
     assert_rows(statuses, [("UNKNOWN", 404), ("LIMITED", 429), ("GARBLED", None), ("ODD", None)])
+
+
+def test_a_task_has_its_opener_before_the_first_call(tmp_path, monkeypatch):
+    (tmp_path / "AAA").write_text("[]")
+    fetch = url_provider(tmp_path.as_uri() + "/{symbol}")
+    assert fetch("AAA") == "[]"
+    in_task = cloudpickle.loads(cloudpickle.dumps(fetch))
+    urllib.request.install_opener(None)
+    monkeypatch.delattr(urllib.request, "build_opener")
+    assert in_task("AAA") == "[]"

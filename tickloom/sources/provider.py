@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
 from urllib.parse import quote
-from urllib.request import urlopen
+from urllib.request import build_opener, urlopen
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,18 @@ MAX_HANGING_CALLS = 16
 TIMED_OUT = "timeout"
 
 
+class _Opener:
+    """Turns into one urllib opener as a task is unpickled, before its threads start.
+
+    With plain ``urlopen``, each thread of a new worker would build its own, and the round would time out.
+    """
+
+    open = staticmethod(urlopen)
+
+    def __reduce__(self):
+        return build_opener, ()
+
+
 def url_provider(template: str, seconds: float = 1.0) -> Fetch:
     """Fetch from the URL ``template``, with the percent-encoded symbol in place of ``{symbol}``.
 
@@ -33,9 +45,10 @@ def url_provider(template: str, seconds: float = 1.0) -> Fetch:
     """
     if "{symbol}" not in template:
         raise ValueError(f"expected a URL with {{symbol}} in it, got {template!r}")
+    opener = _Opener()
 
     def fetch(symbol: str) -> str:
-        with urlopen(template.replace("{symbol}", quote(symbol, safe="")), timeout=seconds) as reply:
+        with opener.open(template.replace("{symbol}", quote(symbol, safe="")), timeout=seconds) as reply:
             return reply.read().decode()
 
     return fetch
