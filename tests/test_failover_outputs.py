@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import Feed, assert_rows, at, frame, published, quote
 from tickloom import schemas
 from tickloom.operators import failover
+from tickloom.plans import streams
 from tickloom.sources import keyed_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.failover import FailoverJob
@@ -17,6 +18,22 @@ class UnreachableTopic(FolderTopic):
         raise ConnectionError("the broker is down")
 
 
+@pytest.fixture
+def cached_payloads(spark, monkeypatch):
+    """Collects the payloads of every DataFrame that is put into the cache."""
+    found, frame_class = [], type(spark.range(0))
+    persist = frame_class.persist
+
+    def noting(rows, *level):
+        persist(rows, *level)
+        if "payload" in rows.columns:
+            found.extend(bytes(row.payload) for row in rows.select("payload").dropna().collect())
+        return rows
+
+    monkeypatch.setattr(frame_class, "persist", noting)
+    return found
+
+
 def test_each_entry_and_withdrawal_is_published_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "FAN_IN", 2)
     quotes, ticks = Feed(tmp_path / "quotes"), Feed(tmp_path / "ticks", schemas.TICKS)
@@ -57,3 +74,13 @@ def test_periods_lie_between_the_quotes_around_them(spark, tiny_slices):
         ("never quoted", at(0), at(10), 2, 0.0, 1.0, None, None, None, None),
     ]
     assert_rows(failover.periods(frame(spark, rows, f"feed string, {schemas.TICKS}")), expected)
+
+
+def test_periods_are_found_without_caching_the_payloads_of_usable_quotes(spark, tmp_path, cached_payloads):
+    Feed(tmp_path / "quote_messages.parquet").add([(0, 0, at(0), quote("A", 1)), (0, 1, at(30), quote("A", 5))])
+    backup = [(0, seq, at(second), "A", 2.0 + seq, None) for seq, second in enumerate([5, 10, 20, 30])]
+    Feed(tmp_path / "ticks.parquet", schemas.TICKS).add(backup)
+
+    periods = streams.failover_periods(spark, str(tmp_path))
+    assert_rows(periods, [("A", at(10), at(20), 2, 3.0, 4.0, at(0), 1.0, at(30), 5.0)])
+    assert cached_payloads == []
