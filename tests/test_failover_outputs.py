@@ -84,3 +84,24 @@ def test_periods_are_found_without_caching_the_payloads_of_usable_quotes(spark,
     periods = streams.failover_periods(spark, str(tmp_path))
     assert_rows(periods, [("A", at(10), at(20), 2, 3.0, 4.0, at(0), 1.0, at(30), 5.0)])
     assert cached_payloads == []
+
+
+def test_only_rejected_quotes_keep_their_payloads_while_both_feeds_are_merged(spark, tmp_path, cached_payloads):
+    # The broken payloads are made up for the test.
+    unpriced, cut_off = quote("A", "n/a"), quote("A", 3)[:20]
+    payloads = [quote("A", 1), unpriced, cut_off, None, quote("", 2)]
+    quotes, ticks = Feed(tmp_path / "quotes"), Feed(tmp_path / "ticks", schemas.TICKS)
+    quotes.add((0, seq, at(10 * seq), payload) for seq, payload in enumerate(payloads))
+    ticks.add([(0, 0, at(5), "A", 7.0, None), (0, 1, at(10), "A", -8.0, at(9)), (0, 2, at(20), "B", 0.0, None)])
+    settings = JobSettings(str(tmp_path / "home"), drain=True)
+    job = FailoverJob(spark, quotes.topic, ticks.topic, str(tmp_path / "log"), settings).run()
+
+    expected = [
+        ("primary", 0, 0, at(0), "A", 1.0, at(0)),
+        ("backup", 0, 1, at(10), "A", -8.0, at(9)),
+        ("backup", 0, 2, at(20), "B", 0.0, None),
+    ]
+    assert_rows(job.read(), expected)
+    rejected = [(1, unpriced, "bad_price"), (2, cut_off, "bad_envelope"), (3, None, "bad_envelope")]
+    assert_rows(job.rejects().select("seq", "payload", "reason"), rejected)
+    assert sorted(cached_payloads) == sorted([unpriced, cut_off])
