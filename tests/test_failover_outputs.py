@@ -2,11 +2,13 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import Feed, assert_rows, at, frame, published, quote
 from tickloom import schemas
 from tickloom.operators import failover
 from tickloom.plans import streams
+from tickloom.session import defaults
 from tickloom.sources import keyed_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.failover import FailoverJob
@@ -34,6 +36,21 @@ def cached_payloads(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def cached_blocks(spark, monkeypatch):
+    """Collects the number of rows in each block of every DataFrame that is put into the cache."""
+    found, frame_class = [], type(spark.range(0))
+    persist = frame_class.persist
+
+    def noting(rows, *level):
+        persist(rows, *level)
+        found.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr(frame_class, "persist", noting)
+    return found
+
+
 def test_each_entry_and_withdrawal_is_published_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "FAN_IN", 2)
     quotes, ticks = Feed(tmp_path / "quotes"), Feed(tmp_path / "ticks", schemas.TICKS)
@@ -105,3 +122,38 @@ def test_only_rejected_quotes_keep_their_payloads_while_both_feeds_are_merged(sp
     rejected = [(1, unpriced, "bad_price"), (2, cut_off, "bad_envelope"), (3, None, "bad_envelope")]
     assert_rows(job.rejects().select("seq", "payload", "reason"), rejected)
     assert sorted(cached_payloads) == sorted([unpriced, cut_off])
+
+
+def test_a_longer_backlog_makes_more_blocks_instead_of_larger_ones(spark, tmp_path, cached_blocks):
+    def largest_block(files):
+        folder = tmp_path / str(files)
+        quotes, ticks = Feed(folder / "quote_messages.parquet"), Feed(folder / "ticks.parquet", schemas.TICKS)
+        # Spark counts 4 MB for opening a file, so small files fill a task as larger ones would.
+        for seq in range(files):
+            quotes.add([(0, seq, at(20 * seq), quote("A", 1))])
+            ticks.add([(0, 2 * seq + late, at(20 * seq + 5 + late), "A", 2.0, None) for late in (0, 1)])
+        cached_blocks.clear()
+        log = streams.feed_failover_job(spark, str(folder))
+        kept = [row for seq in range(files) for row in (("primary", seq), ("backup", 2 * seq + 1))]
+        assert_rows(log.select("feed", "seq"), kept)
+        return max(cached_blocks)
+
+    cores = spark.sparkContext.defaultParallelism
+    assert largest_block(12 * cores) == largest_block(4 * cores)
+
+
+@pytest.mark.parametrize("chosen", [None, "48m"])
+def test_task_sizes_last_for_the_run_and_yield_to_the_sessions_own(spark, tmp_path, monkeypatch, chosen):
+    names, seen = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"], []
+
+    def noting(job, batch, label):
+        seen.extend(batch.sparkSession.conf.get(name) for name in names)
+
+    monkeypatch.setattr(FailoverJob, "process", noting)
+    quotes, ticks = Feed(tmp_path / "quotes"), Feed(tmp_path / "ticks", schemas.TICKS)
+    quotes.add([(0, 0, at(0), quote("A", 1))])
+    settings = JobSettings(str(tmp_path / "home"), drain=True)
+    with defaults(spark, dict.fromkeys(names, chosen) if chosen else {}):
+        FailoverJob(spark, quotes.topic, ticks.topic, str(tmp_path / "log"), settings).run()
+        assert seen == [chosen or "16m"] * 2
+        assert [spark.conf.get(name, None) for name in names] == [chosen] * 2
