@@ -1,5 +1,6 @@
 """Jobs do not read or compute the same thing twice, and their short cuts hold for odd rows too."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -10,6 +11,7 @@ from tests.support import Feed, assert_rows, at, frame
 from tickloom import schemas
 from tickloom.operators.subscriptions import while_subscribed
 from tickloom.sources.folders import Folder
+from tickloom.streaming import dashboard
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.subscribed import SubscribedAverageJob
 
@@ -91,3 +93,45 @@ def test_a_backlog_is_averaged_without_reading_its_ticks_back(spark, drain, writ
     commands.add([(8, at(1.5), "A", "REMOVE"), (9, at(4), "B", "ADD")])
     assert_rows(averages(), [("A", at(0), 2, 1.0), ("B", at(0), 1, 2.0)])
     assert scans(written["periods"]) == {"files": 3}
+
+
+def average(seq, arrival, symbol, x, y):
+    return seq % 2, seq, at(arrival), json.dumps({"symbol": symbol, "timestamp": x, "average": y}).encode()
+
+
+@pytest.fixture
+def chart(spark, drain, tmp_path, monkeypatch):
+    """Runs a dashboard of two points per symbol on one more batch, which is reduced as a large one would be."""
+    monkeypatch.setattr(dashboard, "REDUCE_FROM", 1)
+    topic, log = Feed(tmp_path / "averages"), Feed(tmp_path / "commands", schemas.COMMANDS)
+
+    def run(averages, commands):
+        topic.add(averages)
+        log.add(commands)
+        return dashboard.TopicDashboardJob(spark, topic.topic, log.topic, f"{tmp_path}/series", drain, size=2).run()
+
+    return run
+
+
+def test_a_dashboard_settles_corrections_and_watched_symbols_once(chart, written):
+    job = chart([average(x, x, "A", x, 1) for x in range(9)], [(0, at(0), "A", "ADD")])
+    assert_rows(job.read(), [("A", at(0), 2, [(7.0, 1.0), (8.0, 1.0)])])
+    assert written["points"].toString().count("partial_max(struct(") == 1
+    assert scans(written["series"]) == {"files": 3}
+
+
+def test_resent_and_odd_averages_do_not_crowd_out_a_charts_points(chart):
+    # The averages are made up for the test, some of them deliberately broken.
+    points = [average(x, x, "A", x, 1) for x in range(9)]
+    resent = [average(seq, 9, "A", 8, seq) for seq in range(10, 20)]
+    corrected = [average(20, 30, "A", -0.0, 5)]
+    odd = [average(21, 9, None, 9, 1), average(22, 9, "A", None, 1), average(23, 9, "A", 9, None), (0, 24, at(9), None)]
+    orders = [("A", "ADD"), ("no points", "ADD"), ("A", None), (None, "ADD")]
+    job = chart((points + resent + corrected + odd) * 2, [(seq, at(0), *order) for seq, order in enumerate(orders)] * 2)
+    untouched = ("no points", at(0), 0, [])
+    assert_rows(job.read(), [("A", at(0), 2, [(7.0, 1.0), (8.0, 19.0)]), untouched])
+    kept = job.points.read_unmerged(job.points.parts()).select("y", "at")
+    assert_rows(kept, [(5.0, at(30)), (1.0, at(5)), (1.0, at(6)), (1.0, at(7)), (19.0, at(9))])
+
+    job = chart([], [(5, at(7), "A", "REMOVE"), (6, at(8), "A", "ADD")])
+    assert_rows(job.read(), [("A", at(8), 2, [(0.0, 5.0), (8.0, 19.0)]), untouched])

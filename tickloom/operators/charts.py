topic_dashboard_job: settle corrections and watched symbols once

Symptom: A batch settled the corrections of all its points twice, listed its symbols four times and worked out the watchlist twice.
Evidence: Spark did not share the shuffles above the cached batch, so it ran 40 stages with 9 cache scans, among them two equal shuffles of 17 MB and four equal ones of the symbols.
Fix: Find each chart's floor from symbol, place and time alone, and settle corrections once, among the points that are left. Compute the floors and the watched symbols once each, as tables of one row per symbol.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 419 -> 379 s, shuffle 0.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.21 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 137 -> 103 MB; at 6 GB of input CPU 1059 -> 943 s, shuffle 4.82 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 13.25 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 302 -> 470 MB; with hot keys, at 1 GB of input CPU 437 -> 364 s, shuffle 0.79 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 137 -> 103 MB.

@@ -116,16 +116,21 @@ def downsample(points: DataFrame, seconds: int = 300) -> DataFrame:
     )
 
 
-def chart_candidates(points: DataFrame, n: int = CHART_POINTS) -> DataFrame:
+def chart_candidates(points: DataFrame, n: int = CHART_POINTS, *, one_per_place: bool = False) -> DataFrame:
     """Drop the points that cannot be charted, whenever their symbol turns out to be watched from.
 
     A chart shows the ``n`` points with the highest ``place`` among those whose time ``at`` is not
     before the symbol was added. If ``n`` others beat a point in both, it will never be shown. Those
     are sought among twice as many, so that a few points placed far in the future spoil nothing.
+
+    With ``one_per_place``, the points of a place count as one, with their latest ``at``. If any of them
+    stays, so does the latest, and the caller can settle which one stands among the points that are left.
     """
+    rivals = points.groupBy("symbol", "place").agg(F.max("at").alias("at")) if one_per_place else points
     nth_latest = F.get(F.sort_array(F.collect_list("at"), asc=False), n - 1)
-    floors = (
-        top_rows(points, ["symbol"], [F.desc("place")], 2 * n, "recency")
+    # Once written, the floors have a known size. If that is small, the points are not shuffled to meet them.
+    floors = materialize(
+        top_rows(rivals, ["symbol"], [F.desc("place")], 2 * n, "recency")
         .groupBy("symbol")
         .agg(F.min("place").alias("lowest_place"), nth_latest.alias("earliest_at"))
     )

@@ -13,6 +13,7 @@ from tickloom.operators import charts, watchlist
 from tickloom.operators.relational import look_up, union_all
 from tickloom.sources.channels import TopicAsChannel
 from tickloom.sources.keyed_table import KeyedTable, last_wins
+from tickloom.sources.scratch import materialize
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import BatchJob, JobSettings
 
@@ -98,14 +99,16 @@ class DashboardJob(BatchJob):
     def _redrawn(self, touched: DataFrame) -> DataFrame:
         """The series of some symbols. A removed one gets a null ``watched_since``, which replaces its series."""
         commands, points = (table.read_unmerged(table.parts()) for table in (self.commands, self.points))
-        commands = watchlist.since_last_remove(look_up(commands, touched, ["symbol"], "left_semi"))
-        return charts.watched_series(points, watchlist.watched_since(commands), self.size, self._standing)
+        symbols = watchlist.watched_since(watchlist.since_last_remove(commands))
+        # The series need them twice: to choose the points, and to list the symbols that have none.
+        symbols = materialize(look_up(symbols, touched, ["symbol"], "left_semi"))
+        return charts.watched_series(points, symbols, self.size, self._standing)
 
     def _standing(self, points: DataFrame) -> DataFrame:
         return points if self.order == "receipt" else last_wins(["symbol", "place"], schemas.ARRIVAL_ORDER)(points)
 
     def _keep_candidates(self, points: DataFrame) -> DataFrame:
-        return charts.chart_candidates(self._standing(points), self.size)
+        return self._standing(charts.chart_candidates(points, self.size, one_per_place=self.order != "receipt"))
 
 
 class TopicDashboardJob(DashboardJob):
