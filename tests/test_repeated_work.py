@@ -7,11 +7,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support import Feed, assert_rows, at, frame
+from tests.support import Feed, assert_rows, at, frame, quote
 from tickloom import schemas
 from tickloom.operators.subscriptions import while_subscribed
 from tickloom.sources.folders import Folder
+from tickloom.sources.keyed_table import KeyedTable
 from tickloom.streaming import dashboard
+from tickloom.streaming.failover import FailoverJob
 from tickloom.streaming.job import JobSettings
 from tickloom.streaming.subscribed import SubscribedAverageJob
 
@@ -135,3 +137,44 @@ def test_resent_and_odd_averages_do_not_crowd_out_a_charts_points(chart):
 
     job = chart([], [(5, at(7), "A", "REMOVE"), (6, at(8), "A", "ADD")])
     assert_rows(job.read(), [("A", at(8), 2, [(0.0, 5.0), (8.0, 19.0)]), untouched])
+
+
+@pytest.fixture
+def merge_feeds(spark, drain, tmp_path):
+    """Runs a failover on one more batch of each feed."""
+    quotes, ticks = Feed(tmp_path / "quotes"), Feed(tmp_path / "ticks", schemas.TICKS)
+
+    def run(primary, backup):
+        quotes.add(primary)
+        ticks.add(backup)
+        return FailoverJob(spark, quotes.topic, ticks.topic, str(tmp_path / "log"), drain).run()
+
+    return run
+
+
+def test_a_backlogs_cover_is_aggregated_once_and_read_once(merge_feeds, written, monkeypatch):
+    opened, read = Counter(), KeyedTable.read_unmerged
+
+    def noting(table, parts):
+        opened[table] += len(parts)
+        return read(table, parts)
+
+    monkeypatch.setattr(KeyedTable, "read_unmerged", noting)
+    job = merge_feeds([(0, 0, at(1), quote("A", 1))], [(0, second, at(second), "A", 2.0, None) for second in (6, 7)])
+    assert_rows(job.read().select("feed", "seq"), [("primary", 0), ("backup", 7)])
+    assert (opened[job.cover], written["cover"].toString().count("partial_min(")) == (1, 1)
+
+
+def test_odd_and_repeated_ticks_are_merged_after_an_empty_first_batch(merge_feeds):
+    assert merge_feeds([], []).read().isEmpty()
+
+    # The quotes are made up for the test, most of them deliberately unusable.
+    payloads = [quote("A", 1), quote(None, 1), quote("", 1), quote("B", None), None]
+    ticks = [("A", 2.0), ("B", 2.0), (None, 2.0), ("", 2.0), ("B", None)]
+    primary = [(0, seq, at(4), payload) for seq, payload in enumerate(payloads)]
+    job = merge_feeds(primary * 2, [(0, seq, at(9), *tick, None) for seq, tick in enumerate(ticks)] * 2)
+    assert_rows(job.read().select("feed", "seq"), [("primary", 0), ("backup", 1)])
+
+    job = merge_feeds([(0, 9, at(4), quote("B", 1))], [])
+    assert_rows(job.read().select("feed", "seq"), [("primary", 0), ("primary", 9)])
+    assert_rows(job.withdrawn().select("feed", "seq"), [("backup", 1)])
